@@ -1,0 +1,105 @@
+"""A Parquet table that takes merges by key and survives a crash in the middle of one."""
+
+import json
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rosterline.operators.joins import join_null_safe
+from rosterline.sources.files import Location
+
+BUCKET = "key_bucket"
+
+
+class KeyedTable:
+    """A table with one row per key, spread over buckets by a hash of the whole key.
+
+    A merge rewrites only the buckets that its rows fall in. Every bucket has two folders: the
+    merge reads one and writes the other, and a small commit file then names the live ones. Until
+    that file is there the table is unchanged, so a failed merge can simply be run again. There
+    must be one writer at a time, and what ``read`` returns stays valid for one further merge.
+
+    ``buckets`` applies when the table is created, and defaults to the number of cores.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], buckets: int | None = None
+    ):
+        self.spark = spark
+        self.path = str(path)
+        self.key = list(key)
+        self._commits = Location(spark, path) / "commits"
+        self._first_state = {
+            "version": 0,
+            "buckets": buckets or spark.sparkContext.defaultParallelism,
+            "sides": {},
+        }
+
+    def read(self) -> DataFrame:
+        """The table as of its last merge."""
+        state = self._state()
+        if not state["version"]:
+            raise FileNotFoundError(f"Nothing has been merged into {self.path} yet.")
+        return self._scan(state, state["sides"])
+
+    def upsert(self, changes: DataFrame, delete: Column | None = None) -> None:
+        """Insert or replace one row per key. A row that meets ``delete`` removes its key instead."""
+        kept = changes if delete is None else changes.where(~delete)
+
+        def apply(stored: DataFrame) -> DataFrame:
+            untouched = join_null_safe(stored, changes.select(*self.key), self.key, "left_anti")
+            return untouched.unionByName(kept.select(*stored.columns))
+
+        self._rewrite(changes, apply, first=kept)
+
+    def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge rows in with a function that leaves one row per key.
+
+        If neither order nor repetition matters to ``reduce``, as with a maximum, then neither do
+        the order and repetition of merges.
+        """
+        self._rewrite(rows, lambda stored: reduce(stored.unionByName(rows)), first=reduce(rows))
+
+    def _rewrite(
+        self, changes: DataFrame, apply: Callable[[DataFrame], DataFrame], first: DataFrame
+    ) -> None:
+        state = self._state()
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(state["buckets"])).cast("string")
+        if state["version"]:
+            touched = {row[0] for row in changes.select(bucket).distinct().collect()}
+            if not touched:
+                return
+            replaced = {name: side for name, side in state["sides"].items() if name in touched}
+            merged = apply(self._scan(state, replaced))
+        else:
+            replaced, merged = {}, first
+
+        in_side_a = [name for name, side in replaced.items() if side == "a"]
+        written = Observation()
+        (
+            merged.withColumn(BUCKET, bucket)
+            .hint("rebalance", BUCKET)
+            .withColumn("side", F.when(F.col(BUCKET).isin(in_side_a), "b").otherwise("a"))
+            .observe(written, F.collect_set(F.concat_ws(":", BUCKET, "side")).alias("folders"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET, "side")
+            .parquet(f"{self.path}/data")
+        )
+        sides = {name: side for name, side in state["sides"].items() if name not in replaced}
+        sides.update(folder.split(":") for folder in written.get["folders"])
+        version = state["version"] + 1
+        state |= {"version": version, "sides": sides, "schema": merged.schema.jsonValue()}
+        self._commits.add_file(f"{version:012}.json", json.dumps(state).encode())
+
+    def _state(self) -> dict:
+        commits = [name for name in self._commits.names() if name.endswith(".json")]
+        if not commits:
+            return dict(self._first_state)
+        return json.loads((self._commits / commits[-1]).read_text())
+
+    def _scan(self, state: dict, sides: dict[str, str]) -> DataFrame:
+        folders = [f"{self.path}/data/{BUCKET}={name}/side={side}" for name, side in sides.items()]
+        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*folders)
