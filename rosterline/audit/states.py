@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.dates import local_time
+from rosterline.sources.keyed_table import KeyedTable
 
 RUN = "run_identifier"
 RUNNING, SUCCEEDED, FAILED, ABANDONED = "RUNNING", "SUCCEEDED", "FAILED", "ABANDONED"
@@ -38,6 +39,13 @@ def fold_run_events(events: DataFrame) -> DataFrame:
     return folded.select(RUN, *OPENING_COLUMNS, *[f"last.{name}" for name in closing])
 
 
+def merge_run_events(events: DataFrame, path: str) -> DataFrame:
+    """Merge a delivery of events into the run table stored at ``path``, and return that table."""
+    table = KeyedTable(events.sparkSession, path, [RUN])
+    table.fold(events, fold_run_events)
+    return table.read()
+
+
 def mark_failed_runs(
     runs: DataFrame, from_run: int | Column, reason: str, now: datetime
 ) -> DataFrame:

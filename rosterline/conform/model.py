@@ -55,12 +55,16 @@ class Model:
     def hcp(self) -> DataFrame:
         return core.conform_hcp(self.extract.crosswalk("COUNTY"))
 
-    @cached_property
-    def roster(self) -> DataFrame:
-        """The member table before its county plan codes are checked."""
+    def chosen_versions(self) -> DataFrame:
+        """Each member's version in the extract, with the county plan code that the source has."""
         staged = core.stage_members(self.extract.table("member_history"), self.as_of)
         return core.choose_versions(staged)
 
+    @cached_property
+    def roster(self) -> DataFrame:
+        """The member table, for uses to which it is all one whether county plan codes are checked."""
+        return self.chosen_versions()
+
     @cached_property
     def member(self) -> DataFrame:
         return core.conform_members(self.roster, self.hcp)

@@ -15,7 +15,6 @@ from rosterline.errors import JobRefused, Refusal
 from rosterline.plans.preflight import check_inputs
 from rosterline.plans.refresh import Refresh
 from rosterline.plans.summaries import entity_sizes
-from rosterline.publish.reconcile import snapshot_sizes
 from rosterline.publish.records import (
     insurance_records,
     language_records,
@@ -121,12 +120,12 @@ def run_publication(refresh: Refresh) -> DataFrame:
     return entity_sizes({entity: read(entity, [refresh.snapshot]) for entity in SNAPSHOT_TABLES})
 
 
-def publish_all_feeds(refresh: Refresh) -> DataFrame:
-    """Publish every active feed for the refresh's reference date, and return their sizes."""
+def publish_all_feeds(refresh: Refresh) -> list[SnapshotId]:
+    """Publish every active feed for the refresh's reference date, and return the snapshots."""
     feeds = active_feeds(refresh.extract.table("publication_feed"))
     editions = [Edition(feed, refresh.reference_date) for feed in feeds]
     publish_editions(refresh, editions)
-    return snapshot_sizes(refresh.warehouse, [edition.snapshot for edition in editions])
+    return [edition.snapshot for edition in editions]
 
 
 def publish_missing_dates(

@@ -54,7 +54,8 @@ def publish_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_active_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish every active feed from one set of conformed tables, and report their sizes."""
-    return publish_all_feeds(loaded_refresh(spark, sf_dir)).drop("reference_date")
+    refresh = loaded_refresh(spark, sf_dir)
+    return snapshot_sizes(refresh.warehouse, publish_all_feeds(refresh)).drop("reference_date")
 
 
 def full_cycle_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:

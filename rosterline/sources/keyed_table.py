@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,15 +44,16 @@ class KeyedTable:
             raise FileNotFoundError(f"Nothing has been merged into {self.path} yet.")
         return self._scan(state, state["sides"])
 
-    def upsert(self, changes: DataFrame, delete: Column | None = None) -> None:
-        """Insert or replace one row per key. A row that meets ``delete`` removes its key instead."""
-        kept = changes if delete is None else changes.where(~delete)
+    def upsert(self, rows: DataFrame, deletions: DataFrame | None = None) -> None:
+        """Insert or replace ``rows``, which have one row per key, and remove the deleted keys."""
+        changed = rows.select(*self.key)
+        if deletions is not None:
+            changed = changed.unionByName(deletions.select(*self.key))
 
         def apply(stored: DataFrame) -> DataFrame:
-            untouched = join_null_safe(stored, changes.select(*self.key), self.key, "left_anti")
-            return untouched.unionByName(kept.select(*stored.columns))
+            return join_null_safe(stored, changed, self.key, "left_anti").unionByName(rows)
 
-        self._rewrite(changes, apply, first=kept)
+        self._rewrite(changed, apply, first=rows)
 
     def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows in with a function that leaves one row per key.

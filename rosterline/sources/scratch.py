@@ -2,7 +2,8 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rosterline.sources.files import Location
 
@@ -42,3 +43,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     folder = shared_root(df.sparkSession).new_folder("rosterline-step", temporary=True)
     return store_table(df, f"{folder.path}/rows")
+
+
+def materialize_counting(df: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize a table and count, in the same pass, its rows that meet each named condition."""
+    seen = Observation()
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    return materialize(df.observe(seen, *counts)), seen.get
