@@ -32,7 +32,7 @@ from rosterline.operators.filters import (
     require_values,
     version_as_of,
 )
-from rosterline.operators.joins import lookup, scope_to_members, scope_to_version
+from rosterline.operators.joins import join_skewed, lookup, scope_to_members, scope_to_version
 from rosterline.operators.ranking import keep_best
 from rosterline.sources.tables import SATELLITE_TABLES
 
@@ -182,13 +182,13 @@ def conform_providers(
 ) -> DataFrame:
     """Add the supplier's details and the practice address to each assignment.
 
-    Both directories grow with the data, so Spark decides from their size how to join them.
+    Both directories grow with the data, so neither is hinted, and one supplier may dominate.
     """
     located = practices.drop("location_version_key").withColumnsRenamed(
         {name: f"provider_{name}" for name in POSTAL_COLUMNS}
     )
-    named = assignments.join(suppliers, "supplier_identifier", "left")
-    return named.join(located, "supplier_location_identifier", "left")
+    named = join_skewed(assignments, suppliers, "supplier_identifier", "left")
+    return join_skewed(named, located, "supplier_location_identifier", "left")
 
 
 def conform_attributes(attribute_details: DataFrame, members: DataFrame) -> DataFrame:

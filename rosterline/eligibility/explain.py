@@ -1,4 +1,4 @@
-"""Explaining eligibility: the verdict of every rule, and what each rule costs a feed."""
+"""Explaining eligibility: the verdict of every rule on every member, span and assignment."""
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -18,8 +18,8 @@ from rosterline.eligibility.facts import (
 from rosterline.eligibility.feeds import Feed
 from rosterline.functions.logic import all_of
 from rosterline.functions.text import with_default
-from rosterline.operators.joins import join_role, join_summary
-from rosterline.operators.reshape import constant_rows, fan_out, rows_of, union_all
+from rosterline.operators.joins import join_role
+from rosterline.operators.reshape import fan_out
 
 
 def _per_feed(
@@ -103,79 +103,3 @@ def explain_providers(
     dates = ["source_effective_date", "pcp_effective_date", "source_expiration_date"]
     shown = [MEMBER, *dates, "direct_member_flag"]
     return _with_outcome(_per_feed(pairs, feeds, shown, columns, applies))
-
-
-def _all_verdicts(model: Model, feeds: Sequence[Feed], reference_date: date) -> DataFrame:
-    """One row per feed and span, with its member and a column for each of the seventeen rules.
-
-    A rule on assignments passes if any of the member's assignments passes it.
-    """
-    any_passes = [
-        F.struct(
-            *[
-                F.bool_or(F.when(rules.is_date_source(feed), verdict)).alias(rule)
-                for rule, verdict in rules.assignment_verdicts(feed).items()
-            ]
-        )
-        for feed in feeds
-    ]
-    facts = join_summary(member_facts(model), model.assignment, by_feed=F.array(*any_passes))
-
-    def columns(feed: Feed) -> dict[str, Column]:
-        assigned = F.col("by_feed")[feeds.index(feed)]
-        verdicts = rules.span_verdicts(feed, reference_date) | rules.member_verdicts(feed)
-        for rule, otherwise in rules.verdicts_without_assignment(feed).items():
-            verdicts[rule] = with_default(assigned[rule], default=otherwise)
-        verdicts["direct"] = rules.direct_verdict(feed, F.col("any_direct"), F.col("any_real_pcp"))
-        return _labelled(verdicts)
-
-    return _per_feed(model.span.join(facts, MEMBER), feeds, [MEMBER], columns)
-
-
-def rule_impact(model: Model, feeds: Sequence[Feed], reference_date: date) -> DataFrame:
-    """For every feed and rule: the spans and members that fail it, and the spans that fail no other.
-
-    Spans are summed per member first, which makes the count of distinct members a plain count.
-    """
-    if not feeds:
-        return rule_impact(model, [Feed("")], reference_date).limit(0)
-    verdicts = _all_verdicts(model, feeds, reference_date)
-    names = [name for name in verdicts.columns if name.endswith("_ok")]
-
-    # A span's failures are packed into one number, with a bit for each rule.
-    bits = {name: 1 << place for place, name in enumerate(names)}
-    failures = sum(F.when(F.col(name), 0).otherwise(bit) for name, bit in bits.items())
-    patterns = (
-        verdicts.groupBy("feed_code", MEMBER, failures.alias("failures"))
-        .agg(F.count("*").alias("spans"))
-        .groupBy("feed_code", MEMBER)
-        .agg(
-            # Only the six span rules vary within a member, so there are at most 64 patterns.
-            F.collect_list(F.struct("failures", "spans", F.lit(0).alias("members"))).alias("own"),
-            F.bit_or("failures").alias("failures"),
-        )
-    )
-    whole_member = F.struct("failures", F.lit(0).alias("spans"), F.lit(1).alias("members"))
-    counted = patterns.select("feed_code", F.inline(F.concat("own", F.array(whole_member))))
-    zeros = [{"feed_code": f.feed_code, "failures": 0, "spans": 0, "members": 0} for f in feeds]
-    histogram = (
-        union_all([counted, constant_rows(model.extract.spark, zeros)])
-        .groupBy("feed_code", "failures")
-        .agg(F.sum("spans").alias("spans"), F.sum("members").alias("members"))
-    )
-
-    def total(column: str, condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(column)).otherwise(0))
-
-    each_rule = rows_of({"rule_name": n.removesuffix("_ok"), "bit": bit} for n, bit in bits.items())
-    fails = F.col("failures").bitwiseAND(F.col("bit")) != 0
-    return (
-        histogram.select("*", each_rule)
-        .groupBy("feed_code", "rule_name")
-        .agg(
-            F.sum("spans").alias("spans_tested"),
-            total("spans", fails).alias("spans_failed"),
-            total("members", fails).alias("members_failed"),
-            total("spans", F.col("failures") == F.col("bit")).alias("spans_failed_only_here"),
-        )
-    )

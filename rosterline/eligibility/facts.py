@@ -39,14 +39,11 @@ def member_facts(model: Model) -> DataFrame:
     A direct member is one without a real PCP. Since a member can have several PCPs, there are
     three facts: whether any is missing or a stand-in, whether any is real, and what the latest is.
     """
-    programs = model.hcp.select("hcp_number", "county_program_name")
-    facts = lookup(model.member, programs, "hcp_number")
-    facts = join_summary(
-        facts, model.address.where(is_home_address()), county=F.max("county_2char_code")
-    )
-    facts = pivot_attributes(
-        facts, model.attribute, {"newborn": codes.NEWBORN, "duplicate": codes.DUPLICATE_RECORD}
-    )
+    counties = model.hcp.select("hcp_number", "county_code", "county_program_name")
+    facts = lookup(model.member, counties, "hcp_number")
+    facts = mark_presence(facts, model.address.where(is_home_address()), "has_home")
+    marks = {"newborn": codes.NEWBORN, "duplicate": codes.DUPLICATE_RECORD}
+    facts = pivot_attributes(facts, model.attribute.where(text_is_true("attribute_value")), marks)
     extended_ids = model.identifier.where(F.col("id_type_code") == codes.EXTENDED_CLIENT_NUMBER)
     facts = mark_presence(facts, extended_ids, "has_extended_id")
     wellness = model.compliance_program.where(_names_wellness("compliance_program_name"))
@@ -62,10 +59,11 @@ def member_facts(model: Model) -> DataFrame:
         MEMBER,
         "member_status_code",
         "hcp_number",
-        "county",
+        # An address has the county of its member's plan code, so only its presence is in question.
+        F.when(F.col("has_home"), F.col("county_code")).alias("county"),
         F.col("death_date").isNotNull().alias("is_deceased"),
-        text_is_true("newborn").alias("is_newborn"),
-        text_is_true("duplicate").alias("is_duplicate"),
+        F.col("newborn").isNotNull().alias("is_newborn"),
+        F.col("duplicate").isNotNull().alias("is_duplicate"),
         "has_extended_id",
         _names_wellness("county_program_name").alias("in_wellness_county_plan"),
         "in_wellness_program",

@@ -88,14 +88,14 @@ def _apply_span_policy(spans: DataFrame) -> DataFrame:
         F.when(all_spans, F.col(PLAN)),
         F.when(all_spans & F.col("uses_plan_dates"), F.col(SPAN_START)),
     ]
-    return keep_best(spans, [*SNAPSHOT_KEY, MEMBER, *record], [F.desc(SPAN_START), PLAN])
+    return keep_best(spans, [MEMBER, *SNAPSHOT_KEY, *record], [F.desc(SPAN_START), PLAN])
 
 
 def _with_published_dates(spans: DataFrame, model: Model, feeds: Sequence[Feed]) -> DataFrame:
     """Apply the rules on date-source assignments, and choose the dates to publish."""
     start, end = F.col(SPAN_START), F.col(SPAN_END)
     if readers := [feed for feed in feeds if feed.reads_assignments]:
-        spans = spans.join(_date_sources(model.assignment, readers), ["feed_code", MEMBER], "left")
+        spans = spans.join(_date_sources(model.assignment, readers), [MEMBER, "feed_code"], "left")
         spans = spans.where(F.coalesce("passes", "passes_unassigned"))
         start = F.when(F.col("uses_plan_dates"), start).otherwise(F.col("effective_date"))
         end = F.when(F.col("uses_plan_dates"), end).otherwise(F.col("expiration_date"))
@@ -119,6 +119,6 @@ def _date_sources(assignments: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     sources = fan_out(assignments, variants, [rules.is_date_source(feed) for feed in feeds])
     record = F.when(F.col("each_published") & F.col("passes"), F.col("effective_date"))
     kept = keep_best(
-        sources, ["feed_code", MEMBER, record], [F.desc("passes"), F.desc("effective_date")]
+        sources, [MEMBER, "feed_code", record], [F.desc("passes"), F.desc("effective_date")]
     )
     return kept.select("feed_code", MEMBER, "passes", "effective_date", "expiration_date")

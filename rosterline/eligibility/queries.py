@@ -6,6 +6,7 @@ from rosterline.conform.model import Model, source_model
 from rosterline.defaults import REPORT_DAY
 from rosterline.eligibility import explain
 from rosterline.eligibility.feeds import Feed, active_feeds
+from rosterline.eligibility.impact import rule_impact
 from rosterline.eligibility.population import active_population
 
 
@@ -39,4 +40,4 @@ def feed_population(spark: SparkSession, sf_dir: str) -> DataFrame:
 def eligibility_rule_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many spans each rule removes from each feed, and how many only it removes."""
     model = source_model(spark, sf_dir).with_shared("roster")
-    return explain.rule_impact(model, _feeds(model), REPORT_DAY)
+    return rule_impact(model, _feeds(model), REPORT_DAY)

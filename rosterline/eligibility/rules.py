@@ -14,6 +14,20 @@ from rosterline.eligibility.feeds import Codes, Feed
 from rosterline.functions.dates import lookback_start
 from rosterline.functions.text import is_listed
 
+SPAN_RULES = ("coverage", "window", "plan", "plan_exclusion", "full_scope", "soc")
+MEMBER_RULES = (
+    "status",
+    "county",
+    "hcp",
+    "deceased",
+    "newborn",
+    "duplicate",
+    "cin_extended",
+    "wellrec_only",
+)
+PROVIDER_RULES = ("network", "supplier", "direct")
+RULE_NAMES = (*SPAN_RULES, *MEMBER_RULES, *PROVIDER_RULES)
+
 type Verdicts = dict[str, Column]
 
 

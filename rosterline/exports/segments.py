@@ -41,7 +41,7 @@ def _value(column: Column | str) -> Column:
 
 
 def _day(column: str) -> Column:
-    return F.format_string("%04d%02d%02d", F.year(column), F.month(column), F.day(column))
+    return F.replace(F.col(column).cast("string"), F.lit("-"))
 
 
 def _segment(*elements: Column | str, about: str | None = None) -> Column:

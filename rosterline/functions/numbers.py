@@ -1,4 +1,4 @@
-"""Reading numbers from text, and exact ratios."""
+"""Reading numbers from text, totals and exact ratios."""
 
 from decimal import Decimal
 
@@ -16,6 +16,11 @@ def lenient_integer(column: ColumnOrName, integer_type: str = "int") -> Column:
     )
 
 
+def total(column: ColumnOrName, name: str | None = None) -> Column:
+    """A sum that is 0 where there is nothing to add, by default under the column's own name."""
+    return F.coalesce(F.sum(column), F.lit(0)).alias(name or column)
+
+
 def wide_integer(column: ColumnOrName) -> Column:
     """A whole number with room to add and scale 64-bit counts without overflow."""
     return as_column(column).cast("decimal(24,0)")

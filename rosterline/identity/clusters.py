@@ -9,7 +9,7 @@ from rosterline.conform.model import Model
 from rosterline.functions.text import fit_width, fold_ascii_case, with_default
 from rosterline.operators.filters import require_values
 from rosterline.operators.graph import follow_pointers, label_clusters
-from rosterline.operators.joins import scope_to_members
+from rosterline.operators.joins import join_skewed, scope_to_members
 from rosterline.operators.ranking import top_k_per_key
 from rosterline.operators.reshape import union_all
 from rosterline.sources.scratch import materialize
@@ -89,7 +89,7 @@ def merge_survivors(model: Model) -> DataFrame:
         .when(F.col("is_member"), "RESOLVED")
         .otherwise("DANGLING")
     )
-    return paths.join(survivors, "target", "left").select(
+    return join_skewed(paths, survivors, "target", "left").select(
         F.col("node").alias(MEMBER),
         outcome.alias("outcome"),
         F.col("target").alias("final_identifier"),

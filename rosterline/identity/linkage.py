@@ -21,14 +21,14 @@ from rosterline.conform.addresses import POSTAL_COLUMNS, is_home_address
 from rosterline.conform.model import Model
 from rosterline.functions.logic import all_of
 from rosterline.functions.numbers import wide_integer
-from rosterline.functions.text import fold_ascii_case, join_phone
+from rosterline.functions.text import fold_ascii_case
 from rosterline.identity.clusters import MAX_HOUSEHOLD_HOLDERS, home_key
 from rosterline.identity.match_weights import MatchModel, Pattern, exact_counts, fit_match_model
 from rosterline.identity.near_names import is_real_birth_date
 from rosterline.operators.graph import label_clusters
-from rosterline.operators.joins import join_role, join_summary
-from rosterline.operators.ranking import keep_preferred
+from rosterline.operators.joins import join_role, join_skewed, join_summary
 from rosterline.operators.reshape import fan_out
+from rosterline.publish.records import best_phones
 from rosterline.sources.files import Location
 from rosterline.sources.scratch import materialize, store_table
 
@@ -62,7 +62,7 @@ def _without_fillers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     for column in columns:
         fillers = records.groupBy(column).count().where(F.col("count") > MAX_HOUSEHOLD_HOLDERS)
         kept = F.when(F.col("count").isNull(), F.col(column))
-        cleaned = cleaned.join(fillers, column, "left").withColumn(column, kept).drop("count")
+        cleaned = join_skewed(cleaned, fillers, column, "left").withColumn(column, kept).drop("count")
     return cleaned
 
 
@@ -79,9 +79,7 @@ def comparable_records(model: Model) -> DataFrame:
     )
     home = [home_key().alias("home_key"), F.struct(*POSTAL_COLUMNS).alias("home")]
     records = join_role(records, model.address, is_home_address(), home)
-    phones = keep_preferred(model.contact, [MEMBER], "phone_type_name", codes.PHONE_PREFERENCE)
-    number = join_phone("phone_area_code", "phone_number").alias("phone_number")
-    records = records.join(phones.select(MEMBER, number), MEMBER, "left")
+    records = records.join(best_phones(model), MEMBER, "left")
 
     keys = {"birth_date": F.when(is_real_birth_date(), F.col("birth_date"))}
     for part in ("first", "last"):
@@ -131,7 +129,7 @@ def matching_links(records: DataFrame, patterns: Sequence[Pattern]) -> DataFrame
         [all_of(F.col(key).isNotNull() for key in keys) for keys in rules],
     ).select("match_key", F.col(MEMBER).alias("b"))
     groups = keyed.groupBy("match_key").agg(F.min("b").alias("a"), F.count("*").alias("records"))
-    return keyed.join(groups.where(F.col("records") > 1), "match_key").select("a", "b")
+    return join_skewed(keyed, groups.where(F.col("records") > 1), "match_key").select("a", "b")
 
 
 def best_records(linked: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from rosterline.conform.model import Model
 from rosterline.functions.text import fold_ascii_case, text_is_true
 from rosterline.identity.clusters import client_numbers
 from rosterline.operators.filters import require_values
+from rosterline.operators.joins import join_skewed
 from rosterline.operators.reshape import rows_of, union_all
 from rosterline.sources.scratch import materialize
 
@@ -60,7 +61,7 @@ def one_edit_apart(persons: DataFrame) -> DataFrame:
     ]
     blocked = persons.select("person", rows_of(sides))
     shared = blocked.groupBy("block").count().where(F.col("count") > 1)
-    signed = blocked.join(shared, "block", "left_semi").select(
+    signed = join_skewed(blocked, shared, "block").select(
         "block", "person", F.explode(_signatures(F.col("edited"))).alias("signature")
     )
     distance = F.levenshtein(first, "other.first") + F.levenshtein(last, "other.last")
@@ -89,16 +90,13 @@ def near_name_pairs(members: DataFrame, lane_members: int = LANE_MEMBERS) -> Dat
     lanes = persons.select(
         F.col("person").alias("other"), F.ceil(F.col("count") / lane_members).alias("lanes")
     )
-    visitors = (
-        alike.join(lanes, "other")
-        .join(named, "person")
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    )
-    hosts = (
-        named.toDF("other_member", "other")
-        .join(lanes.where(F.col("lanes") > 1), "other", "left")
-        .withColumn("lane", F.pmod(F.xxhash64("other_member"), F.coalesce("lanes", F.lit(1))))
+    visits = alike.join(lanes, "other").select(
+        "person", "other", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     )
+    visitors = join_skewed(named, visits, "person")
+    hosts = join_skewed(
+        named.toDF("other_member", "other"), lanes.where(F.col("lanes") > 1), "other", "left"
+    ).withColumn("lane", F.pmod(F.xxhash64("other_member"), F.coalesce("lanes", F.lit(1))))
     same_name = F.col("person") == F.col("other")
     return (
         visitors.join(hosts, ["other", "lane"])

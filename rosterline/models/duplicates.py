@@ -10,7 +10,7 @@ from rosterline.conform.model import Model
 from rosterline.functions.logic import all_of
 from rosterline.functions.text import fold_ascii_case, map_codes, with_default
 from rosterline.identity.clusters import MAX_CLIENT_NUMBER_HOLDERS, client_numbers, homes
-from rosterline.operators.joins import join_summary, pivot_attributes
+from rosterline.operators.joins import join_skewed, join_summary, pivot_attributes
 from rosterline.operators.reshape import fan_out, union_all
 from rosterline.sources.scratch import materialize
 
@@ -72,7 +72,7 @@ def duplicate_examples(model: Model) -> DataFrame:
     flagged = pivot_attributes(model.roster.select(MEMBER), model.attribute, {"flag": DUPLICATE_RECORD})
     examples = join_summary(
         flagged,
-        traits.join(shared, ["likeness", "value"]),
+        join_skewed(traits, shared, ["likeness", "value"]),
         **{name: F.bool_or(feature) for name, feature in features.items()},
     )
     return examples.select(

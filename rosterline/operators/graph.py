@@ -1,7 +1,7 @@
 """Following links as far as they go, in a number of passes that grows with the log of the length.
 
 Every pass is stored in shared storage, so a lost executor costs one pass and plans stay short.
-Passes use only aggregations that combine on the map side and joins against unique keys, so a node
+Passes use only aggregations that combine on the map side and joins that can be split, so a node
 with a third of all links is no burden to a single task.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.text import with_default
+from rosterline.operators.joins import join_skewed
 from rosterline.operators.reshape import rows_of, union_all
 from rosterline.sources.scratch import materialize, materialize_counting
 
@@ -30,7 +31,7 @@ def label_clusters(nodes: DataFrame, links: DataFrame) -> DataFrame:
     clusters = leaders.groupBy("leader").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    linked = leaders.join(clusters, "leader").withColumnRenamed("node", node)
+    linked = join_skewed(leaders, clusters, "leader").withColumnRenamed("node", node)
     return nodes.join(linked, node, "left").select(
         node,
         F.coalesce("cluster_id", node).alias("cluster_id"),
@@ -55,12 +56,12 @@ def _final_leaders(links: DataFrame) -> DataFrame:
             break
         passes.append(_pick_leaders(links, number))
         for end in ("a", "b"):
-            moved = links.join(passes[-1].withColumnRenamed("node", end), end)
+            moved = join_skewed(links, passes[-1].withColumnRenamed("node", end), end)
             links = moved.withColumn(end, F.col("leader")).select("a", "b")
 
     leaders = links.toDF("node", "leader")
     for earlier in reversed(passes):
-        onward = earlier.join(leaders.toDF("leader", "onward"), "leader", "left")
+        onward = join_skewed(earlier, leaders.toDF("leader", "onward"), "leader", "left")
         leaders = onward.select("node", F.coalesce("onward", "leader").alias("leader"))
     return materialize(leaders)
 
@@ -83,7 +84,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     cannot finish either, because any longer path that ends has a tail that would have.
     """
     has_pointer = pointers.select(F.col("node").alias("target"), F.lit(False).alias("ended"))
-    paths = pointers.join(has_pointer, "target", "left").select(
+    paths = join_skewed(pointers, has_pointer, "target", "left").select(
         "node",
         "target",
         F.lit(1).cast("long").alias("hops"),
@@ -98,6 +99,6 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         if not found["ended"] or not found["open"]:
             return union_all([*finished, unfinished.select("node")]).drop("ended")
         onward = union_all([*finished, unfinished]).toDF("target", "beyond", "more", "ended")
-        paths = unfinished.drop("ended").join(onward, "target").selectExpr(
+        paths = join_skewed(unfinished.drop("ended"), onward, "target").selectExpr(
             "node", "beyond AS target", "hops + more AS hops", "ended"
         )

@@ -11,9 +11,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rosterline.functions.numbers import total
 from rosterline.functions.text import with_default
+from rosterline.operators.joins import join_skewed, lookup
 from rosterline.operators.ranking import keep_best
 from rosterline.operators.reshape import rows_of, union_all
+from rosterline.sources.scratch import materialize_counting
 
 # Stands in for an open end where ends are compared.
 FOREVER = date.max
@@ -74,7 +77,7 @@ def subtract_intervals(df: DataFrame, removed: DataFrame, keys: Sequence[str]) -
     changes = (
         union_all([steps(df, "kept"), steps(removed, "removed")])
         .groupBy(*keys, "day")
-        .agg(*[with_default(F.sum(name), default=0).alias(name) for name in ("kept", "removed")])
+        .agg(total("kept"), total("removed"))
     )
     kept, gone = (F.sum(name).over(_up_to_here(keys, "day")) for name in ("kept", "removed"))
     inside = (kept > 0) & (gone == 0)
@@ -124,7 +127,7 @@ def days_in_periods(df: DataFrame, periods: DataFrame, key: str) -> DataFrame:
     )
     at_start = F.col("sign") < 0
     return (
-        bounds.join(readings, [key, "day"])
+        join_skewed(bounds, readings, [key, "day"])
         .groupBy(*carried)
         .agg(
             F.sum(F.col("sign") * F.col("covered_before")).cast("int").alias("shared_days"),
@@ -164,11 +167,8 @@ def best_interval_on_day(
 ) -> DataFrame:
     """For each (key, day) in ``points``, the first by ``precedence`` of the intervals that hold it.
 
-    A null start is open too. A point that no interval holds gives no row.
-
-    A key with many intervals is not searched by pairing them with its points. Each interval is
-    instead cut into aligned tiles of 1, 2, 4... days, each tile keeps only its best interval, and
-    a point looks at the one tile of each size that it lies in.
+    A null start is open too. A point that no interval holds gives no row. Only keys with up to
+    ``direct_limit`` intervals have them paired with their points; the others go through tiles.
     """
     columns = [name for name in intervals.columns if name not in ("start", "end")]
     numbered = intervals.withColumns(
@@ -177,31 +177,49 @@ def best_interval_on_day(
             "end": with_default(F.unix_date("end"), default=1 << DAY_BITS),
         }
     )
+    crowded, found = materialize_counting(
+        intervals.groupBy(key).count().where(F.col("count") > direct_limit).select(key),
+        keys=F.col(key).isNotNull(),
+    )
+    candidates = []
+    if found["keys"]:
+        crowded_sides = (lookup(side, crowded, key, "left_semi") for side in (points, numbered))
+        candidates.append(_search_tiles(*crowded_sides, key, precedence))
+        numbered = lookup(numbered, crowded, key, "left_anti")
+
     day = F.unix_date("day")
-    crowded = intervals.groupBy(key).count().where(F.col("count") > direct_limit).select(key)
+    holding = points.join(numbered, key).where((F.col("start") <= day) & (day < F.col("end")))
+    best_few = union_all(rows.select("day", *columns) for rows in (holding, *candidates))
+    return keep_best(best_few, [key, "day"], precedence)
 
-    direct = points.join(numbered.join(crowded, key, "left_anti"), key)
-    direct = direct.where((F.col("start") <= day) & (day < F.col("end")))
 
+def _search_tiles(
+    points: DataFrame, numbered: DataFrame, key: str, precedence: Sequence[Column]
+) -> DataFrame:
+    """For each point, a few intervals that hold it, among which is the best that does.
+
+    Each interval of day numbers is cut into aligned tiles of 1, 2, 4... days, each tile keeps only
+    its best interval, and a point looks at the one tile of each size that it lies in.
+    """
     size = F.explode(F.sequence(F.lit(0), F.lit(DAY_BITS))).alias("size")
-    # At each size an interval needs at most the first and the last whole tile that it covers, and
-    # only if no tile of twice the size, which lies within the interval too, contains it.
-    first, stop = F.col("first_tile"), F.col("stop_tile")
-    edge_tiles = F.array(F.when(first % 2 != 0, first), F.when(stop % 2 != 0, stop - 1))
+    whole_tiles = {
+        "first_tile": F.expr("-shiftright(-start, size)"),
+        "stop_tile": F.expr("shiftright(end, size)"),
+    }
+    # Of the whole tiles of a size, an interval needs only an outer one that is not half of a larger.
+    first, stop = map(F.col, whole_tiles)
+    outer_tiles = F.array(F.when(first % 2 != 0, first), F.when(stop % 2 != 0, stop - 1))
     tiles = (
-        numbered.join(crowded, key, "left_semi")
+        keep_best(numbered, [key, "start", "end"], precedence)
         .select("*", size)
-        .selectExpr("*", "-shiftright(-start, size) AS first_tile", "shiftright(end, size) AS stop_tile")
+        .withColumns(whole_tiles)
         .where(first < stop)
-        .select(*columns, "size", F.explode(edge_tiles).alias("tile"))
+        .withColumn("tile", F.explode(outer_tiles))
         .where(F.col("tile").isNotNull())
     )
-    tiled = (
-        points.join(crowded, key, "left_semi")
-        .distinct()
+    return (
+        points.distinct()
         .select("*", size)
         .withColumn("tile", F.expr("shiftright(unix_date(day), size)"))
-        .join(keep_best(tiles, [key, "size", "tile"], precedence), [key, "size", "tile"])
+        .join(keep_best(tiles, ["tile", "size", key], precedence), ["tile", "size", key])
     )
-    candidates = union_all(found.select("day", *columns) for found in (direct, tiled))
-    return keep_best(candidates, [key, "day"], precedence)

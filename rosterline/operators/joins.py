@@ -1,8 +1,7 @@
 """Joins between members, their child rows and code tables.
 
-Only code tables carry a broadcast hint, and only after a check of their size. The other joins
-are equi-joins against a side with one row per key, which adaptive execution can split when one
-key dominates the other side.
+Only code tables carry a broadcast hint, and only after a check of their size. Where rows are joined
+before they are reduced, the join is shaped so that adaptive execution can split a dominant key.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,10 +16,27 @@ from rosterline.functions.text import with_default
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Hint a broadcast if the files behind the table are small; else leave it to be shuffled."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(df) if size <= limit_bytes else df
+def is_small(df: DataFrame) -> bool:
+    """Whether a table is safe to broadcast, going by the size of the files behind it."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_LIMIT_BYTES
+
+
+def _forget_partitioning(df: DataFrame) -> DataFrame:
+    """Coalescing to more partitions than there are moves no row, but hides how rows are placed."""
+    return df.coalesce(1_000_000)
+
+
+def join_skewed(
+    df: DataFrame, unique: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows of which one key may hold any share to a table with one row per key.
+
+    Adaptive execution splits a hot key over many tasks, but only if both sides come straight from
+    a shuffle and no later step counts on the join's partitioning. A side that was just grouped by
+    the key, or a next step on the same key, silently rules that out. Here neither can.
+    """
+    sides = _forget_partitioning(df), _forget_partitioning(unique)
+    return _forget_partitioning(sides[0].join(sides[1], on, how))
 
 
 def scope_to_version(child: DataFrame, members: DataFrame) -> DataFrame:
@@ -30,13 +46,21 @@ def scope_to_version(child: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def scope_to_members(df: DataFrame, members: DataFrame) -> DataFrame:
-    """Keep the rows whose member has a row in ``members``."""
-    return df.join(members.select(MEMBER), MEMBER, "left_semi")
+    """Keep the rows whose member is in ``members``, which has one row per member.
 
+    This is an inner join on purpose. Spark would move a semi join ahead of any reduction in ``df``,
+    and so send all of a holding account's raw rows to one task.
+    """
+    return df.join(members.select(MEMBER), MEMBER)
 
-def lookup(df: DataFrame, code_table: DataFrame, on: str) -> DataFrame:
-    """Add a code table's columns. Rows without a match stay, with nulls."""
-    return df.join(broadcast_if_small(code_table), on, "left")
+
+def lookup(
+    df: DataFrame, code_table: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
+    """Join a code table: by broadcast if it is small, else by a shuffle that can split hot codes."""
+    if is_small(code_table):
+        return df.join(F.broadcast(code_table), on, how)
+    return join_skewed(df, code_table, on, how)
 
 
 def guard_foreign_key(df: DataFrame, code_table: DataFrame, key: str) -> DataFrame:
@@ -78,7 +102,8 @@ def attach_child_count(df: DataFrame, child: DataFrame, name: str) -> DataFrame:
 
 def mark_presence(df: DataFrame, child: DataFrame, name: str) -> DataFrame:
     """Add whether the member has any row in ``child``."""
-    return attach_child_count(df, child, name).withColumn(name, F.col(name) > 0)
+    marked = join_summary(df, child, **{name: F.lit(True)})
+    return marked.withColumn(name, F.col(name).isNotNull())
 
 
 def pivot_attributes(df: DataFrame, attributes: DataFrame, names: Mapping[str, str]) -> DataFrame:

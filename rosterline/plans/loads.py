@@ -13,6 +13,17 @@ from rosterline.plans.summaries import entity_sizes
 from rosterline.session import in_parallel
 from rosterline.sources.tables import CONFORMED_TABLES, CORE_TABLES, SATELLITE_TABLES
 
+SATELLITE_SOURCES = (
+    "postal_address",
+    "member_detail",
+    "member_other_id",
+    "member_provider",
+    "supplier_history",
+    "compliance_program",
+    "other_insurance",
+    "code_xwalk",
+)
+
 
 def run_core_load(refresh: Refresh, row_limit: int = 0) -> DataFrame:
     """Rebuild the HCP, member and span tables, and return a (measure, total) report.
@@ -64,11 +75,15 @@ def run_satellite_load(refresh: Refresh) -> DataFrame:
         },
     )
     model = refresh.model().with_stored(warehouse, "hcp", "member")
-    plans = {entity: model.table(entity) for entity in SATELLITE_TABLES}
+    # A missing source must show before any table is cleared.
+    for source in SATELLITE_SOURCES:
+        refresh.extract.table(source)
+
+    with refresh.batch(SATELLITE_TABLES) as batch:
+
+        def load(entity: str) -> DataFrame:
+            return refresh.store(batch, entity, model.table(entity))
 
-    with refresh.batch(plans) as batch:
-        in_parallel(warehouse.spark, warehouse.clear, plans)
-        stored = in_parallel(
-            warehouse.spark, lambda entity: refresh.store(batch, entity, plans[entity]), plans
-        )
-    return entity_sizes(dict(zip(plans, stored)))
+        in_parallel(warehouse.spark, warehouse.clear, SATELLITE_TABLES)
+        stored = in_parallel(warehouse.spark, load, SATELLITE_TABLES)
+    return entity_sizes(dict(zip(SATELLITE_TABLES, stored)))

@@ -2,20 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER, SNAPSHOT_KEY, SPAN_END, SPAN_START
-from rosterline.functions.numbers import safe_ratio
-from rosterline.functions.text import with_default
+from rosterline.functions.numbers import safe_ratio, total
 from rosterline.operators.reshape import constant_rows, union_all
 from rosterline.sources.warehouse import SnapshotId, Warehouse
 
 
-def _total(column: str) -> Column:
-    return with_default(F.sum(column), default=0).alias(column)
-
-
 def snapshot_sizes(warehouse: Warehouse, snapshots: Sequence[SnapshotId]) -> DataFrame:
     """One row per snapshot, empty ones included, with the sizes and date range of its tables."""
     per_member = (
@@ -41,9 +36,9 @@ def snapshot_sizes(warehouse: Warehouse, snapshots: Sequence[SnapshotId]) -> Dat
         union_all(parts)
         .groupBy(*SNAPSHOT_KEY)
         .agg(
-            _total("span_rows"),
+            total("span_rows"),
             F.count(MEMBER).alias("members"),
-            *map(_total, children),
+            *map(total, children),
             F.min("earliest_start").alias("earliest_start"),
             F.max("latest_end").alias("latest_end"),
         )

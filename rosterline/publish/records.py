@@ -1,12 +1,12 @@
 """Building the three published tables from a population and the conformed model.
 
-Everything that is the same on all of a member's records is assembled once per member, and joined
-to the population last. Every join is on the member, so one partitioning serves them all.
+Every join is on the member, so one partitioning serves them all. They start from the population
+and go from narrow tables to wide ones, so that few rows and few columns are carried through them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline import codes
@@ -58,26 +58,30 @@ def _outbound_address(prefix: str, source_prefix: str = "") -> list[Column]:
     ]
 
 
-def _described_members(model: Model) -> DataFrame:
-    members = model.member.withColumns({name: _outbound("member", name) for name in NAME_PARTS})
+def _outbound_members(model: Model) -> DataFrame:
+    names = {name: _outbound("member", name) for name in NAME_PARTS}
+    return model.member.drop(VERSION).withColumns(names)
 
-    client_numbers = model.identifier.where(F.col("id_type_code") == codes.CLIENT_NUMBER)
-    members = join_latest(
-        members, client_numbers, "identification_number", "effective_start_date", "cin_identifier"
-    )
 
+def _with_particulars(df: DataFrame, model: Model) -> DataFrame:
+    """Add the member's client number, best phone, mailing address and home."""
+    numbers = model.identifier.where(F.col("id_type_code") == codes.CLIENT_NUMBER)
+    df = join_latest(df, numbers, "identification_number", "effective_start_date", "cin_identifier")
+    df = df.join(best_phones(model), MEMBER, "left")
+    df = join_role(df, model.address, is_mailing_address(), _outbound_address("mailing_"))
     home = [*_outbound_address(""), F.col("county_2char_code").alias("county_code")]
-    members = join_role(members, model.address, is_home_address(), home)
-    members = join_role(members, model.address, is_mailing_address(), _outbound_address("mailing_"))
+    return join_role(df, model.address, is_home_address(), home)
+
 
+def best_phones(model: Model) -> DataFrame:
+    """The ``phone_number`` of each member's most preferred phone; null if that has no area code."""
     phones = keep_preferred(model.contact, [MEMBER], "phone_type_name", codes.PHONE_PREFERENCE)
-    number = join_phone("phone_area_code", "phone_number").alias("phone_number")
-    return members.join(phones.select(MEMBER, number), MEMBER, "left")
+    return phones.select(MEMBER, join_phone("phone_area_code", "phone_number").alias("phone_number"))
 
 
 def outbound_profiles(model: Model) -> DataFrame:
     """Each member's demographics, client number, addresses and best phone, cut to field widths."""
-    return _described_members(model).selectExpr(*PROFILE_COLUMNS)
+    return _with_particulars(_outbound_members(model), model).selectExpr(*PROFILE_COLUMNS)
 
 
 def span_records(population: DataFrame, model: Model, feeds: Sequence[Feed]) -> DataFrame:
@@ -87,21 +91,21 @@ def span_records(population: DataFrame, model: Model, feeds: Sequence[Feed]) ->
     ``cob_carrier_count`` is the number of insurance rows published under its key. That follows
     from three counts per member, so those rows need not be built in order to be counted.
     """
-    pcps = model.assignment.where(is_primary_care())
-    members = _described_members(model).drop(VERSION)
-    members = attach_child_count(members, model.ethnicity, "ethnicities")
-    members = attach_child_count(members, pcps, "pcps")
-    members = attach_child_count(members, model.other_insurance, "policies")
-
+    # Counted on the way into the join, among rows that it has to bring together in any case.
+    siblings = F.count("*").over(Window.partitionBy(MEMBER))
     ethnicity = _outbound("ethnicity", "ethnicity_code").alias("primary_ethnicity_code")
-    members = members.join(model.ethnicity.select(MEMBER, ethnicity), MEMBER, "left")
+    ethnicities = model.ethnicity.select(MEMBER, ethnicity, siblings.alias("ethnicities"))
     pcp = [
         _outbound("provider", "provider_organisation_name").alias("pcp_organisation_name"),
         F.col("provider_npi").alias("pcp_npi"),
         *_outbound_address("pcp_", source_prefix="provider_"),
         _outbound("provider", "provider_phone_number").alias("pcp_phone_number"),
+        siblings.alias("pcps"),
     ]
-    members = join_role(members, model.provider, is_primary_care(), pcp)
+    rows = attach_child_count(population, model.other_insurance, "policies")
+    rows = _with_particulars(rows.join(ethnicities, MEMBER, "left"), model)
+    rows = join_role(rows, model.provider, is_primary_care(), pcp)
+    rows = rows.join(_outbound_members(model), MEMBER)
 
     table, one = SNAPSHOT_TABLES["published_span"], F.lit(1)
     repeats = F.greatest("ethnicities", one) * F.greatest("pcps", one)
@@ -117,7 +121,7 @@ def span_records(population: DataFrame, model: Model, feeds: Sequence[Feed]) ->
         "cob_carrier_count": F.when(has_insurance_rows, insurance_rows).cast("int"),
         **{name: F.lit(None).cast(table.types[name]) for name in UNSOURCED_FIELDS},
     }
-    return population.join(members, MEMBER).withColumns(fields).selectExpr(*table.columns)
+    return rows.withColumns(fields).selectExpr(*table.columns)
 
 
 def span_record_keys(population: DataFrame, model: Model) -> DataFrame:

@@ -10,7 +10,7 @@ from rosterline.conform.crosswalks import is_current_entry
 from rosterline.conform.model import Model
 from rosterline.conform.satellites import stage_languages
 from rosterline.functions.text import clean_text, map_codes, split_list, with_default
-from rosterline.operators.joins import broadcast_if_small, lookup, scope_to_members
+from rosterline.operators.joins import lookup, scope_to_members
 from rosterline.operators.reshape import stack_columns, union_all
 
 # The conformed column that the items of each list setting are matched against.
@@ -82,12 +82,9 @@ def setting_matches(settings: DataFrame, model: Model) -> DataFrame:
             ["supplier_network_identifier", "supplier_identifier"],
         ),
     ]
-    counts = (
-        union_all(stack_columns(rows, names, member=F.col(MEMBER)) for rows, names in holders)
-        .join(broadcast_if_small(items.select(*matched)), matched, "left_semi")
-        .groupBy(*matched)
-        .agg(F.count_distinct("member").alias("members"))
-    )
+    held = union_all(stack_columns(rows, names, member=F.col(MEMBER)) for rows, names in holders)
+    listed = lookup(held, items.select(*matched), matched, "left_semi")
+    counts = listed.groupBy(*matched).agg(F.count_distinct("member").alias("members"))
     return items.join(counts, matched, "left").select(
         "feed_code",
         "setting",

@@ -12,7 +12,7 @@ from rosterline.conform.satellites import identifies_a_member
 from rosterline.functions.dates import day_of, is_plausible
 from rosterline.functions.logic import any_of
 from rosterline.operators.filters import current_rows, drop_soft_deleted, version_as_of
-from rosterline.operators.joins import scope_to_members, scope_to_version
+from rosterline.operators.joins import join_skewed, scope_to_version
 from rosterline.operators.reshape import stack_columns, union_all
 from rosterline.sources.tables import CONFORMED_TABLES
 
@@ -60,7 +60,7 @@ def _rows_in_scope(model: Model, source: str) -> DataFrame:
             rows = current_rows(rows, "member_compl_prog_current_flag")
     if "member_history_fact_key" in rows.columns:
         return scope_to_version(rows, model.roster)
-    return scope_to_members(rows.select("*", member_id()), model.roster)
+    return join_skewed(rows.select("*", member_id()), model.roster.select(MEMBER), MEMBER)
 
 
 def _source_days(model: Model, columns: Columns, only_placeholders: bool = False) -> DataFrame:

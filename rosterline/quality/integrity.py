@@ -10,9 +10,10 @@ from rosterline.conform.core import member_id
 from rosterline.conform.model import Model
 from rosterline.functions.dates import is_plausible
 from rosterline.functions.logic import any_of
-from rosterline.functions.text import with_default
-from rosterline.operators.filters import drop_soft_deleted
-from rosterline.operators.reshape import constant_rows, duplicate_keys, union_all
+from rosterline.functions.numbers import total
+from rosterline.operators.filters import drop_soft_deleted, require_values
+from rosterline.operators.joins import join_skewed, lookup
+from rosterline.operators.reshape import constant_rows, union_all
 from rosterline.sources.tables import TABLES
 
 CHILD_SOURCES = (
@@ -24,6 +25,14 @@ CHILD_SOURCES = (
 )
 VERSION_KEY = "member_history_fact_key"
 
+VIOLATION_COUNTS = (
+    "total_rows",
+    "duplicate_keys",
+    "null_key_rows",
+    "orphan_rows",
+    "implausible_date_rows",
+)
+
 
 def child_links(model: Model) -> DataFrame:
     """Count the undeleted child rows of each source by how they tie to a member version."""
@@ -48,56 +57,44 @@ def child_links(model: Model) -> DataFrame:
         .otherwise("HISTORICAL")
     )
     return (
-        links.join(versions, VERSION_KEY, "left")
+        join_skewed(links, versions, VERSION_KEY, "left")
         .groupBy("source_table", state.alias("link_state"))
         .agg(F.sum("count").alias("row_count"), F.count_distinct(MEMBER).alias("members"))
     )
 
 
+def _per_key(entity: str, rows: DataFrame) -> DataFrame:
+    """One row for each value of a table's key, with what its rows add to each count."""
+    table, held = TABLES[entity], F.count("*")
+    has_null = any_of(F.col(name).isNull() for name in table.key)
+    implausible = any_of(~is_plausible(name) for name in table.date_columns)
+    counted = rows.groupBy(*table.key).agg(
+        F.lit(entity).alias("entity_name"),
+        held.alias("total_rows"),
+        (held > 1).cast("long").alias("duplicate_keys"),
+        F.when(has_null, held).alias("null_key_rows"),
+        F.count_if(implausible).alias("implausible_date_rows"),
+    )
+    return counted.drop(*[name for name in table.key if name != MEMBER])
+
+
 def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count repeated keys, null keys, orphans and implausible dates in each named table.
 
     Parquet enforces none of these. Members must refer to a row of 'hcp' and all other tables to a
     row of 'member', so these two must be among the tables.
     """
-    keys = []
-    for entity, rows in tables.items():
-        table = TABLES[entity]
-        parent, reference = ("hcp", "hcp_number") if entity in ("hcp", "member") else ("member", MEMBER)
-        implausible = any_of(~is_plausible(name) for name in table.date_columns)
-        per_reference = rows.groupBy(*dict.fromkeys([*table.key, reference])).agg(
-            F.count("*").alias("rows"), F.count_if(implausible).alias("implausible")
-        )
-        keys.append(
-            per_reference.select(
-                F.lit(entity).alias("entity_name"),
-                F.lit(parent).alias("parent"),
-                F.col(reference).alias("reference"),
-                "rows",
-                "implausible",
-                any_of(F.col(name).isNull() for name in table.key).alias("null_key"),
-                (F.lit(reference in table.key) & (F.col("rows") > 1)).alias("repeated"),
-            )
-        )
-        if reference not in table.key:
-            repeats = duplicate_keys(rows, table.key)
-            keys.append(repeats.select(F.lit(entity).alias("entity_name"), F.lit(True).alias("repeated")))
-
-    parents = union_all(
-        tables[parent].select(F.lit(parent).alias("parent"), F.col(key).alias("reference"))
-        for parent, key in (("hcp", "hcp_number"), ("member", MEMBER))
+    members, hcp = tables["member"], tables["hcp"]
+    known = members.select(MEMBER, F.lit(True).alias("known")).distinct()
+    keys = union_all(_per_key(entity, rows) for entity, rows in tables.items())
+    is_orphan = F.col(MEMBER).isNotNull() & F.col("known").isNull()
+    checked = join_skewed(keys, known, MEMBER, "left").withColumn(
+        "orphan_rows", F.when(is_orphan, F.col("total_rows"))
     )
-    found = parents.distinct().withColumn("found", F.lit(True))
-    checked = union_all(keys).join(found, ["parent", "reference"], "left")
-    lines = constant_rows(checked.sparkSession, [{"entity_name": entity} for entity in tables])
-
-    rows, is_orphan = F.col("rows"), F.col("reference").isNotNull() & F.col("found").isNull()
-    counts = {
-        "total_rows": rows,
-        "duplicate_keys": F.col("repeated").cast("int"),
-        "null_key_rows": F.when(F.col("null_key"), rows),
-        "orphan_rows": F.when(is_orphan, rows),
-        "implausible_date_rows": F.col("implausible"),
-    }
-    totals = [with_default(F.sum(value), default=0).alias(name) for name, value in counts.items()]
-    return union_all([checked, lines]).groupBy("entity_name").agg(*totals)
+    unplaced = lookup(require_values(members, ["hcp_number"]), hcp, "hcp_number", "left_anti")
+    parts = [
+        checked,
+        unplaced.selectExpr("'member' AS entity_name", "1 AS orphan_rows"),
+        constant_rows(members.sparkSession, [{"entity_name": entity} for entity in tables]),
+    ]
+    return union_all(parts).groupBy("entity_name").agg(*map(total, VIOLATION_COUNTS))

@@ -10,6 +10,7 @@ from rosterline.conform.core import MEMBER_REQUIRES, SPAN_REQUIRES, member_id, s
 from rosterline.conform.model import Model
 from rosterline.functions.logic import any_of
 from rosterline.operators.filters import is_deleted, is_in_force
+from rosterline.operators.joins import join_skewed
 from rosterline.operators.reshape import rows_of, union_all
 from rosterline.session import in_parallel
 
@@ -41,7 +42,7 @@ def judged_selections(model: Model) -> DataFrame:
     )
     selections = model.extract.table("plan_selection").withColumns(span_bounds())
     known = model.roster.select(MEMBER, F.lit(True).alias("known"))
-    return selections.join(known, MEMBER, "left").withColumn("reason", reason)
+    return join_skewed(selections, known, MEMBER, "left").withColumn("reason", reason)
 
 
 def _tally(source: str, judged: DataFrame, key: Sequence[str], surplus: str) -> DataFrame:

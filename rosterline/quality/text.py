@@ -6,52 +6,63 @@ the shuffle, and distinct counts are exact.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.codes import OUTBOUND_WIDTHS
 from rosterline.conform.model import Model
-from rosterline.functions.text import map_codes, with_default
+from rosterline.functions.numbers import total
+from rosterline.functions.text import map_codes
 from rosterline.operators.reshape import constant_rows, stack_columns, union_all
 
 
-def _sum(value: Column | str, name: str) -> Column:
-    return with_default(F.sum(value), default=0).alias(name)
-
-
-def text_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, blanks, padding, greatest length and distinct values of every text column."""
-    stacks, lines = [], []
-    for source, table in sources.items():
-        names = [name for name, kind in table.dtypes if kind == "string"]
-        stacks.append(stack_columns(table, names, source_table=source))
-        lines += [{"source_table": source, "column_name": name} for name in names]
-
-    value, trimmed, rows = F.col("value"), F.col("trimmed"), F.col("rows")
+def _profile(source: str, table: DataFrame) -> DataFrame:
+    names = [name for name, kind in table.dtypes if kind == "string"]
+    value, trimmed, place = F.col("value"), F.col("trimmed"), F.col("place")
     values = (
-        union_all(stacks)
+        table.select(F.posexplode(F.array(*names)).alias("place", "value"))
+        .where(value.isNotNull())
         .withColumn("trimmed", F.trim(value))
-        .groupBy("source_table", "column_name", "trimmed")
+        .groupBy(place, trimmed)
         .agg(
             F.count("*").alias("rows"),
             F.count_if(value != trimmed).alias("padded"),
             F.max(F.length(value)).alias("max_length"),
         )
     )
+    every_column = table.sparkSession.range(0, len(names), 1, 1).toDF("place")
+    all_rows = table.agg(F.count("*")).scalar()
     return (
-        union_all([values, constant_rows(values.sparkSession, lines)])
-        .groupBy("source_table", "column_name")
+        union_all([values, every_column])
+        .groupBy(place)
         .agg(
-            _sum(rows, "total_rows"),
-            _sum(F.when(trimmed.isNull(), rows), "null_rows"),
-            _sum(F.when(trimmed == "", rows), "blank_rows"),
-            _sum(F.when(trimmed != "", F.col("padded")), "padded_rows"),
+            total("rows"),
+            total(F.when(trimmed == "", F.col("rows")), "blank_rows"),
+            total(F.when(trimmed != "", F.col("padded")), "padded_rows"),
             F.max("max_length").alias("max_length"),
             F.count_if(trimmed != "").alias("distinct_values"),
         )
+        .select(
+            F.lit(source).alias("source_table"),
+            F.lit(names)[place].alias("column_name"),
+            all_rows.alias("total_rows"),
+            (all_rows - F.col("rows")).alias("null_rows"),
+            "blank_rows",
+            "padded_rows",
+            "max_length",
+            "distinct_values",
+        )
     )
 
 
+def text_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Nulls, blanks, padding, greatest length and distinct values of every text column.
+
+    Nulls, which are most cells of a stacked source, are skipped and follow from the row count.
+    """
+    return union_all(_profile(source, table) for source, table in sources.items())
+
+
 def truncation_losses(
     model: Model, widths: Mapping[str, Mapping[str, int]] = OUTBOUND_WIDTHS
 ) -> DataFrame:
@@ -81,9 +92,9 @@ def truncation_losses(
         union_all([cut_values, constant_rows(model.extract.spark, lines)])
         .groupBy(*field)
         .agg(
-            _sum("filled", "filled_rows"),
-            _sum("truncated", "truncated_rows"),
+            total("filled", "filled_rows"),
+            total("truncated", "truncated_rows"),
             F.max("max_length").alias("max_length"),
-            _sum("merged", "values_merged"),
+            total("merged", "values_merged"),
         )
     )
