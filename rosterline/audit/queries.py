@@ -38,6 +38,11 @@ def load_volume_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.volume_anomalies(_log(spark, sf_dir))
 
 
+def refresh_cycle_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each past refresh cycle with its duration, its outcome and the entity at which it stopped."""
+    return reports.cycle_outcomes(_log(spark, sf_dir))
+
+
 def fail_open_runs(
     spark: SparkSession, sf_dir: str, reason: str = "Source connection lost."
 ) -> DataFrame:

@@ -7,11 +7,12 @@ earlier runs therefore go through ``OrderedRows`` and not through a window per e
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.audit.states import RUN, SUCCEEDED, has_status
+from rosterline.audit.states import ABANDONED, FAILED, RUN, RUNNING, SUCCEEDED, has_status
 from rosterline.functions.dates import elapsed_seconds
 from rosterline.functions.numbers import safe_ratio, wide_integer
 from rosterline.operators.reshape import union_all
 from rosterline.operators.sequences import OrderedRows
+from rosterline.sources.tables import TABLES
 
 ROWS = "rows_loaded_count"
 PREVIOUS_ROWS = "rows_previous_run_count"
@@ -74,3 +75,28 @@ def volume_anomalies(runs: DataFrame, lookback: int = 5, tolerance_pct: int = 20
         .withColumn("direction", direction)
         .where(F.col("direction").isNotNull())
     )
+
+
+def cycle_outcomes(runs: DataFrame) -> DataFrame:
+    """The log cut into refresh cycles, each begun by a run of the first entity, and how each ended.
+
+    The outcome is the worst status of its runs; or, if all succeeded, COMPLETE when they cover
+    every entity and PARTIAL when they do not. Runs before the first cycle form cycle 0.
+    """
+    entity, entities = F.col("entity_name"), list(TABLES)
+    ordered = OrderedRows.sort(runs, [], [RUN])
+    numbered = ordered.with_running_count("cycle_number", entity == entities[0]).rows
+    loaded = F.size(F.collect_set(F.when(has_status(SUCCEEDED) & entity.isin(entities), entity)))
+    outcome = F.coalesce(
+        *[F.when(F.bool_or(has_status(status)), status) for status in (FAILED, ABANDONED, RUNNING)],
+        F.when(loaded == len(entities), "COMPLETE").otherwise("PARTIAL"),
+    )
+    return numbered.groupBy("cycle_number").agg(
+        F.min(RUN).alias("first_run_identifier"),
+        F.min("started_at").alias("started_at"),
+        elapsed_seconds(F.min("started_at"), F.max("finished_at")).alias("seconds"),
+        F.count("*").alias("runs"),
+        loaded.alias("entities_loaded"),
+        outcome.alias("outcome"),
+        F.min_by(entity, F.when(~has_status(SUCCEEDED), F.col(RUN))).alias("stopped_at"),
+    )

@@ -77,7 +77,7 @@ class RunLog:
         buffer = pa.BufferOutputStream()
         pq.write_table(pa.Table.from_pylist([event], to_arrow_schema(self._schema)), buffer)
         name = f"run-{event[RUN]}-{event['status_code']}.parquet"
-        self._folder.add_file(name, buffer.getvalue().to_pybytes())
+        (self._folder / name).create(buffer.getvalue().to_pybytes())
 
     def _resume(self, entities: Sequence[str], stale_hours: float) -> "Batch":
         before = self.runs().withColumn("was_open", has_status(RUNNING))

@@ -62,7 +62,7 @@ class Model:
 
     @cached_property
     def roster(self) -> DataFrame:
-        """The member table, for uses to which it is all one whether county plan codes are checked."""
+        """The member table, for uses that do not need its county plan codes checked."""
         return self.chosen_versions()
 
     @cached_property

@@ -32,7 +32,7 @@ from rosterline.operators.filters import (
     require_values,
     version_as_of,
 )
-from rosterline.operators.joins import join_skewed, lookup, scope_to_members, scope_to_version
+from rosterline.operators.joins import join_skewed, lookup, scope_to_version
 from rosterline.operators.ranking import keep_best
 from rosterline.sources.tables import SATELLITE_TABLES
 
@@ -230,7 +230,7 @@ def conform_policies(other_insurance: DataFrame, members: DataFrame, as_of: date
         [MEMBER, "cob_policy_key"],
         [F.desc("effective_date"), F.desc("member_other_insurance_oid")],
     )
-    return scope_to_members(latest, members).select(
+    return join_skewed(latest, members.select(MEMBER), MEMBER).select(
         MEMBER,
         F.col("cob_policy_key").alias("cob_policy_identifier"),
         F.lit(1).cast("smallint").alias("cob_span_sequence"),

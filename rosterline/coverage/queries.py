@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.conform.model import source_model
-from rosterline.coverage import care, periods, trends
+from rosterline.coverage import care, overpayments, periods, trends
 from rosterline.defaults import REPORT_DAY, YEAR_BEFORE
+from rosterline.identity.clusters import clusters_by_client_number
 
 
 def continuous_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,3 +64,15 @@ def other_insurance_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The days on which a member had both plan coverage and an outside policy."""
     model = source_model(spark, sf_dir)
     return care.dual_coverage(model.other_insurance, model.span, REPORT_DAY)
+
+
+def coverage_after_death(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The members whose coverage ran on after their death, and for how many days."""
+    model = source_model(spark, sf_dir)
+    return overpayments.covered_after_death(model.span, model.roster, REPORT_DAY)
+
+
+def duplicate_coverage_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The days on which several records with one client number were covered at the same time."""
+    model = source_model(spark, sf_dir)
+    return overpayments.covered_twice(model.span, clusters_by_client_number(model), REPORT_DAY)

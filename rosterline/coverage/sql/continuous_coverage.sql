@@ -14,7 +14,6 @@ WITH opening AS (
     ASOF JOIN opening o ON o.member_identifier = s.member_identifier AND first_day >= period_start
     GROUP BY 1, 2
 )
-SELECT *,
-       (period_start - lag(period_end) OVER (PARTITION BY member_identifier ORDER BY period_start))::int
-           AS gap_days_before
+SELECT *, (period_start - lag(period_end) OVER earlier)::int AS gap_days_before
 FROM period
+WINDOW earlier AS (PARTITION BY member_identifier ORDER BY period_start)

@@ -6,7 +6,8 @@ WITH covered AS (
     UNION
     SELECT member_identifier, unnest([DATE '2024-12-31', DATE '2026-01-01']) FROM covered
 ), stepped AS (
-    SELECT *, day - lag(day) OVER (PARTITION BY member_identifier ORDER BY day) - 1 AS gap FROM fenced
+    SELECT *, day - lag(day) OVER (PARTITION BY member_identifier ORDER BY day) - 1 AS gap
+    FROM fenced
 )
 SELECT member_identifier,
        (count(*) - 2)::int AS covered_days,

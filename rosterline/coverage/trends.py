@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterline.codes import MEMBER, PLAN
 from rosterline.coverage.periods import coverage_periods, covering_spans
 from rosterline.functions.dates import holds_day, inclusive_end, month_start
-from rosterline.functions.text import with_default
+from rosterline.functions.numbers import total
 from rosterline.operators.intervals import clip_intervals, merge_intervals
 from rosterline.operators.reshape import fan_out, rows_of, union_all
 
@@ -26,13 +26,13 @@ def monthly_coverage(
     placed = reported.join(members.select(MEMBER, "hcp_number"), MEMBER)
     periods = merge_intervals(fan_out(placed, by_level), [MEMBER, "hcp_number", "level", "plan"])
 
-    month = F.col("month_start")
-    months_touched = F.months_between(F.trunc(inclusive_end("end"), "month"), F.trunc("start", "month"))
+    month, opening_month = F.col("month_start"), F.trunc("start", "month")
+    further_months = F.months_between(F.trunc(inclusive_end("end"), "month"), opening_month)
     days = F.datediff(F.least("end", F.add_months(month, 1)), F.greatest("start", month))
     first_in_month = F.col("previous_end").isNull() | (F.col("previous_end") <= month)
     counted = (
-        periods.withColumn("offset", F.explode(F.sequence(F.lit(0), months_touched.cast("int"))))
-        .withColumn("month_start", F.add_months(F.trunc("start", "month"), "offset"))
+        periods.withColumn("offset", F.explode(F.sequence(F.lit(0), further_months.cast("int"))))
+        .withColumn("month_start", F.add_months(opening_month, "offset"))
         .groupBy("month_start", "level", "hcp_number", F.col("plan").alias(PLAN))
         .agg(F.count_if(first_in_month).alias("members"), F.sum(days).alias("member_days"))
     )
@@ -42,7 +42,7 @@ def monthly_coverage(
     return (
         fan_out(counted, lines, [F.lit(True), F.col("level") == "HCP"])
         .groupBy(month, F.col("line").alias("level"), F.col("hcp").alias("hcp_number"), PLAN)
-        .agg(F.sum("members").alias("members"), F.sum("member_days").alias("member_days"))
+        .agg(total("members"), total("member_days"))
     )
 
 

@@ -1,4 +1,4 @@
-"""What each eligibility rule costs each feed.
+"""What the eligibility rules cost each feed, and whom they keep out of every feed.
 
 A span's failures in a feed are packed into one number with a bit per rule. Spans are counted by
 those numbers for all feeds at once, and only the few resulting patterns are spread out over feeds
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER
 from rosterline.conform.model import Model
+from rosterline.coverage.periods import members_covered_on
 from rosterline.eligibility import rules
 from rosterline.eligibility.facts import member_facts
 from rosterline.eligibility.feeds import Feed
+from rosterline.eligibility.population import active_population
 from rosterline.functions.numbers import total
 from rosterline.functions.text import with_default
 from rosterline.operators.joins import join_summary
@@ -95,3 +97,19 @@ def rule_impact(model: Model, feeds: Sequence[Feed], reference_date: date) -> Da
             total(F.when(span_fails == bit, F.col("spans")), "spans_failed_only_here"),
         )
     )
+
+
+def members_in_no_feed(model: Model, reference_date: date) -> DataFrame:
+    """The members who are covered on the date but whom no active feed carries, with their facts."""
+    left_out = members_covered_on(model.span, reference_date).join(
+        active_population(model, reference_date), MEMBER, "left_anti"
+    )
+    return left_out.join(member_facts(model), MEMBER).select(
+        MEMBER,
+        "member_status_code",
+        "hcp_number",
+        "county",
+        "is_deceased",
+        "is_newborn",
+        "is_duplicate",
+    )

@@ -6,7 +6,7 @@ from rosterline.conform.model import Model, source_model
 from rosterline.defaults import REPORT_DAY
 from rosterline.eligibility import explain
 from rosterline.eligibility.feeds import Feed, active_feeds
-from rosterline.eligibility.impact import rule_impact
+from rosterline.eligibility.impact import members_in_no_feed, rule_impact
 from rosterline.eligibility.population import active_population
 
 
@@ -41,3 +41,8 @@ def eligibility_rule_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many spans each rule removes from each feed, and how many only it removes."""
     model = source_model(spark, sf_dir).with_shared("roster")
     return rule_impact(model, _feeds(model), REPORT_DAY)
+
+
+def unpublished_members(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The covered members about whom no recipient is told, with the facts that may explain it."""
+    return members_in_no_feed(source_model(spark, sf_dir).with_shared("roster"), REPORT_DAY)

@@ -4,7 +4,7 @@ A verdict is never null. A rule that is off is the constant true, and list items
 constants too, so Spark folds what it can and pushes the rest down to the scans.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,7 +68,8 @@ def lookback_from(feed: Feed, reference_date: date) -> Column:
 def span_verdicts(feed: Feed, reference_date: date) -> Verdicts:
     """The six rules on a conformed span."""
     start, end = F.col(SPAN_START), F.col(SPAN_END)
-    earliest_end = F.least(F.date_add(F.lit(reference_date), 1), lookback_from(feed, reference_date))
+    next_day = F.lit(reference_date + timedelta(days=1))
+    earliest_end = F.least(next_day, lookback_from(feed, reference_date))
     return {
         "coverage": end.isNull() | (end > start),
         "window": (start <= reference_date) & (end.isNull() | (end >= earliest_end)),

@@ -15,8 +15,8 @@ WITH any_assignment AS (
 ), line AS (
     SELECT feed_code, unnest([
         'coverage', 'window', 'plan', 'plan_exclusion', 'full_scope', 'soc',
-        'status', 'county', 'hcp', 'deceased', 'newborn', 'duplicate', 'cin_extended', 'wellrec_only',
-        'network', 'supplier', 'direct']) AS rule_name
+        'status', 'county', 'hcp', 'deceased', 'newborn', 'duplicate', 'cin_extended',
+        'wellrec_only', 'network', 'supplier', 'direct']) AS rule_name
     FROM active_feed
 )
 SELECT line.feed_code, rule_name,

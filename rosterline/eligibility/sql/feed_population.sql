@@ -11,7 +11,8 @@ WITH paired AS (
     FROM (FROM member_eligibility WHERE eligible)
     JOIN (FROM span_eligibility WHERE eligible) USING (feed_code, member_identifier)
     JOIN (FROM provider_eligibility WHERE eligible) USING (feed_code, member_identifier)
-    JOIN load_span USING (member_identifier, benefit_plan_identifier, member_benefit_plan_start_date)
+    JOIN load_span
+        USING (member_identifier, benefit_plan_identifier, member_benefit_plan_start_date)
     JOIN active_feed USING (feed_code)
 ), record AS (
     SELECT DISTINCT ON (feed_code, member_identifier, benefit_plan_identifier, pub_start_date) *
@@ -21,7 +22,8 @@ WITH paired AS (
     FROM record
     QUALIFY span_policy IS DISTINCT FROM 'MOST_RECENT_SPAN' OR row_number() OVER (
         PARTITION BY feed_code, member_identifier
-        ORDER BY member_benefit_plan_start_date DESC, benefit_plan_identifier, pub_start_date DESC) = 1
+        ORDER BY member_benefit_plan_start_date DESC, benefit_plan_identifier,
+                 pub_start_date DESC) = 1
 )
 SELECT kept.* EXCLUDE (span_row_key, span_policy, pcp_effective_date),
        CASE WHEN contains(county_program_name, 'Wellness and Recovery') THEN 'ONLY'

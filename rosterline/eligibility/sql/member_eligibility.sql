@@ -1,6 +1,8 @@
 -- uses: active_feed, load_member, load_hcp, home_address, load_attribute, load_identifier
 WITH marked AS (
-    SELECT member_identifier, attribute_name FROM load_attribute WHERE upper(attribute_value) = 'TRUE'
+    SELECT member_identifier, attribute_name
+    FROM load_attribute
+    WHERE upper(attribute_value) = 'TRUE'
 ), person AS (
     SELECT m.member_identifier, member_status_code, m.hcp_number, death_date, county_program_name,
            county_2char_code AS county,

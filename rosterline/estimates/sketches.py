@@ -50,10 +50,13 @@ def members_from_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
-def span_length_percentiles(spans: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def span_length_percentiles(
+    spans: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Per plan, percentiles of the length in days of closed spans, right to 0.01% in rank."""
     closed = covering_spans(spans).where(F.col("end").isNotNull())
     fractions = [percentile / 100 for percentile in percentiles]
+    percentile = F.lit(list(percentiles))[F.col("place")]
     return (
         closed.groupBy(PLAN)
         .agg(
@@ -61,7 +64,7 @@ def span_length_percentiles(spans: DataFrame, percentiles: Sequence[int] = PERCE
             F.percentile_approx(F.datediff("end", "start"), fractions, 10_000).alias("lengths"),
         )
         .select(PLAN, "spans", F.posexplode("lengths").alias("place", "approx_days"))
-        .select(PLAN, F.lit(list(percentiles))[F.col("place")].alias("percentile"), "spans", "approx_days")
+        .select(PLAN, percentile.alias("percentile"), "spans", "approx_days")
     )
 
 
@@ -85,11 +88,12 @@ def frequent_values(
 
     bounded = F.broadcast(union_all(candidates).withColumn("key_value", F.col("value")))
     rows, key = F.col("approx_rows"), F.col("key_value")
+    filled = F.sum(rows).over(Window.partitionBy(*column))
     return (
         union_all(values)
         .join(bounded, [*column, "value"], "left")
         .groupBy(*column, key)
         .agg(F.count("*").alias("approx_rows"))
-        .select(*column, key, F.sum(rows).over(Window.partitionBy(*column)).alias("filled_rows"), rows)
+        .select(*column, key, filled.alias("filled_rows"), rows)
         .where(key.isNotNull() & (rows / F.col("filled_rows") >= min_share))
     )

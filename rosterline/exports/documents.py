@@ -1,6 +1,5 @@
 """A snapshot as JSON lines, with one nested document per member."""
 
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -74,24 +73,24 @@ def _totals() -> list[Column]:
 
 
 def write_documents(documents: DataFrame, root: str, snapshot: SnapshotId) -> str:
-    """Write the documents and then their manifest to a new folder under ``root``; return its path."""
+    """Write the documents, then their manifest, to a new folder under ``root``, and return it."""
     folder, written = f"{root}/{snapshot.folder}", Observation()
     writer = documents.observe(written, *_totals()).write
     writer.option("ignoreNullFields", False).json(f"{folder}/documents")
-    manifest = json.dumps(snapshot._asdict() | written.get, default=str)
-    Location(documents.sparkSession, folder).add_file("manifest.json", manifest.encode())
+    manifest = snapshot._asdict() | written.get
+    Location(documents.sparkSession, f"{folder}/manifest.json").write_json(manifest)
     return folder
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read a delivery under its declared schema, after checking it against its manifest."""
-    manifest = Location(spark, f"{folder}/manifest.json").read_text()
+    manifest = Location(spark, f"{folder}/manifest.json").read_json()
     if manifest is None:
         raise ControlTotalError(f"{folder} has no manifest, so the delivery was not finished.")
     reader = spark.read.schema(DOCUMENT_SCHEMA).option("mode", "FAILFAST")
     documents = reader.json(f"{folder}/documents")
     found = documents.agg(*_totals()).first().asDict()
-    if not found.items() <= json.loads(manifest).items():
+    if not found.items() <= manifest.items():
         raise ControlTotalError(f"{folder} holds {found}, but its manifest is {manifest}.")
     return documents
 

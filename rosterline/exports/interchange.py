@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER, PLAN, SNAPSHOT_KEY, SPAN_END, SPAN_START
 from rosterline.exports import ControlTotalError, segments
-from rosterline.functions.logic import any_of
-from rosterline.functions.text import with_default
+from rosterline.functions.numbers import total
 from rosterline.operators.ranking import keep_best
 from rosterline.operators.reshape import constant_rows, rows_of, union_all
 from rosterline.sources.scratch import materialize, store_table
@@ -36,42 +35,34 @@ def member_loops(records: DataFrame, languages: DataFrame, policies: DataFrame)
 
     Rows that the tables repeat for a member's several ethnicities or PCPs give one loop.
     """
-    person, span = [*SNAPSHOT_KEY, MEMBER], [*SNAPSHOT_KEY, MEMBER, SPAN_START, PLAN]
+    person, span = [MEMBER, *SNAPSHOT_KEY], [MEMBER, *SNAPSHOT_KEY, SPAN_START, PLAN]
 
-    def loops(rows: DataFrame, keys: Sequence[str], *made: tuple[str, Column | int, Column]) -> DataFrame:
-        described = [
-            {"loop": loop, "sequence": F.lit(sequence).cast("int"), "text": text}
-            for loop, sequence, text in made
-        ]
-        return rows.select(*keys, rows_of(described)).where(F.col("text").isNotNull())
+    def loop(name: str, text: Column, sequence: Column | int = 0) -> list[Column]:
+        place = F.lit(sequence).cast("int")
+        return [F.lit(name).alias("loop"), place.alias("sequence"), text.alias("text")]
 
     members = keep_best(records, person, [F.asc_nulls_last("primary_ethnicity_code")])
-    coverages = records.select(*span, SPAN_END, "maintenance_type_code").distinct()
-    coded = languages.where(F.col("language_code").isNotNull())
-    spoken = coded.select(*person, "language_use_indicator", "language_code").distinct()
+    personal = [
+        {"loop": "2000", "text": segments.member()},
+        {"loop": "2100C", "text": segments.mailing_address()},
+    ]
+    use = F.col("language_use_indicator")
+    spoken = languages.select(*person, use, "language_code").dropna(subset="language_code")
+    coverages = records.select(*span, SPAN_END, "maintenance_type_code")
 
     pcp = [name for name in records.columns if name.startswith("pcp_")]
-    providers = (
-        records.where(any_of(F.col(name).isNotNull() for name in pcp))
-        .select(*span, *pcp)
-        .distinct()
-        .withColumn("number", F.row_number().over(Window.partitionBy(*span).orderBy(*pcp)))
-    )
-    number, use = F.col("number"), F.col("language_use_indicator")
-    return union_all(
-        [
-            loops(
-                members,
-                [*person, "maintenance_type_code"],
-                ("2000", 0, segments.member()),
-                ("2100C", 0, segments.mailing_address()),
-            ),
-            loops(spoken, person, ("2100A", use, segments.language())),
-            loops(coverages, span, ("2300", 0, segments.coverage())),
-            loops(providers, span, ("2310", number, segments.primary_care_provider(number))),
-            loops(policies.distinct(), span, ("2320", F.col("carrier_sequence"), segments.other_insurance())),
-        ]
-    )
+    providers = records.select(*span, *pcp).dropna(how="all", subset=pcp)
+    number = F.row_number().over(Window.partitionBy(*span).orderBy(*pcp))
+    provider_loop = loop("2310", segments.primary_care_provider(number), number)
+    policy_loop = loop("2320", segments.other_insurance(), F.col("carrier_sequence"))
+    loops = [
+        members.select(*person, "maintenance_type_code", rows_of(personal)),
+        spoken.distinct().select(*person, *loop("2100A", segments.language(), use)),
+        coverages.distinct().select(*span, *loop("2300", segments.coverage())),
+        providers.distinct().select(*span, *provider_loop),
+        policies.distinct().select(*span, *policy_loop),
+    ]
+    return union_all(loops).dropna(subset="text")
 
 
 def _enveloped(
@@ -90,7 +81,7 @@ def _enveloped(
         .groupBy(*FILE_KEY)
         .agg(
             F.count_if(F.col("loop") == "2000").alias("members"),
-            with_default(F.sum(F.regexp_count("text", F.lit(segments.TERMINATOR))), default=0).alias("loop_segments"),
+            total(F.regexp_count("text", F.lit(segments.TERMINATOR)), "loop_segments"),
             (F.count("maintenance_type_code") > 0).alias("is_full_file"),
         )
     )

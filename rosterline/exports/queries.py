@@ -7,8 +7,8 @@ from rosterline.codes import SPAN_END, SPAN_START
 from rosterline.exports import documents
 from rosterline.exports.interchange import export_interchanges
 from rosterline.functions.dates import inclusive_end
+from rosterline.plans.cycle import run_loads
 from rosterline.plans.publication import Draft, publish_all_feeds
-from rosterline.plans.queries import loaded_refresh
 from rosterline.plans.refresh import report_refresh
 from rosterline.publish import records
 from rosterline.sources.scratch import new_folder
@@ -30,8 +30,8 @@ def feed_document_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrollment_interchange_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish every active feed, deliver it as X12 834 files, and list each file's control totals."""
-    refresh = loaded_refresh(spark, sf_dir)
+    """Publish every active feed, deliver it as X12 834 files, and list their control totals."""
+    refresh = run_loads(report_refresh(spark, sf_dir))
     snapshots = publish_all_feeds(refresh)
     folder = new_folder(spark, "interchanges")
     return export_interchanges(refresh.warehouse, snapshots, folder, created=refresh.now)

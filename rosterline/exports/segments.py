@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER, PLAN, SPAN_END, SPAN_START
+from rosterline.conform.addresses import POSTAL_COLUMNS
 from rosterline.functions.text import fit_width, is_listed, with_default
 
 IMPLEMENTATION = "005010X220A1"
@@ -25,7 +26,7 @@ CHANGE = "001"
 
 @dataclass(frozen=True)
 class Parties:
-    """Who sends the interchange, and for which sponsor and insurer. Ids are agreed with recipients."""
+    """Who sends the interchange, for which sponsor and insurer. The defaults are placeholders."""
 
     sender_id: str = "HEALTHPLAN"
     sponsor_name: str = "SPONSOR"
@@ -45,7 +46,7 @@ def _day(column: str) -> Column:
 
 
 def _segment(*elements: Column | str, about: str | None = None) -> Column:
-    """Join constants and columns. Null elements are empty, and empty ones at the end are dropped."""
+    """Join constants and columns. Null elements are empty; empty ones at the end are dropped."""
     filled = [with_default(F.lit(element).cast("string"), default="") for element in elements]
     text = F.concat(F.rtrim(F.concat_ws(ELEMENT, *filled), F.lit(ELEMENT)), F.lit(TERMINATOR))
     return text if about is None else _if_known(about, text)
@@ -64,10 +65,7 @@ def _date(qualifier: str, column: str) -> Column:
 
 
 def _address(prefix: str) -> list[Column]:
-    line_1, line_2, city, state, zip_code = (
-        prefix + name
-        for name in ("address_line_1_text", "address_line_2_text", "city_name", "state_code", "zip_code")
-    )
+    line_1, line_2, city, state, zip_code = (prefix + name for name in POSTAL_COLUMNS)
     return [
         _segment("N3", _value(line_1), _value(line_2), about=line_1),
         _segment("N4", _value(city), _value(state), _value(zip_code), about=city),
@@ -83,9 +81,9 @@ def _control_number() -> Column:
 
 
 def header(parties: Parties, created: datetime) -> Column:
-    """The opening envelopes, for a row with feed_code, reference_date, interchange and its totals."""
+    """The opening envelopes, for a row with a snapshot, an interchange and its totals."""
     receiver = fit_width(_value("feed_code"), 15)
-    stamp = f"{created:%Y%m%d*%H%M}"
+    stamp, group = f"{created:%Y%m%d*%H%M}", F.col("interchange")
     action = F.when(F.col("is_full_file"), "4").otherwise("2")
     return _lines(
         _segment(
@@ -95,7 +93,7 @@ def header(parties: Parties, created: datetime) -> Column:
             _control_number(),
             f"0*{'P' if parties.in_production else 'T'}*{COMPONENT}",
         ),
-        _segment("GS*BE", parties.sender_id, receiver, stamp, F.col("interchange"), "X", IMPLEMENTATION),
+        _segment("GS*BE", parties.sender_id, receiver, stamp, group, "X", IMPLEMENTATION),
         _segment("ST*834*0001", IMPLEMENTATION),
         _segment("BGN*00", _control_number(), f"{stamp}***", action),
         _segment("REF*38", _value("feed_code")),

@@ -16,6 +16,11 @@ def month_start(day: date, months_later: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
+def month_starts(day: date, months: int) -> list[date]:
+    """The firsts of this many months, beginning with the day's own."""
+    return [month_start(day, later) for later in range(months)]
+
+
 def midnight(day: date) -> datetime:
     """The moment at which the day begins."""
     return datetime.combine(day, time.min)

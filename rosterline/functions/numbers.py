@@ -32,7 +32,7 @@ def safe_ratio(
     """Divide whole numbers into a decimal, rounding halves away from zero.
 
     The result is null if the denominator is 0 or null, or if the value does not fit. The quotient
-    is cut exactly one digit past the scale, since decimal division alone would round twice.
+    is cut exactly one digit past the scale, so that it is not rounded twice.
     """
     shift = 10 ** (scale + 1)
     scaled, divisor = wide_integer(numerator) * shift, wide_integer(denominator)

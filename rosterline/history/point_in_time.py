@@ -9,6 +9,7 @@ from rosterline.codes import MEMBER, SPAN_KEY, SPAN_START, VERSION
 from rosterline.conform.core import conform_members, member_versions, version_precedence
 from rosterline.conform.model import Model
 from rosterline.functions.dates import first_midnight_from
+from rosterline.functions.numbers import total
 from rosterline.functions.text import with_default
 from rosterline.operators.intervals import best_interval_on_day
 from rosterline.operators.ranking import keep_best
@@ -67,7 +68,7 @@ def monthly_census(
         .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .where(F.bit_get("won", "month") == 1)
         .groupBy(as_of_date, "hcp_number", "member_status_code")
-        .agg(*[F.sum(name).alias(name) for name in ("members", "deceased_members")])
+        .agg(total("members"), total("deceased_members"))
     )
 
 

@@ -26,7 +26,8 @@ def member_status_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def member_census_by_month(spark: SparkSession, sf_dir: str, months: int = 24) -> DataFrame:
     """Members by county plan code and status on each month start up to the reporting day."""
     model = source_model(spark, sf_dir)
-    history, first_month = model.extract.table("member_history"), month_start(REPORT_DAY, 1 - months)
+    history = model.extract.table("member_history")
+    first_month = month_start(REPORT_DAY, 1 - months)
     return point_in_time.monthly_census(history, model.hcp, first_month, months)
 
 

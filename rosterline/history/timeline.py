@@ -55,11 +55,9 @@ def status_periods(member_history: DataFrame, block_rows: int | None = None) ->
 
     # A version belongs to its own period. If it begins that period, it also ends the one before.
     period, day, belongs = F.col("period").cast("int"), day_of("version_eff_date"), F.col("belongs")
-    roles = fan_out(
-        numbered,
-        [{"period_number": period, "belongs": True}, {"period_number": period - 1, "belongs": False}],
-        [F.lit(True), F.col("changes") & (period > 1)],
-    )
+    own = {"period_number": period, "belongs": True}
+    ended = {"period_number": period - 1, "belongs": False}
+    roles = fan_out(numbered, [own, ended], [F.lit(True), F.col("changes") & (period > 1)])
     return roles.groupBy(MEMBER, "period_number").agg(
         F.max(F.when(belongs, F.col("member_status_code"))).alias("member_status_code"),
         F.max(F.when(belongs, F.col("hcp_number"))).alias("hcp_number"),

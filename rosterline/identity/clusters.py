@@ -12,7 +12,6 @@ from rosterline.operators.graph import follow_pointers, label_clusters
 from rosterline.operators.joins import join_skewed, scope_to_members
 from rosterline.operators.ranking import top_k_per_key
 from rosterline.operators.reshape import union_all
-from rosterline.sources.scratch import materialize
 
 # A value with more holders than this is a filler or a shelter, and says nothing about them.
 MAX_CLIENT_NUMBER_HOLDERS = 10
@@ -26,7 +25,7 @@ def client_numbers(model: Model) -> DataFrame:
 
 
 def home_key() -> Column:
-    """What tells homes apart: both lines and the five-digit ZIP. Null without a first line or ZIP."""
+    """What tells homes apart: both lines and the short ZIP. Null without a first line or ZIP."""
     line, zip_code = F.col("address_line_1_text"), fit_width("zip_code", 5)
     parts = (line, with_default("address_line_2_text", default=""), zip_code)
     return F.when(line.isNotNull() & zip_code.isNotNull(), F.array(*map(fold_ascii_case, parts)))
@@ -82,7 +81,7 @@ def merge_survivors(model: Model) -> DataFrame:
     """Where each merged record ends up: at a member, at an unknown id, or in a loop."""
     merged = model.attribute.where(F.col("attribute_name") == MERGED_INTO)
     pointers = scope_to_members(require_values(merged, ["attribute_value"]), model.roster)
-    paths = follow_pointers(materialize(pointers.select(MEMBER, "attribute_value").toDF("node", "target")))
+    paths = follow_pointers(pointers.select(MEMBER, "attribute_value").toDF("node", "target"))
     survivors = model.roster.select(F.col(MEMBER).alias("target"), F.lit(True).alias("is_member"))
     outcome = (
         F.when(F.col("hops").isNull(), "LOOP")

@@ -6,7 +6,6 @@ all pairs, with no blocking to miss any. The learned model then names the patter
 a match, and each of those is again a grouping.
 """
 
-import json
 from collections.abc import Sequence
 from math import prod
 from typing import NamedTuple
@@ -51,7 +50,14 @@ FIELDS = {
 LEVELS = tuple(len(field.keys) + 1 for field in FIELDS.values())
 
 # A person's best record takes each of these from the latest registration that has it.
-SURVIVING = ("last_name", "first_name", "birth_date", "gender_code", "client_number", "phone_number")
+SURVIVING = (
+    "last_name",
+    "first_name",
+    "birth_date",
+    "gender_code",
+    "client_number",
+    "phone_number",
+)
 
 MATCH_THRESHOLD = 0.9
 
@@ -62,7 +68,8 @@ def _without_fillers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     for column in columns:
         fillers = records.groupBy(column).count().where(F.col("count") > MAX_HOUSEHOLD_HOLDERS)
         kept = F.when(F.col("count").isNull(), F.col(column))
-        cleaned = join_skewed(cleaned, fillers, column, "left").withColumn(column, kept).drop("count")
+        marked = join_skewed(cleaned, fillers, column, "left")
+        cleaned = marked.withColumn(column, kept).drop("count")
     return cleaned
 
 
@@ -150,12 +157,12 @@ def best_records(linked: DataFrame) -> DataFrame:
     )
 
 
-def _describe(match_model: MatchModel, patterns: Sequence[Pattern]) -> str:
+def _describe(match_model: MatchModel, patterns: Sequence[Pattern]) -> dict:
     weights = {
         name: dict(zip(("differs", *field.keys), bits.round(2).tolist()))
         for (name, field), bits in zip(FIELDS.items(), match_model.weights())
     }
-    return json.dumps({"weights": weights, "match_on": [*map(_required_keys, patterns)]}, indent=2)
+    return {"weights": weights, "match_on": [_required_keys(pattern) for pattern in patterns]}
 
 
 def link_persons(model: Model, path: str, threshold: float = MATCH_THRESHOLD) -> DataFrame:
@@ -168,7 +175,8 @@ def link_persons(model: Model, path: str, threshold: float = MATCH_THRESHOLD) ->
     scopes = [field.scope for field in FIELDS.values()]
     match_model = fit_match_model(agreement_counts(records), scopes)
     patterns = match_model.sufficient_patterns(threshold)
-    Location(records.sparkSession, f"{path}/weights.json").write_text(_describe(match_model, patterns))
+    learned = _describe(match_model, patterns)
+    Location(records.sparkSession, f"{path}/weights.json").write_json(learned)
 
     clusters = label_clusters(records.select(MEMBER), matching_links(records, patterns))
     persons = clusters.select(MEMBER, F.col("cluster_id").alias("person_id"))

@@ -51,7 +51,8 @@ class MatchModel:
             accepted = np.flip(np.logical_and.accumulate(np.flip(accepted, axis), axis), axis)
         patterns = np.argwhere(accepted)
         patterns = patterns[patterns.any(axis=1)]
-        return [tuple(each.tolist()) for each in patterns if (patterns <= each).all(axis=1).sum() == 1]
+        weakest = [each for each in patterns if (patterns <= each).all(axis=1).sum() == 1]
+        return [tuple(each.tolist()) for each in weakest]
 
 
 def exact_counts(at_least: np.ndarray) -> np.ndarray:

@@ -111,7 +111,7 @@ def near_name_pairs(members: DataFrame, lane_members: int = LANE_MEMBERS) -> Dat
 
 
 def duplicate_candidates(model: Model) -> DataFrame:
-    """Near-name pairs, with whether they share a client number and whether a clerk flagged either."""
+    """Near-name pairs, with whether they share a client number and whether either is flagged."""
     pair = ["member_a", "member_b"]
     pairs = materialize(near_name_pairs(model.roster))
 

@@ -18,7 +18,8 @@ WITH person AS (
 )
 SELECT member_a, member_b, birth_date, (x <> y)::int AS name_distance,
        EXISTS (FROM client_number a JOIN client_number b USING (identification_number)
-               WHERE a.member_identifier = member_a AND b.member_identifier = member_b) AS shares_cin,
+               WHERE a.member_identifier = member_a AND b.member_identifier = member_b)
+                   AS shares_cin,
        (member_a IN (FROM flagged) OR member_b IN (FROM flagged)) IS TRUE AS already_flagged
 FROM pair
 -- The built-in edit distance counts bytes, so each single edit is tried on code points.

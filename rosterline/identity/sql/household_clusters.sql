@@ -2,7 +2,8 @@
 WITH holding(member_identifier, token, max_holders) AS (
     SELECT member_identifier,
            [translate(part, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            FOR part IN ['home', address_line_1_text, coalesce(address_line_2_text, ''), zip_code[:5]]],
+            FOR part IN ['home', address_line_1_text, coalesce(address_line_2_text, ''),
+                         zip_code[:5]]],
            12
     FROM home_address
     WHERE address_line_1_text IS NOT NULL AND zip_code IS NOT NULL

@@ -1,5 +1,5 @@
 -- uses: load_member
--- Clusters over holding(member_identifier, token, max_holders), which the enclosing statement defines.
+-- Clusters over holding(member_identifier, token, max_holders), which the caller defines.
 WITH RECURSIVE usable AS (
     FROM (SELECT DISTINCT * FROM holding SEMI JOIN load_member USING (member_identifier))
     QUALIFY count(*) OVER (PARTITION BY token) <= max_holders

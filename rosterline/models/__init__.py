@@ -1 +1 @@
-"""Scores learned from the enrollment data: who will lose coverage, and which record is a duplicate."""
+"""Learned scores: who will lose coverage, and which record is a duplicate."""

@@ -69,9 +69,8 @@ def duplicate_examples(model: Model) -> DataFrame:
         features[f"shares_{name}"] = F.col("likeness") == name
         features[f"repeats_{name}"] = features[f"shares_{name}"] & came_later
 
-    flagged = pivot_attributes(model.roster.select(MEMBER), model.attribute, {"flag": DUPLICATE_RECORD})
     examples = join_summary(
-        flagged,
+        pivot_attributes(model.roster.select(MEMBER), model.attribute, {"flag": DUPLICATE_RECORD}),
         join_skewed(traits, shared, ["likeness", "value"]),
         **{name: F.bool_or(feature) for name, feature in features.items()},
     )

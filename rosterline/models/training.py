@@ -1,6 +1,5 @@
 """Fitting a yes-or-no model on some members, storing it, and scoring all members with it."""
 
-import json
 import logging
 from typing import NamedTuple
 
@@ -84,6 +83,6 @@ def train_and_score(examples: DataFrame, path: str) -> DataFrame:
     scores = score(PipelineModel.load(f"{path}/model"), examples)
 
     quality = held_out_quality(scores)
-    Location(examples.sparkSession, f"{path}/quality.json").write_text(json.dumps(quality._asdict()))
+    Location(examples.sparkSession, f"{path}/quality.json").write_json(quality._asdict())
     logger.info("Stored a model in %s with %s", path, quality)
     return scores

@@ -15,7 +15,7 @@ from rosterline.operators.joins import join_skewed
 from rosterline.operators.reshape import rows_of, union_all
 from rosterline.sources.scratch import materialize, materialize_counting
 
-# The first passes contract towards the smallest name, which finishes most small clusters at once.
+# In the first passes the smallest name leads, which finishes most small clusters at once.
 # Later ones draw lots, which shortens a chain by a constant factor whatever its names are.
 PASSES_BY_NAME = 3
 
@@ -47,11 +47,8 @@ def _final_leaders(links: DataFrame) -> DataFrame:
     """
     passes = []
     for number in count():
-        between = links.where(F.col("a") != F.col("b"))
-        links, found = materialize_counting(
-            between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-            links=F.lit(True),
-        )
+        ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").where("a <> b")
+        links, found = materialize_counting(ordered.distinct(), links=F.lit(True))
         if not found["links"]:
             break
         passes.append(_pick_leaders(links, number))
@@ -83,6 +80,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Each pass doubles how far the unfinished paths have got. If a pass finishes none, the rest
     cannot finish either, because any longer path that ends has a tail that would have.
     """
+    pointers = materialize(pointers)
     has_pointer = pointers.select(F.col("node").alias("target"), F.lit(False).alias("ended"))
     paths = join_skewed(pointers, has_pointer, "target", "left").select(
         "node",

@@ -33,6 +33,14 @@ def _up_to_here(keys: Sequence[str], *order: str | Column) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _before_here(keys: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _until(end: str = "end") -> Column:
+    return with_default(end, default=FOREVER)
+
+
 def clip_intervals(df: DataFrame, start: date, end: date) -> DataFrame:
     """The parts of the intervals that lie from ``start`` up to ``end``. A null start is open."""
     bounds = {"start": F.greatest("start", F.lit(start)), "end": F.least("end", F.lit(end))}
@@ -41,12 +49,12 @@ def clip_intervals(df: DataFrame, start: date, end: date) -> DataFrame:
 
 def period_of_each_start(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key and start day, with the ``period_start`` of the unbroken period it is in."""
-    starts = df.groupBy(*keys, "start").agg(F.max(with_default("end", default=FOREVER)).alias("end"))
-    reached = F.max("end").over(_up_to_here(keys, "start").rowsBetween(Window.unboundedPreceding, -1))
+    starts = df.groupBy(*keys, "start").agg(F.max(_until()).alias("end"))
     opens_period = F.col("reached").isNull() | (F.col("reached") < F.col("start"))
-    return starts.withColumn("reached", reached).select(
+    last_opening = F.max(F.when(opens_period, F.col("start"))).over(_up_to_here(keys, "start"))
+    return starts.withColumn("reached", F.max("end").over(_before_here(keys, "start"))).select(
         *starts.columns,
-        F.max(F.when(opens_period, F.col("start"))).over(_up_to_here(keys, "start")).alias("period_start"),
+        last_opening.alias("period_start"),
         F.when(opens_period, F.col("reached")).alias("previous_end"),
     )
 
@@ -113,7 +121,7 @@ def days_in_periods(df: DataFrame, periods: DataFrame, key: str) -> DataFrame:
         .agg(F.max("end").alias("end"))
     )
     day, end = F.col("day"), F.col("end")
-    earlier = _up_to_here([key], "day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _before_here([key], "day")
     reached = F.max(end).over(earlier)
     still_to_come = F.greatest(F.datediff(reached, day), F.lit(0))
     begun = with_default(F.sum(F.datediff(end, day)).over(earlier), default=0)
@@ -148,12 +156,12 @@ def overlapping_pairs(df: DataFrame, key: str, label: str) -> DataFrame:
     row = F.struct("start", label, "end")
     month = F.trunc("start", "month")
     start_months = df.groupBy(key).agg(F.collect_set(month).alias("months"))
-    visited = F.filter("months", lambda m: (m >= month) & (m < with_default("end", default=FOREVER)))
+    visited = F.filter("months", lambda other: (other >= month) & (other < _until()))
     firsts = df.join(start_months, key).select(
         key, row.alias("first"), F.explode(visited).alias("month")
     )
     seconds = df.select(key, row.alias("second"), month.alias("month"))
-    starts_within = F.col("second.start") < with_default("first.end", default=FOREVER)
+    starts_within = F.col("second.start") < _until("first.end")
     pairs = firsts.join(seconds, [key, "month"])
     return pairs.where((F.col("first") < F.col("second")) & starts_within).drop("month")
 
@@ -206,7 +214,7 @@ def _search_tiles(
         "first_tile": F.expr("-shiftright(-start, size)"),
         "stop_tile": F.expr("shiftright(end, size)"),
     }
-    # Of the whole tiles of a size, an interval needs only an outer one that is not half of a larger.
+    # Of its whole tiles of a size, an interval needs only outer ones that no larger one holds.
     first, stop = map(F.col, whole_tiles)
     outer_tiles = F.array(F.when(first % 2 != 0, first), F.when(stop % 2 != 0, stop - 1))
     tiles = (

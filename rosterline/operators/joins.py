@@ -57,7 +57,7 @@ def scope_to_members(df: DataFrame, members: DataFrame) -> DataFrame:
 def lookup(
     df: DataFrame, code_table: DataFrame, on: str | list[str], how: str = "left"
 ) -> DataFrame:
-    """Join a code table: by broadcast if it is small, else by a shuffle that can split hot codes."""
+    """Join a code table: by broadcast if it is small, else by a shuffle that splits hot codes."""
     if is_small(code_table):
         return df.join(F.broadcast(code_table), on, how)
     return join_skewed(df, code_table, on, how)
@@ -107,7 +107,7 @@ def mark_presence(df: DataFrame, child: DataFrame, name: str) -> DataFrame:
 
 
 def pivot_attributes(df: DataFrame, attributes: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Add the values of named member attributes; ``names`` maps each new column to its attribute."""
+    """Add the values of member attributes; ``names`` maps each new column to its attribute."""
     name = F.col("attribute_name")
     values = {
         column: F.max(F.when(name == attribute, F.col("attribute_value")))

@@ -10,6 +10,8 @@ from rosterline.plans.publication import run_publication
 from rosterline.plans.refresh import Refresh
 from rosterline.publish.reconcile import reconcile_feed, span_histogram
 from rosterline.session import in_parallel
+from rosterline.sources.files import Location
+from rosterline.sources.scratch import store_table
 
 
 class CycleReport(NamedTuple):
@@ -20,10 +22,11 @@ class CycleReport(NamedTuple):
     spans_per_member: DataFrame
 
 
-def run_loads(refresh: Refresh) -> None:
-    """Rebuild all twelve conformed tables."""
+def run_loads(refresh: Refresh) -> Refresh:
+    """Rebuild all twelve conformed tables, and return the refresh, now ready to publish from."""
     run_core_load(refresh)
     run_satellite_load(refresh)
+    return refresh
 
 
 def run_full_cycle(refresh: Refresh) -> CycleReport:
@@ -41,7 +44,9 @@ def run_full_cycle(refresh: Refresh) -> CycleReport:
         reconcile_feed(warehouse, snapshot),
         span_histogram(warehouse.read_snapshots("published_span", [snapshot])),
     )._asdict()
+    folder = Location(warehouse.spark, f"{warehouse.root}/reports/{snapshot.folder}")
+    path = folder.new_folder(f"{refresh.clock():%Y%m%dT%H%M%S}").path
     stored = in_parallel(
-        warehouse.spark, lambda name: warehouse.store_report(name, snapshot, reports[name]), reports
+        warehouse.spark, lambda name: store_table(reports[name], f"{path}/{name}"), reports
     )
     return CycleReport(*stored)

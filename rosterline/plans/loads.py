@@ -44,8 +44,8 @@ def run_core_load(refresh: Refresh, row_limit: int = 0) -> DataFrame:
     )
 
     with refresh.batch(CORE_TABLES) as batch:
-        warehouse.clear_snapshot(refresh.snapshot)
-        in_parallel(warehouse.spark, warehouse.clear, CONFORMED_TABLES)
+        for outdated in (refresh.snapshot, *reversed(CONFORMED_TABLES)):
+            warehouse.clear(outdated)
         hcp = refresh.store(batch, "hcp", core.conform_hcp(counties))
         chosen = core.choose_versions(staged)
         members = refresh.store(batch, "member", core.conform_members(chosen, hcp))
@@ -64,14 +64,15 @@ def run_core_load(refresh: Refresh, row_limit: int = 0) -> DataFrame:
 def run_satellite_load(refresh: Refresh) -> DataFrame:
     """Rebuild the nine child tables of the stored members, and return each table's size.
 
-    The tables do not depend on one another, so they are loaded at the same time.
+    All are cleared first, so that a load that stops halfway cannot leave a mix of old and new ones
+    to be published. They do not depend on one another, so they are loaded at the same time.
     """
     warehouse = refresh.warehouse
     check_inputs(
         "satellite_load",
         {
             Refusal.UNKNOWN_FEED: lambda: refresh.feed() is None,
-            Refusal.NO_MEMBERS_LOADED: lambda: not warehouse.has_rows("member"),
+            Refusal.NO_MEMBERS_LOADED: lambda: warehouse.read("member").isEmpty(),
         },
     )
     model = refresh.model().with_stored(warehouse, "hcp", "member")
@@ -84,6 +85,7 @@ def run_satellite_load(refresh: Refresh) -> DataFrame:
         def load(entity: str) -> DataFrame:
             return refresh.store(batch, entity, model.table(entity))
 
-        in_parallel(warehouse.spark, warehouse.clear, SATELLITE_TABLES)
+        for outdated in SATELLITE_TABLES:
+            warehouse.clear(outdated)
         stored = in_parallel(warehouse.spark, load, SATELLITE_TABLES)
     return entity_sizes(dict(zip(SATELLITE_TABLES, stored)))

@@ -25,7 +25,7 @@ JOB_CHECKS = {
 
 
 def check_inputs(job: str, applies: Mapping[Refusal, Callable[[], bool]]) -> None:
-    """Raise for the first of the job's reasons to refuse that applies; later ones are not tested."""
+    """Raise for the first of the job's reasons to refuse that applies, and test no later one."""
     for refusal in JOB_CHECKS[job]:
         if applies[refusal]():
             raise JobRefused(refusal)

@@ -23,7 +23,7 @@ from rosterline.publish.records import (
 )
 from rosterline.session import in_parallel
 from rosterline.sources.tables import SNAPSHOT_TABLES
-from rosterline.sources.warehouse import COMPLETE, WRITING, SnapshotId, Warehouse
+from rosterline.sources.warehouse import SnapshotId, Warehouse
 
 # Editions in one pass share their scans and joins, but are complete only when the pass ends.
 EDITIONS_PER_PASS = 16
@@ -57,15 +57,27 @@ class Draft(NamedTuple):
         return span_record_keys(self.population, self.model)
 
 
-def store_snapshots(
-    warehouse: Warehouse, batch: Batch, entity: str, rows: DataFrame, ids: Sequence[SnapshotId]
-) -> DataFrame:
-    """Replace snapshots of one table, each under a run of its own, and return the stored rows."""
-    runs = {snapshot: batch.open(entity, *snapshot) for snapshot in ids}
-    stamps = {snapshot: run.identifier for snapshot, run in runs.items()}
-    for snapshot, size in warehouse.replace_snapshots(entity, rows, stamps).items():
-        batch.succeed(runs[snapshot], size)
-    return warehouse.read_snapshots(entity, ids)
+class Release:
+    """New rows for some snapshots, which replace the live ones only when all have been stored."""
+
+    def __init__(self, warehouse: Warehouse, batch: Batch, snapshots: Sequence[SnapshotId]):
+        self._warehouse = warehouse
+        self._batch = batch
+        self._stored: dict[SnapshotId, dict[str, int]] = {snapshot: {} for snapshot in snapshots}
+
+    def store(self, entity: str, rows: DataFrame) -> DataFrame:
+        """Write one table's rows, each snapshot's under a run of its own, and read them back."""
+        runs = {snapshot: self._batch.open(entity, *snapshot) for snapshot in self._stored}
+        stamps = {snapshot: run.identifier for snapshot, run in runs.items()}
+        for snapshot, size in self._warehouse.write_runs(entity, rows, stamps).items():
+            self._batch.succeed(runs[snapshot], size)
+            self._stored[snapshot][entity] = stamps[snapshot]
+        return self._warehouse.read_runs(entity, stamps)
+
+    def go_live(self) -> None:
+        """Replace each snapshot, in all its tables at once, by what has been stored for it."""
+        for snapshot, runs in self._stored.items():
+            self._warehouse.make_live(snapshot, runs)
 
 
 def publish_editions(
@@ -80,8 +92,8 @@ def publish_editions(
         "publish_feed",
         {
             Refusal.INACTIVE_FEED: lambda: not all(feed.is_active for feed, _ in editions),
-            Refusal.NO_SPANS_LOADED: lambda: not warehouse.has_rows("span"),
-            Refusal.NO_PROVIDERS_LOADED: lambda: not warehouse.has_rows("provider"),
+            Refusal.NO_SPANS_LOADED: lambda: warehouse.read("span").isEmpty(),
+            Refusal.NO_PROVIDERS_LOADED: lambda: warehouse.read("provider").isEmpty(),
             Refusal.DATE_OUT_OF_RANGE: lambda: not all(map(refresh.accepts, dates)),
         },
     )
@@ -94,23 +106,20 @@ def publish_editions(
 def _publish_pass(
     warehouse: Warehouse, batch: Batch, model: Model, editions: Sequence[Edition]
 ) -> None:
-    ids = [edition.snapshot for edition in editions]
-
-    def store(entity: str, rows: DataFrame) -> DataFrame:
-        return store_snapshots(warehouse, batch, entity, rows, ids)
-
-    for snapshot in ids:
-        warehouse.set_state(snapshot, WRITING)
-    population = store("population", select_population(model, editions))
+    release = Release(warehouse, batch, [edition.snapshot for edition in editions])
+    population = release.store("population", select_population(model, editions))
     feeds = [edition.feed for edition in editions]
-    records = store("published_span", span_records(population, model, feeds))
+    records = release.store("published_span", span_records(population, model, feeds))
     children = {
-        "published_language": language_records(records, model),
-        "published_other_insurance": insurance_records(records, model),
+        "published_language": language_records,
+        "published_other_insurance": insurance_records,
     }
-    in_parallel(warehouse.spark, lambda entity: store(entity, children[entity]), children)
-    for snapshot in ids:
-        warehouse.set_state(snapshot, COMPLETE)
+
+    def store_child(entity: str) -> None:
+        release.store(entity, children[entity](records, model))
+
+    in_parallel(warehouse.spark, store_child, children)
+    release.go_live()
 
 
 def run_publication(refresh: Refresh) -> DataFrame:

@@ -5,25 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterline.codes import MEMBER, VERSION
 from rosterline.conform.core import conform_members
 from rosterline.defaults import REPORT_DAY
-from rosterline.functions.dates import month_start
+from rosterline.functions.dates import month_start, month_starts
 from rosterline.operators.joins import attach_child_count
 from rosterline.plans.cycle import run_full_cycle, run_loads
 from rosterline.plans.loads import run_core_load, run_satellite_load
 from rosterline.plans.publication import publish_all_feeds, publish_missing_dates, run_publication
-from rosterline.plans.refresh import Refresh, report_refresh
+from rosterline.plans.refresh import report_refresh
 from rosterline.publish.reconcile import member_turnover, snapshot_sizes
 from rosterline.sources.warehouse import SnapshotId
 
 TRIAL_ROWS = 1000
 
 
-def loaded_refresh(spark: SparkSession, sf_dir: str) -> Refresh:
-    """The standard refresh, with all twelve conformed tables stored."""
-    refresh = report_refresh(spark, sf_dir)
-    run_loads(refresh)
-    return refresh
-
-
 def core_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the HCP, member and span tables; report their sizes and the oddities met."""
     return run_core_load(report_refresh(spark, sf_dir))
@@ -49,12 +42,12 @@ def satellite_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish one snapshot from stored conformed tables, and report each table's size."""
-    return run_publication(loaded_refresh(spark, sf_dir))
+    return run_publication(run_loads(report_refresh(spark, sf_dir)))
 
 
 def publish_active_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish every active feed from one set of conformed tables, and report their sizes."""
-    refresh = loaded_refresh(spark, sf_dir)
+    refresh = run_loads(report_refresh(spark, sf_dir))
     return snapshot_sizes(refresh.warehouse, publish_all_feeds(refresh)).drop("reference_date")
 
 
@@ -65,8 +58,8 @@ def full_cycle_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_month_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish from last month to two months ahead, in two sittings; report size and turnover."""
-    refresh = loaded_refresh(spark, sf_dir)
-    dates = [month_start(REPORT_DAY, offset) for offset in range(-1, 3)]
+    refresh = run_loads(report_refresh(spark, sf_dir))
+    dates = month_starts(month_start(REPORT_DAY, -1), 4)
     publish_missing_dates(refresh, dates, stop_after=2)
     publish_missing_dates(refresh, dates)
 

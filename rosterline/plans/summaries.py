@@ -10,7 +10,7 @@ from rosterline.codes import MEMBER
 from rosterline.functions.text import with_default
 from rosterline.operators.reshape import constant_rows, layer_counts, union_all
 from rosterline.plans.refresh import Refresh
-from rosterline.sources.tables import CONFORMED_TABLES, SNAPSHOT_TABLES, TABLES
+from rosterline.sources.tables import CONFORMED_TABLES, SNAPSHOT_TABLES
 
 
 def entity_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,27 +28,24 @@ def entity_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def warehouse_status(refresh: Refresh) -> DataFrame:
-    """Where a refresh stands: each entity's stored rows, last status and abandoned runs.
-
-    A table or snapshot that is not complete counts as having no rows.
-    """
-    warehouse, snapshot = refresh.warehouse, refresh.snapshot
-    tables = {entity: table.empty(warehouse.spark) for entity, table in TABLES.items()}
-    for entity in filter(warehouse.is_complete, CONFORMED_TABLES):
-        tables[entity] = warehouse.read(entity)
-    if warehouse.is_complete(snapshot):
-        for entity in SNAPSHOT_TABLES:
-            tables[entity] = warehouse.read_snapshots(entity, [snapshot])
+def live_tables(refresh: Refresh) -> dict[str, DataFrame]:
+    """The twelve conformed tables and the four tables of the refresh's snapshot, as now stored."""
+    warehouse, snapshots = refresh.warehouse, [refresh.snapshot]
+    conformed = {entity: warehouse.read(entity) for entity in CONFORMED_TABLES}
+    return conformed | {name: warehouse.read_snapshots(name, snapshots) for name in SNAPSHOT_TABLES}
+
 
+def warehouse_status(refresh: Refresh) -> DataFrame:
+    """Where a refresh stands: each entity's live rows, last status and abandoned runs."""
     logged = (
         refresh.log.runs()
-        .where(F.col("feed_code").isNull() | snapshot.matches())
+        .where(F.col("feed_code").isNull() | refresh.snapshot.matches())
         .groupBy("entity_name")
         .agg(
             F.max_by("status_code", RUN).alias("last_status"),
             F.count_if(has_status(ABANDONED)).alias("abandoned_runs"),
         )
     )
-    status = layer_counts(tables, "entity_name", "rows_found").join(logged, "entity_name", "left")
+    sizes = layer_counts(live_tables(refresh), "entity_name", "rows_found")
+    status = sizes.join(logged, "entity_name", "left")
     return status.withColumn("abandoned_runs", with_default("abandoned_runs", default=0))

@@ -13,11 +13,11 @@ from rosterline.conform.model import source_model
 from rosterline.defaults import REPORT_DAY
 from rosterline.eligibility.population import active_population
 from rosterline.functions.dates import month_start
-from rosterline.plans.publication import Draft, store_snapshots
+from rosterline.plans.publication import Draft, Release
 from rosterline.plans.refresh import report_refresh
 from rosterline.publish import records
 from rosterline.publish.changes import population_changes, write_change_sets
-from rosterline.publish.reconcile import span_histogram
+from rosterline.publish.reconcile import record_bridge, span_histogram
 from rosterline.publish.sampling import draw_audit_sample
 from rosterline.sources.scratch import new_folder
 
@@ -28,7 +28,9 @@ def _publish(
     refresh = report_refresh(spark, sf_dir)
     rows = build(Draft.of(refresh))
     with refresh.batch([entity]) as batch:
-        stored = store_snapshots(refresh.warehouse, batch, entity, rows, [refresh.snapshot])
+        release = Release(refresh.warehouse, batch, [refresh.snapshot])
+        stored = release.store(entity, rows)
+        release.go_live()
     return stored.drop(RUN_STAMP)
 
 
@@ -67,6 +69,12 @@ def spans_per_member(spark: SparkSession, sf_dir: str) -> DataFrame:
     return span_histogram(Draft.of(report_refresh(spark, sf_dir)).record_keys())
 
 
+def feed_record_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why each active feed has more span records than members: spans, ethnicities and PCPs."""
+    model = source_model(spark, sf_dir).with_shared("roster")
+    return record_bridge(active_population(model, REPORT_DAY), model)
+
+
 def feed_change_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The additions, drops and changes of every active feed from this month to the next."""
     old, new = (

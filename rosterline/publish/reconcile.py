@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER, SNAPSHOT_KEY, SPAN_END, SPAN_START
+from rosterline.conform.model import Model
+from rosterline.eligibility.facts import is_primary_care
 from rosterline.functions.numbers import safe_ratio, total
+from rosterline.operators.joins import attach_child_count
 from rosterline.operators.reshape import constant_rows, union_all
 from rosterline.sources.warehouse import SnapshotId, Warehouse
 
@@ -63,6 +66,26 @@ def span_histogram(records: DataFrame) -> DataFrame:
     return held.groupBy("spans_held").agg(F.count("*").alias("members")).orderBy("spans_held")
 
 
+def record_bridge(population: DataFrame, model: Model) -> DataFrame:
+    """For each feed, the steps from its members to its span records, which add up exactly.
+
+    A recipient who counts members finds more records than that: one per further span, repeated for
+    each further ethnicity, and all of these repeated for each further PCP.
+    """
+    members = population.groupBy(MEMBER, "feed_code").agg(F.count("*").alias("spans"))
+    members = attach_child_count(members, model.ethnicity, "ethnicities")
+    members = attach_child_count(members, model.assignment.where(is_primary_care()), "pcps")
+    spans = F.col("spans")
+    ethnicities, pcps = (F.greatest(name, F.lit(1)) for name in ("ethnicities", "pcps"))
+    return members.groupBy("feed_code").agg(
+        F.count("*").alias("members"),
+        total(spans - 1, "further_spans"),
+        total(spans * (ethnicities - 1), "ethnicity_repeats"),
+        total(spans * ethnicities * (pcps - 1), "pcp_repeats"),
+        total(spans * ethnicities * pcps, "span_rows"),
+    )
+
+
 def member_turnover(warehouse: Warehouse, snapshots: Sequence[SnapshotId]) -> DataFrame:
     """For one feed's snapshots in date order, the members gained and lost since the one before.
 

@@ -76,7 +76,8 @@ def _with_particulars(df: DataFrame, model: Model) -> DataFrame:
 def best_phones(model: Model) -> DataFrame:
     """The ``phone_number`` of each member's most preferred phone; null if that has no area code."""
     phones = keep_preferred(model.contact, [MEMBER], "phone_type_name", codes.PHONE_PREFERENCE)
-    return phones.select(MEMBER, join_phone("phone_area_code", "phone_number").alias("phone_number"))
+    number = join_phone("phone_area_code", "phone_number")
+    return phones.select(MEMBER, number.alias("phone_number"))
 
 
 def outbound_profiles(model: Model) -> DataFrame:

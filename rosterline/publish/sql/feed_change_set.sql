@@ -4,7 +4,8 @@ WITH next_month AS (
 ), compared AS (
     SELECT coalesce(o.feed_code, n.feed_code) AS feed_code,
            coalesce(o.member_identifier, n.member_identifier) AS member_identifier,
-           coalesce(o.benefit_plan_identifier, n.benefit_plan_identifier) AS benefit_plan_identifier,
+           coalesce(o.benefit_plan_identifier, n.benefit_plan_identifier)
+               AS benefit_plan_identifier,
            coalesce(o.pub_start_date, n.pub_start_date) AS pub_start_date,
            CASE WHEN o.feed_code IS NULL THEN 'ADD'
                 WHEN n.feed_code IS NULL THEN 'DROP'

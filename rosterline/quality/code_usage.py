@@ -1,4 +1,4 @@
-"""Codes that lead nowhere: in the data but not the crosswalks, or in feed settings but not the data."""
+"""Codes that lead nowhere: in the data but in no crosswalk, or in a feed but not in the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ from rosterline.conform.core import member_id
 from rosterline.conform.crosswalks import is_current_entry
 from rosterline.conform.model import Model
 from rosterline.conform.satellites import stage_languages
+from rosterline.eligibility.facts import is_pseudo_location
 from rosterline.functions.text import clean_text, map_codes, split_list, with_default
+from rosterline.operators.filters import drop_soft_deleted, is_unexpired
 from rosterline.operators.joins import lookup, scope_to_members
 from rosterline.operators.reshape import stack_columns, union_all
 
@@ -26,36 +28,55 @@ MATCHED_COLUMNS = {
 }
 
 
-def _misses(name: str, uses: DataFrame, entries: DataFrame) -> DataFrame:
-    """The (member, code) uses without a current one among the (code, is_current) entries."""
+def _misses(uses: DataFrame, entries: DataFrame, **label: str) -> DataFrame:
+    """Count the members of (member, code) uses that have no current (code, is_current) entry."""
     known = entries.groupBy("code").agg(F.bool_or("is_current").alias("is_current"))
+    used = uses.dropna(subset="code").groupBy("code").agg(F.count_distinct(MEMBER).alias("members"))
     current = F.col("is_current")
     cause = F.when(current.isNull(), "UNKNOWN").otherwise("EXPIRED")
-    return (
-        lookup(uses.where(F.col("code").isNotNull()), known, "code")
-        .where(~current.eqNullSafe(True))
-        .select(F.lit(name).alias("xwalk_name"), "code", cause.alias("cause"), MEMBER)
-    )
+    labels = [F.lit(value).alias(name) for name, value in label.items()]
+    missed = used.join(known, "code", "left").where(~current.eqNullSafe(True))
+    return missed.select(*labels, "code", cause.alias("cause"), "members")
 
 
 def unresolved_codes(model: Model) -> DataFrame:
     """The county and language codes in use that no current crosswalk row resolves."""
-    counties = _misses(
-        "COUNTY",
-        model.chosen_versions().select(MEMBER, F.col("hcp_number").alias("code")),
-        model.hcp.selectExpr("hcp_number AS code", "true AS is_current"),
+    counties = model.chosen_versions().select(MEMBER, F.col("hcp_number").alias("code"))
+    county_entries = model.hcp.selectExpr("hcp_number AS code", "true AS is_current")
+    languages = stage_languages(model.extract.details("LANGUAGE"), model.roster).select(
+        member_id(), clean_text("language_domain_code").alias("code")
     )
-    languages = _misses(
-        "LANGUAGE",
-        stage_languages(model.extract.details("LANGUAGE"), model.roster).select(
-            member_id(), clean_text("language_domain_code").alias("code")
-        ),
-        model.extract.crosswalk("LANGUAGE").select(
-            F.trim("lang_hrp_code").alias("code"), is_current_entry(model.now).alias("is_current")
-        ),
+    language_entries = model.extract.crosswalk("LANGUAGE").select(
+        F.trim("lang_hrp_code").alias("code"), is_current_entry(model.now).alias("is_current")
+    )
+    sides = {"COUNTY": (counties, county_entries), "LANGUAGE": (languages, language_entries)}
+    # Nearly all uses resolve, so those are dropped before anything is shuffled to be counted.
+    return union_all(
+        _misses(
+            lookup(uses, entries.where("is_current"), "code", "left_anti"), entries, xwalk_name=name
+        )
+        for name, (uses, entries) in sides.items()
+    )
+
+
+def unresolved_providers(model: Model) -> DataFrame:
+    """The suppliers and real locations in assignments that have no unexpired record."""
+    history = drop_soft_deleted(model.extract.table("supplier_history"))
+    assignments = {
+        "SUPPLIER": ("supplier", model.assignment),
+        "LOCATION": ("supplier_location", model.assignment.where(~is_pseudo_location())),
+    }
+    return union_all(
+        _misses(
+            rows.select(MEMBER, F.col(f"{party}_identifier").alias("code")),
+            history.where(F.col("record_kind") == kind).select(
+                F.trim(f"{party}_hcc_id").alias("code"),
+                is_unexpired(model.as_of).alias("is_current"),
+            ),
+            record_kind=kind,
+        )
+        for kind, (party, rows) in assignments.items()
     )
-    misses = union_all([counties, languages]).groupBy("xwalk_name", "code", "cause")
-    return misses.agg(F.count_distinct(MEMBER).alias("members"))
 
 
 def setting_matches(settings: DataFrame, model: Model) -> DataFrame:
@@ -64,14 +85,11 @@ def setting_matches(settings: DataFrame, model: Model) -> DataFrame:
     Only values that some feed lists are counted, so the others never reach a shuffle.
     """
     matched = ["column_name", "value"]
-    items = (
-        stack_columns(settings, list(MATCHED_COLUMNS), feed_code=F.col("feed_code"))
-        .select(
-            "feed_code",
-            F.col("column_name").alias("setting"),
-            map_codes("column_name", MATCHED_COLUMNS).alias("column_name"),
-            F.explode(F.array_distinct(split_list("value"))).alias("value"),
-        )
+    items = stack_columns(settings, list(MATCHED_COLUMNS), feed_code=F.col("feed_code")).select(
+        "feed_code",
+        F.col("column_name").alias("setting"),
+        map_codes("column_name", MATCHED_COLUMNS).alias("column_name"),
+        F.explode(F.array_distinct(split_list("value"))).alias("value"),
     )
     holders = [
         (model.member, ["member_status_code", "hcp_number"]),

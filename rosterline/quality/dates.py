@@ -41,7 +41,14 @@ END_DATES = {
 }
 
 # The conformed tables with a date that is not, or not fully, cleaned.
-PARTLY_CLEANED = ("member", "span", "identifier", "provider", "compliance_program", "other_insurance")
+PARTLY_CLEANED = (
+    "member",
+    "span",
+    "identifier",
+    "provider",
+    "compliance_program",
+    "other_insurance",
+)
 
 
 def _rows_in_scope(model: Model, source: str) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.conform.model import source_model
 from rosterline.defaults import REPORT_DAY
+from rosterline.eligibility.population import active_population
 from rosterline.plans.publication import Draft
 from rosterline.plans.refresh import report_refresh
-from rosterline.quality import code_usage, conflicts, dates, integrity, rejects, text
+from rosterline.publish.records import outbound_profiles
+from rosterline.quality import code_usage, completeness, conflicts, dates, integrity, rejects, text
 from rosterline.sources.extract import Extract
 from rosterline.sources.scratch import new_folder
 from rosterline.sources.tables import CONFORMED_TABLES
@@ -79,3 +81,14 @@ def feed_settings_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many members each item of each feed's list settings matches, to expose dead codes."""
     model = source_model(spark, sf_dir).with_shared("roster")
     return code_usage.setting_matches(model.extract.table("publication_feed"), model)
+
+
+def provider_directory_misses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The assigned suppliers and locations that would be published without a name or address."""
+    return code_usage.unresolved_providers(source_model(spark, sf_dir))
+
+
+def outbound_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many members of each active feed lack a field that recipients require."""
+    model = source_model(spark, sf_dir).with_shared("roster")
+    return completeness.record_gaps(active_population(model, REPORT_DAY), outbound_profiles(model))

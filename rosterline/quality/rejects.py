@@ -22,7 +22,7 @@ def _lacks(columns: Sequence[str]) -> Column:
     return any_of(F.col(name).isNull() for name in columns)
 
 
-def judged_members(model: Model) -> DataFrame:
+def classified_members(model: Model) -> DataFrame:
     """Every member row with the first ``reason`` that keeps it from being staged, else null."""
     reason = (
         F.when(is_deleted(), "DELETED")
@@ -32,7 +32,7 @@ def judged_members(model: Model) -> DataFrame:
     return model.extract.table("member_history").select("*", member_id(), reason.alias("reason"))
 
 
-def judged_selections(model: Model) -> DataFrame:
+def classified_selections(model: Model) -> DataFrame:
     """Every plan selection with the first ``reason`` that keeps it from being staged, else null."""
     reason = (
         F.when(is_deleted(), "DELETED")
@@ -45,10 +45,10 @@ def judged_selections(model: Model) -> DataFrame:
     return join_skewed(selections, known, MEMBER, "left").withColumn("reason", reason)
 
 
-def _tally(source: str, judged: DataFrame, key: Sequence[str], surplus: str) -> DataFrame:
+def _tally(source: str, classified: DataFrame, key: Sequence[str], surplus: str) -> DataFrame:
     """Count rows by reason. Of the staged rows of a key one is loaded, and the rest are surplus."""
     staged, rows = F.col("reason").isNull(), F.col("count")
-    groups = judged.groupBy("reason", *[F.when(staged, F.col(name)) for name in key]).count()
+    groups = classified.groupBy("reason", *[F.when(staged, F.col(name)) for name in key]).count()
     shares = [
         {"reason": F.coalesce("reason", F.lit(surplus)), "rows": rows - staged.cast("int")},
         {"reason": "LOADED", "rows": staged.cast("int")},
@@ -59,8 +59,8 @@ def _tally(source: str, judged: DataFrame, key: Sequence[str], surplus: str) ->
 def reject_ledger(model: Model) -> DataFrame:
     """How many rows of each source were loaded, and how many were dropped for each reason."""
     tallies = [
-        _tally("member_history", judged_members(model), [MEMBER], "SUPERSEDED"),
-        _tally("plan_selection", judged_selections(model), SPAN_KEY, "COLLAPSED"),
+        _tally("member_history", classified_members(model), [MEMBER], "SUPERSEDED"),
+        _tally("plan_selection", classified_selections(model), SPAN_KEY, "COLLAPSED"),
     ]
     occurring = union_all(tallies).where(F.col("rows") > 0)
     return occurring.groupBy("source_table", "reason").agg(F.sum("rows").alias("row_count"))
@@ -68,11 +68,14 @@ def reject_ledger(model: Model) -> DataFrame:
 
 def quarantine_rejects(model: Model, path: str) -> None:
     """Write the faulty rows of each source, whole and with their reason, to ``path/<source>``."""
-    judged = {"member_history": judged_members(model), "plan_selection": judged_selections(model)}
+    classified = {
+        "member_history": classified_members(model),
+        "plan_selection": classified_selections(model),
+    }
 
     def write(source: str) -> None:
-        faulty = judged[source].where(F.col("reason").isin(*QUARANTINED_REASONS))
+        faulty = classified[source].where(F.col("reason").isin(*QUARANTINED_REASONS))
         columns = model.extract.table(source).columns
         faulty.selectExpr(*columns, "reason").write.parquet(f"{path}/{source}")
 
-    in_parallel(model.extract.spark, write, judged)
+    in_parallel(model.extract.spark, write, classified)

@@ -2,7 +2,8 @@
 WITH child AS (
     SELECT source_table, member_history_fact_key, trim(member_hcc_id, ' ') AS own_id
     FROM (
-        SELECT 'postal_address' AS source_table, member_history_fact_key, member_hcc_id, deleted_flag
+        SELECT 'postal_address' AS source_table, member_history_fact_key, member_hcc_id,
+               deleted_flag
         FROM postal_address
         WHERE supplier_loc_hist_fact_key IS NULL
         UNION ALL

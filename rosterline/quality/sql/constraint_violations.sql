@@ -30,7 +30,8 @@ WITH checked(entity_name, row_key, days) AS (
     UNION ALL
     SELECT 'attribute', [member_identifier, attribute_name], [] FROM load_attribute
     UNION ALL
-    SELECT 'compliance_program', [member_identifier, compliance_program_name, effective_date::varchar],
+    SELECT 'compliance_program',
+           [member_identifier, compliance_program_name, effective_date::varchar],
            [*COLUMNS('_date$')]
     FROM load_compliance_program
     UNION ALL
@@ -42,7 +43,7 @@ WITH checked(entity_name, row_key, days) AS (
            [member_identifier, benefit_plan_identifier, member_benefit_plan_start_date::varchar],
            [*COLUMNS('_date$')]
     FROM publish_spans
-), judged AS (
+), classified AS (
     SELECT *,
            count(*) OVER (PARTITION BY entity_name, row_key) AS holders,
            CASE entity_name
@@ -64,5 +65,5 @@ SELECT entity_name,
 FROM unnest(['hcp', 'member', 'span', 'address', 'language', 'ethnicity', 'identifier', 'contact',
              'provider', 'attribute', 'compliance_program', 'other_insurance', 'published_span'])
      entity(entity_name)
-LEFT JOIN judged USING (entity_name)
+LEFT JOIN classified USING (entity_name)
 GROUP BY ALL

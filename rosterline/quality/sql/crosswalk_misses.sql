@@ -1,6 +1,7 @@
 -- uses: loaded_version, load_hcp, staged_language, current_language_entry
 WITH miss AS (
-    SELECT 'COUNTY' AS xwalk_name, trim(m.hcp_number, ' ') AS code, 'UNKNOWN' AS cause, member_hcc_id
+    SELECT 'COUNTY' AS xwalk_name, trim(m.hcp_number, ' ') AS code, 'UNKNOWN' AS cause,
+           member_hcc_id
     FROM member_history m
     SEMI JOIN loaded_version USING (member_history_fact_key)
     ANTI JOIN load_hcp known ON known.hcp_number = trim(m.hcp_number, ' ')

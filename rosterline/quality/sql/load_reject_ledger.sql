@@ -1,5 +1,5 @@
 -- uses: load_member, report_day
-WITH judged AS (
+WITH classified AS (
     SELECT 'member_history' AS source_table, 'SUPERSEDED' AS surplus,
            [trim(member_hcc_id, ' ')] AS load_key,
            CASE WHEN deleted_flag = 'Y' THEN 'DELETED'
@@ -20,8 +20,11 @@ WITH judged AS (
     FROM plan_selection
     LEFT JOIN load_member ON member_identifier = trim(member_hcc_id, ' ')
 ), numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY source_table, fault, load_key) AS place FROM judged
+    SELECT *, row_number() OVER (PARTITION BY source_table, fault, load_key) AS place
+    FROM classified
 )
-SELECT source_table, coalesce(fault, if(place = 1, 'LOADED', surplus)) AS reason, count(*) AS row_count
+SELECT source_table,
+       coalesce(fault, if(place = 1, 'LOADED', surplus)) AS reason,
+       count(*) AS row_count
 FROM numbered
 GROUP BY ALL

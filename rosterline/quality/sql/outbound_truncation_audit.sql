@@ -5,7 +5,8 @@ WITH field(entity_name, column_name, width) AS (
            ('address', 'address_line_1_text', 55), ('address', 'address_line_2_text', 55),
            ('address', 'city_name', 30), ('address', 'zip_code', 5),
            ('ethnicity', 'ethnicity_code', 10),
-           ('provider', 'provider_organisation_name', 60), ('provider', 'provider_phone_number', 20),
+           ('provider', 'provider_organisation_name', 60),
+           ('provider', 'provider_phone_number', 20),
            ('other_insurance', 'carrier_name', 60)
 ), filled AS (
     UNPIVOT (
@@ -13,7 +14,8 @@ WITH field(entity_name, column_name, width) AS (
         UNION ALL BY NAME
         SELECT address_line_1_text, address_line_2_text, city_name, zip_code FROM load_address
         UNION ALL BY NAME SELECT ethnicity_code FROM load_ethnicity
-        UNION ALL BY NAME SELECT provider_organisation_name, provider_phone_number FROM load_provider
+        UNION ALL BY NAME
+        SELECT provider_organisation_name, provider_phone_number FROM load_provider
         UNION ALL BY NAME SELECT carrier_name FROM load_other_insurance
     ) ON COLUMNS(*) INTO NAME column_name VALUE text
 )

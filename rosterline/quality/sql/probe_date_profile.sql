@@ -1,5 +1,5 @@
 -- uses: probed_day
-WITH judged AS (
+WITH classified AS (
     SELECT *, if(day BETWEEN '1900-01-01' AND '2100-01-01', day, NULL) AS real_day FROM probed_day
 )
 SELECT source_table, column_name,
@@ -9,6 +9,6 @@ SELECT source_table, column_name,
        count(day) - count(real_day) AS sentinel_rows,
        min(real_day) AS earliest_real,
        max(real_day) AS latest_real
-FROM judged
+FROM classified
 WHERE column_name IN ('member_plan_end_date', 'member_termination_date')
 GROUP BY ALL

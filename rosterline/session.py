@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -11,7 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Join by hash and not by sorting where every partition of one side proves this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams remember every row id that they have seen, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,11 +31,18 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session with the recommended settings; ``settings`` overrides them."""
-    builder = SparkSession.builder.appName("rosterline")
+    """Start or reuse a session with the recommended settings.
+
+    They give way to what the cluster or ``spark-submit`` has set, and that to ``settings``.
+    """
+    builder = SparkSession.builder.config(map=settings or {})
     if master:
         builder = builder.master(master)
-    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    # The launcher's settings can be read only once the JVM is up, with any memory settings.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((settings or {}).items())))
+    already_set = dict(SparkConf().getAll()) | (settings or {})
+    defaults = {key: value for key, value in RECOMMENDED_SETTINGS.items() if key not in already_set}
+    return builder.config(map=defaults).getOrCreate()
 
 
 def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:

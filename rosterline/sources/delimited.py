@@ -38,7 +38,7 @@ def write_delimited(df: DataFrame, path: str) -> None:
 
 
 def land_delimited(spark: SparkSession, path: str, schema: str, target: str) -> Landing:
-    """Load the files under a declared schema, setting aside records with a value that does not parse.
+    """Load the files under a declared schema, setting aside records that do not parse.
 
     The files are parsed once. Both outputs are Parquet tables in the new folder ``target``, under
     ``outcome=ACCEPTED`` and ``outcome=QUARANTINED``. A header that differs from the schema raises.
@@ -52,10 +52,10 @@ def land_delimited(spark: SparkSession, path: str, schema: str, target: str) ->
         .csv(path)
     )
     outcome = F.when(F.col(RAW_RECORD).isNull(), ACCEPTED).otherwise(QUARANTINED)
-    judged = parsed.withColumn("outcome", outcome)
-    judged.write.partitionBy("outcome").parquet(target)
+    classified = parsed.withColumn("outcome", outcome)
+    classified.write.partitionBy("outcome").parquet(target)
 
-    stored = spark.read.schema(judged.schema).parquet(target)
+    stored = spark.read.schema(classified.schema).parquet(target)
     accepted, quarantined = (
         stored.where(F.col("outcome") == each).drop("outcome") for each in (ACCEPTED, QUARANTINED)
     )

@@ -1,19 +1,25 @@
 """Small control files on whatever file system the session can reach."""
 
+import json
 from contextlib import closing
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A path on the shared file system, for markers, manifests and log events."""
+    """A path on the shared file system, for state files, manifests and log events.
+
+    A file is written under a hidden name and then renamed, so readers see all of it or none.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path = self._hadoop("Path")(self.path)
+        self._fs = self._path.getFileSystem(self._settings)
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -21,38 +27,56 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names in this folder, in order; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern, in order."""
+        found = self._fs.globStatus((self / pattern)._path) or []
+        return sorted(status.getPath().toString() for status in found)
 
-    def read_text(self) -> str | None:
-        """The file's text, or None if it does not exist."""
+    def read_json(self) -> Any:
+        """What the file holds, or None if it does not exist."""
         if not self.exists():
             return None
         with closing(self._fs.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
-    def write_text(self, text: str) -> None:
-        """Set the file's text. A crash can leave it empty, which readers must allow for."""
-        self._write(text.encode())
-
-    def add_file(self, name: str, content: bytes) -> None:
-        """Add a file to this folder, whole or not at all. Raises if the name is taken."""
-        target, draft = self / name, self / f".{uuid4().hex}.draft"
-        draft._write(content)
-        if target.exists() or not self._fs.rename(draft._path, target._path):
-            raise FileExistsError(target.path)
-
-    def new_folder(self, prefix: str, temporary: bool = False) -> "Location":
-        """Make a folder with a name of its own. A temporary one goes when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        if temporary:
-            self._fs.deleteOnExit(folder._path)
-        return folder
-
-    def _write(self, content: bytes) -> None:
-        with closing(self._fs.create(self._path, True)) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
+
+    def write_json(self, value: Any) -> None:
+        """Create the file, or replace what it holds."""
+        draft = self._draft(json.dumps(value, indent=2, default=str).encode())
+        rename = self._hadoop("Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop("FileContext").getFileContext(self._fs.getUri(), self._settings)
+        context.rename(draft, self._path, options)
+
+    def create(self, content: bytes) -> None:
+        """Create the file. Raises if it exists."""
+        if self.exists() or not self._fs.rename(self._draft(content), self._path):
+            raise FileExistsError(self.path)
+
+    def new_folder(self, prefix: str) -> "NewFolder":
+        """Make an empty folder in this one, with a name that nothing else has."""
+        return NewFolder(self, prefix)
+
+    def _draft(self, content: bytes) -> Any:
+        draft = self._hadoop("Path")(self._path.getParent(), f".{uuid4().hex}.draft")
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(content)
+        return draft
+
+    def _hadoop(self, name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+class NewFolder(Location):
+    """A folder that this process has just made. No other kind of path is ever removed."""
+
+    def __init__(self, parent: Location, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        self._fs.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

@@ -1,14 +1,13 @@
-"""A Parquet table that takes merges by key and survives a crash in the middle of one."""
+"""Merging rows by key into a Parquet table, safely even if the job dies halfway."""
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterline.operators.joins import join_null_safe
-from rosterline.sources.files import Location
+from rosterline.sources.files import Location, NewFolder
 
 BUCKET = "key_bucket"
 
@@ -16,10 +15,10 @@ BUCKET = "key_bucket"
 class KeyedTable:
     """A table with one row per key, spread over buckets by a hash of the whole key.
 
-    A merge rewrites only the buckets that its rows fall in. Every bucket has two folders: the
-    merge reads one and writes the other, and a small commit file then names the live ones. Until
-    that file is there the table is unchanged, so a failed merge can simply be run again. There
-    must be one writer at a time, and what ``read`` returns stays valid for one further merge.
+    A merge writes only the buckets that its rows fall in, to a new folder, and then switches a
+    small state file that names each bucket's folder. Until then the table is unchanged, so a merge
+    that failed can simply be run again. There must be one writer at a time. It tidies away its own
+    older folders, so what ``read`` returns stays valid for one further merge.
 
     ``buckets`` applies when the table is created, and defaults to the number of cores.
     """
@@ -28,21 +27,22 @@ class KeyedTable:
         self, spark: SparkSession, path: str, key: Sequence[str], buckets: int | None = None
     ):
         self.spark = spark
-        self.path = str(path)
         self.key = list(key)
-        self._commits = Location(spark, path) / "commits"
-        self._first_state = {
-            "version": 0,
-            "buckets": buckets or spark.sparkContext.defaultParallelism,
-            "sides": {},
-        }
+        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._root = Location(spark, path)
+        self._state_file = self._root / "state.json"
+        self._own_folders: list[NewFolder] = []
+
+    def exists(self) -> bool:
+        """Whether anything, even an empty batch, has been merged yet."""
+        return self._state_file.exists()
 
     def read(self) -> DataFrame:
         """The table as of its last merge."""
-        state = self._state()
-        if not state["version"]:
-            raise FileNotFoundError(f"Nothing has been merged into {self.path} yet.")
-        return self._scan(state, state["sides"])
+        state = self._state_file.read_json()
+        if state is None:
+            raise FileNotFoundError(f"Nothing has been merged into {self._root.path} yet.")
+        return self._scan(state["schema"], state["folders"])
 
     def upsert(self, rows: DataFrame, deletions: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, which have one row per key, and remove the deleted keys."""
@@ -53,7 +53,7 @@ class KeyedTable:
         def apply(stored: DataFrame) -> DataFrame:
             return join_null_safe(stored, changed, self.key, "left_anti").unionByName(rows)
 
-        self._rewrite(changed, apply, first=rows)
+        self._merge(changed, apply, first=rows)
 
     def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows in with a function that leaves one row per key.
@@ -61,46 +61,42 @@ class KeyedTable:
         If neither order nor repetition matters to ``reduce``, as with a maximum, then neither do
         the order and repetition of merges.
         """
-        self._rewrite(rows, lambda stored: reduce(stored.unionByName(rows)), first=reduce(rows))
+        self._merge(rows, lambda stored: reduce(stored.unionByName(rows)), first=reduce(rows))
 
-    def _rewrite(
+    def _merge(
         self, changes: DataFrame, apply: Callable[[DataFrame], DataFrame], first: DataFrame
     ) -> None:
-        state = self._state()
-        bucket = F.pmod(F.xxhash64(*self.key), F.lit(state["buckets"])).cast("string")
-        if state["version"]:
+        state = self._state_file.read_json()
+        buckets, before = (state["buckets"], state["folders"]) if state else (self._buckets, {})
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("string")
+        replaced, merged = {}, first
+        if state:
             touched = {row[0] for row in changes.select(bucket).distinct().collect()}
             if not touched:
                 return
-            replaced = {name: side for name, side in state["sides"].items() if name in touched}
-            merged = apply(self._scan(state, replaced))
-        else:
-            replaced, merged = {}, first
+            replaced = {name: before[name] for name in touched & before.keys()}
+            merged = apply(self._scan(state["schema"], replaced))
 
-        in_side_a = [name for name, side in replaced.items() if side == "a"]
-        written = Observation()
+        folder, written = self._root.new_folder("merge"), Observation()
+        self._own_folders.append(folder)
         (
             merged.withColumn(BUCKET, bucket)
             .hint("rebalance", BUCKET)
-            .withColumn("side", F.when(F.col(BUCKET).isin(in_side_a), "b").otherwise("a"))
-            .observe(written, F.collect_set(F.concat_ws(":", BUCKET, "side")).alias("folders"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET, "side")
-            .parquet(f"{self.path}/data")
+            .observe(written, F.collect_set(BUCKET).alias("buckets"))
+            .write.mode("append")
+            .partitionBy(BUCKET)
+            .parquet(folder.path)
         )
-        sides = {name: side for name, side in state["sides"].items() if name not in replaced}
-        sides.update(folder.split(":") for folder in written.get["folders"])
-        version = state["version"] + 1
-        state |= {"version": version, "sides": sides, "schema": merged.schema.jsonValue()}
-        self._commits.add_file(f"{version:012}.json", json.dumps(state).encode())
-
-    def _state(self) -> dict:
-        commits = [name for name in self._commits.names() if name.endswith(".json")]
-        if not commits:
-            return dict(self._first_state)
-        return json.loads((self._commits / commits[-1]).read_text())
-
-    def _scan(self, state: dict, sides: dict[str, str]) -> DataFrame:
-        folders = [f"{self.path}/data/{BUCKET}={name}/side={side}" for name, side in sides.items()]
-        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*folders)
+        after = {name: before[name] for name in before.keys() - replaced.keys()}
+        after |= dict.fromkeys(written.get["buckets"], folder.name)
+        schema = merged.schema.jsonValue()
+        self._state_file.write_json({"buckets": buckets, "folders": after, "schema": schema})
+
+        in_use = {*before.values(), *after.values()}
+        for unused in [own for own in self._own_folders if own.name not in in_use]:
+            unused.remove()
+            self._own_folders.remove(unused)
+
+    def _scan(self, schema: dict, folders: Mapping[str, str]) -> DataFrame:
+        paths = [f"{self._root.path}/{folder}/{BUCKET}={name}" for name, folder in folders.items()]
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)

@@ -41,7 +41,8 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives the loss of executors. Its readers scan only the columns
     they need and know its true size. It is removed when the application ends.
     """
-    folder = shared_root(df.sparkSession).new_folder("rosterline-step", temporary=True)
+    folder = shared_root(df.sparkSession).new_folder("rosterline-step")
+    folder.remove_at_exit()
     return store_table(df, f"{folder.path}/rows")
 
 

@@ -1,25 +1,17 @@
-"""The folder that holds the conformed tables, the published snapshots and their reports."""
+"""The folder that holds the conformed tables and the published snapshots."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.codes import RUN_STAMP, SNAPSHOT_KEY
-from rosterline.functions.logic import any_of
-from rosterline.functions.text import with_default
 from rosterline.sources.files import Location
 from rosterline.sources.scratch import new_folder
-from rosterline.sources.tables import CONFORMED_TABLES, SNAPSHOT_TABLES
-
-# The states of a table or snapshot. Any other text in a state file means "half written".
-WRITING, CLEARED, COMPLETE = "writing", "cleared", "complete"
-
-# The folder name that Spark gives to a partition whose value is empty text.
-EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from rosterline.sources.tables import CONFORMED_TABLES, SNAPSHOT_TABLES, TABLES
 
 
 class UnfinishedTableError(RuntimeError):
@@ -44,21 +36,44 @@ class SnapshotId(NamedTuple):
 
 
 class Warehouse:
-    """Parquet tables under one root, each with a state file that is set last.
+    """Parquet tables under one root, partitioned by the run that wrote each row.
+
+        conformed/<entity>/insert_batch_id=<run>
+        published/<entity>/reference_date=<date>/feed_code=<feed>/insert_batch_id=<run>
 
-    ``conformed/<entity>`` is replaced whole. ``published/<entity>`` is partitioned by reference
-    date and feed, and replaced one snapshot at a time. A job that dies leaves the state at
-    "writing", so that no reader takes what it left for a finished table.
+    A small file under ``state`` names the run that is live for each table and snapshot. To replace
+    one, a job writes a new partition and only then switches that file. So readers never see a
+    half-written table, and a job that dies leaves the last good one in place. Nothing is deleted;
+    ``superseded`` lists what a retention policy may remove.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the warehouse at ``root``, or start one in a new folder in shared storage."""
         self.spark = spark
-        self.root = root or new_folder(spark, "warehouse")
+        self.root = str(root or new_folder(spark, "warehouse"))
+
+    def path(self, entity: str) -> str:
+        """The folder of a table, with the partitions of all its runs."""
+        layer = "conformed" if entity in CONFORMED_TABLES else "published"
+        return f"{self.root}/{layer}/{entity}"
+
+    def live_runs(self, subject: str | SnapshotId) -> dict[str, int]:
+        """For a conformed table or a snapshot, the run whose rows are live in each entity."""
+        return self._state_file(subject).read_json() or {}
+
+    def make_live(self, subject: str | SnapshotId, runs: Mapping[str, int]) -> None:
+        """Switch a conformed table, or all tables of a snapshot at once, to these runs."""
+        self._state_file(subject).write_json(runs)
+
+    def clear(self, subject: str | SnapshotId) -> None:
+        """Make a conformed table or a snapshot empty."""
+        if self.live_runs(subject):
+            self.make_live(subject, {})
 
     def is_complete(self, subject: str | SnapshotId) -> bool:
         """Whether a conformed table or a snapshot was written to its end and not cleared since."""
-        return self._state_file(subject).read_text() == COMPLETE
+        entities = SNAPSHOT_TABLES.keys() if isinstance(subject, SnapshotId) else {subject}
+        return self.live_runs(subject).keys() == entities
 
     def require_complete(self, *subjects: str | SnapshotId) -> None:
         """Raise unless all of these conformed tables or snapshots are complete."""
@@ -66,105 +81,69 @@ class Warehouse:
         if unfinished:
             raise UnfinishedTableError(f"Not complete in {self.root}: {unfinished}")
 
-    def set_state(self, subject: str | SnapshotId, state: str) -> None:
-        self._state_file(subject).write_text(state)
-
     def read(self, entity: str) -> DataFrame:
-        """A conformed table. It is empty if never loaded or cleared; a half-written one raises."""
-        table = CONFORMED_TABLES[entity].stamped
-        state = self._state_file(entity).read_text()
-        if state in (None, CLEARED):
-            return table.empty(self.spark)
-        if state != COMPLETE:
-            raise UnfinishedTableError(f"Table '{entity}' in {self.root} is half written.")
-        return self.spark.read.schema(table.ddl).parquet(self._path(entity))
-
-    def has_rows(self, entity: str) -> bool:
-        """Whether a conformed table is complete and holds at least one row."""
-        return self.is_complete(entity) and not self.read(entity).isEmpty()
+        """A conformed table; empty if it was never loaded or has been cleared."""
+        runs = self.live_runs(entity).values()
+        return self._scan(entity, [f"{RUN_STAMP}={run}" for run in runs])
 
-    def replace(self, entity: str, rows: DataFrame, run_identifier: int) -> int:
-        """Replace a conformed table, stamping its rows with the run. Returns the row count."""
-        stamp = F.lit(run_identifier).cast("long").alias(RUN_STAMP)
+    def replace(self, entity: str, rows: DataFrame, run: int) -> int:
+        """Replace a conformed table with rows that carry the run's stamp. Returns their number."""
         written = Observation()
-        stamped = rows.selectExpr(*CONFORMED_TABLES[entity].columns).select("*", stamp)
-        counted = stamped.observe(written, F.count("*").alias("rows"))
-        self.set_state(entity, WRITING)
-        counted.write.mode("overwrite").parquet(self._path(entity))
-        self.set_state(entity, COMPLETE)
+        declared = rows.selectExpr(*CONFORMED_TABLES[entity].columns)
+        counted = declared.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self.path(entity)}/{RUN_STAMP}={run}")
+        self.make_live(entity, {entity: run})
         return written.get["rows"]
 
-    def clear(self, entity: str) -> None:
-        """Empty a conformed table, if there is one."""
-        if self._state_file(entity).read_text() not in (None, CLEARED):
-            self.set_state(entity, WRITING)
-            nothing = CONFORMED_TABLES[entity].stamped.empty(self.spark)
-            nothing.write.mode("overwrite").parquet(self._path(entity))
-            self.set_state(entity, CLEARED)
-
     def read_snapshots(self, entity: str, snapshots: Sequence[SnapshotId]) -> DataFrame:
-        """The rows of a published table that belong to these snapshots."""
-        table = SNAPSHOT_TABLES[entity].stamped
-        if not Location(self.spark, self._path(entity)).exists():
-            return table.empty(self.spark)
-        rows = self.spark.read.schema(table.ddl).parquet(self._path(entity))
+        """The live rows of these snapshots in a published table."""
+        runs = {snapshot: self.live_runs(snapshot).get(entity) for snapshot in snapshots}
+        return self.read_runs(entity, {each: run for each, run in runs.items() if run is not None})
+
+    def read_runs(self, entity: str, runs: Mapping[SnapshotId, int]) -> DataFrame:
+        """What these runs wrote to a published table, whether or not it is live."""
+        table = Location(self.spark, self.path(entity))
+        days = sorted({f"reference_date={snapshot.reference_date}" for snapshot in runs})
+        rows = self._scan(entity, [day for day in days if (table / day).exists()])
         # Spark reads an empty partition value back as null.
-        rows = rows.withColumn("feed_code", with_default("feed_code", default=""))
-        wanted = any_of(snapshot.matches() for snapshot in snapshots)
-        return rows.where(wanted).selectExpr(*table.columns)
+        return rows.where(F.col(RUN_STAMP).isin([*runs.values()])).fillna({"feed_code": ""})
 
-    def replace_snapshots(
+    def write_runs(
         self, entity: str, rows: DataFrame, runs: Mapping[SnapshotId, int]
     ) -> dict[SnapshotId, int]:
-        """Replace snapshots of a published table in one write, and leave all others untouched.
+        """Add the rows of several snapshots to a published table in one write, not yet live.
 
         ``runs`` gives each snapshot the run to stamp its rows with. Returns their row counts.
         """
         stamp = F.coalesce(*[F.when(snapshot.matches(), run) for snapshot, run in runs.items()])
-        written = Observation()
         counts = [F.count_if(F.col(RUN_STAMP) == run).alias(str(run)) for run in runs.values()]
+        written = Observation()
         (
             rows.selectExpr(*SNAPSHOT_TABLES[entity].columns)
             .withColumn(RUN_STAMP, stamp.cast("long"))
             .observe(written, *counts)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*SNAPSHOT_KEY)
-            .parquet(self._path(entity))
+            .write.mode("append")
+            .partitionBy(*SNAPSHOT_KEY, RUN_STAMP)
+            .parquet(self.path(entity))
         )
         by_run = written.get
-        sizes = {snapshot: by_run[str(run)] for snapshot, run in runs.items()}
-        # A dynamic overwrite leaves a partition alone if it has no new rows for it.
-        for snapshot, size in sizes.items():
-            if size == 0:
-                self._empty_partition(entity, snapshot)
-        return sizes
-
-    def clear_snapshot(self, snapshot: SnapshotId) -> None:
-        """Empty one snapshot in every published table, if it was ever begun."""
-        if self._state_file(snapshot).read_text() not in (None, CLEARED):
-            self.set_state(snapshot, WRITING)
-            for entity in SNAPSHOT_TABLES:
-                self._empty_partition(entity, snapshot)
-            self.set_state(snapshot, CLEARED)
-
-    def store_report(self, name: str, snapshot: SnapshotId, report: DataFrame) -> DataFrame:
-        """Keep a report about a snapshot, and return the stored copy."""
-        path = f"{self.root}/reports/{snapshot.folder}/{name}"
-        report.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(report.schema).parquet(path)
-
-    def _empty_partition(self, entity: str, snapshot: SnapshotId) -> None:
-        day = Location(self.spark, f"{self._path(entity)}/reference_date={snapshot.reference_date}")
-        for name in day.names():
-            if unquote(name) == f"feed_code={snapshot.feed_code or EMPTY_PARTITION}":
-                nothing = SNAPSHOT_TABLES[entity].stamped.empty(self.spark).drop(*SNAPSHOT_KEY)
-                nothing.write.mode("overwrite").parquet((day / name).path)
-
-    def _path(self, entity: str) -> str:
-        layer = "conformed" if entity in CONFORMED_TABLES else "published"
-        return f"{self.root}/{layer}/{entity}"
+        return {snapshot: by_run[str(run)] for snapshot, run in runs.items()}
+
+    def superseded(self) -> list[str]:
+        """The partition folders that are not live. Ask only while no job is running."""
+        root = Location(self.spark, self.root)
+        states = root.find("state/{*.json,*/*.json}")
+        live = {run for path in states for run in Location(self.spark, path).read_json().values()}
+        folders = root.find(f"{{conformed/*,published/*/*/*}}/{RUN_STAMP}=*")
+        return [path for path in folders if int(path.rpartition("=")[2]) not in live]
+
+    def _scan(self, entity: str, partitions: Sequence[str]) -> DataFrame:
+        table, path = TABLES[entity].stamped, self.path(entity)
+        if not partitions:
+            return table.empty(self.spark)
+        reader = self.spark.read.schema(table.ddl).option("basePath", path)
+        return reader.parquet(*[f"{path}/{name}" for name in partitions]).selectExpr(*table.columns)
 
     def _state_file(self, subject: str | SnapshotId) -> Location:
         name = subject.folder if isinstance(subject, SnapshotId) else subject
-        return Location(self.spark, f"{self.root}/state/{name}")
+        return Location(self.spark, f"{self.root}/state/{name}.json")

@@ -24,8 +24,8 @@ def read_arrivals(
 class LiveTable:
     """A stream that is ready to start, and the way to ``read`` the table that it maintains.
 
-    The table lies in ``<folder>/table`` and the stream's progress in ``<folder>/progress``. A stream
-    started on the same folder goes on where the last one stopped, and no row is lost or doubled.
+    The table lies in ``<folder>/table`` and the stream's progress in ``<folder>/progress``. Started
+    on the same folder, a stream goes on where the last one stopped, and no row is lost or doubled.
     """
 
     writer: DataStreamWriter
@@ -58,8 +58,12 @@ def _merging(
         finally:
             batch.unpersist()
 
+    def read() -> DataFrame:
+        spark = stream.sparkSession
+        return table.read() if table.exists() else spark.createDataFrame([], stream.schema)
+
     writer = stream.writeStream.outputMode("update").foreachBatch(merge_batch)
-    return LiveTable(writer, folder, table.read)
+    return LiveTable(writer, folder, read)
 
 
 def folded_into_table(
@@ -81,4 +85,5 @@ def appended_to_table(stream: DataFrame, folder: str) -> LiveTable:
     """Append each row exactly once to a Parquet table."""
     path = f"{folder}/table"
     writer = stream.writeStream.format("parquet").option("path", path)
-    return LiveTable(writer, folder, lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
+    reader = stream.sparkSession.read.schema(stream.schema)
+    return LiveTable(writer, folder, lambda: reader.parquet(path))

@@ -12,7 +12,8 @@ from rosterline.sources.schemas import SOURCE_SCHEMAS
 LONG = "Wellness and Recovery 𝔘ñï " * 24
 TEXTS = [None, "", "  ", "Y", "N", " a ", "-", " - ", "ZQ", " ZQ", "\tb", " c ", "é𝔘", LONG]
 TEXTS += ['say "x", \\', "two\nlines\r\n", "\\N"]
-NUMBERS = [None, "", " ", "7", " +12 ", "-3", "007", "1.0", "x", "32768", "2147483648", "4\n", "\t5"]
+NUMBERS = [None, "", " ", "7", " +12 ", "-3", "007", "1.0", "x", "4\n", "\t5"]
+NUMBERS += ["32768", "2147483648"]
 PLACEHOLDERS = [datetime(year, 1, 1) for year in (1753, 1800, 2999, 3000, 3000)]
 PLACEHOLDERS += [datetime(9999, 12, 31), datetime(3000, 1, 1, 5), datetime(1899, 12, 31, 23)]
 EDGES = [datetime(1900, 1, 1), datetime(2100, 1, 1), datetime(2100, 1, 1, 8)]
@@ -160,7 +161,8 @@ def awkward_tables(seed: int, members: int = 90) -> dict[str, list[dict]]:
     def owner(row: dict) -> str | None:
         key = row["member_history_fact_key"]
         known = key is not None and key < len(history) and draw.random() < 0.9
-        return history[key]["member_hcc_id"] if known else draw.pick(member_id(row, 0), "GONE", None)
+        misfiled = draw.pick(member_id(row, 0), "GONE", None)
+        return history[key]["member_hcc_id"] if known else misfiled
 
     child = {"member_history_fact_key": version, "member_hcc_id": owner}
     tables = {
@@ -179,7 +181,7 @@ def awkward_tables(seed: int, members: int = 90) -> dict[str, list[dict]]:
             member_address_type_name=["Residential", " Residential", "Correspondence Override", ""],
             address_type=[None, None, "", "Street Address", " PO Box Address"],
             rec_type=["MEMBER", "SUPPLIER_LOCATION_PRACTICE", " SUPPLIER_LOCATION_PRACTICE", LONG],
-            address_line=["1 Elm St", "1 ELM ST", "2 Élan Rd", "2 éLAN RD", "3 Oak*Way", LONG, None],
+            address_line=["1 Elm St", "1 ELM ST", "2 Él Rd", "2 éL RD", "3 Oak*Way", LONG, None],
             address_line_2=[None, "", "Unit 1", "UNIT 1", LONG],
             zip_code=["00111", "00111-2222", "00222", "00333", " -", None],
         ),
@@ -192,7 +194,7 @@ def awkward_tables(seed: int, members: int = 90) -> dict[str, list[dict]]:
             written_lang=LANGUAGES,
             language_domain_code=[*LANGUAGE_CODES, "L9"],
             ethnicity_code=["E1", " E1", "E2", "0123456789a", "0123456789b", "", None],
-            phone_type_name=["Home phone number", "Mobile ", "Work Phone Number", "Fax", "Pager", ""],
+            phone_type_name=["Home phone number", "Mobile ", "Work Phone Number", "Fax", "TTY", ""],
             phone_area_cd=["555", "555", " 555", "55", None],
             phone_nbr=["0000000"] * 40 + [f"01{n:02}" for n in range(60)] + ["50100", LONG, " "],
             udt_attr_name=["Newborn", " Newborn", "Duplicate Invalid Record", "newborn", LONG, ""]
@@ -207,7 +209,7 @@ def awkward_tables(seed: int, members: int = 90) -> dict[str, list[dict]]:
             "member_other_id",
             members * 20,
             **child,
-            id_type_code=["IT002", "IT002", "IT002 ", " IT002", "IT011", "IT011", "FI", "it002", None],
+            id_type_code=["IT002", "IT002", "IT002 ", " IT002", "IT011", "FI", "it002", None],
             identification_number=["000"] * 30 + [f"C{n}" for n in range(120)] + [" C1", " ", None],
         ),
         "member_provider": draw.table(
@@ -231,7 +233,7 @@ def awkward_tables(seed: int, members: int = 90) -> dict[str, list[dict]]:
             "compliance_program",
             members * 8,
             **child,
-            program_name=["Wellness and Recovery", "wellness and recovery", LONG, "Other", "", None],
+            program_name=["Wellness and Recovery", "wellness and recovery", LONG, "", None],
             priority=NUMBERS,
             member_compl_prog_current_flag=["Y"] * 6 + ["N", None],
         ),

@@ -36,4 +36,4 @@ def small_extract(data_dir: Path) -> str:
 
 @pytest.fixture(scope="session")
 def awkward_extract(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_extract(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    return write_extract(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=5))
