@@ -10,8 +10,8 @@ from random import Random
 from rosterline.sources.schemas import SOURCE_SCHEMAS
 
 LONG = "Wellness and Recovery 𝔘ñï " * 24
-TEXTS = [None, "", "  ", "Y", "N", " a ", "-", " - ", "ZQ", " ZQ", "\tb", " c ", "é𝔘", LONG]
-TEXTS += ['say "x", \\', "two\nlines\r\n", "\\N"]
+TEXTS = [None, "", "  ", "Y", "N", " a ", "-", " - ", "ZQ", " ZQ", "é𝔘", LONG]
+TEXTS += ["\tb", "\xa0c\xa0", 'say "x", \\', "two\nlines\r\n", "\\N"]
 NUMBERS = [None, "", " ", "7", " +12 ", "-3", "007", "1.0", "x", "4\n", "\t5"]
 NUMBERS += ["32768", "2147483648"]
 PLACEHOLDERS = [datetime(year, 1, 1) for year in (1753, 1800, 2999, 3000, 3000)]
@@ -22,7 +22,7 @@ TURNS += [datetime(2026, month, 1) for month in (1, 3, 8, 9, 10)] + [datetime(20
 
 PLANS = ["MCAL001"] * 4 + [" MCAL001", "MCAL011", "WR002", "KID004", "mcal001", "", None, LONG]
 HCPS = ["501", " 501", "502", "503", "602", "605", "512", "999", "", None]
-NAMES = ["Ana", "ANA", "Anna", "Ane", "na", "Añа", "É𝔘", "é𝔘", "É", " Ana ", "Naa", "", None, LONG]
+NAMES = ["Ana", "ANA", "Anna", "Ane", "na", "Aña", "É𝔘", "é𝔘", "É", " Ana ", "Naa", "", None, LONG]
 SUPPLIERS = ["S1", " S1", "S2", "S3", "S4", "", None]
 LOCATIONS = ["L1", "L1 ", "L2", "L3", "Pseudo1", " Pseudo2", "pseudo", "", None]
 LANGUAGE_CODES = ["L1", " L1", "L2", "L3", "L4", "L5", "", None]
@@ -119,7 +119,7 @@ def _run_log(draw: Draw) -> list[dict]:
     runs = draw.table(
         "load_run",
         300,
-        entity_name=["member", "span", "Span"],
+        entity_name=["hcp", "span", "span", "Span"],
         feed_code=[None, "MAIN_M"],
         started_at=around_times,
         finished_at=lambda row: draw.pick(None, around_times(row), around_times(row)),

@@ -1,9 +1,11 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from rosterline.conform.model import Model, source_model
 from rosterline.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_extract
@@ -34,6 +36,26 @@ def small_extract(data_dir: Path) -> str:
     return str(data_dir / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_extract(data_dir: Path) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_extract(data_dir: Path) -> str:
+    return str(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_extract(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extract(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=5))
+
+
+@pytest.fixture
+def model_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Model]:
+    """Builds the conformed model, as of the reporting day, of an extract with the given rows."""
+
+    def build(**tables: list[dict]) -> Model:
+        return source_model(spark, write_extract(tmp_path_factory.mktemp("extract"), **tables))
+
+    return build

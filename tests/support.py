@@ -79,9 +79,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, extract: str) -> int:
     return len(rows)
 
 
-def final_plan(df: DataFrame) -> str:
-    """The physical plan as it was run, after adaptive execution."""
-    df.collect()
+def executed_plan(df: DataFrame) -> str:
+    """The physical plan; as adaptive execution left it, if the rows have been collected."""
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
