@@ -74,8 +74,15 @@ def export_x12(refresh: Refresh, options: Options) -> Reports:
         if settings is None:
             raise FileNotFoundError(options.parties)
         parties = Parties(**settings)
-    snapshots = [refresh.snapshot]
-    return [export_interchanges(warehouse, snapshots, options.output, refresh.now, parties)]
+    totals = export_interchanges(
+        warehouse,
+        [refresh.snapshot],
+        options.output,
+        refresh.now,
+        parties,
+        first_control_number=options.control_number,
+    )
+    return [totals]
 
 
 def export_json(refresh: Refresh, options: Options) -> Reports:
@@ -140,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command in exports.values():
         command.add_argument("--output", required=True, help="a folder that is not yet in use")
     exports[export_x12].add_argument("--parties", help="JSON file naming sender, sponsor, insurer")
+    exports[export_x12].add_argument("--control-number", type=int, default=1, help="of file one")
     exports[export_changes].add_argument("--since", type=date.fromisoformat, required=True)
 
     commands.add_parser("list", help="List the ready-made queries.")

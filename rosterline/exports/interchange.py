@@ -66,16 +66,24 @@ def member_loops(records: DataFrame, languages: DataFrame, policies: DataFrame)
 
 
 def _enveloped(
-    loops: DataFrame, files: Mapping[SnapshotId, int], parties: segments.Parties, created: datetime
+    loops: DataFrame,
+    numbers: Mapping[SnapshotId, range],
+    parties: segments.Parties,
+    created: datetime,
 ) -> DataFrame:
-    """Deal the loops into each snapshot's interchanges, and add every header and trailer."""
-    file_count = F.coalesce(*[F.when(each.matches(), count) for each, count in files.items()])
-    interchange = (F.pmod(F.xxhash64(MEMBER), file_count) + 1).cast("int")
-    body = materialize(loops.withColumns({"interchange": interchange, "section": F.lit(MEMBERS)}))
-
+    """Deal the loops into each snapshot's numbered interchanges, and add headers and trailers."""
+    lot = F.xxhash64(MEMBER)
+    dealt = [
+        F.when(snapshot.matches(), F.pmod(lot, F.lit(len(own))).cast("int") + own.start)
+        for snapshot, own in numbers.items()
+    ]
+    body = materialize(
+        loops.withColumns({"interchange": F.coalesce(*dealt), "section": F.lit(MEMBERS)})
+    )
     planned = constant_rows(
-        loops.sparkSession, [each._asdict() | {"files": count} for each, count in files.items()]
-    ).select(*SNAPSHOT_KEY, F.explode(F.sequence(F.lit(1), "files")).alias("interchange"))
+        loops.sparkSession,
+        [each._asdict() | {"first": own[0], "last": own[-1]} for each, own in numbers.items()],
+    ).select(*SNAPSHOT_KEY, F.explode(F.sequence("first", "last")).alias("interchange"))
     totals = (
         union_all([body, planned])
         .groupBy(*FILE_KEY)
@@ -125,11 +133,13 @@ def export_interchanges(
     created: datetime,
     parties: segments.Parties = segments.Parties(),
     members_per_file: int = MEMBERS_PER_FILE,
+    first_control_number: int = 1,
 ) -> DataFrame:
     """Write the snapshots under ``path/files``, check them, and return their control totals.
 
     The totals are read back from the files and kept in ``path/manifest``. A snapshot without
     members gets one interchange without member loops, so that its recipient is not left waiting.
+    Each snapshot's interchanges are numbered from ``first_control_number``.
     """
     spark = warehouse.spark
     if not snapshots:
@@ -140,10 +150,13 @@ def export_interchanges(
         for name in ("span", "language", "other_insurance")
     )
     members = _by_snapshot(records, F.count_distinct(MEMBER))
-    files = {each: ceil(members.get(each, 1) / members_per_file) for each in snapshots}
+    numbers = {}
+    for snapshot in snapshots:
+        files = ceil(members.get(snapshot, 1) / members_per_file)
+        numbers[snapshot] = range(first_control_number, first_control_number + files)
 
     (
-        _enveloped(member_loops(records, languages, policies), files, parties, created)
+        _enveloped(member_loops(records, languages, policies), numbers, parties, created)
         .repartition(*FILE_KEY)
         .sortWithinPartitions(*FILE_KEY, *LOOP_ORDER)
         .select(*FILE_KEY, "text")

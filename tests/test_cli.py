@@ -42,9 +42,11 @@ def test_loading_publishing_and_delivering(source, tmp_path, capsys):
 
     # The sender is made up for the test.
     (tmp_path / "parties.json").write_text(json.dumps({"sender_id": "ACME"}))
-    run("export-x12", "--output", f"{tmp_path}/x12", "--parties", f"{tmp_path}/parties.json")
+    envelope = ["--parties", f"{tmp_path}/parties.json", "--control-number", "77"]
+    run("export-x12", "--output", f"{tmp_path}/x12", *envelope)
     [interchange] = (tmp_path / "x12" / "files").rglob("part-*")
     assert "GS*BE*ACME*MAIN_M*" in interchange.read_text()
+    assert interchange.read_text().endswith("IEA*1*000000077~\n")
 
 
 def test_running_a_query_and_storing_its_result(spark, source, tmp_path):

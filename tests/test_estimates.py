@@ -74,4 +74,5 @@ def test_a_value_just_at_the_threshold_is_found_among_unique_ones(spark):
     number = F.col("id")
     value = F.when(number % 200 == 0, " edge ").when(number % 201 == 0, "below")
     table = spark.range(0, 100_000, 1, 7).select(value.otherwise(number.cast("string")).alias("c"))
-    assert_same_rows(sketches.frequent_values({("t", "c"): table}), [("t", "c", "edge", 100_000, 500)])
+    frequent = sketches.frequent_values({("t", "c"): table})
+    assert_same_rows(frequent, [("t", "c", "edge", 100_000, 500)])

@@ -78,7 +78,7 @@ def test_the_files_hold_every_coverage_and_policy_once_and_in_order(refresh, del
             if [tag, elements[0]] == ["REF", "0F"]:
                 members.append(elements[1])
             elif tag == "HD":
-                coverages.append({"member": members[-1], "plan": elements[3], "348": None, "349": None})
+                coverages.append({"0F": members[-1], "HD": elements[3], "348": None, "349": None})
             elif tag == "DTP" and elements[0] in ("348", "349"):
                 coverages[-1][elements[0]] = datetime.strptime(elements[2], "%Y%m%d").date()
             elif tag == "COB":

@@ -1,7 +1,7 @@
 """Near names against all pairs, and linkage against a population whose persons are known."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 from random import Random
@@ -38,7 +38,8 @@ def test_near_names_are_just_those_of_comparing_all_pairs(spark, lane_members):
     people = [(name(), name(), draw.choice(births)) for _ in range(300)]
     people += [("ab", "a", births[0])] * 40
     members = [(f"M{number:03}", *person) for number, person in enumerate(people)]
-    unusable = [("X1", None, "a", births[0])] + [(f"X{n}", "a", "a", date(1900, 1, 1)) for n in (2, 3)]
+    unusable = [("X1", None, "a", births[0])]
+    unusable += [(f"X{n}", "a", "a", date(1900, 1, 1)) for n in (2, 3)]
 
     expected = []
     for a, b in combinations(members, 2):
@@ -101,21 +102,14 @@ def registrations(draw):
 
 def test_linkage_finds_second_registrations_and_keeps_relatives_apart(spark, model_of, tmp_path):
     people = list(registrations(Random(8)))
-    model = model_of(
-        member_history=[
-            rows.member(
-                key,
-                member_first_name=person["first"],
-                member_last_name=person["last"],
-                member_birth_date=person["born"],
-            )
-            for key, (_, person) in enumerate(people)
-        ]
-        + [rows.member(-1), rows.member(-2)],
-        postal_address=[rows.address(k, p["home"], zip_code="1") for k, (_, p) in enumerate(people)],
-        member_detail=[rows.phone(k, "Mobile", "5", p["phone"]) for k, (_, p) in enumerate(people)],
-        member_other_id=[rows.identifier(k, p["number"]) for k, (_, p) in enumerate(people)],
-    )
+    tables = defaultdict(list, member_history=[rows.member(-1), rows.member(-2)])
+    for key, (_, person) in enumerate(people):
+        names = {f"member_{part}_name": person[part] for part in ("first", "last")}
+        tables["member_history"].append(rows.member(key, member_birth_date=person["born"], **names))
+        tables["postal_address"].append(rows.address(key, person["home"], zip_code="00111"))
+        tables["member_detail"].append(rows.phone(key, "Mobile", "555", person["phone"]))
+        tables["member_other_id"].append(rows.identifier(key, person["number"]))
+    model = model_of(**tables)
     best = {row.person_id: row for row in linkage.link_persons(model, str(tmp_path)).collect()}
     person_of = dict(spark.read.parquet(f"{tmp_path}/persons").collect())
     assert {name: row.member_count for name, row in best.items()} == Counter(person_of.values())

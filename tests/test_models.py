@@ -94,7 +94,7 @@ def test_what_happens_after_the_cutoff_informs_only_the_label(model_of):
 
 def test_held_out_labels_and_row_order_do_not_move_the_scores(spark, tmp_path):
     examples = spark.range(300).selectExpr(
-        f"string(id) AS {MEMBER}", "int(id % 3 = 0 OR id % 7 = 0) AS label", "string(id % 3) AS kind"
+        f"string(id) AS {MEMBER}", "int(id % 3 = 0 OR id % 7 = 0) AS label", "string(id % 3) AS x"
     )
     is_held_out, label = F.col(MEMBER).rlike("[05]$"), F.col("label")
     flipped = examples.withColumn("label", F.when(is_held_out, 1 - label).otherwise(label))
@@ -108,6 +108,7 @@ def test_held_out_labels_and_row_order_do_not_move_the_scores(spark, tmp_path):
 
 
 def test_members_are_scored_even_without_training_labels(spark, tmp_path):
-    examples = frame(spark, f"{MEMBER} string, label int, x double", [("", None, None), ("5", 1, 2)])
+    ddl = f"{MEMBER} string, label int, x double"
+    examples = frame(spark, ddl, [("", None, None), ("5", 1, 2)])
     scores = train_and_score(examples, str(tmp_path))
     assert_same_rows(scores, [("", "unlabelled", None, 0.5), ("5", "test", 1, 0.5)])

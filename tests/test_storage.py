@@ -90,6 +90,7 @@ RECORDS = strategies.lists(strategies.tuples(AWKWARD_TEXT, AWKWARD_TEXT, MOMENTS
 
 
 @hypothesis.settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@hypothesis.example([('"\x00', '\x00"', None)])
 @hypothesis.given(RECORDS)
 def test_delimited_files_keep_every_value(spark, tmp_path_factory, values):
     folder, rows = tmp_path_factory.mktemp("trip"), [(key, *row) for key, row in enumerate(values)]

@@ -69,7 +69,10 @@ def test_an_older_flag_never_overrides_a_newer_one(spark, model_of, tmp_path):
         flags = conformed.live_exclusion_flags(inbox.stream, members, f"{tmp_path}/live").catch_up()
     assert_same_rows(
         flags,
-        [("M1", False, False, 2, newer["detail_oid"]), ("M2", False, True, 1, duplicate["detail_oid"])],
+        [
+            ("M1", False, False, 2, newer["detail_oid"]),
+            ("M2", False, True, 1, duplicate["detail_oid"]),
+        ],
     )
 
 
