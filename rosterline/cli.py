@@ -1,20 +1,23 @@
-"""The command line: run a job on a warehouse, or a ready-made query on an extract."""
+"""Run a job on a warehouse, a stream on arriving files, or a ready-made query on an extract."""
 
 import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.audit.reports import describe_runs, is_recent
 from rosterline.catalog import ready_made_queries
+from rosterline.conform.model import source_model
 from rosterline.errors import JobRefused
 from rosterline.exports import documents
 from rosterline.exports.interchange import export_interchanges
 from rosterline.exports.segments import Parties
 from rosterline.functions.dates import month_starts
+from rosterline.operators.reshape import layer_counts
 from rosterline.plans import publication
 from rosterline.plans.cycle import run_full_cycle
 from rosterline.plans.loads import run_core_load, run_satellite_load
@@ -24,13 +27,18 @@ from rosterline.publish.changes import population_changes, write_change_sets
 from rosterline.publish.reconcile import snapshot_sizes
 from rosterline.quality.integrity import violations
 from rosterline.session import build_session
+from rosterline.sources.delimited import land_delimited
 from rosterline.sources.extract import Extract
 from rosterline.sources.files import Location
+from rosterline.sources.schemas import SOURCE_SCHEMAS
 from rosterline.sources.scratch import store_table
 from rosterline.sources.warehouse import SnapshotId, UnfinishedTableError, Warehouse
+from rosterline.streaming.jobs import STREAM_JOBS
+from rosterline.streaming.live_table import read_arrivals
 
 type Options = argparse.Namespace
 type Reports = Sequence[DataFrame]
+type Job = Callable[[Refresh, Options], Reports]
 
 
 def cycle(refresh: Refresh, options: Options) -> Reports:
@@ -113,6 +121,32 @@ def status(refresh: Refresh, options: Options) -> Reports:
     return [warehouse_status(refresh).orderBy("entity_name"), latest]
 
 
+def query(spark: SparkSession, options: Options) -> Reports:
+    """Run a ready-made query on an extract."""
+    result = ready_made_queries()[options.name](spark, options.source)
+    return [store_table(result, options.output) if options.output else result]
+
+
+def ingest(spark: SparkSession, options: Options) -> Reports:
+    """Land comma-separated files as a typed table, setting malformed records aside."""
+    landed = land_delimited(spark, options.files, SOURCE_SCHEMAS[options.table], options.output)
+    return [layer_counts(landed._asdict(), "outcome", "records")]
+
+
+def stream(spark: SparkSession, options: Options) -> Reports:
+    """Bring a stored table up to date with the files that have arrived, or keep it so."""
+    job = STREAM_JOBS[options.name]
+    arrivals = [
+        read_arrivals(spark, source, f"{options.inbox}/{source}", options.files_per_batch)
+        for source in job.sources
+    ]
+    static = job.static(source_model(spark, options.source, options.as_of))
+    live = job.build(*arrivals, *static, options.output)
+    if options.every:
+        live.start(processingTime=options.every).awaitTermination()
+    return [live.catch_up()]
+
+
 # The options that set a field of the same name in ``Refresh``, whose defaults hold without them.
 REFRESH_OPTIONS = {
     "reference_date": {"type": date.fromisoformat, "help": "default: the first of this month"},
@@ -123,14 +157,27 @@ REFRESH_OPTIONS = {
 }
 
 
+def _run_job(job: Job, spark: SparkSession, options: Options) -> Reports:
+    chosen = {name: getattr(options, name) for name in REFRESH_OPTIONS}
+    given = {name: value for name, value in chosen.items() if value is not None}
+    places = Extract(spark, options.source), Warehouse(spark, options.warehouse)
+    return job(Refresh(*places, options.feed, **given), options)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterline", description=__doc__)
     parser.add_argument("--show", type=int, default=50, help="rows of each report to print")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add_job(job: Callable[[Refresh, Options], Reports]) -> argparse.ArgumentParser:
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
-        command.set_defaults(job=job)
+    def add(action: Callable[..., Reports]) -> argparse.ArgumentParser:
+        name, purpose = action.__name__.replace("_", "-"), action.__doc__
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(run=action)
+        return command
+
+    def add_job(job: Job) -> argparse.ArgumentParser:
+        command = add(job)
+        command.set_defaults(run=partial(_run_job, job))
         command.add_argument("--source", required=True, help="folder of the source tables")
         command.add_argument("--warehouse", required=True, help="folder of the stored tables")
         command.add_argument("--feed", required=job is not publish_all, help="code of the feed")
@@ -138,45 +185,51 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{name.replace('_', '-')}", **details)
         return command
 
-    for job in (cycle, load_satellites, publish, publish_all, check):
-        add_job(job)
+    add_job(cycle)
     add_job(load_core).add_argument("--row-limit", type=int, default=0, help="for a trial run")
+    for job in (load_satellites, publish, publish_all):
+        add_job(job)
     add_job(publish_months).add_argument("--months", type=int, required=True)
-    add_job(status).add_argument("--runs", type=int, default=16, help="how many runs to list")
-    exports = {job: add_job(job) for job in (export_x12, export_json, export_changes)}
-    for command in exports.values():
+    x12, json, changes = map(add_job, (export_x12, export_json, export_changes))
+    for command in (x12, json, changes):
         command.add_argument("--output", required=True, help="a folder that is not yet in use")
-    exports[export_x12].add_argument("--parties", help="JSON file naming sender, sponsor, insurer")
-    exports[export_x12].add_argument("--control-number", type=int, default=1, help="of file one")
-    exports[export_changes].add_argument("--since", type=date.fromisoformat, required=True)
+    x12.add_argument("--parties", help="JSON file that names the sender, sponsor and insurer")
+    x12.add_argument("--control-number", type=int, default=1, help="that of the first file")
+    changes.add_argument("--since", type=date.fromisoformat, required=True)
+    add_job(check)
+    add_job(status).add_argument("--runs", type=int, default=16, help="how many runs to list")
 
+    command = add(ingest)
+    command.add_argument("table", choices=SOURCE_SCHEMAS, metavar="TABLE")
+    command.add_argument("--files", required=True, help="folder of the comma-separated files")
+    command.add_argument("--output", required=True, help="a folder that is not yet in use")
+
+    command = add(stream)
+    command.add_argument("name", choices=STREAM_JOBS)
+    command.add_argument("--inbox", required=True, help="folder with a subfolder for each source")
+    command.add_argument("--source", required=True, help="extract with the static tables")
+    command.add_argument("--output", required=True, help="folder of the table and its progress")
+    command.add_argument("--as-of", type=date.fromisoformat, required=True, help="keep it the same")
+    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--every", help="keep running at an interval such as '10 minutes'")
+
+    command = add(query)
+    command.add_argument("name", choices=ready_made_queries(), metavar="NAME")
+    command.add_argument("--source", required=True, help="folder of the source tables")
+    command.add_argument("--output", help="a new folder to store the whole result in, as Parquet")
     commands.add_parser("list", help="List the ready-made queries.")
-    query = commands.add_parser("query", help="Run a ready-made query on an extract.")
-    query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
-    query.add_argument("--source", required=True, help="folder of the source tables")
-    query.add_argument("--output", help="a new folder to store the whole result in, as Parquet")
     return parser
 
 
-def _run(spark: SparkSession, options: Options) -> Reports:
-    if options.command == "query":
-        result = ready_made_queries()[options.name](spark, options.source)
-        return [store_table(result, options.output) if options.output else result]
-    chosen = {name: getattr(options, name) for name in REFRESH_OPTIONS}
-    given = {name: value for name, value in chosen.items() if value is not None}
-    places = Extract(spark, options.source), Warehouse(spark, options.warehouse)
-    return options.job(Refresh(*places, options.feed, **given), options)
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a job refused to start."""
     options = build_parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in ready_made_queries().items():
-            print(f"{name:31}{inspect.getdoc(query)}")
+        for name, function in ready_made_queries().items():
+            print(f"{name:31}{inspect.getdoc(function)}")
         return 0
     try:
-        reports = _run(SparkSession.getActiveSession() or build_session(), options)
+        reports = options.run(SparkSession.getActiveSession() or build_session(), options)
     except (JobRefused, UnfinishedTableError) as refusal:
         print(f"Refused. {refusal}", file=sys.stderr)
         return 1

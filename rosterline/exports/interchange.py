@@ -2,7 +2,7 @@
 
 A snapshot's members are dealt by a hash into as many interchanges as its size calls for, each a
 file with its own envelopes and control counts. Loops are rows with sort keys, and one shuffle and
-sort brings each file together, so neither a file nor a member is ever assembled in memory.
+sort brings each file together, so neither a file nor a member is ever assembled as one value.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER, PLAN, SNAPSHOT_KEY, SPAN_END, SPAN_START
 from rosterline.exports import ControlTotalError, segments
-from rosterline.functions.numbers import total
+from rosterline.functions.text import with_default
 from rosterline.operators.ranking import keep_best
 from rosterline.operators.reshape import constant_rows, rows_of, union_all
-from rosterline.sources.scratch import materialize, store_table
+from rosterline.sources.scratch import store_table
 from rosterline.sources.warehouse import SnapshotId, Warehouse
 
 # Receivers commonly take 10,000 members per transaction; dealing by hash needs some headroom.
@@ -71,33 +71,36 @@ def _enveloped(
     parties: segments.Parties,
     created: datetime,
 ) -> DataFrame:
-    """Deal the loops into each snapshot's numbered interchanges, and add headers and trailers."""
+    """Deal the loops into each snapshot's numbered interchanges, and add headers and trailers.
+
+    These travel as blank rows with their file's loops, and are filled in from counts over the file.
+    """
     lot = F.xxhash64(MEMBER)
     dealt = [
         F.when(snapshot.matches(), F.pmod(lot, F.lit(len(own))).cast("int") + own.start)
         for snapshot, own in numbers.items()
     ]
-    body = materialize(
-        loops.withColumns({"interchange": F.coalesce(*dealt), "section": F.lit(MEMBERS)})
+    body = loops.withColumns({"interchange": F.coalesce(*dealt), "section": F.lit(MEMBERS)})
+    ranges = [each._asdict() | {"first": own[0], "last": own[-1]} for each, own in numbers.items()]
+    blanks = (
+        constant_rows(loops.sparkSession, ranges)
+        .select(*SNAPSHOT_KEY, F.explode(F.sequence("first", "last")).alias("interchange"))
+        .withColumn("section", F.explode(F.lit([HEADER, TRAILER])))
     )
-    planned = constant_rows(
-        loops.sparkSession,
-        [each._asdict() | {"first": own[0], "last": own[-1]} for each, own in numbers.items()],
-    ).select(*SNAPSHOT_KEY, F.explode(F.sequence("first", "last")).alias("interchange"))
-    totals = (
-        union_all([body, planned])
-        .groupBy(*FILE_KEY)
-        .agg(
-            F.count_if(F.col("loop") == "2000").alias("members"),
-            total(F.regexp_count("text", F.lit(segments.TERMINATOR)), "loop_segments"),
-            (F.count("maintenance_type_code") > 0).alias("is_full_file"),
-        )
+
+    file = Window.partitionBy(*FILE_KEY).orderBy(*LOOP_ORDER)
+    file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {
+        "members": F.count_if(F.col("loop") == "2000").over(file),
+        "loop_segments": with_default(F.sum(segments.count_in("text")).over(file), default=0),
+        "is_full_file": F.count("maintenance_type_code").over(file) > 0,
+    }
+    text = (
+        F.when(F.col("section") == HEADER, segments.header(parties, created))
+        .when(F.col("section") == TRAILER, segments.trailer())
+        .otherwise(F.col("text"))
     )
-    frames = [
-        {"section": HEADER, "text": segments.header(parties, created)},
-        {"section": TRAILER, "text": segments.trailer()},
-    ]
-    return union_all([body, totals.select(*FILE_KEY, rows_of(frames))])
+    return union_all([body, blanks]).withColumns(totals).withColumn("text", text)
 
 
 def read_control_totals(spark: SparkSession, *paths: str) -> DataFrame:
@@ -157,7 +160,6 @@ def export_interchanges(
 
     (
         _enveloped(member_loops(records, languages, policies), numbers, parties, created)
-        .repartition(*FILE_KEY)
         .sortWithinPartitions(*FILE_KEY, *LOOP_ORDER)
         .select(*FILE_KEY, "text")
         .write.option("maxRecordsPerFile", 0)

@@ -80,6 +80,11 @@ def _control_number() -> Column:
     return F.lpad(F.col("interchange").cast("string"), 9, "0")
 
 
+def count_in(column: str) -> Column:
+    """The number of segments in a text."""
+    return F.octet_length(column) - F.octet_length(F.replace(column, F.lit(TERMINATOR)))
+
+
 def header(parties: Parties, created: datetime) -> Column:
     """The opening envelopes, for a row with a snapshot, an interchange and its totals."""
     receiver = fit_width(_value("feed_code"), 15)

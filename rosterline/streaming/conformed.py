@@ -34,7 +34,11 @@ def live_spans(selections: DataFrame, members: DataFrame, folder: str) -> LiveTa
 
 
 def live_exclusion_flags(details: DataFrame, members: DataFrame, folder: str) -> LiveTable:
-    """Whether each member is marked as a newborn or a duplicate, by the newest attribute row."""
+    """Whether each member is marked as a newborn or a duplicate, by the newest attribute row.
+
+    The join to members keeps no state, so a hot version burdens one task with no more than its rows
+    in one batch. State is spread by row id, and a member's rows are combined on the map side.
+    """
     named = require_values(
         drop_soft_deleted(details).where(F.col("detail_kind") == "UDT"),
         not_null=["member_hcc_id"],

@@ -13,8 +13,8 @@ from rosterline.sources.schemas import SOURCE_SCHEMAS
 def read_arrivals(
     spark: SparkSession, source: str, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of a source table as they arrive in a folder, under its declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[source])
+    """A source's Parquet files as they arrive in or below a folder, under its declared schema."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[source]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

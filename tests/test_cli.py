@@ -1,11 +1,14 @@
 """A month's work from the command line."""
 
 import json
+from shutil import copytree
 
 import pytest
 
 from rosterline.catalog import ready_made_queries
 from rosterline.cli import main
+from rosterline.sources.delimited import write_delimited
+from rosterline.sources.extract import Extract
 from tests import rows
 from tests.support import write_extract
 
@@ -54,6 +57,18 @@ def test_running_a_query_and_storing_its_result(spark, source, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
 
 
+def test_landing_delimited_files_and_streaming_them_in(spark, source, tmp_path, capsys):
+    write_delimited(Extract(spark, source).table("plan_selection"), f"{tmp_path}/files")
+    landing = ["--files", f"{tmp_path}/files", "--output", f"{tmp_path}/landed"]
+    assert main(["ingest", "plan_selection", *landing]) == 0
+    assert "|accepted|2|" in capsys.readouterr().out.replace(" ", "")
+
+    copytree(tmp_path / "landed" / "outcome=ACCEPTED", tmp_path / "inbox" / "plan_selection")
+    places = ["--inbox", f"{tmp_path}/inbox", "--source", source, "--output", f"{tmp_path}/live"]
+    assert main(["stream", "spans", *places, "--as-of", "2030-01-01"]) == 0
+    assert capsys.readouterr().out.count("MCAL001") == 2
+
+
 def test_every_query_is_listed_with_one_line_on_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
