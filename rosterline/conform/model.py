@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterline.codes import RUN_STAMP
 from rosterline.conform import core, directories, satellites
 from rosterline.defaults import REPORT_DAY
 from rosterline.functions.dates import midnight
@@ -34,7 +35,7 @@ class Model:
         entities = entities or tuple(CONFORMED_TABLES)
         warehouse.require_complete(*entities)
         for entity in entities:
-            self._use(entity, warehouse.read(entity))
+            self._use(entity, warehouse.read(entity).drop(RUN_STAMP))
         return self
 
     def with_shared(self, *names: str) -> Self:

@@ -19,6 +19,7 @@ from rosterline.eligibility.feeds import Feed
 from rosterline.functions.logic import all_of
 from rosterline.functions.text import with_default
 from rosterline.operators.joins import join_role
+from rosterline.operators.lanes import Lanes
 from rosterline.operators.reshape import fan_out
 
 
@@ -87,11 +88,9 @@ def explain_providers(
     sources = assignments.where(F.col(relationship).isin(date_sources)).withColumnsRenamed(
         {"effective_date": "source_effective_date", "expiration_date": "source_expiration_date"}
     )
-    pairs = (
-        with_pcp.withColumn(relationship, F.explode(F.lit(date_sources).cast("array<string>")))
-        .join(sources, [MEMBER, relationship], "left")
-        .withColumn("direct_member_flag", rules.direct_flag(direct))
-    )
+    sought = with_pcp.withColumn(relationship, F.explode(F.lit(date_sources).cast("array<string>")))
+    pairs = Lanes.of(assignments, MEMBER).join(sought, sources, how="left", also_on=[relationship])
+    pairs = pairs.withColumn("direct_member_flag", rules.direct_flag(direct))
 
     def columns(feed: Feed) -> dict[str, Column]:
         on_pcp = {"direct": rules.direct_verdict(feed, direct, real)}

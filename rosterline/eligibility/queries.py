@@ -28,7 +28,7 @@ def span_eligibility(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def provider_eligibility(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which of each member's assignments pass the three provider rules in each feed."""
-    model = source_model(spark, sf_dir)
+    model = source_model(spark, sf_dir).with_shared("assignment")
     return explain.explain_providers(model.roster, model.assignment, _feeds(model))
 
 

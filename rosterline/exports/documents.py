@@ -9,7 +9,7 @@ from rosterline.codes import MEMBER, PLAN, SPAN_END, SPAN_START
 from rosterline.exports import ControlTotalError
 from rosterline.functions.text import with_default
 from rosterline.operators.joins import join_summary
-from rosterline.publish.records import PROFILE_COLUMNS
+from rosterline.publish.members import PROFILE_COLUMNS
 from rosterline.sources.files import Location
 from rosterline.sources.tables import SNAPSHOT_TABLES
 from rosterline.sources.warehouse import SnapshotId, Warehouse

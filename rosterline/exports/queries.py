@@ -1,30 +1,26 @@
 """Ready-made deliveries for the reporting day, each into a new folder in shared storage."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rosterline.codes import SPAN_END, SPAN_START
 from rosterline.exports import documents
 from rosterline.exports.interchange import export_interchanges
-from rosterline.functions.dates import inclusive_end
 from rosterline.plans.cycle import run_loads
-from rosterline.plans.publication import Draft, publish_all_feeds
+from rosterline.plans.publication import draft_snapshot, publish_all_feeds
 from rosterline.plans.refresh import report_refresh
-from rosterline.publish import records
+from rosterline.publish import members
 from rosterline.sources.scratch import new_folder
 
 
 def feed_document_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver the standard feed as one JSON document per member, and list what was read back."""
     refresh = report_refresh(spark, sf_dir)
-    draft = Draft.of(refresh)
-    published_dates = {SPAN_START: F.col("pub_start_date"), SPAN_END: inclusive_end("pub_end_date")}
+    draft = draft_snapshot(refresh)
     entries = {
-        "spans": draft.population.withColumns(published_dates),
-        "languages": records.member_languages(draft.model),
-        "policies": records.member_policies(draft.model),
+        "spans": draft.dated_spans(),
+        "languages": members.outbound_languages(draft.model),
+        "policies": members.outbound_policies(draft.model),
     }
-    built = documents.member_documents(records.outbound_profiles(draft.model), entries)
+    built = documents.member_documents(members.outbound_profiles(draft.model), entries)
     folder = documents.write_documents(built, new_folder(spark, "documents"), refresh.snapshot)
     return documents.summarize_documents(documents.read_documents(spark, folder))
 

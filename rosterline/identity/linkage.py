@@ -27,7 +27,7 @@ from rosterline.identity.near_names import is_real_birth_date
 from rosterline.operators.graph import label_clusters
 from rosterline.operators.joins import join_role, join_skewed, join_summary
 from rosterline.operators.reshape import fan_out
-from rosterline.publish.records import best_phones
+from rosterline.publish.members import best_phones
 from rosterline.sources.files import Location
 from rosterline.sources.scratch import materialize, store_table
 

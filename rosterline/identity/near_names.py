@@ -13,12 +13,10 @@ from rosterline.functions.text import fold_ascii_case, text_is_true
 from rosterline.identity.clusters import client_numbers
 from rosterline.operators.filters import require_values
 from rosterline.operators.joins import join_skewed
+from rosterline.operators.lanes import Lanes
 from rosterline.operators.reshape import rows_of, union_all
 from rosterline.sources.scratch import materialize
 
-# The members with one name are dealt into lanes of about this size before they are paired.
-LANE_MEMBERS = 256
-
 
 def is_real_birth_date() -> Column:
     """Whether a birth date can tell people apart. Clerks use even the range's ends as fillers."""
@@ -74,32 +72,20 @@ def one_edit_apart(persons: DataFrame) -> DataFrame:
     )
 
 
-def near_name_pairs(members: DataFrame, lane_members: int = LANE_MEMBERS) -> DataFrame:
+def near_name_pairs(members: DataFrame) -> DataFrame:
     """Each pair of members with equal birth dates and a ``name_distance`` of 0 or 1, once.
 
-    If very many records carry one name, their pairs are made lane by lane across the cluster.
+    If very many records carry one name, their pairs are made in lanes across the cluster.
     """
     named = named_members(members)
     persons = materialize(named.groupBy("person").count())
-    alike = union_all(
-        [
-            persons.where(F.col("count") > 1).select("person", F.col("person").alias("other")),
-            one_edit_apart(persons),
-        ]
-    )
-    lanes = persons.select(
-        F.col("person").alias("other"), F.ceil(F.col("count") / lane_members).alias("lanes")
-    )
-    visits = alike.join(lanes, "other").select(
-        "person", "other", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    )
-    visitors = join_skewed(named, visits, "person")
-    hosts = join_skewed(
-        named.toDF("other_member", "other"), lanes.where(F.col("lanes") > 1), "other", "left"
-    ).withColumn("lane", F.pmod(F.xxhash64("other_member"), F.coalesce("lanes", F.lit(1))))
+    namesakes = persons.where(F.col("count") > 1).select("person", F.col("person").alias("other"))
+    alike = union_all([namesakes, one_edit_apart(persons)])
+    seekers = materialize(join_skewed(named, alike, "person"))
     same_name = F.col("person") == F.col("other")
     return (
-        visitors.join(hosts, ["other", "lane"])
+        Lanes.of(seekers, "other")
+        .join(seekers, named.toDF("other_member", "other"), how="inner")
         .where(~same_name | (F.col(MEMBER) < F.col("other_member")))
         .select(
             F.least(MEMBER, "other_member").alias("member_a"),

@@ -27,15 +27,15 @@ def _forget_partitioning(df: DataFrame) -> DataFrame:
 
 
 def join_skewed(
-    df: DataFrame, unique: DataFrame, on: str | list[str], how: str = "inner"
+    df: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows of which one key may hold any share to a table with one row per key.
+    """Join rows of which one key may hold any share to a table with few rows per key.
 
     Adaptive execution splits a hot key over many tasks, but only if both sides come straight from
     a shuffle and no later step counts on the join's partitioning. A side that was just grouped by
     the key, or a next step on the same key, silently rules that out. Here neither can.
     """
-    sides = _forget_partitioning(df), _forget_partitioning(unique)
+    sides = _forget_partitioning(df), _forget_partitioning(other)
     return _forget_partitioning(sides[0].join(sides[1], on, how))
 
 

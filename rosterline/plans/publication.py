@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from datetime import date
 from itertools import batched
-from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
@@ -15,13 +14,9 @@ from rosterline.errors import JobRefused, Refusal
 from rosterline.plans.preflight import check_inputs
 from rosterline.plans.refresh import Refresh
 from rosterline.plans.summaries import entity_sizes
-from rosterline.publish.records import (
-    insurance_records,
-    language_records,
-    span_record_keys,
-    span_records,
-)
+from rosterline.publish.records import OutboundTables
 from rosterline.session import in_parallel
+from rosterline.sources.scratch import materialize
 from rosterline.sources.tables import SNAPSHOT_TABLES
 from rosterline.sources.warehouse import SnapshotId, Warehouse
 
@@ -37,24 +32,12 @@ def require_active_feed(refresh: Refresh) -> Feed:
     return feed
 
 
-class Draft(NamedTuple):
-    """A feed's population planned straight from the sources, for work that needs no warehouse."""
-
-    feed: Feed
-    model: Model
-    population: DataFrame
-
-    @classmethod
-    def of(cls, refresh: Refresh) -> Self:
-        feed = require_active_feed(refresh)
-        model = refresh.model().with_shared("roster")
-        return cls(feed, model, select_population(model, [Edition(feed, refresh.reference_date)]))
-
-    def span_records(self) -> DataFrame:
-        return span_records(self.population, self.model, [self.feed])
-
-    def record_keys(self) -> DataFrame:
-        return span_record_keys(self.population, self.model)
+def draft_snapshot(refresh: Refresh) -> OutboundTables:
+    """The refresh's snapshot straight from the sources, for work that needs no warehouse."""
+    feed = require_active_feed(refresh)
+    model = refresh.model().with_shared("roster")
+    population = select_population(model, [Edition(feed, refresh.reference_date)])
+    return OutboundTables(model, materialize(population), [feed])
 
 
 class Release:
@@ -108,15 +91,15 @@ def _publish_pass(
 ) -> None:
     release = Release(warehouse, batch, [edition.snapshot for edition in editions])
     population = release.store("population", select_population(model, editions))
-    feeds = [edition.feed for edition in editions]
-    records = release.store("published_span", span_records(population, model, feeds))
+    tables = OutboundTables(model, population, [edition.feed for edition in editions])
+    records = release.store("published_span", tables.spans())
     children = {
-        "published_language": language_records,
-        "published_other_insurance": insurance_records,
+        "published_language": tables.languages,
+        "published_other_insurance": tables.other_insurance,
     }
 
     def store_child(entity: str) -> None:
-        release.store(entity, children[entity](records, model))
+        release.store(entity, children[entity](records))
 
     in_parallel(warehouse.spark, store_child, children)
     release.go_live()

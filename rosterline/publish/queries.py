@@ -13,20 +13,21 @@ from rosterline.conform.model import source_model
 from rosterline.defaults import REPORT_DAY
 from rosterline.eligibility.population import active_population
 from rosterline.functions.dates import month_start
-from rosterline.plans.publication import Draft, Release
+from rosterline.plans.publication import Release, draft_snapshot
 from rosterline.plans.refresh import report_refresh
-from rosterline.publish import records
 from rosterline.publish.changes import population_changes, write_change_sets
+from rosterline.publish.members import outbound_profiles
 from rosterline.publish.reconcile import record_bridge, span_histogram
+from rosterline.publish.records import OutboundTables
 from rosterline.publish.sampling import draw_audit_sample
 from rosterline.sources.scratch import new_folder
 
 
 def _publish(
-    spark: SparkSession, sf_dir: str, entity: str, build: Callable[[Draft], DataFrame]
+    spark: SparkSession, sf_dir: str, entity: str, build: Callable[[OutboundTables], DataFrame]
 ) -> DataFrame:
     refresh = report_refresh(spark, sf_dir)
-    rows = build(Draft.of(refresh))
+    rows = build(draft_snapshot(refresh))
     with refresh.batch([entity]) as batch:
         release = Release(refresh.warehouse, batch, [refresh.snapshot])
         stored = release.store(entity, rows)
@@ -36,37 +37,27 @@ def _publish(
 
 def member_outbound_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each member's outbound demographics, client number, addresses and best phone."""
-    return records.outbound_profiles(source_model(spark, sf_dir).with_shared("roster"))
+    return outbound_profiles(source_model(spark, sf_dir).with_shared("roster"))
 
 
 def publish_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The wide outbound record of every span in the feed's population."""
-    return _publish(spark, sf_dir, "published_span", Draft.span_records)
+    return _publish(spark, sf_dir, "published_span", OutboundTables.spans)
 
 
 def publish_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The member's first spoken and written language, for every span record."""
-    return _publish(
-        spark,
-        sf_dir,
-        "published_language",
-        lambda draft: records.language_records(draft.record_keys(), draft.model),
-    )
+    return _publish(spark, sf_dir, "published_language", OutboundTables.languages)
 
 
 def publish_other_insurance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Up to five of the member's outside policies, for every span record."""
-    return _publish(
-        spark,
-        sf_dir,
-        "published_other_insurance",
-        lambda draft: records.insurance_records(draft.record_keys(), draft.model),
-    )
+    return _publish(spark, sf_dir, "published_other_insurance", OutboundTables.other_insurance)
 
 
 def spans_per_member(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many members hold each number of the feed's span records."""
-    return span_histogram(Draft.of(report_refresh(spark, sf_dir)).record_keys())
+    return span_histogram(draft_snapshot(report_refresh(spark, sf_dir)).record_keys())
 
 
 def feed_record_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:

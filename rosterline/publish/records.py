@@ -1,180 +1,101 @@
-"""Building the three published tables from a population and the conformed model.
-
-Every join is on the member, so one partitioning serves them all. They start from the population
-and go from narrow tables to wide ones, so that few rows and few columns are carried through them.
-"""
+"""Building the three published tables from a population and the conformed model."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline import codes
-from rosterline.codes import MEMBER, OUTBOUND_WIDTHS, PLAN, SNAPSHOT_KEY, SPAN_START, VERSION
-from rosterline.conform.addresses import POSTAL_COLUMNS, is_home_address, is_mailing_address
-from rosterline.conform.core import NAME_PARTS
-from rosterline.conform.crosswalks import outbound_language_codes
+from rosterline.codes import MEMBER, SPAN_END, SPAN_START
 from rosterline.conform.model import Model
 from rosterline.eligibility.facts import is_primary_care
 from rosterline.eligibility.feeds import Feed
 from rosterline.functions.dates import inclusive_end
-from rosterline.functions.text import fit_width, is_listed, join_phone, map_codes, with_default
-from rosterline.operators.joins import attach_child_count, join_latest, join_role, lookup
-from rosterline.operators.ranking import keep_best, keep_preferred, top_k_per_key
+from rosterline.functions.text import is_listed, with_default
+from rosterline.operators.joins import attach_child_count
+from rosterline.operators.lanes import Lanes
+from rosterline.publish import members
 from rosterline.sources.tables import SNAPSHOT_TABLES
 
 # The columns by which language and insurance rows name their span record.
 RECORD_KEY = SNAPSHOT_TABLES["published_span"].key
 
-PROFILE_COLUMNS = (
-    MEMBER,
-    "cin_identifier",
-    *NAME_PARTS,
-    "birth_date",
-    "death_date",
-    "gender_code",
-    "native_american_alaskan_flag",
-    *POSTAL_COLUMNS,
-    "county_code",
-    *[f"mailing_{name}" for name in POSTAL_COLUMNS],
-    "phone_number",
-    "hcp_number",
-    "employment_status_code",
-)
-
 # Fields of the outbound record for which the source has no value.
 UNSOURCED_FIELDS = ("aid_code", "afs_format_code", "ccs_start_date", "ccs_end_date")
 
 
-def _outbound(entity: str, column: str, source_prefix: str = "") -> Column:
-    """A conformed column, cut to the width of its outbound field if that has one."""
-    source, width = F.col(source_prefix + column), OUTBOUND_WIDTHS[entity].get(column)
-    return fit_width(source, width) if width else source
-
-
-def _outbound_address(prefix: str, source_prefix: str = "") -> list[Column]:
-    return [
-        _outbound("address", name, source_prefix).alias(prefix + name) for name in POSTAL_COLUMNS
-    ]
-
-
-def _outbound_members(model: Model) -> DataFrame:
-    names = {name: _outbound("member", name) for name in NAME_PARTS}
-    return model.member.drop(VERSION).withColumns(names)
-
-
-def _with_particulars(df: DataFrame, model: Model) -> DataFrame:
-    """Add the member's client number, best phone, mailing address and home."""
-    numbers = model.identifier.where(F.col("id_type_code") == codes.CLIENT_NUMBER)
-    df = join_latest(df, numbers, "identification_number", "effective_start_date", "cin_identifier")
-    df = df.join(best_phones(model), MEMBER, "left")
-    df = join_role(df, model.address, is_mailing_address(), _outbound_address("mailing_"))
-    home = [*_outbound_address(""), F.col("county_2char_code").alias("county_code")]
-    return join_role(df, model.address, is_home_address(), home)
+@dataclass
+class OutboundTables:
+    """The published tables for a stored population of some feeds.
 
-
-def best_phones(model: Model) -> DataFrame:
-    """The ``phone_number`` of each member's most preferred phone; null if that has no area code."""
-    phones = keep_preferred(model.contact, [MEMBER], "phone_type_name", codes.PHONE_PREFERENCE)
-    number = join_phone("phone_area_code", "phone_number")
-    return phones.select(MEMBER, number.alias("phone_number"))
-
-
-def outbound_profiles(model: Model) -> DataFrame:
-    """Each member's demographics, client number, addresses and best phone, cut to field widths."""
-    return _with_particulars(_outbound_members(model), model).selectExpr(*PROFILE_COLUMNS)
-
-
-def span_records(population: DataFrame, model: Model, feeds: Sequence[Feed]) -> DataFrame:
-    """The wide outbound record of every population row.
-
-    A record is repeated for each combination of the member's ethnicities and PCPs. Its
-    ``cob_carrier_count`` is the number of insurance rows published under its key. That follows
-    from three counts per member, so those rows need not be built in order to be counted.
+    A span record is repeated for each combination of its member's ethnicities and PCPs, and each
+    repeat has its own language and insurance rows. Those products are made in lanes for a member
+    with very many spans, such as a holding account.
     """
-    # Counted on the way into the join, among rows that it has to bring together in any case.
-    siblings = F.count("*").over(Window.partitionBy(MEMBER))
-    ethnicity = _outbound("ethnicity", "ethnicity_code").alias("primary_ethnicity_code")
-    ethnicities = model.ethnicity.select(MEMBER, ethnicity, siblings.alias("ethnicities"))
-    pcp = [
-        _outbound("provider", "provider_organisation_name").alias("pcp_organisation_name"),
-        F.col("provider_npi").alias("pcp_npi"),
-        *_outbound_address("pcp_", source_prefix="provider_"),
-        _outbound("provider", "provider_phone_number").alias("pcp_phone_number"),
-        siblings.alias("pcps"),
-    ]
-    rows = attach_child_count(population, model.other_insurance, "policies")
-    rows = _with_particulars(rows.join(ethnicities, MEMBER, "left"), model)
-    rows = join_role(rows, model.provider, is_primary_care(), pcp)
-    rows = rows.join(_outbound_members(model), MEMBER)
-
-    table, one = SNAPSHOT_TABLES["published_span"], F.lit(1)
-    repeats = F.greatest("ethnicities", one) * F.greatest("pcps", one)
-    insurance_rows = repeats * F.least("policies", F.lit(codes.POLICIES_PER_RECORD))
-    has_insurance_rows = (F.col("policies") > 0) & F.col("pub_start_date").isNotNull()
-    in_full_file = is_listed("feed_code", [f.feed_code for f in feeds if f.file_type == "FULL"])
-    fields = {
-        SPAN_START: F.col("pub_start_date"),
-        codes.SPAN_END: inclusive_end("pub_end_date"),
-        "member_status_code": F.lit(codes.ACTIVE_STATUS),
-        "maintenance_type_code": F.when(in_full_file, codes.FULL_FILE_MAINTENANCE),
-        "share_of_cost_flag": with_default("share_of_cost_flag", default="N"),
-        "cob_carrier_count": F.when(has_insurance_rows, insurance_rows).cast("int"),
-        **{name: F.lit(None).cast(table.types[name]) for name in UNSOURCED_FIELDS},
-    }
-    return rows.withColumns(fields).selectExpr(*table.columns)
-
-
-def span_record_keys(population: DataFrame, model: Model) -> DataFrame:
-    """The ``RECORD_KEY`` of every row of ``span_records``, without building the records."""
-    keys = population.select(*SNAPSHOT_KEY, MEMBER, PLAN, F.col("pub_start_date").alias(SPAN_START))
-    repeated = keys.join(model.ethnicity.select(MEMBER), MEMBER, "left")
-    return join_role(repeated, model.assignment, is_primary_care(), [])
-
-
-def _per_record(entity: str, records: DataFrame, per_member: DataFrame) -> DataFrame:
-    attached = records.select(*RECORD_KEY).join(per_member, MEMBER)
-    return attached.selectExpr(*SNAPSHOT_TABLES[entity].columns)
-
-
-def member_languages(model: Model) -> DataFrame:
-    """Each member's first spoken and first written language, as outbound codes."""
-    first = keep_best(model.language, [MEMBER, "language_use"], ["priority", "language_code"])
-    outbound_codes = outbound_language_codes(model.extract.crosswalk("LANGUAGE"), model.now)
-    described = first.withColumn("description", F.trim("language_code"))
-    return lookup(described, outbound_codes, "description").select(
-        MEMBER,
-        map_codes("language_use", codes.LANGUAGE_USE_INDICATORS).alias("language_use_indicator"),
-        F.col("outbound_code").alias("language_code"),
-        VERSION,
-    )
-
-
-def language_records(records: DataFrame, model: Model) -> DataFrame:
-    """The member's languages, attached to every span record."""
-    return _per_record("published_language", records, member_languages(model))
-
-
-def member_policies(model: Model) -> DataFrame:
-    """The outside policies that fit on a record: open ones first, then those that ended last."""
-    order = [F.desc_nulls_first("termination_date"), F.desc("cob_policy_identifier")]
-    numbered = top_k_per_key(
-        model.other_insurance, [MEMBER], order, codes.POLICIES_PER_RECORD, "carrier_sequence"
-    )
-    return numbered.select(
-        MEMBER,
-        F.col("carrier_sequence").cast("smallint"),
-        F.lit(codes.PRIMARY_PAYER).alias("payer_responsibility_code"),
-        F.col("cob_policy_identifier").cast("string"),
-        F.lit(codes.BENEFITS_COORDINATED).alias("coordination_of_benefits_code"),
-        "coverage_scope_code",
-        F.col("effective_date").alias("cob_effective_date"),
-        F.col("termination_date").alias("cob_termination_date"),
-        _outbound("other_insurance", "carrier_name").alias("carrier_name"),
-        VERSION,
-    )
-
-
-def insurance_records(records: DataFrame, model: Model) -> DataFrame:
-    """The member's outside policies, attached to every span record whatever their dates."""
-    return _per_record("published_other_insurance", records, member_policies(model))
+
+    model: Model
+    population: DataFrame
+    feeds: Sequence[Feed]
+
+    @cached_property
+    def _lanes(self) -> Lanes:
+        return Lanes.of(self.population, MEMBER)
+
+    def dated_spans(self) -> DataFrame:
+        """The population, with the published start and inclusive end as its span dates."""
+        dates = {SPAN_START: F.col("pub_start_date"), SPAN_END: inclusive_end("pub_end_date")}
+        return self.population.withColumns(dates)
+
+    def spans(self) -> DataFrame:
+        """The wide span records.
+
+        Joins go from narrow tables to wide ones, and those that multiply rows come last. A record's
+        ``cob_carrier_count``, the number of insurance rows under its key, follows from three counts
+        per member, so those rows need not be built in order to be counted.
+        """
+        model, table = self.model, SNAPSHOT_TABLES["published_span"]
+        rows = attach_child_count(self.dated_spans(), model.other_insurance, "policies")
+        rows = members.with_particulars(rows, model).join(members.outbound_members(model), MEMBER)
+
+        # A member has at most one ethnicity per code and one PCP per day, which bounds this window.
+        siblings = F.count("*").over(Window.partitionBy(MEMBER))
+        ethnicities = members.outbound_ethnicities(model).withColumn("ethnicities", siblings)
+        pcps = members.outbound_pcps(model).withColumn("pcps", siblings)
+        rows = self._lanes.join(rows, ethnicities, pcps, how="left")
+
+        repeats = with_default("ethnicities", default=1) * with_default("pcps", default=1)
+        insurance_rows = repeats * F.least("policies", F.lit(codes.POLICIES_PER_RECORD))
+        has_insurance_rows = (F.col("policies") > 0) & F.col(SPAN_START).isNotNull()
+        full_files = [feed.feed_code for feed in self.feeds if feed.file_type == "FULL"]
+        in_full_file = is_listed("feed_code", full_files)
+        fields = {
+            "member_status_code": F.lit(codes.ACTIVE_STATUS),
+            "maintenance_type_code": F.when(in_full_file, codes.FULL_FILE_MAINTENANCE),
+            "share_of_cost_flag": with_default("share_of_cost_flag", default="N"),
+            "cob_carrier_count": F.when(has_insurance_rows, insurance_rows).cast("int"),
+            **{name: F.lit(None).cast(table.types[name]) for name in UNSOURCED_FIELDS},
+        }
+        return rows.withColumns(fields).selectExpr(*table.columns)
+
+    def record_keys(self) -> DataFrame:
+        """The ``RECORD_KEY`` of every row of ``spans``, without building the records."""
+        sides = self.model.ethnicity, self.model.assignment.where(is_primary_care())
+        keys = self.dated_spans().select(*RECORD_KEY)
+        return self._lanes.join(keys, *[side.select(MEMBER) for side in sides], how="left")
+
+    def languages(self, records: DataFrame | None = None) -> DataFrame:
+        """The member's languages for every span record; pass the records if they are stored."""
+        chosen = members.outbound_languages(self.model)
+        return self._per_record("published_language", chosen, records)
+
+    def other_insurance(self, records: DataFrame | None = None) -> DataFrame:
+        """The member's outside policies for every span record, whatever their dates."""
+        chosen = members.outbound_policies(self.model)
+        return self._per_record("published_other_insurance", chosen, records)
+
+    def _per_record(self, entity: str, chosen: DataFrame, records: DataFrame | None) -> DataFrame:
+        keys = self.record_keys() if records is None else records.select(*RECORD_KEY)
+        attached = self._lanes.join(keys, chosen, how="inner")
+        return attached.selectExpr(*SNAPSHOT_TABLES[entity].columns)

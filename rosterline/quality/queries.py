@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterline.conform.model import source_model
 from rosterline.defaults import REPORT_DAY
 from rosterline.eligibility.population import active_population
-from rosterline.plans.publication import Draft
+from rosterline.plans.publication import draft_snapshot
 from rosterline.plans.refresh import report_refresh
-from rosterline.publish.records import outbound_profiles
+from rosterline.publish.members import outbound_profiles
 from rosterline.quality import code_usage, completeness, conflicts, dates, integrity, rejects, text
 from rosterline.sources.extract import Extract
 from rosterline.sources.scratch import new_folder
@@ -67,9 +67,9 @@ def child_link_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Broken keys, references and date ranges in the conformed tables and the span records."""
-    draft = Draft.of(report_refresh(spark, sf_dir))
+    draft = draft_snapshot(report_refresh(spark, sf_dir))
     tables = {entity: draft.model.table(entity) for entity in CONFORMED_TABLES}
-    return integrity.violations(tables | {"published_span": draft.span_records()})
+    return integrity.violations(tables | {"published_span": draft.spans()})
 
 
 def crosswalk_misses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from rosterline.codes import MEMBER
 from rosterline.identity import clusters, linkage
 from rosterline.identity.near_names import near_name_pairs
+from rosterline.operators import lanes
 from tests import rows
 from tests.rows import at
 from tests.support import assert_same_rows, frame
@@ -27,8 +28,9 @@ def edit_distance(a, b):
     return costs[-1]
 
 
-@pytest.mark.parametrize("lane_members", [3, 256])
-def test_near_names_are_just_those_of_comparing_all_pairs(spark, lane_members):
+@pytest.mark.parametrize("crowd", [3, 1000])
+def test_near_names_are_just_those_of_comparing_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(lanes, "CROWD", crowd)
     draw = Random(5)
 
     def name():
@@ -47,7 +49,7 @@ def test_near_names_are_just_those_of_comparing_all_pairs(spark, lane_members):
         if a[3] == b[3] and distance <= 1:
             expected.append((a[0], b[0], a[3], distance))
     ddl = f"{MEMBER} string, first_name string, last_name string, birth_date date"
-    assert_same_rows(near_name_pairs(frame(spark, ddl, members + unusable), lane_members), expected)
+    assert_same_rows(near_name_pairs(frame(spark, ddl, members + unusable)), expected)
 
 
 def test_a_number_links_ten_holders_but_not_eleven(model_of):

@@ -9,8 +9,9 @@ from rosterline.codes import MEMBER, SPAN_END
 from rosterline.defaults import REPORT_DAY
 from rosterline.eligibility.feeds import Edition, Feed
 from rosterline.eligibility.population import select_population
-from rosterline.publish import records
+from rosterline.publish.members import outbound_languages, outbound_profiles
 from rosterline.publish.queries import feed_audit_sample
+from rosterline.publish.records import OutboundTables
 from rosterline.publish.sampling import draw_audit_sample
 from rosterline.sql_definitions import self_contained
 from tests import rows
@@ -24,9 +25,9 @@ GROUP BY ALL
 """
 
 
-def span_records(model, feed=Feed("F")):
+def outbound(model, feed=Feed("F")):
     population = select_population(model, [Edition(feed, REPORT_DAY)])
-    return records.span_records(population, model, [feed])
+    return OutboundTables(model, population, [feed])
 
 
 def test_ends_are_published_inclusive_and_one_placeholder_slips_through(model_of):
@@ -34,7 +35,8 @@ def test_ends_are_published_inclusive_and_one_placeholder_slips_through(model_of
     selections = [rows.selection(1, "2026-01-01", end, plan=end) for end in ends]
     model = model_of(member_history=[member(1)], plan_selection=selections)
     assert_same_rows(
-        span_records(model).select(SPAN_END), [(date(2026, 9, 30),), (None,), (date(2998, 12, 31),)]
+        outbound(model).spans().select(SPAN_END),
+        [(date(2026, 9, 30),), (None,), (date(2998, 12, 31),)],
     )
 
 
@@ -47,10 +49,10 @@ def test_records_repeat_per_ethnicity_and_pcp_and_count_their_insurance_rows(mod
         member_provider=[rows.assignment(1, "2024-01-01"), rows.assignment(1, "2025-01-01")],
         other_insurance=[rows.policy(1, 9), *ended],
     )
-    published = span_records(model)
-    counts = published.select(MEMBER, "cob_carrier_count")
+    published = outbound(model)
+    counts = published.spans().select(MEMBER, "cob_carrier_count")
     assert_same_rows(counts, [("M1", 20)] * 4 + [("M2", None)])
-    insurance = records.insurance_records(published, model)
+    insurance = published.other_insurance()
     assert_same_rows(
         insurance.select("carrier_sequence", "cob_policy_identifier"), [*enumerate("94321", 1)] * 4
     )
@@ -68,7 +70,7 @@ def test_the_preferred_phone_has_no_fallback_and_the_latest_number_may_lie_ahead
         member_other_id=[rows.identifier(1, "Ahead", "2030-01-01"), rows.identifier(1, "Now")],
     )
     assert_same_rows(
-        records.outbound_profiles(model).select(MEMBER, "phone_number", "cin_identifier"),
+        outbound_profiles(model).select(MEMBER, "phone_number", "cin_identifier"),
         [("M1", None, "Ahead"), ("M2", "5550103", None)],
     )
 
@@ -82,7 +84,7 @@ def test_the_smallest_untrimmed_language_code_goes_out(model_of):
             rows.detail(1, "LANGUAGE", written_lang="Unmapped"),
         ],
     )
-    languages = records.member_languages(model).select("language_use_indicator", "language_code")
+    languages = outbound_languages(model).select("language_use_indicator", "language_code")
     assert_same_rows(languages, [("7", "ZZ"), ("6", None)])
 
 

@@ -1,18 +1,23 @@
 """The shape of the plans on which running at scale depends."""
 
 import re
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from rosterline.catalog import ready_made_queries
 from rosterline.codes import MEMBER, VERSION
 from rosterline.conform.model import source_model
 from rosterline.defaults import REPORT_DAY
 from rosterline.eligibility.feeds import Edition, Feed
 from rosterline.eligibility.population import select_population
-from rosterline.operators import joins
+from rosterline.operators import joins, lanes
+from rosterline.operators.lanes import Lanes
 from rosterline.operators.ranking import keep_best
-from tests.support import executed_plan, settings
+from rosterline.sql_definitions import sql_for
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, settings
 
 # Nothing is small enough to be broadcast unasked, and a few kilobytes make a skewed partition.
 AS_ON_A_CLUSTER = {
@@ -115,3 +120,25 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(lopsided):
 
     assert "skew=true" not in regrouped(type(lopsided).join)
     assert "skew=true" in regrouped(joins.join_skewed)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, "10m"])
+def test_the_product_of_a_crowded_key_is_made_by_many_tasks(spark, broadcast_bytes):
+    key = F.when(F.col("id") < 600, 0).when(F.col("id") < 690, F.col("id")).alias("key")
+    left = spark.range(0, 700, 1, 1).select(key, F.col("id").alias("a"))
+    right = spark.range(550, 650, 1, 1).select(key, F.col("id").alias("b"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        joined = replace(Lanes.of(left, "key"), tasks=8).join(left, right, how="left")
+        made = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in made], left.join(right, "key", "left"))
+    assert max(Counter(row.task for row in made).values()) < len(made) / 2
+
+
+@pytest.mark.parametrize(
+    "name", ["provider_eligibility", "publish_spans", "publish_languages", "publish_active_feeds"]
+)
+def test_results_are_the_same_in_lanes(spark, awkward_extract, monkeypatch, name):
+    monkeypatch.setattr(lanes, "CROWD", 2)
+    with settings(spark, {"spark.sql.shuffle.partitions": 4}):
+        result = ready_made_queries()[name](spark, awkward_extract)
+        assert assert_matches_sql(result, sql_for(name), awkward_extract)
