@@ -143,8 +143,8 @@ def stream(spark: SparkSession, options: Options) -> Reports:
     static = job.static(source_model(spark, options.source, options.as_of))
     live = job.build(*arrivals, *static, options.output)
     if options.every:
-        live.start(processingTime=options.every).awaitTermination()
-    return [live.catch_up()]
+        live.start(options.state_partitions, processingTime=options.every).awaitTermination()
+    return [live.catch_up(options.state_partitions)]
 
 
 # The options that set a field of the same name in ``Refresh``, whose defaults hold without them.
@@ -211,6 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="folder of the table and its progress")
     command.add_argument("--as-of", type=date.fromisoformat, required=True, help="keep it the same")
     command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--state-partitions", type=int, help="default: one per core")
     command.add_argument("--every", help="keep running at an interval such as '10 minutes'")
 
     command = add(query)

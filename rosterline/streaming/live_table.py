@@ -6,9 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rosterline.session import changed_settings
 from rosterline.sources.keyed_table import KeyedTable
 from rosterline.sources.schemas import SOURCE_SCHEMAS
 
+# State holds every row id ever seen, so it is kept off the heap unless the session says otherwise.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(
     spark: SparkSession, source: str, path: str, files_per_batch: int | None = None
@@ -28,18 +38,31 @@ class LiveTable:
     on the same folder, a stream goes on where the last one stopped, and no row is lost or doubled.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     read: Callable[[], DataFrame]
 
-    def start(self, **trigger: object) -> StreamingQuery:
-        """Start the stream with a trigger such as ``processingTime="1 minute"``."""
-        progress = f"{self.folder}/progress"
-        return self.writer.option("checkpointLocation", progress).trigger(**trigger).start()
-
-    def catch_up(self) -> DataFrame:
+    def start(self, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start the stream with a trigger such as ``processingTime="1 minute"``.
+
+        A folder's first start fixes the number of ``state_partitions`` for good. Every batch pays
+        for each of them, so the default is one per core and not the session's shuffle setting.
+        """
+        chosen = {
+            "spark.sql.shuffle.partitions": (
+                state_partitions or self.spark.sparkContext.defaultParallelism
+            ),
+            **{name: self.spark.conf.get(name, value) for name, value in STATE_STORE.items()},
+        }
+        writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
+        # A stream takes its own copy of the settings as it starts.
+        with changed_settings(self.spark, chosen):
+            return writer.trigger(**trigger).start()
+
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Take in what has arrived so far, stop, and return the table."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
         return self.read()
 
 
@@ -63,7 +86,7 @@ def _merging(
         return table.read() if table.exists() else spark.createDataFrame([], stream.schema)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(merge_batch)
-    return LiveTable(writer, folder, read)
+    return LiveTable(stream.sparkSession, writer, folder, read)
 
 
 def folded_into_table(
@@ -86,4 +109,4 @@ def appended_to_table(stream: DataFrame, folder: str) -> LiveTable:
     path = f"{folder}/table"
     writer = stream.writeStream.format("parquet").option("path", path)
     reader = stream.sparkSession.read.schema(stream.schema)
-    return LiveTable(writer, folder, lambda: reader.parquet(path))
+    return LiveTable(stream.sparkSession, writer, folder, lambda: reader.parquet(path))

@@ -16,8 +16,9 @@ from rosterline.eligibility.population import select_population
 from rosterline.operators import joins, lanes
 from rosterline.operators.lanes import Lanes
 from rosterline.operators.ranking import keep_best
+from rosterline.session import changed_settings
 from rosterline.sql_definitions import sql_for
-from tests.support import assert_matches_sql, assert_same_rows, executed_plan, settings
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan
 
 # Nothing is small enough to be broadcast unasked, and a few kilobytes make a skewed partition.
 AS_ON_A_CLUSTER = {
@@ -32,7 +33,7 @@ AS_ON_A_CLUSTER = {
 
 @pytest.fixture(autouse=True)
 def cluster_settings(spark):
-    with settings(spark, AS_ON_A_CLUSTER):
+    with changed_settings(spark, AS_ON_A_CLUSTER):
         yield
 
 
@@ -127,7 +128,7 @@ def test_the_product_of_a_crowded_key_is_made_by_many_tasks(spark, broadcast_byt
     key = F.when(F.col("id") < 600, 0).when(F.col("id") < 690, F.col("id")).alias("key")
     left = spark.range(0, 700, 1, 1).select(key, F.col("id").alias("a"))
     right = spark.range(550, 650, 1, 1).select(key, F.col("id").alias("b"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
         joined = replace(Lanes.of(left, "key"), tasks=8).join(left, right, how="left")
         made = joined.withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:3] for row in made], left.join(right, "key", "left"))
@@ -139,6 +140,6 @@ def test_the_product_of_a_crowded_key_is_made_by_many_tasks(spark, broadcast_byt
 )
 def test_results_are_the_same_in_lanes(spark, awkward_extract, monkeypatch, name):
     monkeypatch.setattr(lanes, "CROWD", 2)
-    with settings(spark, {"spark.sql.shuffle.partitions": 4}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 4}):
         result = ready_made_queries()[name](spark, awkward_extract)
         assert assert_matches_sql(result, sql_for(name), awkward_extract)

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from rosterline.history import timeline
 from rosterline.operators.sequences import OrderedRows
+from rosterline.session import changed_settings
 from rosterline.sources.extract import Extract
 from rosterline.sql_definitions import sql_for
-from tests.support import assert_matches_sql, assert_same_rows, frame, settings
+from tests.support import assert_matches_sql, assert_same_rows, frame
 
 DDL = "key string, step int, value int"
 
 
 @pytest.fixture(autouse=True)
 def many_sort_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         yield
 
 

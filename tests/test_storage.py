@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from rosterline.audit.states import merge_run_events
 from rosterline.operators.reshape import collapse_max
+from rosterline.session import changed_settings
 from rosterline.sources import scratch
 from rosterline.sources.delimited import land_delimited, write_delimited
 from rosterline.sources.keyed_table import KeyedTable
 from rosterline.sources.schemas import SOURCE_SCHEMAS
 from tests.rows import at
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame
 
 PAIRS = "key int, value int"
 
@@ -109,8 +110,8 @@ def test_malformed_records_are_set_aside_whole(spark, tmp_path):
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with changed_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             stored = scratch.materialize(spark.range(3))
     assert stored.count() == 3
     assert all(tmp_path in Path(name.removeprefix("file:")).parents for name in stored.inputFiles())

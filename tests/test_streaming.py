@@ -16,7 +16,7 @@ from rosterline.streaming import conformed, monitors
 from rosterline.streaming.live_table import read_arrivals
 from tests import rows
 from tests.rows import at, member
-from tests.support import arrow_table, assert_same_rows, settings
+from tests.support import arrow_table, assert_same_rows
 
 
 class Inbox:
@@ -33,12 +33,6 @@ class Inbox:
             pq.write_table(table, self.folder / f"{uuid4().hex}.parquet")
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
-        yield
-
-
 @pytest.mark.parametrize("entity", ["member", "span"])
 def test_a_live_table_ends_up_as_the_batch_load(spark, awkward_extract, tmp_path, entity):
     model, folder = source_model(spark, awkward_extract), str(tmp_path / "live")
