@@ -8,6 +8,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterline.sources.extract import Extract
 from rosterline.sources.warehouse import SnapshotId
 
 # Comma lists, in which spaces mean nothing. Null switches the rule off.
@@ -117,11 +118,12 @@ def read_feeds(settings: DataFrame, condition: Column) -> list[Feed]:
     return sorted((Feed.parse(row.asDict()) for row in rows), key=lambda feed: feed.feed_code)
 
 
-def active_feeds(settings: DataFrame) -> list[Feed]:
+def active_feeds(extract: Extract) -> list[Feed]:
     """Every feed that is to be published."""
-    return read_feeds(settings, F.col("active_flag") == "Y")
+    return read_feeds(extract.table("publication_feed"), F.col("active_flag") == "Y")
 
 
-def find_feed(settings: DataFrame, feed_code: str) -> Feed | None:
+def find_feed(extract: Extract, feed_code: str) -> Feed | None:
     """The feed with exactly this code, active or not."""
-    return next(iter(read_feeds(settings, F.col("feed_code") == feed_code)), None)
+    found = read_feeds(extract.table("publication_feed"), F.col("feed_code") == feed_code)
+    return found[0] if found else None

@@ -45,8 +45,7 @@ def select_population(model: Model, editions: Sequence[Edition]) -> DataFrame:
 
 def active_population(model: Model, reference_date: date) -> DataFrame:
     """The populations of all active feeds for one reference date."""
-    feeds = active_feeds(model.extract.table("publication_feed"))
-    editions = [Edition(feed, reference_date) for feed in feeds]
+    editions = [Edition(feed, reference_date) for feed in active_feeds(model.extract)]
     return select_population(model, editions).drop("reference_date")
 
 

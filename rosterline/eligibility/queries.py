@@ -2,34 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterline.conform.model import Model, source_model
+from rosterline.conform.model import source_model
 from rosterline.defaults import REPORT_DAY
 from rosterline.eligibility import explain
-from rosterline.eligibility.feeds import Feed, active_feeds
+from rosterline.eligibility.feeds import active_feeds
 from rosterline.eligibility.impact import members_in_no_feed, rule_impact
 from rosterline.eligibility.population import active_population
 
 
-def _feeds(model: Model) -> list[Feed]:
-    return active_feeds(model.extract.table("publication_feed"))
-
-
 def member_eligibility(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which of the eight member rules each member passes in each feed."""
     model = source_model(spark, sf_dir).with_shared("roster")
-    return explain.explain_members(model, _feeds(model))
+    return explain.explain_members(model, active_feeds(model.extract))
 
 
 def span_eligibility(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which of the six date and plan rules each span passes in each feed."""
     model = source_model(spark, sf_dir)
-    return explain.explain_spans(model.span, _feeds(model), REPORT_DAY)
+    return explain.explain_spans(model.span, active_feeds(model.extract), REPORT_DAY)
 
 
 def provider_eligibility(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which of each member's assignments pass the three provider rules in each feed."""
     model = source_model(spark, sf_dir).with_shared("assignment")
-    return explain.explain_providers(model.roster, model.assignment, _feeds(model))
+    return explain.explain_providers(model.roster, model.assignment, active_feeds(model.extract))
 
 
 def feed_population(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,7 +36,7 @@ def feed_population(spark: SparkSession, sf_dir: str) -> DataFrame:
 def eligibility_rule_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many spans each rule removes from each feed, and how many only it removes."""
     model = source_model(spark, sf_dir).with_shared("roster")
-    return rule_impact(model, _feeds(model), REPORT_DAY)
+    return rule_impact(model, active_feeds(model.extract), REPORT_DAY)
 
 
 def unpublished_members(spark: SparkSession, sf_dir: str) -> DataFrame:

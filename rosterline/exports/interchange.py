@@ -18,12 +18,14 @@ from rosterline.functions.text import with_default
 from rosterline.operators.ranking import keep_best
 from rosterline.operators.reshape import constant_rows, rows_of, union_all
 from rosterline.sources.scratch import store_table
+from rosterline.sources.tables import Table
 from rosterline.sources.warehouse import SnapshotId, Warehouse
 
 # Receivers commonly take 10,000 members per transaction; dealing by hash needs some headroom.
 MEMBERS_PER_FILE = 8000
 
 FILE_KEY = (*SNAPSHOT_KEY, "interchange")
+LINES = Table(FILE_KEY, "value string, reference_date date, feed_code string, interchange int")
 
 # The order of the loops in a file. A key that does not apply to a loop is null and sorts first.
 LOOP_ORDER = ("section", MEMBER, SPAN_START, PLAN, "loop", "sequence")
@@ -103,13 +105,16 @@ def _enveloped(
     return union_all([body, blanks]).withColumns(totals).withColumn("text", text)
 
 
-def read_control_totals(spark: SparkSession, *paths: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the interchange files under a path, with the file that it is in."""
+    return spark.read.schema(LINES.ddl).text(path).fillna({"feed_code": ""})
+
+
+def control_totals(lines: DataFrame) -> DataFrame:
     """One row per interchange, counted from its text, with whether it is ``balanced``.
 
     It is if it has every envelope segment once, and as many members and segments as it declares.
     """
-    schema = "value string, reference_date date, feed_code string, interchange int"
-    lines = spark.read.schema(schema).text(list(paths)).fillna({"feed_code": ""})
     elements = F.split("value", f"[{segments.ELEMENT}{segments.TERMINATOR}]", 4)
     tag = F.substring_index("value", segments.ELEMENT, 1)
 
@@ -146,7 +151,7 @@ def export_interchanges(
     """
     spark = warehouse.spark
     if not snapshots:
-        return read_control_totals(spark)
+        return control_totals(LINES.empty(spark))
     warehouse.require_complete(*snapshots)
     records, languages, policies = (
         warehouse.read_snapshots(f"published_{name}", snapshots)
@@ -167,7 +172,7 @@ def export_interchanges(
         .text(f"{path}/files")
     )
 
-    totals = store_table(read_control_totals(spark, f"{path}/files"), f"{path}/manifest")
+    totals = store_table(control_totals(read_lines(spark, f"{path}/files")), f"{path}/manifest")
     delivered = _by_snapshot(totals.where("balanced AND members > 0"), F.sum("members"))
     if delivered != members:
         raise ControlTotalError(f"Balanced files in {path} hold {delivered}, not {members}.")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.exports import documents
 from rosterline.exports.interchange import export_interchanges
-from rosterline.plans.cycle import run_loads
-from rosterline.plans.publication import draft_snapshot, publish_all_feeds
+from rosterline.plans.cycle import load_and_publish_all
+from rosterline.plans.publication import draft_snapshot
 from rosterline.plans.refresh import report_refresh
 from rosterline.publish import members
 from rosterline.sources.scratch import new_folder
@@ -27,7 +27,7 @@ def feed_document_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def enrollment_interchange_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish every active feed, deliver it as X12 834 files, and list their control totals."""
-    refresh = run_loads(report_refresh(spark, sf_dir))
-    snapshots = publish_all_feeds(refresh)
+    refresh = report_refresh(spark, sf_dir)
+    snapshots = load_and_publish_all(refresh)
     folder = new_folder(spark, "interchanges")
     return export_interchanges(refresh.warehouse, snapshots, folder, created=refresh.now)

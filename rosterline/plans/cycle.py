@@ -1,17 +1,20 @@
 """One whole refresh, from the raw sources to a reconciled snapshot."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from rosterline.audit.reports import describe_runs, is_recent
+from rosterline.eligibility.feeds import active_feeds
 from rosterline.plans.loads import run_core_load, run_satellite_load
-from rosterline.plans.publication import run_publication
+from rosterline.plans.publication import publish_all_feeds, run_publication
 from rosterline.plans.refresh import Refresh
 from rosterline.publish.reconcile import reconcile_feed, span_histogram
 from rosterline.session import in_parallel
 from rosterline.sources.files import Location
 from rosterline.sources.scratch import store_table
+from rosterline.sources.warehouse import SnapshotId
 
 
 class CycleReport(NamedTuple):
@@ -29,6 +32,14 @@ def run_loads(refresh: Refresh) -> Refresh:
     return refresh
 
 
+def load_and_publish_all(refresh: Refresh) -> list[SnapshotId]:
+    """Run both loads once and publish every active feed, whichever feed the refresh names."""
+    feeds = active_feeds(refresh.extract)
+    if not feeds:
+        return []
+    return publish_all_feeds(run_loads(replace(refresh, feed_code=feeds[0].feed_code)))
+
+
 def run_full_cycle(refresh: Refresh) -> CycleReport:
     """Run both loads and the publication, then store and return the closing reports.
 

@@ -33,11 +33,14 @@ def require_active_feed(refresh: Refresh) -> Feed:
 
 
 def draft_snapshot(refresh: Refresh) -> OutboundTables:
-    """The refresh's snapshot straight from the sources, for work that needs no warehouse."""
-    feed = require_active_feed(refresh)
+    """The refresh's snapshot straight from the sources, for work that needs no warehouse.
+
+    A feed that is missing or not active selects nobody.
+    """
+    feeds = [feed for feed in [refresh.feed()] if feed and feed.is_active]
     model = refresh.model().with_shared("roster")
-    population = select_population(model, [Edition(feed, refresh.reference_date)])
-    return OutboundTables(model, materialize(population), [feed])
+    population = select_population(model, [Edition(feed, refresh.reference_date) for feed in feeds])
+    return OutboundTables(model, materialize(population), feeds)
 
 
 class Release:
@@ -114,8 +117,7 @@ def run_publication(refresh: Refresh) -> DataFrame:
 
 def publish_all_feeds(refresh: Refresh) -> list[SnapshotId]:
     """Publish every active feed for the refresh's reference date, and return the snapshots."""
-    feeds = active_feeds(refresh.extract.table("publication_feed"))
-    editions = [Edition(feed, refresh.reference_date) for feed in feeds]
+    editions = [Edition(feed, refresh.reference_date) for feed in active_feeds(refresh.extract)]
     publish_editions(refresh, editions)
     return [edition.snapshot for edition in editions]
 

@@ -7,9 +7,9 @@ from rosterline.conform.core import conform_members
 from rosterline.defaults import REPORT_DAY
 from rosterline.functions.dates import month_start, month_starts
 from rosterline.operators.joins import attach_child_count
-from rosterline.plans.cycle import run_full_cycle, run_loads
+from rosterline.plans.cycle import load_and_publish_all, run_full_cycle, run_loads
 from rosterline.plans.loads import run_core_load, run_satellite_load
-from rosterline.plans.publication import publish_all_feeds, publish_missing_dates, run_publication
+from rosterline.plans.publication import publish_missing_dates, run_publication
 from rosterline.plans.refresh import report_refresh
 from rosterline.publish.reconcile import member_turnover, snapshot_sizes
 from rosterline.sources.warehouse import SnapshotId
@@ -47,8 +47,8 @@ def publish_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_active_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish every active feed from one set of conformed tables, and report their sizes."""
-    refresh = run_loads(report_refresh(spark, sf_dir))
-    return snapshot_sizes(refresh.warehouse, publish_all_feeds(refresh)).drop("reference_date")
+    refresh = report_refresh(spark, sf_dir)
+    return snapshot_sizes(refresh.warehouse, load_and_publish_all(refresh)).drop("reference_date")
 
 
 def full_cycle_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:

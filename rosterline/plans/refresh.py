@@ -53,7 +53,7 @@ class Refresh:
 
     def feed(self) -> Feed | None:
         """The feed's settings, if the extract has them."""
-        return find_feed(self.extract.table("publication_feed"), self.feed_code)
+        return find_feed(self.extract, self.feed_code)
 
     def model(self) -> Model:
         """The conformed tables as plans over the extract."""

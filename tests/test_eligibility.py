@@ -170,7 +170,7 @@ def test_populations_under_random_settings(spark, tmp_path, seed):
 
 def test_a_null_switch_is_on_and_a_null_list_is_off(model_of):
     row = rows.feed(exclude_newborn_flag=None, exclude_deceased_flag="y", county_filter=" 0 1,,02")
-    [feed] = feeds.active_feeds(model_of(publication_feed=[row]).extract.table("publication_feed"))
+    [feed] = feeds.active_feeds(model_of(publication_feed=[row]).extract)
     assert (feed.exclude_newborn, feed.exclude_deceased) == (True, False)
     assert (feed.county_filter, feed.member_status_filter) == (("01", "", "02"), None)
 

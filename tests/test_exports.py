@@ -11,7 +11,7 @@ import pytest
 from rosterline.codes import MEMBER, PLAN, SPAN_END, SPAN_START
 from rosterline.eligibility.feeds import Edition
 from rosterline.exports import ControlTotalError, documents
-from rosterline.exports.interchange import export_interchanges, read_control_totals
+from rosterline.exports.interchange import control_totals, export_interchanges, read_lines
 from rosterline.plans.cycle import run_loads
 from rosterline.plans.publication import publish_editions
 from rosterline.plans.refresh import report_refresh
@@ -104,13 +104,15 @@ def test_a_lost_segment_unbalances_a_file(spark, delivery, tmp_path):
     damaged = tmp_path / original.relative_to(delivery[0])
     damaged.parent.mkdir(parents=True)
     damaged.write_bytes(re.sub(rb"DMG.*\n", b"", original.read_bytes(), count=1))
-    assert_same_rows(read_control_totals(spark, f"{tmp_path}/files").select("balanced"), [(False,)])
+    totals = control_totals(read_lines(spark, f"{tmp_path}/files"))
+    assert_same_rows(totals.select("balanced"), [(False,)])
 
 
 def test_an_unpublished_snapshot_is_not_delivered(refresh, tmp_path):
     missing = SnapshotId(refresh.reference_date, "007")
     with pytest.raises(UnfinishedTableError):
         export_interchanges(refresh.warehouse, [missing], str(tmp_path), CREATED)
+    assert export_interchanges(refresh.warehouse, [], str(tmp_path), CREATED).isEmpty()
 
 
 def test_documents_of_a_snapshot_are_checked_against_their_manifest(spark, refresh, tmp_path):

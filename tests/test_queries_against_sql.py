@@ -6,7 +6,8 @@ import pytest
 
 from rosterline.catalog import ready_made_queries
 from rosterline.sql_definitions import sql_for
-from tests.support import assert_matches_sql, executed_plan
+from tests import rows
+from tests.support import assert_matches_sql, executed_plan, write_extract
 
 # Their results are estimates, draws, scores or files. Each has tests of its own.
 WITHOUT_SQL = {
@@ -29,6 +30,34 @@ DOES_NOT_SCALE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython
 def test_query_matches_its_definition(spark, request, extract, name):
     folder = request.getfixturevalue(extract)
     result = QUERIES[name](spark, folder)
-    rows = assert_matches_sql(result, sql_for(name), folder)
-    assert rows or extract == "small_extract", "the comparison proves nothing without rows"
+    found = assert_matches_sql(result, sql_for(name), folder)
+    assert found or extract == "small_extract", "the comparison proves nothing without rows"
     assert not DOES_NOT_SCALE.search(executed_plan(result))
+
+
+# The reports with lines that no source row gives rise to.
+FIXED_LINES = (
+    "constraint_violations",
+    "eligibility_rule_impact",
+    "outbound_truncation_audit",
+    "source_text_profile",
+    "feed_settings_check",
+)
+PER_FEED = ("publish_active_feeds", "publish_languages", "member_eligibility", "feed_change_set")
+
+
+@pytest.mark.parametrize("name", FIXED_LINES)
+def test_reports_keep_their_lines_when_the_sources_are_empty(spark, tmp_path, name):
+    folder = write_extract(tmp_path, publication_feed=[rows.feed(county_filter="01")])
+    assert assert_matches_sql(QUERIES[name](spark, folder), sql_for(name), folder)
+
+
+@pytest.mark.parametrize("name", PER_FEED)
+def test_without_an_active_feed_nothing_is_published(spark, tmp_path, name):
+    folder = write_extract(
+        tmp_path,
+        publication_feed=[rows.feed(active_flag=None)],
+        member_history=[rows.member(1)],
+        plan_selection=[rows.selection(1, "2026-01-01")],
+    )
+    assert assert_matches_sql(QUERIES[name](spark, folder), sql_for(name), folder) == 0

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import replace
+from threading import Timer
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +144,22 @@ def test_results_are_the_same_in_lanes(spark, awkward_extract, monkeypatch, name
     with changed_settings(spark, {"spark.sql.shuffle.partitions": 4}):
         result = ready_made_queries()[name](spark, awkward_extract)
         assert assert_matches_sql(result, sql_for(name), awkward_extract)
+
+
+@pytest.mark.parametrize("name", ["member_status_history", "identity_clusters"])
+def test_a_job_survives_the_loss_of_all_shuffle_output(spark, awkward_extract, name):
+    environment = spark._jsc.sc().env()
+
+    def lose_executor():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    # Spark gives up on a stage after four failed attempts, so there are three losses.
+    losses = [Timer(seconds, lose_executor) for seconds in (0.4, 0.9, 1.6)]
+    for loss in losses:
+        loss.start()
+    try:
+        result = ready_made_queries()[name](spark, awkward_extract)
+        assert assert_matches_sql(result, sql_for(name), awkward_extract)
+    finally:
+        for loss in losses:
+            loss.join()
