@@ -68,7 +68,7 @@ class RunLog:
         batch = self._resume(entities, stale_hours) if self._folder.exists() else Batch(self, 1, {})
         try:
             yield batch
-        except Exception as error:
+        except (Exception, KeyboardInterrupt) as error:
             batch.fail_open_runs(str(error) or type(error).__name__)
             raise
 

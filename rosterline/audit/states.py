@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.dates import local_time
-from rosterline.sources.keyed_table import KeyedTable
+from rosterline.sources.merged_table import MergedTable
 
 RUN = "run_identifier"
 RUNNING, SUCCEEDED, FAILED, ABANDONED = "RUNNING", "SUCCEEDED", "FAILED", "ABANDONED"
@@ -41,8 +41,8 @@ def fold_run_events(events: DataFrame) -> DataFrame:
 
 def merge_run_events(events: DataFrame, path: str) -> DataFrame:
     """Merge a delivery of events into the run table stored at ``path``, and return that table."""
-    table = KeyedTable(events.sparkSession, path, [RUN])
-    table.fold(events, fold_run_events)
+    table = MergedTable(events.sparkSession, path, fold_run_events)
+    table.merge(events)
     return table.read()
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER, VERSION
 from rosterline.operators.reshape import side_by_side
-from rosterline.sources.keyed_table import KeyedTable
+from rosterline.sources.merged_table import UpsertedTable
 from rosterline.sources.scratch import materialize
 
 REPORTED = ("member_status_code", "hcp_number", "enrollment_end_date")
 
 
-def merge_members(table: KeyedTable, members: DataFrame) -> DataFrame:
+def merge_members(table: UpsertedTable, members: DataFrame) -> DataFrame:
     """Make a stored member table equal to ``members``, and report what happened to each member.
 
     Only the rows that differ are merged, so merging the same members again writes nothing. Whole
@@ -22,7 +22,7 @@ def merge_members(table: KeyedTable, members: DataFrame) -> DataFrame:
     values = [name for name in stored.columns if name != MEMBER]
     differing = side_by_side(stored, members, [MEMBER], values).where(~before.eqNullSafe(after))
     changes = materialize(differing.select(MEMBER, after))
-    table.upsert(
+    table.merge(
         changes.where(after.isNotNull()).select(MEMBER, "after.*"),
         deletions=changes.where(after.isNull()),
     )

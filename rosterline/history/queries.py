@@ -9,7 +9,7 @@ from rosterline.functions.dates import month_start
 from rosterline.history import point_in_time, timeline
 from rosterline.history.incremental import merge_members
 from rosterline.sources.extract import Extract
-from rosterline.sources.keyed_table import KeyedTable
+from rosterline.sources.merged_table import UpsertedTable
 from rosterline.sources.scratch import new_folder
 
 
@@ -38,6 +38,6 @@ def member_at_span_start(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def member_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store last month's members, merge this month's in, and list the action on each member."""
-    table = KeyedTable(spark, new_folder(spark, "members"), [MEMBER])
-    table.upsert(source_model(spark, sf_dir, month_start(REPORT_DAY, -1)).member)
+    table = UpsertedTable(spark, new_folder(spark, "members"), [MEMBER])
+    table.merge(source_model(spark, sf_dir, month_start(REPORT_DAY, -1)).member)
     return merge_members(table, source_model(spark, sf_dir).member)

@@ -14,7 +14,7 @@ from rosterline.operators.reshape import collapse_max
 from rosterline.streaming.live_table import (
     LiveTable,
     appended_to_table,
-    folded_into_table,
+    merged_into_table,
     upserted_into_table,
 )
 
@@ -24,13 +24,13 @@ VERSION_KEY = "member_history_fact_key"
 def live_members(history: DataFrame, hcp: DataFrame, as_of: date, folder: str) -> LiveTable:
     """The member table as of a day. An arriving version replaces a stored one only if it wins."""
     versions = core.conform_members(core.stage_members(history, as_of), hcp)
-    return folded_into_table(versions, folder, [MEMBER], core.choose_versions)
+    return merged_into_table(versions, folder, core.choose_versions)
 
 
 def live_spans(selections: DataFrame, members: DataFrame, folder: str) -> LiveTable:
     """The span table of known members, into which restatements are merged however late."""
     statements = scope_to_members(core.stage_spans(selections), members)
-    return folded_into_table(statements, folder, SPAN_KEY, lambda df: collapse_max(df, SPAN_KEY))
+    return merged_into_table(statements, folder, lambda rows: collapse_max(rows, SPAN_KEY))
 
 
 def live_exclusion_flags(details: DataFrame, members: DataFrame, folder: str) -> LiveTable:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterline.session import changed_settings
-from rosterline.sources.keyed_table import KeyedTable
+from rosterline.sources.merged_table import MergedTable, UpsertedTable
 from rosterline.sources.schemas import SOURCE_SCHEMAS
 
 # State holds every row id ever seen, so it is kept off the heap unless the session says otherwise.
@@ -66,42 +66,34 @@ class LiveTable:
         return self.read()
 
 
-def _merging(
-    stream: DataFrame,
-    folder: str,
-    key: Sequence[str],
-    merge: Callable[[KeyedTable, DataFrame], None],
-) -> LiveTable:
-    table = KeyedTable(stream.sparkSession, f"{folder}/table", key)
-
+def _merging(stream: DataFrame, folder: str, table: MergedTable) -> LiveTable:
     def merge_batch(batch: DataFrame, _batch_number: int) -> None:
         batch.persist()
         try:
-            merge(table, batch)
+            table.merge(batch)
         finally:
             batch.unpersist()
 
     def read() -> DataFrame:
-        spark = stream.sparkSession
-        return table.read() if table.exists() else spark.createDataFrame([], stream.schema)
+        return table.read() if table.merges() else table.spark.createDataFrame([], stream.schema)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(merge_batch)
-    return LiveTable(stream.sparkSession, writer, folder, read)
+    return LiveTable(table.spark, writer, folder, read)
 
 
-def folded_into_table(
-    stream: DataFrame, folder: str, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+def merged_into_table(
+    stream: DataFrame, folder: str, reduce: Callable[[DataFrame], DataFrame]
 ) -> LiveTable:
-    """Fold each batch into a keyed table, which is then all the state there is.
+    """Merge each batch into a stored table, which is then all the state there is.
 
     A batch may be replayed after a failure, so repeating rows must not matter to ``reduce``.
     """
-    return _merging(stream, folder, key, lambda table, batch: table.fold(batch, reduce))
+    return _merging(stream, folder, MergedTable(stream.sparkSession, f"{folder}/table", reduce))
 
 
 def upserted_into_table(totals: DataFrame, folder: str, key: Sequence[str]) -> LiveTable:
-    """Keep a streaming aggregate in a keyed table, replacing the rows that each batch changes."""
-    return _merging(totals, folder, key, KeyedTable.upsert)
+    """Keep a streaming aggregate in a stored table, replacing the rows that each batch changes."""
+    return _merging(totals, folder, UpsertedTable(totals.sparkSession, f"{folder}/table", key))
 
 
 def appended_to_table(stream: DataFrame, folder: str) -> LiveTable:

@@ -1,6 +1,6 @@
-"""Keyed merges, delimited extracts and the shared scratch folder."""
+"""Merged tables, delimited extracts and the shared scratch folder."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from random import Random
 from unittest.mock import Mock
@@ -12,11 +12,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rosterline.audit.states import merge_run_events
+from rosterline.conform.model import source_model
+from rosterline.history.incremental import merge_members
 from rosterline.operators.reshape import collapse_max
 from rosterline.session import changed_settings
 from rosterline.sources import scratch
 from rosterline.sources.delimited import land_delimited, write_delimited
-from rosterline.sources.keyed_table import KeyedTable
+from rosterline.sources.merged_table import MergedTable, UpsertedTable
 from rosterline.sources.schemas import SOURCE_SCHEMAS
 from tests.rows import at
 from tests.support import assert_same_rows, frame
@@ -25,43 +27,62 @@ PAIRS = "key int, value int"
 
 
 def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path):
-    draw, expected = Random(4), {}
-    table = KeyedTable(spark, tmp_path, ["key"], buckets=5)
-    for upserted, deleted in [(0, 0), (9, 0), (3, 3), (0, 12), (4, 1), (0, 0), (2, 2)]:
-        keys = draw.sample([None, *range(11)], upserted + deleted)
+    draw, expected, layers = Random(4), {}, []
+    table = UpsertedTable(spark, tmp_path, ["key"])
+    for upserted, deleted in [(0, 0), (200, 0), (9, 9), (0, 2), (2, 0), (0, 0), (1, 2), (5, 90)]:
+        # The first keys come up again and again, so that deletions and returns lie over each other.
+        keys = draw.sample([None, *range(upserted + deleted)], upserted + deleted)
         rows = [(key, draw.randrange(100)) for key in keys[:upserted]]
-        table.upsert(frame(spark, PAIRS, rows), frame(spark, "key int", zip(keys[upserted:])))
+        table.merge(frame(spark, PAIRS, rows), frame(spark, "key int", zip(keys[upserted:])))
         expected = {key: value for key, value in expected.items() if key not in keys} | dict(rows)
-        assert_same_rows(KeyedTable(spark, tmp_path, ["key"]).read(), expected.items())
+        assert_same_rows(UpsertedTable(spark, tmp_path, ["key"]).read(), expected.items())
+        layers.append([layer.rows for layer in table.layers()])
+    assert layers[3] == [200, 18, 2]
+    assert layers[-1] == [len(expected)]
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], buckets=6)
-    table.upsert(frame(spark, PAIRS, [(key, 0) for key in range(100)]))
-    before = set(table.read().inputFiles())
-    table.fold(frame(spark, PAIRS, [(7, 1), (7, -1)]), lambda rows: collapse_max(rows, ["key"]))
-    assert len(before) == 6
-    assert len(before - set(table.read().inputFiles())) == 1
-    assert_same_rows(table.read().where("value <> 0"), [(7, 1)])
+def test_a_small_merge_leaves_the_bulk_of_the_table_alone(spark, tmp_path):
+    table = MergedTable(spark, tmp_path, lambda rows: collapse_max(rows, ["key"]))
+    table.merge(frame(spark, PAIRS, [(key, 0) for key in range(100)]))
+    [bulk] = table.layers()
+    for batch in ([(7, 2), (7, 1)], [(7, 1), (8, -1)]):
+        table.merge(frame(spark, PAIRS, batch))
+    first, recent = table.layers()
+    assert (first, recent.rows) == (bulk, 2)
+    assert_same_rows(table.read(), [(key, 2 * (key == 7)) for key in range(100)])
 
 
 def test_a_failed_merge_changes_nothing(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"])
-    table.upsert(frame(spark, PAIRS, [(1, 1), (2, 2)]))
-    poisoned = F.when(F.col("key") == 2, F.raise_error("lost")).otherwise(0)
+    def fails_on_key_2(rows):
+        return rows.where(F.assert_true(F.col("key") != 2, "lost").isNull())
+
+    table = MergedTable(spark, tmp_path, fails_on_key_2)
+    table.merge(frame(spark, PAIRS, [(1, 1)]))
     with pytest.raises(PySparkException, match="lost"):
-        table.upsert(table.read().withColumn("value", poisoned))
-    assert_same_rows(table.read(), [(1, 1), (2, 2)])
+        table.merge(frame(spark, PAIRS, [(2, 2), (3, 3)]))
+    assert_same_rows(table.read(), [(1, 1)])
 
 
 def test_a_writer_removes_only_old_folders_of_its_own(spark, tmp_path):
-    KeyedTable(spark, tmp_path, ["key"]).upsert(frame(spark, PAIRS, [(1, 0)]))
-    [inherited] = tmp_path.glob("merge-*")
-    table = KeyedTable(spark, tmp_path, ["key"])
+    UpsertedTable(spark, tmp_path, ["key"]).merge(frame(spark, PAIRS, [(1, 0)]))
+    [inherited] = tmp_path.glob("layer-*")
+    table = UpsertedTable(spark, tmp_path, ["key"])
     for value in range(4):
-        table.upsert(frame(spark, PAIRS, [(1, value)]))
+        table.merge(frame(spark, PAIRS, [(1, value)]))
     assert inherited.exists()
-    assert len(list(tmp_path.glob("merge-*"))) == 3
+    assert len(list(tmp_path.glob("layer-*"))) == 3
+
+
+def test_a_member_merge_gives_the_later_table_and_a_second_one_writes_nothing(
+    spark, awkward_extract, tmp_path
+):
+    earlier, later = (source_model(spark, awkward_extract, date(2026, m, 1)).member for m in (8, 9))
+    table = UpsertedTable(spark, tmp_path, ["member_identifier"])
+    table.merge(earlier)
+    merge_members(table, later)
+    assert_same_rows(table.read(), later)
+    assert {row.action for row in merge_members(table, later).collect()} == {"KEEP"}
+    assert table.merges() == 2
 
 
 def test_run_events_merge_alike_in_any_order(spark, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from rosterline.conform.model import source_model
 from rosterline.defaults import REPORT_DAY
-from rosterline.sources.keyed_table import KeyedTable
+from rosterline.sources.merged_table import UpsertedTable
 from rosterline.sources.schemas import SOURCE_SCHEMAS
 from rosterline.streaming import conformed, monitors
 from rosterline.streaming.live_table import read_arrivals
@@ -102,14 +102,14 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, mon
     inbox.deliver([second])
     catch_up()
     inbox.deliver([first, second])
-    upsert = KeyedTable.upsert
+    upsert = UpsertedTable.merge
 
     def upsert_and_crash(table, batch):
         upsert(table, batch)
         raise OSError("The table is merged, but the stream has not recorded that.")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", upsert_and_crash)
+        patch.setattr(UpsertedTable, "merge", upsert_and_crash)
         catch_up()
     key = first["member_plan_sel_hist_fact_key"]
     assert_same_rows(
