@@ -43,7 +43,7 @@ type Job = Callable[[Refresh, Options], Reports]
 
 def cycle(refresh: Refresh, options: Options) -> Reports:
     """Run both loads, publish the feed and reconcile it."""
-    return run_full_cycle(refresh)
+    return run_full_cycle(refresh, options.resume)
 
 
 def load_core(refresh: Refresh, options: Options) -> Reports:
@@ -185,7 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{name.replace('_', '-')}", **details)
         return command
 
-    add_job(cycle)
+    add_job(cycle).add_argument("--resume", action="store_true", help="keep the finished loads")
     add_job(load_core).add_argument("--row-limit", type=int, default=0, help="for a trial run")
     for job in (load_satellites, publish, publish_all):
         add_job(job)

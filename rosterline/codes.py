@@ -12,6 +12,9 @@ SPAN_KEY = (MEMBER, PLAN, SPAN_START)
 SNAPSHOT_KEY = ("reference_date", "feed_code")
 RUN_STAMP = "insert_batch_id"
 
+# The column in which the sources name a member version.
+SOURCE_VERSION = "member_history_fact_key"
+
 # A date outside this inclusive range is a placeholder for "no date".
 PLAUSIBLE_FROM = date(1900, 1, 1)
 PLAUSIBLE_TO = date(2100, 1, 1)

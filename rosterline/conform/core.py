@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.codes import MEMBER, PLAN, SPAN_END, SPAN_KEY, SPAN_START, VERSION
+from rosterline.codes import MEMBER, PLAN, SOURCE_VERSION, SPAN_END, SPAN_KEY, SPAN_START, VERSION
 from rosterline.functions.dates import day_of, null_listed_dates
 from rosterline.functions.numbers import lenient_integer
 from rosterline.functions.text import clean_text, fit_width
@@ -55,7 +55,7 @@ def member_versions(member_history: DataFrame) -> DataFrame:
         null_listed_dates("member_termination_date").alias("enrollment_end_date"),
         F.lit("N").alias("ccs_flag"),
         clean_text("employment_status_code").alias("employment_status_code"),
-        F.col("member_history_fact_key").alias(VERSION),
+        F.col(SOURCE_VERSION).alias(VERSION),
         "version_eff_date",
         "version_exp_date",
     )

@@ -15,6 +15,7 @@ from rosterline.codes import (
     MEMBER,
     MEMBER_ID_PREFIX,
     PO_BOX,
+    SOURCE_VERSION,
     UNKNOWN_MARK,
     UNTYPED_ADDRESS,
     VERSION,
@@ -53,7 +54,7 @@ def _one_per_key(
     With ``by_priority`` the lowest priority comes before age, and a null priority is the lowest.
     The member is the one that the row itself names, even if its version belongs to another.
     """
-    version = F.col("member_history_fact_key").alias(VERSION)
+    version = F.col(SOURCE_VERSION).alias(VERSION)
     cleaned = children.select(member_id(), *columns, version, row_id)
     order = ["priority", F.desc(row_id)] if by_priority else [F.desc(row_id)]
     return keep_best(cleaned, SATELLITE_TABLES[entity].key, order).drop(row_id)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER, PLAUSIBLE_FROM
+from rosterline.conform.assignments import is_primary_care, is_pseudo_location
 from rosterline.coverage.periods import covering_spans, members_covered_on
-from rosterline.eligibility.facts import is_primary_care, is_pseudo_location
 from rosterline.functions.dates import holds_day
 from rosterline.operators import intervals
 from rosterline.operators.joins import join_null_safe, scope_to_members

@@ -7,14 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER, SPAN_KEY
+from rosterline.conform.assignments import is_primary_care, is_pseudo_location, is_real_location
 from rosterline.conform.model import Model
 from rosterline.eligibility import rules
-from rosterline.eligibility.facts import (
-    is_primary_care,
-    is_pseudo_location,
-    is_real_location,
-    member_facts,
-)
+from rosterline.eligibility.facts import member_facts
 from rosterline.eligibility.feeds import Feed
 from rosterline.functions.logic import all_of
 from rosterline.functions.text import with_default

@@ -6,26 +6,12 @@ from pyspark.sql import functions as F
 from rosterline import codes
 from rosterline.codes import MEMBER
 from rosterline.conform.addresses import is_home_address
+from rosterline.conform.assignments import is_primary_care, is_pseudo_location, is_real_location
 from rosterline.conform.model import Model
 from rosterline.functions.text import text_is_true, with_default
 from rosterline.operators.joins import join_summary, lookup, mark_presence, pivot_attributes
 
 
-def is_primary_care() -> Column:
-    """Whether an assignment is to a primary care provider (PCP)."""
-    return F.col("provider_relationship") == codes.PRIMARY_CARE
-
-
-def is_pseudo_location() -> Column:
-    """Whether an assignment only stands in for a missing provider. Never null."""
-    return F.col("supplier_location_identifier").startswith(codes.PSEUDO_LOCATION).eqNullSafe(True)
-
-
-def is_real_location() -> Column:
-    """Whether an assignment names a real location. One without a location is neither kind."""
-    return F.col("supplier_location_identifier").isNotNull() & ~is_pseudo_location()
-
-
 def _names_wellness(column: str) -> Column:
     return F.col(column).contains(codes.WELLNESS_PROGRAM).eqNullSafe(True)
 

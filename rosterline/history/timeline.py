@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.codes import MEMBER, VERSION
+from rosterline.codes import MEMBER, SOURCE_VERSION, VERSION
 from rosterline.conform.core import member_id, member_versions
 from rosterline.functions.dates import day_of
 from rosterline.operators.filters import drop_soft_deleted, require_values
@@ -22,7 +22,7 @@ def window_defects(member_history: DataFrame, block_rows: int | None = None) ->
     """The versions that do not end exactly where the member's next one begins."""
     versions = require_values(drop_soft_deleted(member_history), ["member_hcc_id"]).select(
         member_id(),
-        F.col("member_history_fact_key").alias(VERSION),
+        F.col(SOURCE_VERSION).alias(VERSION),
         "version_eff_date",
         "version_exp_date",
     )

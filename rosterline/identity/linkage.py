@@ -42,7 +42,7 @@ class Field(NamedTuple):
 FIELDS = {
     "first_name": Field("personal", ("first_sound", "first_key")),
     "last_name": Field("household", ("last_sound", "last_key")),
-    "birth_date": Field("personal", ("birth_date",)),
+    "birth_date": Field("birth", ("birth_date",)),
     "client_number": Field("personal", ("client_number",)),
     "home": Field("household", ("home_key",)),
     "phone": Field("household", ("phone_number",)),

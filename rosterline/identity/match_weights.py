@@ -1,8 +1,8 @@
 """Learning, without labels, what agreement on each field says about a pair of records.
 
-This is the Fellegi-Sunter model, fitted by expectation-maximisation, with a third class of pairs
-for relatives. Without that class a shared surname, home and phone would pass for one person. It
-works on the counts of agreement patterns alone, of which there are a few hundred at any scale.
+This is the Fellegi-Sunter model, fitted by expectation-maximisation, with further classes of pairs
+for relatives and twins. Without them a shared surname, home and phone would pass for one person. It
+works on the counts of agreement patterns alone, of which there are as few at any scale.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,18 @@ from functools import reduce
 
 import numpy as np
 
-CLASSES = ("same_person", "same_household", "unrelated")
+CLASSES = ("same_person", "twins", "relatives", "unrelated")
 
-# How often each class is first assumed to agree on a personal field and on a household field.
-FIRST_GUESS = {"personal": (0.9, 0.01, 0.001), "household": (0.7, 0.7, 0.001)}
+# For each scope of field, the kind of agreement that each class shows: 0 as one person does, 1 as
+# relatives do, 2 by chance. Twins are relatives in all but their birth.
+AGREES_AS = {"personal": [0, 1, 1, 2], "birth": [0, 0, 1, 2], "household": [0, 1, 1, 2]}
+
+# How often each of these three kinds is first assumed to agree.
+FIRST_GUESS = {
+    "personal": (0.9, 0.01, 0.001),
+    "birth": (0.9, 0.001, 0.001),
+    "household": (0.7, 0.7, 0.001),
+}
 
 # Added to every count, so that no level is ever impossible.
 SMOOTHING = 0.01
@@ -65,20 +73,22 @@ def exact_counts(at_least: np.ndarray) -> np.ndarray:
 def fit_match_model(counts: np.ndarray, scopes: Sequence[str], steps: int = 500) -> MatchModel:
     """Fit the model to pair counts with one axis per field; ``scopes`` keys ``FIRST_GUESS``."""
     counts = np.maximum(counts.astype(float), 0)
-    levels = [
+    guesses = [
         np.array([[1 - agree, *[agree / (size - 1)] * (size - 1)] for agree in FIRST_GUESS[scope]])
         for scope, size in zip(scopes, counts.shape, strict=True)
     ]
+    kinds = [AGREES_AS[scope] for scope in scopes]
     # Related pairs grow with the number of records, and all pairs with its square.
-    per_record = 1 / np.sqrt(2 * counts.sum() + 4)
-    model = MatchModel(np.array([0.05 * per_record, per_record, 1]), levels)
+    shares = np.append(np.array([0.05, 0.01, 1]) / np.sqrt(2 * counts.sum() + 4), 1)
+    model = MatchModel(shares, [guess[kind] for guess, kind in zip(guesses, kinds)])
+
     for _ in range(steps):
-        expected = model.posteriors() * counts
-        tallies = [
-            np.moveaxis(expected, field + 1, 1).reshape(len(CLASSES), size, -1).sum(axis=2)
-            + SMOOTHING * levels[field]
-            for field, size in enumerate(counts.shape)
-        ]
-        pairs = tallies[0].sum(axis=1)
-        model = MatchModel(pairs / pairs.sum(), [tally / pairs[:, None] for tally in tallies])
+        expected, levels = model.posteriors() * counts, []
+        for field, (guess, kind) in enumerate(zip(guesses, kinds)):
+            by_level = np.moveaxis(expected, field + 1, 1).reshape(len(CLASSES), guess.shape[1], -1)
+            pooled = SMOOTHING * guess
+            np.add.at(pooled, kind, by_level.sum(axis=2))
+            levels.append((pooled / pooled.sum(axis=1, keepdims=True))[kind])
+        pairs = expected.reshape(len(CLASSES), -1).sum(axis=1) + SMOOTHING * shares
+        model = MatchModel(pairs / pairs.sum(), levels)
     return model

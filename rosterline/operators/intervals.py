@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from rosterline.functions.numbers import total
 from rosterline.functions.text import with_default
 from rosterline.operators.joins import join_skewed, lookup
+from rosterline.operators.lanes import crowded_keys
 from rosterline.operators.ranking import keep_best
 from rosterline.operators.reshape import rows_of, union_all
-from rosterline.sources.scratch import materialize_counting
 
 # Stands in for an open end where ends are compared.
 FOREVER = date.max
@@ -185,12 +185,8 @@ def best_interval_on_day(
             "end": with_default(F.unix_date("end"), default=1 << DAY_BITS),
         }
     )
-    crowded, found = materialize_counting(
-        intervals.groupBy(key).count().where(F.col("count") > direct_limit).select(key),
-        keys=F.col(key).isNotNull(),
-    )
-    candidates = []
-    if found["keys"]:
+    crowded, candidates = crowded_keys(intervals, key, direct_limit), []
+    if crowded is not None:
         crowded_sides = (lookup(side, crowded, key, "left_semi") for side in (points, numbered))
         candidates.append(_search_tiles(*crowded_sides, key, precedence))
         numbered = lookup(numbered, crowded, key, "left_anti")

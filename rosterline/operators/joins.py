@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.codes import MEMBER, VERSION
+from rosterline.codes import MEMBER, SOURCE_VERSION, VERSION
 from rosterline.functions.logic import all_of
 from rosterline.functions.text import with_default
 
@@ -41,8 +41,8 @@ def join_skewed(
 
 def scope_to_version(child: DataFrame, members: DataFrame) -> DataFrame:
     """Keep the source's child rows that belong to a member version in ``members``."""
-    versions = members.select(F.col(VERSION).alias("member_history_fact_key"))
-    return child.join(versions, "member_history_fact_key", "left_semi")
+    versions = members.select(F.col(VERSION).alias(SOURCE_VERSION))
+    return child.join(versions, SOURCE_VERSION, "left_semi")
 
 
 def scope_to_members(df: DataFrame, members: DataFrame) -> DataFrame:

@@ -25,6 +25,13 @@ ROWS_PER_TASK = 500_000
 LANES_PER_TASK = 8
 
 
+def crowded_keys(df: DataFrame, key: str, limit: int) -> DataFrame | None:
+    """A stored table of the keys with more than ``limit`` rows and their ``count``, if any."""
+    counts = df.groupBy(key).count().where(F.col("count") > limit)
+    crowded, found = materialize_counting(counts, keys=F.col(key).isNotNull())
+    return crowded if found["keys"] else None
+
+
 @dataclass(frozen=True)
 class Lanes:
     """How many lanes each crowded key gets. Without any, the joins are plain joins on the key."""
@@ -36,9 +43,8 @@ class Lanes:
     @classmethod
     def of(cls, df: DataFrame, key: str) -> Self:
         """Find the crowded keys of a table, which should be a stored one since this reads it."""
-        counts = df.groupBy(key).count().where(F.col("count") > CROWD)
-        crowded, found = materialize_counting(counts, keys=F.col(key).isNotNull())
-        if not found["keys"]:
+        crowded = crowded_keys(df, key, CROWD)
+        if crowded is None:
             return cls(key)
         tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK)
         lanes = F.least("count", F.lit(tasks * LANES_PER_TASK)).alias("_lanes")

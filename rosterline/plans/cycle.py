@@ -14,6 +14,7 @@ from rosterline.publish.reconcile import reconcile_feed, span_histogram
 from rosterline.session import in_parallel
 from rosterline.sources.files import Location
 from rosterline.sources.scratch import store_table
+from rosterline.sources.tables import CORE_TABLES
 from rosterline.sources.warehouse import SnapshotId
 
 
@@ -25,10 +26,15 @@ class CycleReport(NamedTuple):
     spans_per_member: DataFrame
 
 
-def run_loads(refresh: Refresh) -> Refresh:
-    """Rebuild all twelve conformed tables, and return the refresh, now ready to publish from."""
-    run_core_load(refresh)
-    run_satellite_load(refresh)
+def run_loads(refresh: Refresh, resume: bool = False) -> Refresh:
+    """Rebuild all twelve conformed tables, and return the refresh, now ready to publish from.
+
+    With ``resume``, tables that an earlier attempt finished from the same extract and as-of day are
+    kept. That presumes that the extract's files have not changed since.
+    """
+    if not (resume and all(map(refresh.has_loaded, CORE_TABLES))):
+        run_core_load(refresh)
+    run_satellite_load(refresh, resume)
     return refresh
 
 
@@ -40,13 +46,13 @@ def load_and_publish_all(refresh: Refresh) -> list[SnapshotId]:
     return publish_all_feeds(run_loads(replace(refresh, feed_code=feeds[0].feed_code)))
 
 
-def run_full_cycle(refresh: Refresh) -> CycleReport:
+def run_full_cycle(refresh: Refresh, resume: bool = False) -> CycleReport:
     """Run both loads and the publication, then store and return the closing reports.
 
-    A stage that raises stops the cycle. Every stage replaces what it writes, so after a failure or
-    a kill the same call brings the warehouse to where an unbroken cycle would have.
+    A stage that raises stops the cycle. After a failure or a kill, the same call brings the
+    warehouse to where an unbroken cycle would have; ``resume`` spares it the finished loads.
     """
-    run_loads(refresh)
+    run_loads(refresh, resume)
     run_publication(refresh)
 
     warehouse, snapshot, runs = refresh.warehouse, refresh.snapshot, refresh.log.runs()

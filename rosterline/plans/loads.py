@@ -47,8 +47,8 @@ def run_core_load(refresh: Refresh, row_limit: int = 0) -> DataFrame:
         for outdated in (refresh.snapshot, *reversed(CONFORMED_TABLES)):
             warehouse.clear(outdated)
         hcp = refresh.store(batch, "hcp", core.conform_hcp(counties))
-        chosen = core.choose_versions(staged)
-        members = refresh.store(batch, "member", core.conform_members(chosen, hcp))
+        chosen = core.conform_members(core.choose_versions(staged), hcp)
+        members = refresh.store(batch, "member", chosen, trial=row_limit > 0)
         spans = refresh.store(batch, "span", core.conform_spans(selections, members))
 
     measures = {
@@ -61,11 +61,12 @@ def run_core_load(refresh: Refresh, row_limit: int = 0) -> DataFrame:
     return layer_counts(measures, "measure", "total")
 
 
-def run_satellite_load(refresh: Refresh) -> DataFrame:
+def run_satellite_load(refresh: Refresh, resume: bool = False) -> DataFrame:
     """Rebuild the nine child tables of the stored members, and return each table's size.
 
     All are cleared first, so that a load that stops halfway cannot leave a mix of old and new ones
     to be published. They do not depend on one another, so they are loaded at the same time.
+    With ``resume``, those already loaded from this extract and as-of day are kept.
     """
     warehouse = refresh.warehouse
     check_inputs(
@@ -80,12 +81,11 @@ def run_satellite_load(refresh: Refresh) -> DataFrame:
     for source in SATELLITE_SOURCES:
         refresh.extract.table(source)
 
-    with refresh.batch(SATELLITE_TABLES) as batch:
-
-        def load(entity: str) -> DataFrame:
-            return refresh.store(batch, entity, model.table(entity))
-
-        for outdated in SATELLITE_TABLES:
+    due = [entity for entity in SATELLITE_TABLES if not (resume and refresh.has_loaded(entity))]
+    with refresh.batch(due) as batch:
+        for outdated in due:
             warehouse.clear(outdated)
-        stored = in_parallel(warehouse.spark, load, SATELLITE_TABLES)
-    return entity_sizes(dict(zip(SATELLITE_TABLES, stored)))
+        in_parallel(
+            warehouse.spark, lambda entity: refresh.store(batch, entity, model.table(entity)), due
+        )
+    return entity_sizes({entity: warehouse.read(entity) for entity in SATELLITE_TABLES})

@@ -66,10 +66,19 @@ class Refresh:
         """Begin a job in the warehouse's run log."""
         return self.log.batch(list(entities), self.stale_hours)
 
-    def store(self, batch: Batch, entity: str, rows: DataFrame) -> DataFrame:
+    @property
+    def origin(self) -> str:
+        return f"{self.extract.root} as of {self.as_of}"
+
+    def has_loaded(self, entity: str) -> bool:
+        """Whether the live table is a finished load of this extract and as-of day."""
+        return self.warehouse.origin(entity) == self.origin
+
+    def store(self, batch: Batch, entity: str, rows: DataFrame, trial: bool = False) -> DataFrame:
         """Replace a conformed table under a run of its own, and return the stored table."""
         run = batch.open(entity, self.reference_date)
-        batch.succeed(run, self.warehouse.replace(entity, rows, run.identifier))
+        origin = f"a trial on {self.origin}" if trial else self.origin
+        batch.succeed(run, self.warehouse.replace(entity, rows, run.identifier, origin))
         return self.warehouse.read(entity)
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from rosterline import codes
 from rosterline.codes import MEMBER, OUTBOUND_WIDTHS, VERSION
 from rosterline.conform.addresses import POSTAL_COLUMNS, is_home_address, is_mailing_address
+from rosterline.conform.assignments import is_primary_care
 from rosterline.conform.core import NAME_PARTS
 from rosterline.conform.crosswalks import outbound_language_codes
 from rosterline.conform.model import Model
-from rosterline.eligibility.facts import is_primary_care
 from rosterline.functions.text import fit_width, join_phone, map_codes
 from rosterline.operators.joins import join_latest, join_role, lookup
 from rosterline.operators.ranking import keep_best, keep_preferred, top_k_per_key

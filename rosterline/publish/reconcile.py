@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER, SNAPSHOT_KEY, SPAN_END, SPAN_START
+from rosterline.conform.assignments import is_primary_care
 from rosterline.conform.model import Model
-from rosterline.eligibility.facts import is_primary_care
 from rosterline.functions.numbers import safe_ratio, total
 from rosterline.operators.joins import attach_child_count
 from rosterline.operators.reshape import constant_rows, union_all

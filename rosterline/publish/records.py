@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rosterline import codes
 from rosterline.codes import MEMBER, SPAN_END, SPAN_START
+from rosterline.conform.assignments import is_primary_care
 from rosterline.conform.model import Model
-from rosterline.eligibility.facts import is_primary_care
 from rosterline.eligibility.feeds import Feed
 from rosterline.functions.dates import inclusive_end
 from rosterline.functions.text import is_listed, with_default

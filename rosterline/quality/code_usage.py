@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER, PLAN
 from rosterline.conform.addresses import is_home_address
+from rosterline.conform.assignments import is_pseudo_location
 from rosterline.conform.core import member_id
 from rosterline.conform.crosswalks import is_current_entry
 from rosterline.conform.model import Model
 from rosterline.conform.satellites import stage_languages
-from rosterline.eligibility.facts import is_pseudo_location
 from rosterline.functions.text import clean_text, map_codes, split_list, with_default
 from rosterline.operators.filters import drop_soft_deleted, is_unexpired
 from rosterline.operators.joins import lookup, scope_to_members

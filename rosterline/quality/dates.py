@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.codes import MEMBER
+from rosterline.codes import MEMBER, SOURCE_VERSION
 from rosterline.conform.core import member_id
 from rosterline.conform.model import PRECURSORS, Model
 from rosterline.conform.satellites import identifies_a_member
@@ -65,7 +65,7 @@ def _rows_in_scope(model: Model, source: str) -> DataFrame:
             rows = current_rows(rows, "member_provider_current_flag")
         case "compliance_program":
             rows = current_rows(rows, "member_compl_prog_current_flag")
-    if "member_history_fact_key" in rows.columns:
+    if SOURCE_VERSION in rows.columns:
         return scope_to_version(rows, model.roster)
     return join_skewed(rows.select("*", member_id()), model.roster.select(MEMBER), MEMBER)
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.codes import MEMBER, VERSION
+from rosterline.codes import MEMBER, SOURCE_VERSION, VERSION
 from rosterline.conform.core import member_id
 from rosterline.conform.model import Model
 from rosterline.functions.dates import is_plausible
@@ -23,7 +23,6 @@ CHILD_SOURCES = (
     "member_provider",
     "compliance_program",
 )
-VERSION_KEY = "member_history_fact_key"
 
 VIOLATION_COUNTS = (
     "total_rows",
@@ -41,15 +40,16 @@ def child_links(model: Model) -> DataFrame:
         rows = drop_soft_deleted(model.extract.table(source))
         if source == "postal_address":
             rows = rows.where(F.col("supplier_loc_hist_fact_key").isNull())
-        children.append(rows.select(F.lit(source).alias("source_table"), VERSION_KEY, member_id()))
-    links = union_all(children).groupBy("source_table", VERSION_KEY, MEMBER).count()
+        name = F.lit(source).alias("source_table")
+        children.append(rows.select(name, SOURCE_VERSION, member_id()))
+    links = union_all(children).groupBy("source_table", SOURCE_VERSION, MEMBER).count()
 
     history = model.extract.table("member_history")
-    owners = history.select(VERSION_KEY, member_id().alias("owner"), F.lit(True).alias("exists"))
-    chosen = model.roster.select(F.col(VERSION).alias(VERSION_KEY), F.lit(True).alias("chosen"))
-    versions = owners.distinct().join(chosen, VERSION_KEY, "left")
+    owners = history.select(SOURCE_VERSION, member_id().alias("owner"), F.lit(True).alias("exists"))
+    chosen = model.roster.select(F.col(VERSION).alias(SOURCE_VERSION), F.lit(True).alias("chosen"))
+    versions = owners.distinct().join(chosen, SOURCE_VERSION, "left")
     state = (
-        F.when(F.col(VERSION_KEY).isNull(), "NO_VERSION")
+        F.when(F.col(SOURCE_VERSION).isNull(), "NO_VERSION")
         .when(F.col("exists").isNull(), "UNKNOWN_VERSION")
         .when(F.col(MEMBER).isNull(), "NO_MEMBER_ID")
         .when(~F.col(MEMBER).eqNullSafe(F.col("owner")), "OTHER_MEMBER")
@@ -57,7 +57,7 @@ def child_links(model: Model) -> DataFrame:
         .otherwise("HISTORICAL")
     )
     return (
-        join_skewed(links, versions, VERSION_KEY, "left")
+        join_skewed(links, versions, SOURCE_VERSION, "left")
         .groupBy("source_table", state.alias("link_state"))
         .agg(F.sum("count").alias("row_count"), F.count_distinct(MEMBER).alias("members"))
     )

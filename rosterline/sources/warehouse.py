@@ -59,11 +59,17 @@ class Warehouse:
 
     def live_runs(self, subject: str | SnapshotId) -> dict[str, int]:
         """For a conformed table or a snapshot, the run whose rows are live in each entity."""
-        return self._state_file(subject).read_json() or {}
+        return self._state(subject)["runs"]
 
-    def make_live(self, subject: str | SnapshotId, runs: Mapping[str, int]) -> None:
+    def origin(self, entity: str) -> str | None:
+        """What a conformed table's live rows were loaded from, if their job said so."""
+        return self._state(entity)["origin"]
+
+    def make_live(
+        self, subject: str | SnapshotId, runs: Mapping[str, int], origin: str | None = None
+    ) -> None:
         """Switch a conformed table, or all tables of a snapshot at once, to these runs."""
-        self._state_file(subject).write_json(runs)
+        self._state_file(subject).write_json({"runs": runs, "origin": origin})
 
     def clear(self, subject: str | SnapshotId) -> None:
         """Make a conformed table or a snapshot empty."""
@@ -86,13 +92,13 @@ class Warehouse:
         runs = self.live_runs(entity).values()
         return self._scan(entity, [f"{RUN_STAMP}={run}" for run in runs])
 
-    def replace(self, entity: str, rows: DataFrame, run: int) -> int:
+    def replace(self, entity: str, rows: DataFrame, run: int, origin: str | None = None) -> int:
         """Replace a conformed table with rows that carry the run's stamp. Returns their number."""
         written = Observation()
         declared = rows.selectExpr(*CONFORMED_TABLES[entity].columns)
         counted = declared.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(f"{self.path(entity)}/{RUN_STAMP}={run}")
-        self.make_live(entity, {entity: run})
+        self.make_live(entity, {entity: run}, origin)
         return written.get["rows"]
 
     def read_snapshots(self, entity: str, snapshots: Sequence[SnapshotId]) -> DataFrame:
@@ -132,8 +138,8 @@ class Warehouse:
     def superseded(self) -> list[str]:
         """The partition folders that are not live. Ask only while no job is running."""
         root = Location(self.spark, self.root)
-        states = root.find("state/{*.json,*/*.json}")
-        live = {run for path in states for run in Location(self.spark, path).read_json().values()}
+        states = [Location(self.spark, path) for path in root.find("state/{*.json,*/*.json}")]
+        live = {run for state in states for run in state.read_json()["runs"].values()}
         folders = root.find(f"{{conformed/*,published/*/*/*}}/{RUN_STAMP}=*")
         return [path for path in folders if int(path.rpartition("=")[2]) not in live]
 
@@ -144,6 +150,9 @@ class Warehouse:
         reader = self.spark.read.schema(table.ddl).option("basePath", path)
         return reader.parquet(*[f"{path}/{name}" for name in partitions]).selectExpr(*table.columns)
 
+    def _state(self, subject: str | SnapshotId) -> dict:
+        return self._state_file(subject).read_json() or {"runs": {}, "origin": None}
+
     def _state_file(self, subject: str | SnapshotId) -> Location:
         name = subject.folder if isinstance(subject, SnapshotId) else subject
         return Location(self.spark, f"{self.root}/state/{name}.json")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.codes import DUPLICATE_RECORD, MEMBER, NEWBORN, SPAN_KEY
+from rosterline.codes import DUPLICATE_RECORD, MEMBER, NEWBORN, SOURCE_VERSION, SPAN_KEY
 from rosterline.conform import core
 from rosterline.functions.text import clean_text, text_is_true
 from rosterline.operators.filters import drop_soft_deleted, require_values
@@ -18,8 +18,6 @@ from rosterline.streaming.live_table import (
     upserted_into_table,
 )
 
-VERSION_KEY = "member_history_fact_key"
-
 
 def live_members(history: DataFrame, hcp: DataFrame, as_of: date, folder: str) -> LiveTable:
     """The member table as of a day. An arriving version replaces a stored one only if it wins."""
@@ -80,7 +78,7 @@ def live_assignment_versions(
         drop_soft_deleted(assignments)
         .select(
             "member_provider_oid",
-            VERSION_KEY,
+            SOURCE_VERSION,
             F.pmod(F.hash("member_provider_oid"), F.lit(salts)).alias("salt"),
             F.trim("member_hcc_id").alias("named_member"),
             clean_text("member_provider_relationship").alias("provider_relationship"),
@@ -90,13 +88,13 @@ def live_assignment_versions(
     )
     versions = (
         drop_soft_deleted(history)
-        .select(VERSION_KEY, core.member_id())
-        .dropDuplicates([VERSION_KEY])
+        .select(SOURCE_VERSION, core.member_id())
+        .dropDuplicates([SOURCE_VERSION])
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    matches = waiting.join(versions, [VERSION_KEY, "salt"]).select(
+    matches = waiting.join(versions, [SOURCE_VERSION, "salt"]).select(
         "member_provider_oid",
-        VERSION_KEY,
+        SOURCE_VERSION,
         MEMBER,
         "provider_relationship",
         "supplier_identifier",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.codes import OPEN_END_PLACEHOLDERS
+from rosterline.codes import OPEN_END_PLACEHOLDERS, SOURCE_VERSION
 from rosterline.functions.dates import day_of, is_plausible
 from rosterline.functions.text import fit_width
 from rosterline.operators.filters import drop_soft_deleted, is_deleted
@@ -35,12 +35,12 @@ def live_version_activity(history: DataFrame, folder: str) -> LiveTable:
     counts = (
         history.where(is_plausible("version_eff_date"))
         .select(
-            "member_history_fact_key",
+            SOURCE_VERSION,
             F.trunc(day_of("version_eff_date"), "week").alias("week_start"),
             fit_width("member_status", 1).alias("member_status_code"),
             is_deleted().alias("is_deleted"),
         )
-        .dropDuplicates(["member_history_fact_key"])
+        .dropDuplicates([SOURCE_VERSION])
         .groupBy(*key)
         .agg(F.count("*").alias("versions"), F.count_if("is_deleted").alias("deleted_versions"))
     )

@@ -15,6 +15,8 @@ from tests.support import write_extract
 def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
+        # Tables are tiny and plans are many, so thorough compilation would never pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with summer time, so that any dependence on the session's zone shows.

@@ -12,15 +12,22 @@ from rosterline.codes import MEMBER, PLAN, SPAN_END, SPAN_START
 from rosterline.eligibility.feeds import Edition
 from rosterline.exports import ControlTotalError, documents
 from rosterline.exports.interchange import control_totals, export_interchanges, read_lines
+from rosterline.exports.queries import enrollment_interchange_export
 from rosterline.plans.cycle import run_loads
 from rosterline.plans.publication import publish_editions
 from rosterline.plans.refresh import report_refresh
 from rosterline.sources.warehouse import SnapshotId, UnfinishedTableError
-from rosterline.sql_definitions import sql_for
-from tests.support import assert_matches_sql, assert_same_rows
+from rosterline.sql_definitions import self_contained, sql_for
+from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 CREATED = datetime(2026, 9, 2, 7, 5)
 
+POPULATION_SIZES_SQL = """-- uses: active_feed, feed_population
+SELECT feed_code, count(DISTINCT member_identifier), count(member_identifier)
+FROM active_feed LEFT JOIN feed_population USING (feed_code)
+GROUP BY ALL
+"""
+
 # The order of segments in an 834 transaction, as far as the library fills it.
 ADDRESS = "(N3 )?(N4 )?"
 COVERAGE = f"HD (DTP ){{0,2}}(LX NM1 {ADDRESS}(PER )?)*(COB (DTP ){{0,2}}(NM1 )?){{0,5}}"
@@ -94,6 +101,12 @@ def test_the_files_hold_every_coverage_and_policy_once_and_in_order(refresh, del
     assert_same_rows(policies, published("published_other_insurance", "cob_policy_identifier"))
 
 
+def test_every_active_feed_is_delivered_with_its_whole_population(spark, small_extract):
+    totals = enrollment_interchange_export(spark, small_extract).where("balanced")
+    _, expected = run_sql(self_contained(POPULATION_SIZES_SQL), small_extract)
+    assert_same_rows(totals.groupBy("feed_code").sum("members", "coverages"), expected)
+
+
 def test_a_feed_without_members_still_gets_its_envelopes(delivery):
     [segments] = interchanges(delivery[0], "EMPTY")
     assert ["QTY", "TO", "0"] in segments

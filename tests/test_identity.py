@@ -11,12 +11,19 @@ import numpy as np
 import pytest
 
 from rosterline.codes import MEMBER
+from rosterline.conform.model import source_model
 from rosterline.identity import clusters, linkage
 from rosterline.identity.near_names import near_name_pairs
 from rosterline.operators import lanes
+from rosterline.sql_definitions import self_contained, sql_for
 from tests import rows
 from tests.rows import at
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, run_sql
+
+FLAGGED_SQL = """-- uses: load_attribute
+SELECT member_identifier FROM load_attribute
+WHERE attribute_name = 'Duplicate Invalid Record' AND upper(attribute_value) = 'TRUE'
+"""
 
 
 def edit_distance(a, b):
@@ -82,7 +89,7 @@ def test_pattern_counts_are_those_of_comparing_all_pairs(spark):
 
 
 def registrations(draw):
-    """Made-up families, with some people registered twice, a shelter and a filler number."""
+    """Made-up families, with twins, people registered twice, a shelter and a filler number."""
 
     def word():
         return "".join(draw.choices(ascii_lowercase, k=7)).title()
@@ -91,7 +98,8 @@ def registrations(draw):
     for family in range(700):
         shared = {"last": word(), "home": word() if family % 15 else "Shelter", "phone": word()}
         for child in range(draw.randint(1, 4)):
-            born = at("1950-01-01") + timedelta(days=draw.randrange(25_000))
+            if child == 0 or draw.random() > 0.05:
+                born = at("1950-01-01") + timedelta(days=draw.randrange(25_000))
             number = word() if draw.random() < 0.97 else "0000"
             person = shared | {"first": draw.choice(first_names), "born": born, "number": number}
             yield (family, child), person
@@ -128,3 +136,19 @@ def test_linkage_finds_second_registrations_and_keeps_relatives_apart(spark, mod
     weights = json.loads((tmp_path / "weights.json").read_text())["weights"]
     assert weights["birth_date"]["birth_date"] > weights["first_name"]["first_key"] > 0
     assert all(levels["differs"] < 0 for levels in weights.values())
+
+
+@pytest.mark.parametrize("extract", ["small_extract", "medium_extract"])
+def test_linkage_agrees_with_the_rules_and_the_clerks(spark, request, tmp_path, extract):
+    folder = request.getfixturevalue(extract)
+    best = linkage.link_persons(source_model(spark, folder), str(tmp_path))
+    person_of = dict(spark.read.parquet(f"{tmp_path}/persons").collect())
+    near = [row[:2] for row in run_sql(sql_for("duplicate_member_candidates"), folder)[1]]
+    assert sum(person_of[a] == person_of[b] for a, b in near) >= 0.85 * len(near) > 0
+
+    suspects = {member for pair in near for member in pair}
+    suspects |= {row[0] for row in run_sql(sql_for("identity_clusters"), folder)[1] if row[2] > 1}
+    suspects |= {row[0] for row in run_sql(self_contained(FLAGGED_SQL), folder)[1]}
+    linked = {member for member, person in person_of.items() if member != person}
+    assert len(linked & suspects) >= 0.9 * len(linked)
+    assert best.count() == len(person_of) - len(linked)

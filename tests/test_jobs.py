@@ -42,10 +42,10 @@ def failing_on(refresh: Refresh, entity: str, error: BaseException) -> Refresh:
     """The refresh, but raising once it has written the files of an entity."""
 
     class Failing(Warehouse):
-        def make_live(self, subject, runs):
+        def make_live(self, subject, runs, *origin):
             if subject == entity and runs:
                 raise error
-            super().make_live(subject, runs)
+            super().make_live(subject, runs, *origin)
 
         def write_runs(self, name, *arguments):
             sizes = super().write_runs(name, *arguments)
@@ -194,6 +194,21 @@ def test_a_killed_cycle_blocks_others_until_it_is_stale_and_is_then_made_good(re
     )
 
 
+def test_resuming_loads_only_what_is_missing(refresh):
+    refresh.warehouse.clear("contact")
+    run_loads(refresh, resume=True)
+    run_loads(refresh, resume=True)
+    [run] = runs_after(refresh, 16).values()
+    assert (run.entity_name, run.run_identifier) == ("contact", 17)
+
+
+def test_neither_a_trial_nor_another_day_counts_as_loaded(refresh):
+    assert refresh.has_loaded("member")
+    assert not replace(refresh, as_of=date(2026, 9, 2)).has_loaded("member")
+    run_core_load(refresh, row_limit=1)
+    assert not refresh.has_loaded("member")
+
+
 def test_two_jobs_that_start_together_cannot_both_log(refresh):
     with refresh.batch(["hcp"]) as first, refresh.batch(["hcp"]) as second:
         first.open("hcp", refresh.reference_date)
