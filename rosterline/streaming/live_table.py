@@ -75,7 +75,8 @@ def _merging(stream: DataFrame, folder: str, table: MergedTable) -> LiveTable:
             batch.unpersist()
 
     def read() -> DataFrame:
-        return table.read() if table.merges() else table.spark.createDataFrame([], stream.schema)
+        """Before the first batch the table is a scan of no files."""
+        return table.read() if table.merges() else table.spark.read.schema(stream.schema).parquet()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(merge_batch)
     return LiveTable(table.spark, writer, folder, read)
