@@ -5,7 +5,7 @@ on each of the three are independent of the other two, and so is the choice amon
 Each is therefore reduced on its own, and no combination is formed that is not published.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -31,11 +31,12 @@ def select_population(model: Model, editions: Sequence[Edition]) -> DataFrame:
     table = SNAPSHOT_TABLES["population"]
     if not editions:
         return table.empty(model.extract.spark)
-    feeds = list(dict.fromkeys(edition.feed for edition in editions))
+    # Settings go by number, since editions for different dates may share a code but not settings.
+    feeds = {edition.feed: number for number, edition in enumerate(editions)}
 
     spans = fan_out(
         model.span.join(member_facts(model), MEMBER),
-        [_edition_columns(edition) for edition in editions],
+        [_edition_columns(edition) | {"settings": feeds[edition.feed]} for edition in editions],
         [_admits(edition) for edition in editions],
     )
     if any(feed.most_recent_only or not feed.uses_plan_dates for feed in feeds):
@@ -90,18 +91,18 @@ def _apply_span_policy(spans: DataFrame) -> DataFrame:
     return keep_best(spans, [MEMBER, *SNAPSHOT_KEY, *record], [F.desc(SPAN_START), PLAN])
 
 
-def _with_published_dates(spans: DataFrame, model: Model, feeds: Sequence[Feed]) -> DataFrame:
+def _with_published_dates(spans: DataFrame, model: Model, feeds: Mapping[Feed, int]) -> DataFrame:
     """Apply the rules on date-source assignments, and choose the dates to publish."""
     start, end = F.col(SPAN_START), F.col(SPAN_END)
-    if readers := [feed for feed in feeds if feed.reads_assignments]:
-        spans = spans.join(_date_sources(model.assignment, readers), [MEMBER, "feed_code"], "left")
+    if readers := {feed: number for feed, number in feeds.items() if feed.reads_assignments}:
+        spans = spans.join(_date_sources(model.assignment, readers), [MEMBER, "settings"], "left")
         spans = spans.where(F.coalesce("passes", "passes_unassigned"))
         start = F.when(F.col("uses_plan_dates"), start).otherwise(F.col("effective_date"))
         end = F.when(F.col("uses_plan_dates"), end).otherwise(F.col("expiration_date"))
     return spans.withColumns({"pub_start_date": start, "pub_end_date": end})
 
 
-def _date_sources(assignments: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def _date_sources(assignments: DataFrame, feeds: Mapping[Feed, int]) -> DataFrame:
     """Per feed and member, the date-source assignments that lead to a record of their own.
 
     Where a feed publishes no more than one, that is the latest that passes. One failing
@@ -109,15 +110,15 @@ def _date_sources(assignments: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """
     variants = [
         {
-            "feed_code": feed.feed_code,
+            "settings": number,
             "passes": all_of(rules.assignment_verdicts(feed).values()),
             "each_published": not (feed.uses_plan_dates or feed.most_recent_only),
         }
-        for feed in feeds
+        for feed, number in feeds.items()
     ]
     sources = fan_out(assignments, variants, [rules.is_date_source(feed) for feed in feeds])
     record = F.when(F.col("each_published") & F.col("passes"), F.col("effective_date"))
     kept = keep_best(
-        sources, [MEMBER, "feed_code", record], [F.desc("passes"), F.desc("effective_date")]
+        sources, [MEMBER, "settings", record], [F.desc("passes"), F.desc("effective_date")]
     )
-    return kept.select("feed_code", MEMBER, "passes", "effective_date", "expiration_date")
+    return kept.select("settings", MEMBER, "passes", "effective_date", "expiration_date")

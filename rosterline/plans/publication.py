@@ -37,10 +37,10 @@ def draft_snapshot(refresh: Refresh) -> OutboundTables:
 
     A feed that is missing or not active selects nobody.
     """
-    feeds = [feed for feed in [refresh.feed()] if feed and feed.is_active]
+    feed = refresh.feed()
+    editions = [Edition(feed, refresh.reference_date)] if feed and feed.is_active else []
     model = refresh.model().with_shared("roster")
-    population = select_population(model, [Edition(feed, refresh.reference_date) for feed in feeds])
-    return OutboundTables(model, materialize(population), feeds)
+    return OutboundTables(model, materialize(select_population(model, editions)), editions)
 
 
 class Release:
@@ -94,7 +94,7 @@ def _publish_pass(
 ) -> None:
     release = Release(warehouse, batch, [edition.snapshot for edition in editions])
     population = release.store("population", select_population(model, editions))
-    tables = OutboundTables(model, population, [edition.feed for edition in editions])
+    tables = OutboundTables(model, population, editions)
     records = release.store("published_span", tables.spans())
     children = {
         "published_language": tables.languages,

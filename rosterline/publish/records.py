@@ -11,9 +11,10 @@ from rosterline import codes
 from rosterline.codes import MEMBER, SPAN_END, SPAN_START
 from rosterline.conform.assignments import is_primary_care
 from rosterline.conform.model import Model
-from rosterline.eligibility.feeds import Feed
+from rosterline.eligibility.feeds import Edition
 from rosterline.functions.dates import inclusive_end
-from rosterline.functions.text import is_listed, with_default
+from rosterline.functions.logic import any_of
+from rosterline.functions.text import with_default
 from rosterline.operators.joins import attach_child_count
 from rosterline.operators.lanes import Lanes
 from rosterline.publish import members
@@ -28,7 +29,7 @@ UNSOURCED_FIELDS = ("aid_code", "afs_format_code", "ccs_start_date", "ccs_end_da
 
 @dataclass
 class OutboundTables:
-    """The published tables for a stored population of some feeds.
+    """The published tables for a stored population of some editions.
 
     A span record is repeated for each combination of its member's ethnicities and PCPs, and each
     repeat has its own language and insurance rows. Those products are made in lanes for a member
@@ -37,7 +38,7 @@ class OutboundTables:
 
     model: Model
     population: DataFrame
-    feeds: Sequence[Feed]
+    editions: Sequence[Edition]
 
     @cached_property
     def _lanes(self) -> Lanes:
@@ -68,8 +69,8 @@ class OutboundTables:
         repeats = with_default("ethnicities", default=1) * with_default("pcps", default=1)
         insurance_rows = repeats * F.least("policies", F.lit(codes.POLICIES_PER_RECORD))
         has_insurance_rows = (F.col("policies") > 0) & F.col(SPAN_START).isNotNull()
-        full_files = [feed.feed_code for feed in self.feeds if feed.file_type == "FULL"]
-        in_full_file = is_listed("feed_code", full_files)
+        full_files = [edition for edition in self.editions if edition.feed.file_type == "FULL"]
+        in_full_file = any_of(edition.snapshot.matches() for edition in full_files)
         fields = {
             "member_status_code": F.lit(codes.ACTIVE_STATUS),
             "maintenance_type_code": F.when(in_full_file, codes.FULL_FILE_MAINTENANCE),

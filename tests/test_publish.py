@@ -1,11 +1,12 @@
 """Hand-worked outbound records, and the properties of the audit sample."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import functions as F
 
-from rosterline.codes import MEMBER, SPAN_END
+from rosterline.codes import MEMBER, SPAN_END, SPAN_START
 from rosterline.defaults import REPORT_DAY
 from rosterline.eligibility.feeds import Edition, Feed
 from rosterline.eligibility.population import select_population
@@ -25,9 +26,23 @@ GROUP BY ALL
 """
 
 
-def outbound(model, feed=Feed("F")):
-    population = select_population(model, [Edition(feed, REPORT_DAY)])
-    return OutboundTables(model, population, [feed])
+def outbound(model, editions=(Edition(Feed("F"), REPORT_DAY),)):
+    return OutboundTables(model, select_population(model, editions), editions)
+
+
+def test_editions_with_one_code_keep_their_own_settings(model_of):
+    model = model_of(
+        member_history=[member(1)],
+        plan_selection=[rows.selection(1, "2026-01-01")],
+        member_provider=[rows.assignment(1, f"{y}-01-01", "L1", "DENTAL") for y in (2024, 2025)],
+    )
+    full = Feed("F", eligibility_date_source="DENTAL")
+    latest = replace(full, span_policy="MOST_RECENT_SPAN", file_type="CHANGE")
+    spans = outbound(model, [Edition(full, date(2026, 8, 1)), Edition(latest, REPORT_DAY)]).spans()
+    assert_same_rows(
+        spans.select(F.month("reference_date"), F.year(SPAN_START), "maintenance_type_code"),
+        [(8, 2024, "030"), (8, 2025, "030"), (9, 2025, None)],
+    )
 
 
 def test_ends_are_published_inclusive_and_one_placeholder_slips_through(model_of):
