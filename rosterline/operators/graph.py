@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rosterline.functions.text import with_default
 from rosterline.operators.joins import join_skewed
 from rosterline.operators.reshape import rows_of, union_all
-from rosterline.sources.scratch import materialize, materialize_counting
+from rosterline.sources.scratch import Store, materialize, materialize_counting, working_tables
 
 # In the first passes the smallest name leads, which finishes most small clusters at once.
 # Later ones draw lots, which shortens a chain by a constant factor whatever its names are.
@@ -27,7 +27,8 @@ def label_clusters(nodes: DataFrame, links: DataFrame) -> DataFrame:
     after its smallest node.
     """
     [node] = nodes.columns
-    leaders = _final_leaders(links)
+    with working_tables(links.sparkSession) as store:
+        leaders = materialize(_final_leaders(links, store))
     clusters = leaders.groupBy("leader").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
@@ -39,7 +40,7 @@ def label_clusters(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _final_leaders(links: DataFrame) -> DataFrame:
+def _final_leaders(links: DataFrame, store: Store) -> DataFrame:
     """A (node, leader) row for each linked node, with one leader per cluster.
 
     In each pass every node picks a leader among itself and its neighbours, and links move to the
@@ -48,10 +49,10 @@ def _final_leaders(links: DataFrame) -> DataFrame:
     passes = []
     for number in count():
         ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").where("a <> b")
-        links, found = materialize_counting(ordered.distinct(), links=F.lit(True))
+        links, found = materialize_counting(ordered.distinct(), store, links=F.lit(True))
         if not found["links"]:
             break
-        passes.append(_pick_leaders(links, number))
+        passes.append(store(_pick_leaders(links, number)))
         for end in ("a", "b"):
             moved = join_skewed(links, passes[-1].withColumnRenamed("node", end), end)
             links = moved.withColumn(end, F.col("leader")).select("a", "b")
@@ -60,7 +61,7 @@ def _final_leaders(links: DataFrame) -> DataFrame:
     for earlier in reversed(passes):
         onward = join_skewed(earlier, leaders.toDF("leader", "onward"), "leader", "left")
         leaders = onward.select("node", F.coalesce("onward", "leader").alias("leader"))
-    return materialize(leaders)
+    return leaders
 
 
 def _pick_leaders(links: DataFrame, pass_number: int) -> DataFrame:

@@ -1,25 +1,32 @@
 """Working folders and intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.sources.files import Location
 
+type Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> Location:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
     Where that is unset, the context's checkpoint folder serves. Only a local session, whose
-    executors share its disk, falls back on a temporary folder.
+    executors share its disk, falls back on a temporary folder, which goes when the session does.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterline-"))
+        own = Location(spark, f"file://{tempfile.gettempdir()}").new_folder("rosterline")
+        own.remove_at_exit()
+        context.setCheckpointDir(own.path)
         root = context.getCheckpointDir()
     return Location(spark, root)
 
@@ -46,8 +53,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return store_table(df, f"{folder.path}/rows")
 
 
-def materialize_counting(df: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables are removed when the block ends."""
+    folder = shared_root(spark).new_folder("rosterline-work")
+    try:
+        yield lambda df: store_table(df, f"{folder.path}/{uuid4().hex}")
+    finally:
+        folder.remove()
+
+
+def materialize_counting(
+    df: DataFrame, store: Store = materialize, /, **conditions: Column
+) -> tuple[DataFrame, dict[str, int]]:
     """Materialize a table and count, in the same pass, its rows that meet each named condition."""
     seen = Observation()
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return materialize(df.observe(seen, *counts)), seen.get
+    return store(df.observe(seen, *counts)), seen.get
