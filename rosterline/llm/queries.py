@@ -4,15 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.llm import recipes
-from rosterline.llm.corpus import read_table
+from rosterline.llm.corpus import is_held_out, read_table
+from rosterline.llm.jaccard_join import JaccardJoin, Similarity
 from rosterline.llm.quality import judge_quality, measure_texts
+from rosterline.llm.search import quantize, top_k_inner_products
 from rosterline.llm.sharding import assign_shards, even_layout, place
+from rosterline.llm.toxicity import fit_toxicity_model, score_toxicity
 from rosterline.sources.scratch import materialize
 
 SHARDS = 40
 SHARD_TREE = {"regions": 3, "racks": 4, "shards": 4}
 RECORD_OVERHEAD_BYTES = 16
 
+CLOSE_COPIES = Similarity(words=4, percent=85)
+TOXIC_FROM = 0.3
+
+VECTOR_SCALE = 256
+QUERY_EVERY = 50
+NEIGHBOURS = 5
+
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's shard and slot among 40 shards, and its shard once there are 41."""
@@ -34,6 +44,19 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's predicted language, and how often its words switch language."""
+    labelled = recipes.with_languages(read_table(spark, sf_dir, "documents"))
+    switches = F.greatest(F.size("spans") - 1, F.lit(0)).alias("n_switches")
+    return labelled.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", switches)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component, where a link is 85% of four-word shingles in common."""
+    components = JaccardJoin.of(read_table(spark, sf_dir, "documents"), CLOSE_COPIES).components()
+    return components.select("doc_id", "n_shingles", "component_id", "class_id")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
@@ -53,3 +76,25 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document, in sequences of 2,048 tokens."""
     return recipes.packing_layout(read_table(spark, sf_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity score, from a lexicon that is learned from the labels."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity_model(documents, read_table(spark, sf_dir, "labels").where(~is_held_out()))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("hits").alias("n_hits"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest integer inner product."""
+    vectors = read_table(spark, sf_dir, "embeddings").select(
+        "vec_id", quantize("embedding", VECTOR_SCALE).alias("vector")
+    )
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_k_inner_products(asked, vectors, NEIGHBOURS)

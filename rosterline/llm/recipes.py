@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.llm.columns import let, with_fields, words_of
+from rosterline.llm.corpus import is_held_out
+from rosterline.llm.language import fit_language_model, identify_languages
 from rosterline.llm.mixing import mix_sources
 from rosterline.llm.packing import cut_pieces, pack_pieces
 from rosterline.operators.sequences import OrderedRows
@@ -14,6 +16,11 @@ MIX_SHARE = 1.5
 MIX_MAX_EPOCHS = 2
 
 
+def with_languages(documents: DataFrame) -> DataFrame:
+    """Identify languages with a model that is learned from the documents that are not held out."""
+    return identify_languages(documents, fit_language_model(documents.where(~is_held_out())))
+
+
 def with_size_and_quality(documents: DataFrame) -> DataFrame:
     """Add a text's ``size`` in words, and as its ``quality`` the share of them that are distinct."""
 
