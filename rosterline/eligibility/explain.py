@@ -16,6 +16,7 @@ from rosterline.functions.logic import all_of
 from rosterline.functions.text import with_default
 from rosterline.operators.joins import join_role
 from rosterline.operators.lanes import Lanes
+from rosterline.operators.passes import in_passes
 from rosterline.operators.reshape import fan_out
 
 
@@ -29,10 +30,14 @@ def _per_feed(
     """One row per feed and input row: the feed's code, the ``shown`` columns, the feed's own."""
     if not feeds:
         return _per_feed(df.limit(0), [Feed("")], shown, columns)
-    added = [columns(feed) for feed in feeds]
-    variants = [{"feed_code": feed.feed_code, **own} for feed, own in zip(feeds, added)]
-    conditions = [applies(feed) for feed in feeds] if applies else None
-    return fan_out(df, variants, conditions).select("feed_code", *shown, *added[0])
+
+    def one_pass(some: Sequence[Feed], rows: DataFrame) -> DataFrame:
+        added = [columns(feed) for feed in some]
+        variants = [{"feed_code": feed.feed_code, **own} for feed, own in zip(some, added)]
+        conditions = [applies(feed) for feed in some] if applies else None
+        return fan_out(rows, variants, conditions).select("feed_code", *shown, *added[0])
+
+    return in_passes(one_pass, feeds, df)
 
 
 def _labelled(verdicts: rules.Verdicts) -> dict[str, Column]:

@@ -34,9 +34,6 @@ SWITCH_SETTINGS = (
     "require_cin_extended",
 )
 
-# Settings become constants in the query plan, so only this many feeds are read at once.
-MAX_FEEDS = 1000
-
 type Codes = tuple[str, ...] | None
 
 
@@ -111,10 +108,8 @@ class Edition(NamedTuple):
 
 
 def read_feeds(settings: DataFrame, condition: Column) -> list[Feed]:
-    """The feeds that meet a condition, in order of their codes."""
-    rows = settings.where(condition).limit(MAX_FEEDS + 1).collect()
-    if len(rows) > MAX_FEEDS:
-        raise ValueError(f"More than {MAX_FEEDS} feeds match; take them in several groups.")
+    """The feeds that meet a condition, in order of their codes: one short row per recipient."""
+    rows = settings.where(condition).collect()
     return sorted((Feed.parse(row.asDict()) for row in rows), key=lambda feed: feed.feed_code)
 
 

@@ -1,12 +1,13 @@
 """What the eligibility rules cost each feed, and whom they keep out of every feed.
 
 A span's failures in a feed are packed into one number with a bit per rule. Spans are counted by
-those numbers for all feeds at once, and only the few resulting patterns are spread out over feeds
-and rules.
+those numbers for a pass of feeds at once, and only the few resulting patterns are spread out over
+feeds and rules.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from rosterline.eligibility.population import active_population
 from rosterline.functions.numbers import total
 from rosterline.functions.text import with_default
 from rosterline.operators.joins import join_summary
+from rosterline.operators.passes import in_passes
 from rosterline.operators.reshape import constant_rows, rows_of, union_all
 
 RULE_BITS = {rule: 1 << place for place, rule in enumerate(rules.RULE_NAMES)}
@@ -30,14 +32,14 @@ def _failures(verdicts: rules.Verdicts) -> Column:
     return sum(F.when(passes, 0).otherwise(RULE_BITS[rule]) for rule, passes in verdicts.items())
 
 
-def _member_failures(model: Model, feeds: Sequence[Feed]) -> DataFrame:
+def _member_failures(facts: DataFrame, assignments: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Each member's failures per feed. A rule on assignments passes if any assignment does."""
     any_passes = {
         f"{rule}_{place}": F.bool_or(F.when(rules.is_date_source(feed), verdict))
         for place, feed in enumerate(feeds)
         for rule, verdict in rules.assignment_verdicts(feed).items()
     }
-    facts = join_summary(member_facts(model), model.assignment, **any_passes)
+    facts = join_summary(facts, assignments, **any_passes)
 
     per_feed = []
     for place, feed in enumerate(feeds):
@@ -73,13 +75,20 @@ def rule_impact(model: Model, feeds: Sequence[Feed], reference_date: date) -> Da
     """Per feed and rule: the spans and members that fail it, and the spans that fail no other."""
     if not feeds:
         return rule_impact(model, [Feed("")], reference_date).limit(0)
+    tables = model.span, member_facts(model), model.assignment
+    return in_passes(partial(_impact_on, reference_date), feeds, *tables)
+
+
+def _impact_on(
+    day: date, feeds: Sequence[Feed], spans: DataFrame, facts: DataFrame, assignments: DataFrame
+) -> DataFrame:
     patterns = (
-        _span_failures(model.span, feeds, reference_date)
-        .join(_member_failures(model, feeds), MEMBER)
+        _span_failures(spans, feeds, day)
+        .join(_member_failures(facts, assignments, feeds), MEMBER)
         .groupBy("of_member", "of_span", "of_any_span")
         .agg(total("spans"), total("members"))
     )
-    at_least_one = union_all([patterns, constant_rows(model.extract.spark, [{"spans": 0}])])
+    at_least_one = union_all([patterns, constant_rows(spans.sparkSession, [{"spans": 0}])])
 
     place, bit = F.col("place"), F.col("bit")
     span_fails = F.col("of_member")[place].bitwiseOR(F.col("of_span")[place])

@@ -17,31 +17,43 @@ from rosterline.eligibility import rules
 from rosterline.eligibility.facts import member_facts
 from rosterline.eligibility.feeds import Edition, Feed, active_feeds
 from rosterline.functions.logic import all_of
+from rosterline.operators.passes import in_passes
 from rosterline.operators.ranking import keep_best
 from rosterline.operators.reshape import fan_out
 from rosterline.sources.tables import SNAPSHOT_TABLES
 
 
+def candidate_spans(model: Model) -> DataFrame:
+    """Every span with the facts about its member, which is all that does not depend on a feed."""
+    return model.span.join(member_facts(model), MEMBER)
+
+
 def select_population(model: Model, editions: Sequence[Edition]) -> DataFrame:
     """The population of each edition: one row per member, plan and published start.
 
-    All editions share one scan and one join of spans to members; rows are repeated for the
-    editions that want them only after that join.
+    All editions, however many, share one scan of the sources and one join of spans to members.
     """
+    return in_passes(admit_spans, editions, candidate_spans(model), model.assignment)
+
+
+def admit_spans(
+    editions: Sequence[Edition], candidates: DataFrame, assignments: DataFrame
+) -> DataFrame:
+    """The populations of a few editions, in one pass that repeats a span for those that want it."""
     table = SNAPSHOT_TABLES["population"]
     if not editions:
-        return table.empty(model.extract.spark)
+        return table.empty(candidates.sparkSession)
     # Settings go by number, since editions for different dates may share a code but not settings.
     feeds = {edition.feed: number for number, edition in enumerate(editions)}
 
     spans = fan_out(
-        model.span.join(member_facts(model), MEMBER),
+        candidates,
         [_edition_columns(edition) | {"settings": feeds[edition.feed]} for edition in editions],
         [_admits(edition) for edition in editions],
     )
     if any(feed.most_recent_only or not feed.uses_plan_dates for feed in feeds):
         spans = _apply_span_policy(spans)
-    return _with_published_dates(spans, model, feeds).selectExpr(*table.columns)
+    return _with_published_dates(spans, assignments, feeds).selectExpr(*table.columns)
 
 
 def active_population(model: Model, reference_date: date) -> DataFrame:
@@ -91,11 +103,13 @@ def _apply_span_policy(spans: DataFrame) -> DataFrame:
     return keep_best(spans, [MEMBER, *SNAPSHOT_KEY, *record], [F.desc(SPAN_START), PLAN])
 
 
-def _with_published_dates(spans: DataFrame, model: Model, feeds: Mapping[Feed, int]) -> DataFrame:
+def _with_published_dates(
+    spans: DataFrame, assignments: DataFrame, feeds: Mapping[Feed, int]
+) -> DataFrame:
     """Apply the rules on date-source assignments, and choose the dates to publish."""
     start, end = F.col(SPAN_START), F.col(SPAN_END)
     if readers := {feed: number for feed, number in feeds.items() if feed.reads_assignments}:
-        spans = spans.join(_date_sources(model.assignment, readers), [MEMBER, "settings"], "left")
+        spans = spans.join(_date_sources(assignments, readers), [MEMBER, "settings"], "left")
         spans = spans.where(F.coalesce("passes", "passes_unassigned"))
         start = F.when(F.col("uses_plan_dates"), start).otherwise(F.col("effective_date"))
         end = F.when(F.col("uses_plan_dates"), end).otherwise(F.col("expiration_date"))

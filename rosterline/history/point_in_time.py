@@ -14,8 +14,8 @@ from rosterline.functions.text import with_default
 from rosterline.operators.intervals import best_interval_on_day
 from rosterline.operators.ranking import keep_best
 
-# A set of months is kept as the bits of one 64-bit number.
-MAX_CENSUS_MONTHS = 62
+# A set of months is kept as the bits of one 64-bit number for each block of this many.
+BLOCK_MONTHS = 62
 
 
 def _version_intervals(member_history: DataFrame) -> DataFrame:
@@ -37,35 +37,41 @@ def monthly_census(
 ) -> DataFrame:
     """Members by county plan code and status, as the source stood on each of some month starts.
 
-    Versions are not repeated per month. Each carries its months as bits, and wins those that no
-    better version of the member has. Only the best version of each set of months can win any, so
-    that comparison sees a bounded number of rows per member.
+    Versions are not repeated per month. Each carries a block's months as bits, and wins those that
+    no better version of the member has. Only the best version of each set of months can win any,
+    so that comparison sees a bounded number of rows per member.
     """
-    if not 0 < months <= MAX_CENSUS_MONTHS:
-        raise ValueError(f"A census covers 1 to {MAX_CENSUS_MONTHS} months at a time.")
+    if months < 1:
+        raise ValueError("A census covers at least one month.")
+    block = F.col("block")
 
     def months_before(day: str, if_open: int) -> Column:
         eve = F.trunc(F.date_sub(day, 1), "month")
         passed = with_default(F.months_between(eve, F.lit(first_month)) + 1, default=if_open)
-        count = F.least(F.greatest(passed, F.lit(0)), F.lit(months)).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), count) - 1
+        in_block = F.least(F.greatest(passed - block, F.lit(0)), months - block, F.lit(BLOCK_MONTHS))
+        return F.call_function("shiftleft", F.lit(1).cast("long"), in_block.cast("int")) - 1
 
     in_force = months_before("end", months).bitwiseAND(F.bitwise_not(months_before("start", 0)))
-    versions = _version_intervals(member_history).withColumn("months", in_force)
-    contenders = keep_best(versions.where("months <> 0"), [MEMBER, "months"], version_precedence())
+    versions = (
+        _version_intervals(member_history)
+        .withColumn("block", F.explode(F.lit(list(range(0, months, BLOCK_MONTHS)))))
+        .withColumn("months", in_force)
+        .where("months <> 0")
+    )
+    contenders = keep_best(versions, [MEMBER, "block", "months"], version_precedence())
 
-    better = Window.partitionBy(MEMBER).orderBy(*version_precedence())
+    better = Window.partitionBy(MEMBER, "block").orderBy(*version_precedence())
     taken = F.bit_or("months").over(better.rowsBetween(Window.unboundedPreceding, -1))
     won = F.col("months").bitwiseAND(F.bitwise_not(with_default(taken, default=0)))
     tallies = (
         contenders.withColumn("won", won)
-        .groupBy("hcp_number", "member_status_code", "won")
+        .groupBy("hcp_number", "member_status_code", "block", "won")
         .agg(F.count("*").alias("members"), F.count_if("is_deceased").alias("deceased_members"))
     )
-    as_of_date = F.add_months(F.lit(first_month), "month").alias("as_of_date")
+    as_of_date = F.add_months(F.lit(first_month), block + F.col("month")).alias("as_of_date")
     return (
         conform_members(tallies, hcp)
-        .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+        .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_MONTHS - 1))))
         .where(F.bit_get("won", "month") == 1)
         .groupBy(as_of_date, "hcp_number", "member_status_code")
         .agg(total("members"), total("deceased_members"))

@@ -57,12 +57,14 @@ def changed_settings(spark: SparkSession, values: Mapping[str, object]) -> Itera
                 spark.conf.set(name, value)
 
 
-def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def in_parallel[T, R](
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int | None = None
+) -> list[R]:
     """Run one Spark action per item at the same time, so that no job's tail idles the cluster.
 
     Every action runs to its end before the first error, if there is one, is raised.
     """
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

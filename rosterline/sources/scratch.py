@@ -36,6 +36,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return shared_root(spark).new_folder(f"rosterline-{purpose}").path
 
 
+def step_folder(spark: SparkSession) -> str:
+    """The path of a new, empty folder in shared storage that goes when the application ends."""
+    folder = shared_root(spark).new_folder("rosterline-step")
+    folder.remove_at_exit()
+    return folder.path
+
+
 def store_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table to a path that does not exist yet, and return the stored copy."""
     df.write.parquet(path)
@@ -48,9 +55,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives the loss of executors. Its readers scan only the columns
     they need and know its true size. It is removed when the application ends.
     """
-    folder = shared_root(df.sparkSession).new_folder("rosterline-step")
-    folder.remove_at_exit()
-    return store_table(df, f"{folder.path}/rows")
+    return store_table(df, f"{step_folder(df.sparkSession)}/rows")
 
 
 @contextmanager

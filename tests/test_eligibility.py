@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from rosterline.catalog import ready_made_queries
 from rosterline.codes import MEMBER, PLAN, SPAN_START
 from rosterline.conform.model import source_model
 from rosterline.defaults import REPORT_DAY
@@ -13,11 +14,12 @@ from rosterline.eligibility import explain, feeds
 from rosterline.eligibility.feeds import Edition, Feed
 from rosterline.eligibility.impact import rule_impact
 from rosterline.eligibility.population import active_population, select_population
+from rosterline.operators import passes
 from rosterline.sql_definitions import sql_for
 from tests import rows
 from tests.awkward import awkward_tables
 from tests.rows import at, member
-from tests.support import assert_matches_sql, assert_same_rows, frame, write_extract
+from tests.support import assert_matches_sql, assert_same_rows, write_extract
 
 BASE = Feed("BASE", eligibility_timeframe_count=12, eligibility_timeframe_qualifier="MONTH")
 
@@ -175,10 +177,26 @@ def test_a_null_switch_is_on_and_a_null_list_is_off(model_of):
     assert (feed.county_filter, feed.member_status_filter) == (("01", "", "02"), None)
 
 
-def test_an_unbounded_settings_table_is_not_collected(spark):
-    codes = frame(spark, "feed_code string", [(str(n),) for n in range(feeds.MAX_FEEDS + 1)])
-    with pytest.raises(ValueError, match="several groups"):
-        feeds.read_feeds(codes, F.lit(True))
+def test_over_a_thousand_feeds_are_taken_in_bounded_passes(spark, model_of):
+    codes = [f"F{number:04}" for number in range(1008)]
+    active = feeds.active_feeds(model_of(publication_feed=list(map(rows.feed, codes))).extract)
+    sizes = []
+
+    def one_row_each(some, table):
+        sizes.append(len(some))
+        return table.select(F.explode(F.lit([feed.feed_code for feed in some])))
+
+    assert_same_rows(passes.in_passes(one_row_each, active, spark.range(0, 1, 1, 1)), zip(codes))
+    assert max(sizes) == passes.SETTINGS_PER_PASS
+
+
+@pytest.mark.parametrize(
+    "name", ["feed_population", "provider_eligibility", "eligibility_rule_impact"]
+)
+def test_feeds_get_the_same_rows_in_several_passes(spark, awkward_extract, monkeypatch, name):
+    monkeypatch.setattr(passes, "SETTINGS_PER_PASS", 4)
+    result = ready_made_queries()[name](spark, awkward_extract)
+    assert assert_matches_sql(result, sql_for(name), awkward_extract)
 
 
 def test_without_feeds_there_are_no_rows(model_of):
