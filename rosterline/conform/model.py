@@ -10,6 +10,7 @@ from rosterline.codes import RUN_STAMP
 from rosterline.conform import core, directories, satellites
 from rosterline.defaults import REPORT_DAY
 from rosterline.functions.dates import midnight
+from rosterline.session import in_parallel
 from rosterline.sources.extract import Extract
 from rosterline.sources.scratch import materialize
 from rosterline.sources.tables import CONFORMED_TABLES
@@ -40,8 +41,9 @@ class Model:
 
     def with_shared(self, *names: str) -> Self:
         """Compute these tables once, for a job that would otherwise derive them many times."""
-        for name in names:
-            self._use(name, materialize(self.table(name)))
+        stored = in_parallel(self.extract.spark, materialize, map(self.table, names))
+        for name, rows in zip(names, stored):
+            self._use(name, rows)
         return self
 
     def table(self, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from rosterline.codes import MEMBER, PLAN, PLAUSIBLE_TO, SPAN_END, SPAN_START
 from rosterline.functions.dates import holds_day, is_plausible
 from rosterline.operators import intervals
 from rosterline.operators.sequences import OrderedRows
+from rosterline.sources.scratch import materialize
 
 
 def covering_spans(spans: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def continuous_enrollment(spans: DataFrame, year: int, allowed_gap_days: int = 4
 def span_overlaps(spans: DataFrame) -> DataFrame:
     """Every pair of one member's spans that share a day, and how long they do."""
     shared_end = F.least("first.end", "second.end")
-    return intervals.overlapping_pairs(covering_spans(spans), MEMBER, PLAN).select(
+    return intervals.overlapping_pairs(materialize(covering_spans(spans)), MEMBER, PLAN).select(
         MEMBER,
         F.col(f"first.{PLAN}").alias("first_plan"),
         F.col("first.start").alias("first_start_date"),

@@ -101,9 +101,11 @@ def duplicate_candidates(model: Model) -> DataFrame:
     pair = ["member_a", "member_b"]
     pairs = materialize(near_name_pairs(model.roster))
 
-    numbers = client_numbers(model).distinct()
+    numbers = materialize(client_numbers(model).distinct())
+    of_first = numbers.withColumnRenamed(MEMBER, "member_a")
     sharing = (
-        pairs.join(numbers.withColumnRenamed(MEMBER, "member_a"), "member_a")
+        Lanes.of(pairs, "member_a", of_first)
+        .join(pairs.select(pair), of_first, how="inner")
         .join(numbers.withColumnRenamed(MEMBER, "member_b"), ["member_b", "value"], "left_semi")
         .select(*pair, F.lit(True).alias("shares_cin"))
         .distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rosterline.functions.numbers import total
 from rosterline.functions.text import with_default
 from rosterline.operators.joins import join_skewed, lookup
-from rosterline.operators.lanes import crowded_keys
+from rosterline.operators.lanes import Lanes, crowded_keys
 from rosterline.operators.ranking import keep_best
 from rosterline.operators.reshape import rows_of, union_all
 
@@ -151,7 +151,8 @@ def overlapping_pairs(df: DataFrame, key: str, label: str) -> DataFrame:
 
     Intervals must differ in (start, label), and the smaller is the first. The second then starts
     within the first. So the first visits only those of its own months in which one of the key's
-    intervals starts, the join is spread over (key, month), and its work follows the result's size.
+    intervals starts, so the join's work follows the result's size. A crowded key's pairs are made
+    in lanes, also within one month. The table is read several times, and should be a stored one.
     """
     row = F.struct("start", label, "end")
     month = F.trunc("start", "month")
@@ -162,7 +163,7 @@ def overlapping_pairs(df: DataFrame, key: str, label: str) -> DataFrame:
     )
     seconds = df.select(key, row.alias("second"), month.alias("month"))
     starts_within = F.col("second.start") < _until("first.end")
-    pairs = firsts.join(seconds, [key, "month"])
+    pairs = Lanes.of(df, key, df).join(firsts, seconds, how="inner", also_on=["month"])
     return pairs.where((F.col("first") < F.col("second")) & starts_within).drop("month")
 
 

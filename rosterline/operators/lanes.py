@@ -1,22 +1,24 @@
-"""Salting joins whose result is the product of a key's rows on the two sides.
+"""Salting joins whose result is the product of a key's rows on all sides.
 
 Adaptive execution measures skew by what goes into a join. A few thousand rows on each side are
-nothing to it, yet make millions of rows in one task. So the rows of a crowded key are dealt into
-lanes across the cluster, and the other side's rows of that key are copied to each of its lanes.
+nothing to it, yet make millions of rows in one task. So a crowded key's largest side is dealt into
+lanes across the cluster, and its rows on the other sides are copied to each of its lanes.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import prod
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterline.functions.text import with_default
 from rosterline.operators.joins import lookup
-from rosterline.sources.scratch import materialize_counting
+from rosterline.operators.reshape import union_all
+from rosterline.sources.scratch import materialize, materialize_counting
 
-# A key with more rows than this is crowded.
+# A key is crowded with more rows than this on one side, or than its square in the product.
 CROWD = 100
 
 ROWS_PER_TASK = 500_000
@@ -41,31 +43,66 @@ class Lanes:
     tasks: int = 0
 
     @classmethod
-    def of(cls, df: DataFrame, key: str) -> Self:
-        """Find the crowded keys of a table, which should be a stored one since this reads it."""
-        crowded = crowded_keys(df, key, CROWD)
-        if crowded is None:
+    def of(cls, df: DataFrame, key: str, *others: DataFrame) -> Self:
+        """Find the keys that are crowded in a table and the others that will be joined to it.
+
+        These should be stored tables, since this reads them. A side left out is never dealt.
+        """
+        sides = [side.select(key, F.lit(n).alias("side")) for n, side in enumerate([df, *others])]
+        counts = F.array(*[F.count_if(F.col("side") == n) for n in range(len(sides))])
+        sizes, largest = F.col("sizes"), F.array_max("sizes")
+        product = prod(F.greatest(sizes[n], F.lit(1.0)) for n in range(len(sides)))
+        is_crowded = F.col(key).isNotNull() & ((largest > CROWD) | (product > CROWD**2))
+
+        seen = Observation()
+        crowded = materialize(
+            union_all(sides)
+            .groupBy(key)
+            .agg(counts.alias("sizes"))
+            .where(sizes[0] > 0)
+            .observe(seen, F.count_if(is_crowded).alias("keys"), F.sum(product).alias("rows"))
+            .where(is_crowded)
+        )
+        if not seen.get["keys"]:
             return cls(key)
-        tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK)
-        lanes = F.least("count", F.lit(tasks * LANES_PER_TASK)).alias("_lanes")
-        return cls(key, crowded.select(key, lanes), tasks)
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, int(seen.get["rows"]) // ROWS_PER_TASK)
+        lanes = F.least(largest, F.lit(tasks * LANES_PER_TASK)).alias("_lanes")
+        dealt = (F.array_position(sizes, largest) - 1).alias("_dealt")
+        return cls(key, crowded.select(key, lanes, dealt), tasks)
 
     def join(
         self, df: DataFrame, *others: DataFrame, how: str, also_on: Sequence[str] = ()
     ) -> DataFrame:
-        """Inner or left join each of the others to ``df``, on the key and any further columns."""
+        """Inner or left join each of the others to ``df``, on the key and any further columns.
+
+        For a left join on further columns, the lanes must have been found from ``df`` alone.
+        """
         on = [self.key, *also_on]
+        if self.crowded is None:
+            for other in others:
+                df = df.join(other, on, how)
+            return df
+        on.append("_lane")
+        df = self._spread(df, 0, on)
+        for side, other in enumerate(others, 1):
+            marked = self._spread(other, side, on).drop("_dealt").withColumn("_met", F.lit(True))
+            # A lane that was dealt none of this side's rows is not a key without any.
+            df = df.join(marked, on, how).where(f"_met OR NOT _dealt <=> {side}").drop("_met")
+        return df.drop("_lane", "_dealt")
+
+    def repeat(self, df: DataFrame, times: str) -> DataFrame:
+        """Each row as often as a column says, at least once, with many tasks making the repeats."""
+        shares = F.least(times, F.lit(max(self.tasks * LANES_PER_TASK, 1)))
+        dealt = df.withColumn("_share", F.explode(F.sequence(F.lit(1), shares)))
         if self.crowded is not None:
-            on.append("_lane")
-            lanes = with_default("_lanes", default=1)
-            df = self._spread(df, F.pmod(F.xxhash64(*df.columns), lanes), on)
-            every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-            others = tuple(self._spread(other, every_lane, on) for other in others)
-        for other in others:
-            df = df.join(other, on, how)
-        return df.drop("_lane")
-
-    def _spread(self, df: DataFrame, lane: Column, on: Sequence[str]) -> DataFrame:
+            dealt = dealt.repartition(self.tasks, *dealt.columns)
+        return dealt.select("*", F.explode(F.sequence("_share", times, shares))).select(df.columns)
+
+    def _spread(self, df: DataFrame, side: int, on: Sequence[str]) -> DataFrame:
         """The task count is fixed, or Spark would merge partitions that look small going in."""
+        lanes = with_default("_lanes", default=1)
+        own, every = F.array(F.pmod(F.xxhash64(*df.columns), lanes)), F.sequence(F.lit(0), lanes - 1)
+        lane = F.explode(F.when(F.col("_dealt") == side, own).otherwise(every))
         laned = lookup(df, self.crowded, self.key).withColumn("_lane", lane).drop("_lanes")
         return laned.repartition(self.tasks, *on)

@@ -7,22 +7,19 @@ from itertools import batched
 from pyspark.sql import DataFrame
 
 from rosterline.audit.run_log import Batch
-from rosterline.conform.model import Model
 from rosterline.eligibility.feeds import Edition, Feed, active_feeds
-from rosterline.eligibility.population import select_population
+from rosterline.eligibility.population import admit_spans, candidate_spans, select_population
 from rosterline.errors import JobRefused, Refusal
+from rosterline.operators.passes import SETTINGS_PER_PASS
 from rosterline.plans.preflight import check_inputs
 from rosterline.plans.refresh import Refresh
 from rosterline.plans.summaries import entity_sizes
-from rosterline.publish.records import OutboundTables
+from rosterline.publish.records import MemberParts, OutboundTables
 from rosterline.session import in_parallel
-from rosterline.sources.scratch import materialize
+from rosterline.sources.scratch import materialize, working_tables
 from rosterline.sources.tables import SNAPSHOT_TABLES
 from rosterline.sources.warehouse import SnapshotId, Warehouse
 
-# Editions in one pass share their scans and joins, but are complete only when the pass ends.
-EDITIONS_PER_PASS = 16
-
 
 def require_active_feed(refresh: Refresh) -> Feed:
     """The settings of the refresh's feed; raises unless it exists and is active."""
@@ -39,8 +36,9 @@ def draft_snapshot(refresh: Refresh) -> OutboundTables:
     """
     feed = refresh.feed()
     editions = [Edition(feed, refresh.reference_date)] if feed and feed.is_active else []
-    model = refresh.model().with_shared("roster")
-    return OutboundTables(model, materialize(select_population(model, editions)), editions)
+    model = refresh.model().with_shared("roster").with_shared("assignment", "ethnicity")
+    population = materialize(select_population(model, editions))
+    return OutboundTables(MemberParts(model), population, editions)
 
 
 class Release:
@@ -67,9 +65,13 @@ class Release:
 
 
 def publish_editions(
-    refresh: Refresh, editions: Sequence[Edition], per_pass: int = EDITIONS_PER_PASS
+    refresh: Refresh, editions: Sequence[Edition], per_pass: int = SETTINGS_PER_PASS
 ) -> None:
-    """Replace the snapshot of each edition, and no other. One that selects nobody ends up empty."""
+    """Replace the snapshot of each edition, and no other. One that selects nobody ends up empty.
+
+    The editions of a pass share its scans and joins, and go live when it ends. If there are several
+    passes, all that does not depend on the feed is computed once.
+    """
     warehouse = refresh.warehouse
     if len({edition.snapshot for edition in editions}) < len(editions):
         raise ValueError("Two editions name the same feed and reference date.")
@@ -84,28 +86,24 @@ def publish_editions(
         },
     )
     model = refresh.model().with_stored(warehouse)
-    with refresh.batch(SNAPSHOT_TABLES) as batch:
+    with refresh.batch(SNAPSHOT_TABLES) as batch, working_tables(warehouse.spark) as store:
+        parts = MemberParts(model, store) if len(editions) > per_pass else MemberParts(model)
+        candidates = parts.keep(candidate_spans(model))
         for together in batched(editions, per_pass):
-            _publish_pass(warehouse, batch, model, together)
-
-
-def _publish_pass(
-    warehouse: Warehouse, batch: Batch, model: Model, editions: Sequence[Edition]
-) -> None:
-    release = Release(warehouse, batch, [edition.snapshot for edition in editions])
-    population = release.store("population", select_population(model, editions))
-    tables = OutboundTables(model, population, editions)
-    records = release.store("published_span", tables.spans())
-    children = {
-        "published_language": tables.languages,
-        "published_other_insurance": tables.other_insurance,
+            release = Release(warehouse, batch, [edition.snapshot for edition in together])
+            admitted = admit_spans(together, candidates, model.assignment)
+            tables = OutboundTables(parts, release.store("population", admitted), together)
+            _store_records(release, tables)
+            release.go_live()
+
+
+def _store_records(release: Release, tables: OutboundTables) -> None:
+    rows = {
+        "published_span": tables.spans(),
+        "published_language": tables.languages(),
+        "published_other_insurance": tables.other_insurance(),
     }
-
-    def store_child(entity: str) -> None:
-        release.store(entity, children[entity](records))
-
-    in_parallel(warehouse.spark, store_child, children)
-    release.go_live()
+    in_parallel(tables.population.sparkSession, lambda each: release.store(*each), rows.items())
 
 
 def run_publication(refresh: Refresh) -> DataFrame:

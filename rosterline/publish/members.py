@@ -13,6 +13,7 @@ from rosterline.conform.model import Model
 from rosterline.functions.text import fit_width, join_phone, map_codes
 from rosterline.operators.joins import join_latest, join_role, lookup
 from rosterline.operators.ranking import keep_best, keep_preferred, top_k_per_key
+from rosterline.operators.reshape import union_all
 
 PROFILE_COLUMNS = (
     MEMBER,
@@ -71,6 +72,22 @@ def outbound_profiles(model: Model) -> DataFrame:
     return with_particulars(outbound_members(model), model).selectExpr(*PROFILE_COLUMNS)
 
 
+def child_counts(**children: DataFrame) -> DataFrame:
+    """For each member with a row in any of these tables, the number in each, in one shuffle."""
+    marked = [rows.select(MEMBER, F.lit(True).alias(name)) for name, rows in children.items()]
+    return union_all(marked).groupBy(MEMBER).agg(*[F.count(name).alias(name) for name in children])
+
+
+def repeating_children(model: Model) -> dict[str, DataFrame]:
+    """The child rows for each combination of which a member's span records are repeated."""
+    return {"ethnicities": model.ethnicity, "pcps": model.assignment.where(is_primary_care())}
+
+
+def at_least_one(count: str) -> Column:
+    """How often a count of child rows repeats a record. Without any there is still the record."""
+    return F.greatest(count, F.lit(1))
+
+
 def outbound_ethnicities(model: Model) -> DataFrame:
     """One row per member and ethnicity."""
     code = _outbound("ethnicity", "ethnicity_code")

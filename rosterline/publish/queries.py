@@ -17,7 +17,7 @@ from rosterline.plans.publication import Release, draft_snapshot
 from rosterline.plans.refresh import report_refresh
 from rosterline.publish.changes import population_changes, write_change_sets
 from rosterline.publish.members import outbound_profiles
-from rosterline.publish.reconcile import record_bridge, span_histogram
+from rosterline.publish.reconcile import expected_span_histogram, record_bridge
 from rosterline.publish.records import OutboundTables
 from rosterline.publish.sampling import draw_audit_sample
 from rosterline.sources.scratch import new_folder
@@ -57,7 +57,8 @@ def publish_other_insurance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def spans_per_member(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many members hold each number of the feed's span records."""
-    return span_histogram(draft_snapshot(report_refresh(spark, sf_dir)).record_keys())
+    draft = draft_snapshot(report_refresh(spark, sf_dir))
+    return expected_span_histogram(draft.population, draft.model)
 
 
 def feed_record_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER, SNAPSHOT_KEY, SPAN_END, SPAN_START
-from rosterline.conform.assignments import is_primary_care
 from rosterline.conform.model import Model
 from rosterline.functions.numbers import safe_ratio, total
-from rosterline.operators.joins import attach_child_count
 from rosterline.operators.reshape import constant_rows, union_all
+from rosterline.publish.members import at_least_one, child_counts, repeating_children
 from rosterline.sources.warehouse import SnapshotId, Warehouse
 
 
@@ -62,22 +61,36 @@ def reconcile_feed(warehouse: Warehouse, snapshot: SnapshotId) -> DataFrame:
 
 def span_histogram(records: DataFrame) -> DataFrame:
     """How many members hold each number of a snapshot's span records."""
-    held = records.groupBy(MEMBER).agg(F.count("*").alias("spans_held"))
+    return _histogram(records.groupBy(MEMBER).agg(F.count("*").alias("spans_held")))
+
+
+def expected_span_histogram(population: DataFrame, model: Model) -> DataFrame:
+    """The ``span_histogram`` that one feed's population leads to, without making its records."""
+    held = F.col("spans") * F.col("ethnicities") * F.col("pcps")
+    return _histogram(_record_factors(population, model).select(held.alias("spans_held")))
+
+
+def _histogram(held: DataFrame) -> DataFrame:
     return held.groupBy("spans_held").agg(F.count("*").alias("members")).orderBy("spans_held")
 
 
+def _record_factors(population: DataFrame, model: Model) -> DataFrame:
+    """Per feed and member, the spans, ethnicities and pcps whose product is its records."""
+    children = repeating_children(model)
+    members = population.groupBy(MEMBER, "feed_code").agg(F.count("*").alias("spans"))
+    counted = members.join(child_counts(**children), MEMBER, "left")
+    return counted.withColumns({name: at_least_one(name) for name in children})
+
+
 def record_bridge(population: DataFrame, model: Model) -> DataFrame:
     """For each feed, the steps from its members to its span records, which add up exactly.
 
     A recipient who counts members finds more records than that: one per further span, repeated for
     each further ethnicity, and all of these repeated for each further PCP.
     """
-    members = population.groupBy(MEMBER, "feed_code").agg(F.count("*").alias("spans"))
-    members = attach_child_count(members, model.ethnicity, "ethnicities")
-    members = attach_child_count(members, model.assignment.where(is_primary_care()), "pcps")
-    spans = F.col("spans")
-    ethnicities, pcps = (F.greatest(name, F.lit(1)) for name in ("ethnicities", "pcps"))
-    return members.groupBy("feed_code").agg(
+    spans, ethnicities, pcps = map(F.col, ("spans", "ethnicities", "pcps"))
+    factors = _record_factors(population, model)
+    return factors.groupBy("feed_code").agg(
         F.count("*").alias("members"),
         total(spans - 1, "further_spans"),
         total(spans * (ethnicities - 1), "ethnicity_repeats"),

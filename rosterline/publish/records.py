@@ -4,20 +4,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline import codes
 from rosterline.codes import MEMBER, SPAN_END, SPAN_START
-from rosterline.conform.assignments import is_primary_care
 from rosterline.conform.model import Model
 from rosterline.eligibility.feeds import Edition
 from rosterline.functions.dates import inclusive_end
 from rosterline.functions.logic import any_of
 from rosterline.functions.text import with_default
-from rosterline.operators.joins import attach_child_count
+from rosterline.operators.joins import join_skewed
 from rosterline.operators.lanes import Lanes
 from rosterline.publish import members
+from rosterline.sources.scratch import Store
 from rosterline.sources.tables import SNAPSHOT_TABLES
 
 # The columns by which language and insurance rows name their span record.
@@ -27,22 +27,58 @@ RECORD_KEY = SNAPSHOT_TABLES["published_span"].key
 UNSOURCED_FIELDS = ("aid_code", "afs_format_code", "ccs_start_date", "ccs_end_date")
 
 
+@dataclass
+class MemberParts:
+    """What the records take from a member, whichever feed they are for.
+
+    Each part passes through ``keep`` when it is first needed, which can store it for many passes.
+    """
+
+    model: Model
+    keep: Store = lambda rows: rows
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return self.keep(members.with_particulars(members.outbound_members(self.model), self.model))
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        repeating = members.repeating_children(self.model)
+        return self.keep(members.child_counts(**repeating, policies=self.model.other_insurance))
+
+    @cached_property
+    def languages(self) -> DataFrame:
+        return self.keep(members.outbound_languages(self.model))
+
+    @cached_property
+    def policies(self) -> DataFrame:
+        return self.keep(members.outbound_policies(self.model))
+
+
+def _repeats() -> Column:
+    return members.at_least_one("ethnicities") * members.at_least_one("pcps")
+
+
 @dataclass
 class OutboundTables:
     """The published tables for a stored population of some editions.
 
     A span record is repeated for each combination of its member's ethnicities and PCPs, and each
     repeat has its own language and insurance rows. Those products are made in lanes for a member
-    with very many spans, such as a holding account.
+    with very many of any of the three, such as a holding account.
     """
 
-    model: Model
+    parts: MemberParts
     population: DataFrame
     editions: Sequence[Edition]
 
+    @property
+    def model(self) -> Model:
+        return self.parts.model
+
     @cached_property
     def _lanes(self) -> Lanes:
-        return Lanes.of(self.population, MEMBER)
+        return Lanes.of(self.population, MEMBER, *members.repeating_children(self.model).values())
 
     def dated_spans(self) -> DataFrame:
         """The population, with the published start and inclusive end as its span dates."""
@@ -56,18 +92,12 @@ class OutboundTables:
         ``cob_carrier_count``, the number of insurance rows under its key, follows from three counts
         per member, so those rows need not be built in order to be counted.
         """
-        model, table = self.model, SNAPSHOT_TABLES["published_span"]
-        rows = attach_child_count(self.dated_spans(), model.other_insurance, "policies")
-        rows = members.with_particulars(rows, model).join(members.outbound_members(model), MEMBER)
-
-        # A member has at most one ethnicity per code and one PCP per day, which bounds this window.
-        siblings = F.count("*").over(Window.partitionBy(MEMBER))
-        ethnicities = members.outbound_ethnicities(model).withColumn("ethnicities", siblings)
-        pcps = members.outbound_pcps(model).withColumn("pcps", siblings)
-        rows = self._lanes.join(rows, ethnicities, pcps, how="left")
-
-        repeats = with_default("ethnicities", default=1) * with_default("pcps", default=1)
-        insurance_rows = repeats * F.least("policies", F.lit(codes.POLICIES_PER_RECORD))
+        parts, table = self.parts, SNAPSHOT_TABLES["published_span"]
+        rows = self.dated_spans().join(parts.counts, MEMBER, "left").join(parts.profiles, MEMBER)
+        sides = members.outbound_ethnicities(self.model), members.outbound_pcps(self.model)
+        rows = self._lanes.join(rows, *sides, how="left")
+
+        insurance_rows = _repeats() * F.least("policies", F.lit(codes.POLICIES_PER_RECORD))
         has_insurance_rows = (F.col("policies") > 0) & F.col(SPAN_START).isNotNull()
         full_files = [edition for edition in self.editions if edition.feed.file_type == "FULL"]
         in_full_file = any_of(edition.snapshot.matches() for edition in full_files)
@@ -80,23 +110,17 @@ class OutboundTables:
         }
         return rows.withColumns(fields).selectExpr(*table.columns)
 
-    def record_keys(self) -> DataFrame:
-        """The ``RECORD_KEY`` of every row of ``spans``, without building the records."""
-        sides = self.model.ethnicity, self.model.assignment.where(is_primary_care())
-        keys = self.dated_spans().select(*RECORD_KEY)
-        return self._lanes.join(keys, *[side.select(MEMBER) for side in sides], how="left")
+    def languages(self) -> DataFrame:
+        """The member's languages for every span record."""
+        return self._per_record("published_language", self.parts.languages)
 
-    def languages(self, records: DataFrame | None = None) -> DataFrame:
-        """The member's languages for every span record; pass the records if they are stored."""
-        chosen = members.outbound_languages(self.model)
-        return self._per_record("published_language", chosen, records)
-
-    def other_insurance(self, records: DataFrame | None = None) -> DataFrame:
+    def other_insurance(self) -> DataFrame:
         """The member's outside policies for every span record, whatever their dates."""
-        chosen = members.outbound_policies(self.model)
-        return self._per_record("published_other_insurance", chosen, records)
-
-    def _per_record(self, entity: str, chosen: DataFrame, records: DataFrame | None) -> DataFrame:
-        keys = self.record_keys() if records is None else records.select(*RECORD_KEY)
-        attached = self._lanes.join(keys, chosen, how="inner")
-        return attached.selectExpr(*SNAPSHOT_TABLES[entity].columns)
+        return self._per_record("published_other_insurance", self.parts.policies)
+
+    def _per_record(self, entity: str, chosen: DataFrame) -> DataFrame:
+        """Repeats of a record have the same key, so they are counted and the records not read."""
+        counted = chosen.join(self.parts.counts, MEMBER, "left")
+        attached = join_skewed(self.dated_spans().select(*RECORD_KEY), counted, MEMBER)
+        rows = attached.select(*SNAPSHOT_TABLES[entity].columns, _repeats().alias("repeats"))
+        return self._lanes.repeat(rows, "repeats").drop("repeats")

@@ -12,7 +12,7 @@ from rosterline.eligibility.feeds import Edition, Feed
 from rosterline.eligibility.population import select_population
 from rosterline.publish.members import outbound_languages, outbound_profiles
 from rosterline.publish.queries import feed_audit_sample
-from rosterline.publish.records import OutboundTables
+from rosterline.publish.records import MemberParts, OutboundTables
 from rosterline.publish.sampling import draw_audit_sample
 from rosterline.sql_definitions import self_contained
 from tests import rows
@@ -27,7 +27,7 @@ GROUP BY ALL
 
 
 def outbound(model, editions=(Edition(Feed("F"), REPORT_DAY),)):
-    return OutboundTables(model, select_population(model, editions), editions)
+    return OutboundTables(MemberParts(model), select_population(model, editions), editions)
 
 
 def test_editions_with_one_code_keep_their_own_settings(model_of):

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import replace
+from datetime import date, timedelta
 from threading import Timer
 
 import pytest
@@ -11,14 +12,18 @@ from pyspark.sql import functions as F
 from rosterline.catalog import ready_made_queries
 from rosterline.codes import MEMBER, VERSION
 from rosterline.conform.model import source_model
+from rosterline.coverage.periods import span_overlaps
 from rosterline.defaults import REPORT_DAY
 from rosterline.eligibility.feeds import Edition, Feed
 from rosterline.eligibility.population import select_population
 from rosterline.operators import joins, lanes
 from rosterline.operators.lanes import Lanes
 from rosterline.operators.ranking import keep_best
+from rosterline.publish.records import MemberParts, OutboundTables
 from rosterline.session import changed_settings
+from rosterline.sources.scratch import materialize
 from rosterline.sql_definitions import sql_for
+from tests import rows
 from tests.support import assert_matches_sql, assert_same_rows, executed_plan
 
 # Nothing is small enough to be broadcast unasked, and a few kilobytes make a skewed partition.
@@ -136,6 +141,42 @@ def test_the_product_of_a_crowded_key_is_made_by_many_tasks(spark, broadcast_byt
     assert max(Counter(row.task for row in made).values()) < len(made) / 2
 
 
+def days(count: int) -> list[str]:
+    return [str(date(2016, 1, 1) + timedelta(days=number)) for number in range(count)]
+
+
+def assert_spread_over_tasks(spark, build, size: int):
+    for broadcast_bytes in (-1, "10m"):
+        with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+            made = dict(build().groupBy(F.spark_partition_id()).count().collect()).values()
+        assert sum(made) == size
+        assert max(made) < size / 2
+
+
+@pytest.mark.parametrize("plans", [1, 100])
+def test_the_overlaps_of_one_member_are_made_by_many_tasks(spark, model_of, plans):
+    starts = days(3000 // plans)
+    spans = [rows.selection(1, day, plan=str(plan)) for day in starts for plan in range(plans)]
+    model = model_of(member_history=[rows.member(1)], plan_selection=spans)
+    assert_spread_over_tasks(spark, lambda: span_overlaps(model.span), 3000 * 2999 // 2)
+
+
+@pytest.mark.parametrize("spans", [1, 100])
+def test_the_records_of_one_member_are_made_by_many_tasks(spark, model_of, spans):
+    ethnicities = [rows.detail(1, "ETHNICITY", ethnicity_code=str(code)) for code in range(20)]
+    model = model_of(
+        member_history=[rows.member(1)],
+        plan_selection=[rows.selection(1, day) for day in days(spans)],
+        member_provider=[rows.assignment(1, day) for day in days(2000)],
+        member_detail=[*ethnicities, rows.detail(1, "LANGUAGE", spoken_lang="Alphan")],
+    ).with_shared("assignment", "ethnicity")
+    editions = [Edition(Feed("F"), REPORT_DAY)]
+    population = materialize(select_population(model, editions))
+    tables = OutboundTables(MemberParts(model, materialize), population, editions)
+    for build in (tables.spans, tables.languages):
+        assert_spread_over_tasks(spark, build, spans * 2000 * 20)
+
+
 @pytest.mark.parametrize(
     "name", ["provider_eligibility", "publish_spans", "publish_languages", "publish_active_feeds"]
 )
