@@ -1,6 +1,6 @@
 """The log in which jobs record their runs: an append-only Parquet table of events."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -72,12 +72,13 @@ class RunLog:
             batch.fail_open_runs(str(error) or type(error).__name__)
             raise
 
-    def record(self, event: dict[str, object]) -> None:
-        """Append one event. It is written directly, so it never queues behind a job's tasks."""
-        buffer = pa.BufferOutputStream()
-        pq.write_table(pa.Table.from_pylist([event], to_arrow_schema(self._schema)), buffer)
-        name = f"run-{event[RUN]}-{event['status_code']}.parquet"
-        (self._folder / name).create(buffer.getvalue().to_pybytes())
+    def record(self, events: Sequence[dict[str, object]]) -> None:
+        """Append events as one file, written directly so that it never queues behind any tasks."""
+        if events:
+            buffer = pa.BufferOutputStream()
+            pq.write_table(pa.Table.from_pylist(events, to_arrow_schema(self._schema)), buffer)
+            name = f"run-{events[0][RUN]}-{events[0]['status_code']}.parquet"
+            (self._folder / name).create(buffer.getvalue().to_pybytes())
 
     def _resume(self, entities: Sequence[str], stale_hours: float) -> "Batch":
         before = self.runs().withColumn("was_open", has_status(RUNNING))
@@ -104,47 +105,52 @@ class Batch:
     """The runs of one job. Several threads may open and close them."""
 
     def __init__(self, log: RunLog, first_run: int, last_counts: dict[str, int | None]):
+        self.first_run = first_run
         self._log = log
         self._next_run = first_run
         self._last_counts = last_counts
         self._open: set[Run] = set()
         self._lock = Lock()
 
-    def open(self, entity: str, reference_date: date, feed_code: str | None = None) -> Run:
-        """Log that work on an entity has begun."""
+    def open(self, entity: str, reference_date: date) -> Run:
+        """Log that work on a conformed table has begun."""
+        [run] = self.open_each(entity, [(reference_date, None)])
+        return run
+
+    def open_each(self, entity: str, subjects: Sequence[tuple[date, str | None]]) -> list[Run]:
+        """Log that work on an entity has begun, with a run per (reference date, feed code)."""
         with self._lock:
-            run = Run(self._next_run, entity)
-            event = {
-                RUN: run.identifier,
-                "entity_name": entity,
-                "reference_date": reference_date,
-                "feed_code": feed_code,
-                "started_at": self._log.clock(),
-                "status_code": RUNNING,
-            }
+            runs = [Run(self._next_run + place, entity) for place in range(len(subjects))]
+            shared = {"entity_name": entity, "started_at": self._log.clock(), "status_code": RUNNING}
+            events = [
+                shared | {RUN: run.identifier, "reference_date": day, "feed_code": feed_code}
+                for run, (day, feed_code) in zip(runs, subjects)
+            ]
             try:
-                self._log.record(event)
+                self._log.record(events)
             except FileExistsError as taken:
                 raise JobRefused(Refusal.ANOTHER_JOB_RUNNING) from taken
-            self._next_run += 1
-            self._open.add(run)
-            return run
+            self._next_run += len(runs)
+            self._open.update(runs)
+            return runs
 
-    def succeed(self, run: Run, rows: int) -> None:
-        """Log that a run's rows are stored, and how their count compares with the last success."""
+    def succeed(self, sizes: Mapping[Run, int]) -> None:
+        """Log that these runs' rows are live, and how each count compares with the last success."""
         with self._lock:
-            previous = self._last_counts.get(run.entity)
-            change = percent_change(rows, previous)
-            self._close(run, SUCCEEDED, {ROWS: rows, PREVIOUS_ROWS: previous, "pct_change": change})
-            self._last_counts[run.entity] = rows
+            details = {}
+            for run, rows in sorted(sizes.items()):
+                previous, self._last_counts[run.entity] = self._last_counts.get(run.entity), rows
+                change = percent_change(rows, previous)
+                details[run] = {ROWS: rows, PREVIOUS_ROWS: previous, "pct_change": change}
+            self._close(SUCCEEDED, details)
 
     def fail_open_runs(self, reason: str) -> None:
         """Log that every run of this job that is still open has failed."""
         with self._lock:
-            for run in sorted(self._open):
-                self._close(run, states.FAILED, {"halt_reason": reason[: states.REASON_WIDTH]})
+            halted = {"halt_reason": reason[: states.REASON_WIDTH]}
+            self._close(states.FAILED, dict.fromkeys(sorted(self._open), halted))
 
-    def _close(self, run: Run, status: str, details: dict[str, object]) -> None:
-        closing = {RUN: run.identifier, "status_code": status, "finished_at": self._log.clock()}
-        self._log.record(closing | details)
-        self._open.remove(run)
+    def _close(self, status: str, details: Mapping[Run, dict[str, object]]) -> None:
+        closing = {"status_code": status, "finished_at": self._log.clock()}
+        self._log.record([{RUN: run.identifier, **closing, **own} for run, own in details.items()])
+        self._open -= details.keys()

@@ -47,8 +47,8 @@ def cycle(refresh: Refresh, options: Options) -> Reports:
 
 
 def load_core(refresh: Refresh, options: Options) -> Reports:
-    """Rebuild the county plan code, member and span tables."""
-    return [run_core_load(refresh, options.row_limit)]
+    """Rebuild the county plan code, member and span tables, and show this job's runs."""
+    return run_core_load(refresh, options.row_limit)
 
 
 def load_satellites(refresh: Refresh, options: Options) -> Reports:

@@ -1,8 +1,13 @@
 """The two loads that rebuild the conformed tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterline.audit.reports import describe_runs
+from rosterline.audit.run_log import Run
+from rosterline.audit.states import RUN
 from rosterline.codes import MEMBER, SPAN_END, SPAN_START
 from rosterline.conform import core
 from rosterline.errors import Refusal
@@ -11,7 +16,7 @@ from rosterline.plans.preflight import check_inputs
 from rosterline.plans.refresh import Refresh
 from rosterline.plans.summaries import entity_sizes
 from rosterline.session import in_parallel
-from rosterline.sources.tables import CONFORMED_TABLES, CORE_TABLES, SATELLITE_TABLES
+from rosterline.sources.tables import CORE_TABLES, SATELLITE_TABLES
 
 SATELLITE_SOURCES = (
     "postal_address",
@@ -25,11 +30,19 @@ SATELLITE_SOURCES = (
 )
 
 
-def run_core_load(refresh: Refresh, row_limit: int = 0) -> DataFrame:
-    """Rebuild the HCP, member and span tables, and return a (measure, total) report.
+class CoreReport(NamedTuple):
+    """The (measure, total) figures of a core load, and its own runs from the log."""
+
+    totals: DataFrame
+    runs: DataFrame
+
+
+def run_core_load(refresh: Refresh, row_limit: int = 0) -> CoreReport:
+    """Rebuild the HCP, member and span tables, and report on them.
 
+    All three are written before any goes live, so a load that fails leaves the warehouse as it was.
     The satellites and the refresh's snapshot describe the members that are being replaced, so they
-    are cleared. A positive ``row_limit`` stages only that many member rows, for a trial.
+    are cleared at the switch. A positive ``row_limit`` stages only that many members, for a trial.
     """
     extract, warehouse = refresh.extract, refresh.warehouse
     staged = core.stage_members(extract.table("member_history"), refresh.as_of, row_limit)
@@ -44,12 +57,23 @@ def run_core_load(refresh: Refresh, row_limit: int = 0) -> DataFrame:
     )
 
     with refresh.batch(CORE_TABLES) as batch:
-        for outdated in (refresh.snapshot, *reversed(CONFORMED_TABLES)):
+        sizes: dict[Run, int] = {}
+
+        def write(entity: str, rows: DataFrame) -> DataFrame:
+            run = batch.open(entity, refresh.reference_date)
+            sizes[run] = warehouse.write(entity, rows, run.identifier)
+            return warehouse.read(entity, run.identifier)
+
+        hcp = write("hcp", core.conform_hcp(counties))
+        members = write("member", core.conform_members(core.choose_versions(staged), hcp))
+        spans = write("span", core.conform_spans(selections, members))
+
+        for outdated in (refresh.snapshot, *SATELLITE_TABLES):
             warehouse.clear(outdated)
-        hcp = refresh.store(batch, "hcp", core.conform_hcp(counties))
-        chosen = core.conform_members(core.choose_versions(staged), hcp)
-        members = refresh.store(batch, "member", chosen, trial=row_limit > 0)
-        spans = refresh.store(batch, "span", core.conform_spans(selections, members))
+        origin = f"a trial on {refresh.origin}" if row_limit > 0 else refresh.origin
+        for identifier, entity in sizes:
+            warehouse.make_live(entity, {entity: identifier}, origin)
+        batch.succeed(sizes)
 
     measures = {
         "hcp": hcp,
@@ -58,7 +82,8 @@ def run_core_load(refresh: Refresh, row_limit: int = 0) -> DataFrame:
         "members_with_several_versions": duplicate_keys(staged, [MEMBER]),
         "zero_day_spans": spans.where(F.col(SPAN_END) == F.col(SPAN_START)),
     }
-    return layer_counts(measures, "measure", "total")
+    own_runs = refresh.log.runs().where(F.col(RUN) >= batch.first_run)
+    return CoreReport(layer_counts(measures, "measure", "total"), describe_runs(own_runs))
 
 
 def run_satellite_load(refresh: Refresh, resume: bool = False) -> DataFrame:

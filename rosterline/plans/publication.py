@@ -6,7 +6,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from rosterline.audit.run_log import Batch
+from rosterline.audit.run_log import Batch, Run
 from rosterline.eligibility.feeds import Edition, Feed, active_feeds
 from rosterline.eligibility.population import admit_spans, candidate_spans, select_population
 from rosterline.errors import JobRefused, Refusal
@@ -47,21 +47,21 @@ class Release:
     def __init__(self, warehouse: Warehouse, batch: Batch, snapshots: Sequence[SnapshotId]):
         self._warehouse = warehouse
         self._batch = batch
-        self._stored: dict[SnapshotId, dict[str, int]] = {snapshot: {} for snapshot in snapshots}
+        self._sizes: dict[SnapshotId, dict[Run, int]] = {snapshot: {} for snapshot in snapshots}
 
     def store(self, entity: str, rows: DataFrame) -> DataFrame:
         """Write one table's rows, each snapshot's under a run of its own, and read them back."""
-        runs = {snapshot: self._batch.open(entity, *snapshot) for snapshot in self._stored}
+        runs = dict(zip(self._sizes, self._batch.open_each(entity, list(self._sizes))))
         stamps = {snapshot: run.identifier for snapshot, run in runs.items()}
         for snapshot, size in self._warehouse.write_runs(entity, rows, stamps).items():
-            self._batch.succeed(runs[snapshot], size)
-            self._stored[snapshot][entity] = stamps[snapshot]
+            self._sizes[snapshot][runs[snapshot]] = size
         return self._warehouse.read_runs(entity, stamps)
 
     def go_live(self) -> None:
-        """Replace each snapshot, in all its tables at once, by what has been stored for it."""
-        for snapshot, runs in self._stored.items():
-            self._warehouse.make_live(snapshot, runs)
+        """Replace each snapshot, in all its tables at once, and only then log its runs' success."""
+        for snapshot, sizes in self._sizes.items():
+            self._warehouse.make_live(snapshot, {run.entity: run.identifier for run in sizes})
+            self._batch.succeed(sizes)
 
 
 def publish_editions(

@@ -19,7 +19,7 @@ TRIAL_ROWS = 1000
 
 def core_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the HCP, member and span tables; report their sizes and the oddities met."""
-    return run_core_load(report_refresh(spark, sf_dir))
+    return run_core_load(report_refresh(spark, sf_dir)).totals
 
 
 def core_trial_load(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -74,11 +74,12 @@ class Refresh:
         """Whether the live table is a finished load of this extract and as-of day."""
         return self.warehouse.origin(entity) == self.origin
 
-    def store(self, batch: Batch, entity: str, rows: DataFrame, trial: bool = False) -> DataFrame:
+    def store(self, batch: Batch, entity: str, rows: DataFrame) -> DataFrame:
         """Replace a conformed table under a run of its own, and return the stored table."""
         run = batch.open(entity, self.reference_date)
-        origin = f"a trial on {self.origin}" if trial else self.origin
-        batch.succeed(run, self.warehouse.replace(entity, rows, run.identifier, origin))
+        size = self.warehouse.write(entity, rows, run.identifier)
+        self.warehouse.make_live(entity, {entity: run.identifier}, self.origin)
+        batch.succeed({run: size})
         return self.warehouse.read(entity)
 
 

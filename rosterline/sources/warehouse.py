@@ -87,18 +87,17 @@ class Warehouse:
         if unfinished:
             raise UnfinishedTableError(f"Not complete in {self.root}: {unfinished}")
 
-    def read(self, entity: str) -> DataFrame:
-        """A conformed table; empty if it was never loaded or has been cleared."""
-        runs = self.live_runs(entity).values()
-        return self._scan(entity, [f"{RUN_STAMP}={run}" for run in runs])
+    def read(self, entity: str, run: int | None = None) -> DataFrame:
+        """A conformed table as a run wrote it; by default the live one, empty if there is none."""
+        runs = self.live_runs(entity).values() if run is None else [run]
+        return self._scan(entity, [f"{RUN_STAMP}={each}" for each in runs])
 
-    def replace(self, entity: str, rows: DataFrame, run: int, origin: str | None = None) -> int:
-        """Replace a conformed table with rows that carry the run's stamp. Returns their number."""
+    def write(self, entity: str, rows: DataFrame, run: int) -> int:
+        """Write a conformed table under a run's stamp, not yet live. Returns its row count."""
         written = Observation()
         declared = rows.selectExpr(*CONFORMED_TABLES[entity].columns)
         counted = declared.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(f"{self.path(entity)}/{RUN_STAMP}={run}")
-        self.make_live(entity, {entity: run}, origin)
         return written.get["rows"]
 
     def read_snapshots(self, entity: str, snapshots: Sequence[SnapshotId]) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 from shutil import copytree
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from rosterline.codes import MEMBER, RUN_STAMP
 from rosterline.eligibility.feeds import Edition
@@ -38,8 +39,8 @@ class Killed(BaseException):
     """Stands in for the end of the process, which no error handler gets to see."""
 
 
-def failing_on(refresh: Refresh, entity: str, error: BaseException) -> Refresh:
-    """The refresh, but raising once it has written the files of an entity."""
+def failing_on(refresh: Refresh, entity: str | SnapshotId, error: BaseException) -> Refresh:
+    """The refresh, but raising once it has written the files of an entity or a snapshot."""
 
     class Failing(Warehouse):
         def make_live(self, subject, runs, *origin):
@@ -148,7 +149,8 @@ def test_a_core_load_clears_what_depends_on_it_and_logs_the_change(refresh, tmp_
     other = replace(refresh, feed_code="007")
     run_publication(other)
     grown = [rows.member(key) for key in range(1, 4)]
-    run_core_load(with_sources(refresh, tmp_path, member_history=grown))
+    report = run_core_load(with_sources(refresh, tmp_path, member_history=grown))
+    assert [run[:2] for run in report.runs.collect()] == list(enumerate(CORE_TABLES, 21))
 
     assert {entity for entity, size in sizes(refresh).items() if size} == {"member", "span"}
     assert other.warehouse.read_snapshots("published_span", [other.snapshot]).count() == 2
@@ -162,6 +164,26 @@ def test_a_core_load_clears_what_depends_on_it_and_logs_the_change(refresh, tmp_
     assert len(refresh.warehouse.superseded()) == 16
 
 
+def test_a_core_load_that_fails_leaves_every_table_live(refresh, tmp_path):
+    before = sizes(refresh)
+    broken = with_sources(refresh, tmp_path, member_history=[rows.member(9)])
+    # The file is spoiled on purpose.
+    Path(broken.extract.root, "plan_selection.parquet").write_bytes(b"not a Parquet file")
+    with pytest.raises(Py4JJavaError):
+        run_core_load(broken)
+    assert sizes(refresh) == before
+    assert [run.status_code for run in runs_after(refresh, 16).values()] == ["FAILED"] * 3
+
+
+@pytest.mark.parametrize(("error", "status"), [(OSError, "FAILED"), (Killed, "RUNNING")])
+def test_no_run_succeeds_before_its_snapshot_is_live(refresh, error, status):
+    before = refresh.warehouse.live_runs(refresh.snapshot)
+    with pytest.raises(error):
+        run_publication(failing_on(refresh, refresh.snapshot, error()))
+    assert [run.status_code for run in runs_after(refresh, 16).values()] == [status] * 4
+    assert refresh.warehouse.live_runs(refresh.snapshot) == before
+
+
 def test_an_error_fails_the_open_run_and_blocks_publication(refresh):
     with pytest.raises(OSError):
         run_satellite_load(failing_on(refresh, "attribute", OSError("disk " * 100)))
