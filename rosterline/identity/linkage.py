@@ -21,15 +21,15 @@ from rosterline.conform.model import Model
 from rosterline.functions.logic import all_of
 from rosterline.functions.numbers import wide_integer
 from rosterline.functions.text import fold_ascii_case
-from rosterline.identity.clusters import MAX_HOUSEHOLD_HOLDERS, home_key
+from rosterline.identity.clusters import MAX_CLIENT_NUMBER_HOLDERS, MAX_HOUSEHOLD_HOLDERS, home_key
 from rosterline.identity.match_weights import MatchModel, Pattern, exact_counts, fit_match_model
 from rosterline.identity.near_names import is_real_birth_date
 from rosterline.operators.graph import label_clusters
 from rosterline.operators.joins import join_role, join_skewed, join_summary
-from rosterline.operators.reshape import fan_out
+from rosterline.operators.reshape import fan_out, union_all
 from rosterline.publish.members import best_phones
 from rosterline.sources.files import Location
-from rosterline.sources.scratch import materialize, store_table
+from rosterline.sources.scratch import materialize, store_table, working_tables
 
 
 class Field(NamedTuple):
@@ -43,9 +43,9 @@ FIELDS = {
     "first_name": Field("personal", ("first_sound", "first_key")),
     "last_name": Field("household", ("last_sound", "last_key")),
     "birth_date": Field("birth", ("birth_date",)),
-    "client_number": Field("personal", ("client_number",)),
+    "client_number": Field("personal", ("client_key",)),
     "home": Field("household", ("home_key",)),
-    "phone": Field("household", ("phone_number",)),
+    "phone": Field("household", ("phone_key",)),
 }
 LEVELS = tuple(len(field.keys) + 1 for field in FIELDS.values())
 
@@ -61,12 +61,19 @@ SURVIVING = (
 
 MATCH_THRESHOLD = 0.9
 
+# A key with more holders than this is a filler or a shelter, and so no evidence.
+MAX_HOLDERS = {
+    "client_key": MAX_CLIENT_NUMBER_HOLDERS,
+    "home_key": MAX_HOUSEHOLD_HOLDERS,
+    "phone_key": MAX_HOUSEHOLD_HOLDERS,
+}
+
 
-def _without_fillers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Make null the values that so many members hold that they must be fillers or shelters."""
+def _without_fillers(records: DataFrame) -> DataFrame:
+    """Make null the keys that too many members hold. The values behind them stay."""
     cleaned = records
-    for column in columns:
-        fillers = records.groupBy(column).count().where(F.col("count") > MAX_HOUSEHOLD_HOLDERS)
+    for column, holders in MAX_HOLDERS.items():
+        fillers = records.groupBy(column).count().where(F.col("count") > holders)
         kept = F.when(F.col("count").isNull(), F.col(column))
         marked = join_skewed(cleaned, fillers, column, "left")
         cleaned = marked.withColumn(column, kept).drop("count")
@@ -74,50 +81,66 @@ def _without_fillers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def comparable_records(model: Model) -> DataFrame:
-    """One row per member with the keys of ``FIELDS``, null where there is nothing to compare.
+    """One row per member with its ``SURVIVING`` values, and the keys of ``FIELDS`` that it has.
 
-    The client number is the member's earliest, since a new registration carries the old one over.
+    The client number that survives is the member's latest, as in the feeds. The one that is
+    compared is the earliest, since a new registration carries the old one over.
     """
     numbers = model.identifier.where(F.col("id_type_code") == codes.CLIENT_NUMBER)
     records = join_summary(
         model.roster,
         numbers,
-        client_number=F.min_by("identification_number", "effective_start_date"),
+        client_number=F.max_by("identification_number", "effective_start_date"),
+        client_key=F.min_by("identification_number", "effective_start_date"),
     )
     home = [home_key().alias("home_key"), F.struct(*POSTAL_COLUMNS).alias("home")]
     records = join_role(records, model.address, is_home_address(), home)
     records = records.join(best_phones(model), MEMBER, "left")
 
-    keys = {"birth_date": F.when(is_real_birth_date(), F.col("birth_date"))}
+    keys = {
+        "birth_date": F.when(is_real_birth_date(), F.col("birth_date")),
+        "phone_key": F.col("phone_number"),
+    }
     for part in ("first", "last"):
         keys[f"{part}_key"] = fold_ascii_case(f"{part}_name")
         keys[f"{part}_sound"] = F.soundex(keys[f"{part}_key"])
     recency = F.struct("enrollment_start_date", VERSION).alias("recency")
     compared = [key for field in FIELDS.values() for key in field.keys]
     kept = dict.fromkeys([MEMBER, "home", *SURVIVING, *compared])
-    records = materialize(records.withColumns(keys).select(*kept, recency))
-    return _without_fillers(records, ["client_number", "home_key", "phone_number"])
+    return _without_fillers(materialize(records.withColumns(keys).select(*kept, recency)))
 
 
 def agreement_counts(records: DataFrame) -> np.ndarray:
-    """How many of all pairs of records show each pattern, as an array with an axis per field."""
-    rows = records.withColumns({"pattern": F.lit(0), "digest": F.lit(0).cast("long")})
-    for field in FIELDS.values():
-        digests = [F.when(F.col(key).isNotNull(), F.xxhash64("digest", key)) for key in field.keys]
-        rows = (
-            rows.select("*", F.posexplode(F.array("digest", *digests)).alias("level", "deeper"))
-            .where(F.col("deeper").isNotNull())
-            .withColumn("pattern", F.col("pattern") * (len(field.keys) + 1) + F.col("level"))
-            .withColumn("digest", F.col("deeper"))
-            .drop("level", "deeper")
-        )
-    size = F.col("count")
-    groups = rows.groupBy("pattern", "digest").count().where(size > 1)
-    totals = groups.groupBy("pattern").agg(F.sum(wide_integer(size) * (size - 1)))
+    """How many of all pairs of records show each pattern, as an array with an axis per field.
 
-    at_least = np.zeros(prod(LEVELS), dtype=object)
-    for pattern, ordered_pairs in totals.collect():
-        at_least[pattern] = int(ordered_pairs) // 2
+    Patterns are refined one field at a time, from the last, which few records share. A record that
+    is alone under a pattern is alone under every stricter one, so it goes no further there.
+    """
+    fields, group = list(FIELDS.values()), ["pattern", "digest"]
+    hashes = [F.when(F.col(k).isNotNull(), F.xxhash64(k)).alias(k) for f in fields for k in f.keys]
+    rows = records.select(*hashes).withColumns(dict.fromkeys(group, F.lit(0).cast("long")))
+    groups = [rows.groupBy(*group).count()]
+    with working_tables(records.sparkSession) as store:
+        for place, field in reversed(list(enumerate(fields))):
+            stricter = [
+                {
+                    "finer": F.col("pattern") + level * prod(LEVELS[place + 1 :]),
+                    "deeper": F.xxhash64("digest", key),
+                }
+                for level, key in enumerate(field.keys, 1)
+            ]
+            refined = fan_out(rows, stricter, [F.col(key).isNotNull() for key in field.keys])
+            refined = refined.drop(*group).withColumnsRenamed(dict(zip(stricter[0], group)))
+            groups.append(store(refined.groupBy(*group).count().where("count > 1")))
+            if place:
+                in_company = join_skewed(refined, groups[-1], group, "left_semi")
+                rows = store(union_all([rows, in_company]).drop(*field.keys))
+
+        size = F.col("count")
+        totals = union_all(groups).groupBy("pattern").agg(F.sum(wide_integer(size) * (size - 1)))
+        at_least = np.zeros(prod(LEVELS), dtype=object)
+        for pattern, ordered_pairs in totals.collect():
+            at_least[pattern] = int(ordered_pairs) // 2
     return exact_counts(at_least.reshape(LEVELS))
 
 
@@ -140,10 +163,15 @@ def matching_links(records: DataFrame, patterns: Sequence[Pattern]) -> DataFrame
 
 
 def best_records(linked: DataFrame) -> DataFrame:
-    """One row per ``person_id``, in which each value comes from the latest record that has one."""
+    """One row per ``person_id``, in which each value comes from the latest record that has one.
+
+    A filler of zeros survives only where no record has anything else.
+    """
 
     def latest(column: str) -> Column:
-        return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("recency"))).alias(column)
+        is_real = ~F.col(column).cast("string").rlike(r"\A0+\z")
+        rank = F.when(F.col(column).isNotNull(), F.struct(is_real, "recency"))
+        return F.max_by(column, rank).alias(column)
 
     return (
         linked.groupBy("person_id")

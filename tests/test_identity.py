@@ -15,6 +15,7 @@ from rosterline.conform.model import source_model
 from rosterline.identity import clusters, linkage
 from rosterline.identity.near_names import near_name_pairs
 from rosterline.operators import lanes
+from rosterline.publish.members import outbound_profiles
 from rosterline.sql_definitions import self_contained, sql_for
 from tests import rows
 from tests.rows import at
@@ -88,6 +89,23 @@ def test_pattern_counts_are_those_of_comparing_all_pairs(spark):
     assert (linkage.agreement_counts(table) == expected).all()
 
 
+def test_a_lone_record_keeps_the_number_and_phone_that_feeds_publish(model_of):
+    keys = range(13)
+    model = model_of(
+        member_history=[rows.member(key) for key in keys],
+        member_detail=[rows.phone(key, "Mobile", "555", "0100") for key in keys],
+        member_other_id=[rows.identifier(key, "000") for key in keys]
+        + [rows.identifier(key, f"C{key}", "2024-01-01") for key in keys],
+    )
+    records = linkage.comparable_records(model)
+    assert_same_rows(records.select("client_key", "phone_key").distinct(), [(None, None)])
+    best = linkage.best_records(records.withColumn("person_id", records[MEMBER]))
+    expected = [(f"M{key}", f"C{key}", "5550100") for key in keys]
+    assert_same_rows(best.select("person_id", "client_number", "phone_number"), expected)
+    published = outbound_profiles(model).select(MEMBER, "cin_identifier", "phone_number")
+    assert_same_rows(published, expected)
+
+
 def registrations(draw):
     """Made-up families, with twins, people registered twice, a shelter and a filler number."""
 
