@@ -121,6 +121,14 @@ def status(refresh: Refresh, options: Options) -> Reports:
     return [warehouse_status(refresh).orderBy("entity_name"), latest]
 
 
+def _chosen_for(function: Callable, options: Options, *names: str) -> dict[str, object]:
+    """Those of the named options that were given, all of which the function must accept."""
+    chosen = {name: getattr(options, name) for name in names if getattr(options, name) is not None}
+    if unused := sorted(chosen.keys() - inspect.signature(function).parameters.keys()):
+        raise SystemExit(f"{options.name} takes no --{unused[0].replace('_', '-')}.")
+    return chosen
+
+
 def query(spark: SparkSession, options: Options) -> Reports:
     """Run a ready-made query on an extract."""
     result = ready_made_queries()[options.name](spark, options.source)
@@ -141,7 +149,7 @@ def stream(spark: SparkSession, options: Options) -> Reports:
         for source in job.sources
     ]
     static = job.static(source_model(spark, options.source, options.as_of))
-    live = job.build(*arrivals, *static, options.output)
+    live = job.build(*arrivals, *static, options.output, **_chosen_for(job.build, options, "salts"))
     if options.every:
         live.start(options.state_partitions, processingTime=options.every).awaitTermination()
     return [live.catch_up(options.state_partitions)]
@@ -210,8 +218,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--source", required=True, help="extract with the static tables")
     command.add_argument("--output", required=True, help="folder of the table and its progress")
     command.add_argument("--as-of", type=date.fromisoformat, required=True, help="keep it the same")
-    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--files-per-batch", type=int, help="default: 8 GB of files")
     command.add_argument("--state-partitions", type=int, help="default: one per core")
+    command.add_argument("--salts", type=int, help="ways to split a hot version in a join")
     command.add_argument("--every", help="keep running at an interval such as '10 minutes'")
 
     command = add(query)

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.codes import DUPLICATE_RECORD, MEMBER, NEWBORN, SOURCE_VERSION, SPAN_KEY
+from rosterline.codes import DUPLICATE_RECORD, MEMBER, NEWBORN, SOURCE_VERSION, SPAN_KEY, VERSION
 from rosterline.conform import core
 from rosterline.functions.text import clean_text, text_is_true
 from rosterline.operators.filters import drop_soft_deleted, require_values
-from rosterline.operators.joins import scope_to_members, scope_to_version
+from rosterline.operators.joins import scope_to_members
 from rosterline.operators.reshape import collapse_max
 from rosterline.streaming.live_table import (
     LiveTable,
@@ -18,6 +18,18 @@ from rosterline.streaming.live_table import (
     upserted_into_table,
 )
 
+# Spark cannot split a hot key in a stream that keeps state. So a version's rows are dealt over this
+# many keys, and the version is repeated under each.
+SALTS = 4
+
+
+def _salt_of(row_id: str, salts: int) -> Column:
+    return F.pmod(F.hash(row_id), F.lit(salts))
+
+
+def _every_salt(salts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+
 
 def live_members(history: DataFrame, hcp: DataFrame, as_of: date, folder: str) -> LiveTable:
     """The member table as of a day. An arriving version replaces a stored one only if it wins."""
@@ -26,23 +38,41 @@ def live_members(history: DataFrame, hcp: DataFrame, as_of: date, folder: str) -
 
 
 def live_spans(selections: DataFrame, members: DataFrame, folder: str) -> LiveTable:
-    """The span table of known members, into which restatements are merged however late."""
-    statements = scope_to_members(core.stage_spans(selections), members)
-    return merged_into_table(statements, folder, lambda rows: collapse_max(rows, SPAN_KEY))
+    """The span table of known members, into which restatements are merged however late.
+
+    As in the batch load, a batch's restatements collapse before they are joined to members.
+    """
 
+    def collapse(statements: DataFrame) -> DataFrame:
+        return collapse_max(statements, SPAN_KEY)
 
-def live_exclusion_flags(details: DataFrame, members: DataFrame, folder: str) -> LiveTable:
+    def admit(batch: DataFrame) -> DataFrame:
+        return scope_to_members(collapse(batch), members)
+
+    return merged_into_table(core.stage_spans(selections), folder, collapse, admit)
+
+
+def of_known_versions(details: DataFrame, members: DataFrame, salts: int) -> DataFrame:
+    """The detail rows of the members' versions, with each version's dealt over ``salts`` keys."""
+    versions = members.select(F.col(VERSION).alias(SOURCE_VERSION), _every_salt(salts).alias("salt"))
+    salted = details.withColumn("salt", _salt_of("detail_oid", salts))
+    return salted.join(versions, versions.columns, "left_semi").drop("salt")
+
+
+def live_exclusion_flags(
+    details: DataFrame, members: DataFrame, folder: str, salts: int = SALTS
+) -> LiveTable:
     """Whether each member is marked as a newborn or a duplicate, by the newest attribute row.
 
-    The join to members keeps no state, so a hot version burdens one task with no more than its rows
-    in one batch. State is spread by row id, and a member's rows are combined on the map side.
+    The join to members is salted and keeps no state, so ``salts`` may change between starts. State
+    is spread by row id, and a member's rows are combined on the map side.
     """
     named = require_values(
         drop_soft_deleted(details).where(F.col("detail_kind") == "UDT"),
         not_null=["member_hcc_id"],
         not_blank=["udt_attr_name"],
     )
-    attributes = scope_to_version(named, members).select(
+    attributes = of_known_versions(named, members, salts).select(
         core.member_id(),
         "detail_oid",
         F.trim("udt_attr_name").alias("name"),
@@ -67,19 +97,18 @@ def live_exclusion_flags(details: DataFrame, members: DataFrame, folder: str) ->
 
 
 def live_assignment_versions(
-    assignments: DataFrame, history: DataFrame, folder: str, salts: int = 4
+    assignments: DataFrame, history: DataFrame, folder: str, salts: int = SALTS
 ) -> LiveTable:
     """Provider assignments, each appended once its member version has arrived too.
 
-    Spark cannot split a hot key in a join of two streams. So a version's assignments are spread
-    over ``salts`` keys and the version is kept under each. A folder must keep its number of salts.
+    The join keeps its state by salt, so a folder must keep its number of ``salts``.
     """
     waiting = (
         drop_soft_deleted(assignments)
         .select(
             "member_provider_oid",
             SOURCE_VERSION,
-            F.pmod(F.hash("member_provider_oid"), F.lit(salts)).alias("salt"),
+            _salt_of("member_provider_oid", salts).alias("salt"),
             F.trim("member_hcc_id").alias("named_member"),
             clean_text("member_provider_relationship").alias("provider_relationship"),
             clean_text("supplier_hcc_id").alias("supplier_identifier"),
@@ -90,7 +119,7 @@ def live_assignment_versions(
         drop_soft_deleted(history)
         .select(SOURCE_VERSION, core.member_id())
         .dropDuplicates([SOURCE_VERSION])
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .withColumn("salt", _every_salt(salts))
     )
     matches = waiting.join(versions, [SOURCE_VERSION, "salt"]).select(
         "member_provider_oid",

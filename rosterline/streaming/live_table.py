@@ -19,6 +19,11 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Unless a number of files is chosen, a batch takes about this much of a backlog.
+BATCH_BYTES = 8 * 1024**3
+
+type Step = Callable[[DataFrame], DataFrame]
+
 
 def read_arrivals(
     spark: SparkSession, source: str, path: str, files_per_batch: int | None = None
@@ -26,8 +31,8 @@ def read_arrivals(
     """A source's Parquet files as they arrive in or below a folder, under its declared schema."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[source]).option("recursiveFileLookup", True)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -66,9 +71,11 @@ class LiveTable:
         return self.read()
 
 
-def _merging(stream: DataFrame, folder: str, table: MergedTable) -> LiveTable:
-    def merge_batch(batch: DataFrame, _batch_number: int) -> None:
-        batch.persist()
+def _merging(
+    stream: DataFrame, folder: str, table: MergedTable, admit: Step | None = None
+) -> LiveTable:
+    def merge_batch(arrived: DataFrame, _batch_number: int) -> None:
+        batch = (admit(arrived) if admit else arrived).persist()
         try:
             table.merge(batch)
         finally:
@@ -83,13 +90,15 @@ def _merging(stream: DataFrame, folder: str, table: MergedTable) -> LiveTable:
 
 
 def merged_into_table(
-    stream: DataFrame, folder: str, reduce: Callable[[DataFrame], DataFrame]
+    stream: DataFrame, folder: str, reduce: Step, admit: Step | None = None
 ) -> LiveTable:
     """Merge each batch into a stored table, which is then all the state there is.
 
     A batch may be replayed after a failure, so repeating rows must not matter to ``reduce``.
+    ``admit`` first narrows each batch down, by any batch operations that keep its columns.
     """
-    return _merging(stream, folder, MergedTable(stream.sparkSession, f"{folder}/table", reduce))
+    table = MergedTable(stream.sparkSession, f"{folder}/table", reduce)
+    return _merging(stream, folder, table, admit)
 
 
 def upserted_into_table(totals: DataFrame, folder: str, key: Sequence[str]) -> LiveTable:

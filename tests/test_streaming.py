@@ -7,13 +7,15 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rosterline.conform.model import source_model
 from rosterline.defaults import REPORT_DAY
+from rosterline.session import changed_settings
 from rosterline.sources.merged_table import UpsertedTable
 from rosterline.sources.schemas import SOURCE_SCHEMAS
 from rosterline.streaming import conformed, monitors
-from rosterline.streaming.live_table import read_arrivals
+from rosterline.streaming.live_table import appended_to_table, read_arrivals
 from tests import rows
 from tests.rows import at, member
 from tests.support import arrow_table, assert_same_rows
@@ -70,6 +72,20 @@ def test_an_older_flag_never_overrides_a_newer_one(spark, model_of, tmp_path):
     )
 
 
+def test_a_lopsided_batch_is_joined_by_many_tasks(spark, model_of, tmp_path):
+    members = model_of(member_history=[member(1), member(2)]).roster
+    inbox = Inbox(spark, tmp_path, "member_detail")
+    inbox.deliver([rows.attribute(key, "Newborn", "TRUE") for key in [1] * 900 + [2, 3]])
+    joined = conformed.of_known_versions(inbox.stream, members, salts=32)
+    live = appended_to_table(joined.select(F.spark_partition_id().alias("task")), f"{tmp_path}/live")
+    # Adaptive execution is off in a stream with state, as it is made to be here.
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with changed_settings(spark, unaided):
+        made = dict(live.catch_up(8).groupBy("task").count().collect()).values()
+    assert sum(made) == 901
+    assert max(made) < 450
+
+
 def test_assignments_and_versions_wait_for_each_other(spark, tmp_path):
     assignments = Inbox(spark, tmp_path, "member_provider")
     versions = Inbox(spark, tmp_path, "member_history")
