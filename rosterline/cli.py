@@ -89,6 +89,7 @@ def export_x12(refresh: Refresh, options: Options) -> Reports:
         refresh.now,
         parties,
         first_control_number=options.control_number,
+        partners=refresh.extract.optional_table("feed_partner"),
     )
     return [totals]
 
@@ -201,7 +202,7 @@ def build_parser() -> argparse.ArgumentParser:
     x12, json, changes = map(add_job, (export_x12, export_json, export_changes))
     for command in (x12, json, changes):
         command.add_argument("--output", required=True, help="a folder that is not yet in use")
-    x12.add_argument("--parties", help="JSON file that names the sender, sponsor and insurer")
+    x12.add_argument("--parties", help="JSON file with the parties of feeds that have none")
     x12.add_argument("--control-number", type=int, default=1, help="that of the first file")
     changes.add_argument("--since", type=date.fromisoformat, required=True)
     add_job(check)

@@ -56,6 +56,7 @@ WELLNESS_PROGRAM = "Wellness and Recovery"
 
 # Codes of the outbound enrollment record.
 ACTIVE_STATUS = "A"
+FULL_FILE = "FULL"
 FULL_FILE_MAINTENANCE = "030"
 PRIMARY_PAYER = "P"
 BENEFITS_COORDINATED = "1"

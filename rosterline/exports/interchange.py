@@ -5,21 +5,26 @@ file with its own envelopes and control counts. Loops are rows with sort keys, a
 sort brings each file together, so neither a file nor a member is ever assembled as one value.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterline import codes
 from rosterline.codes import MEMBER, PLAN, SNAPSHOT_KEY, SPAN_END, SPAN_START
 from rosterline.exports import ControlTotalError, segments
+from rosterline.functions.dates import inclusive_end, is_plausible
+from rosterline.functions.numbers import total
 from rosterline.functions.text import with_default
-from rosterline.operators.ranking import keep_best
-from rosterline.operators.reshape import constant_rows, rows_of, union_all
-from rosterline.sources.scratch import store_table
-from rosterline.sources.tables import Table
-from rosterline.sources.warehouse import SnapshotId, Warehouse
+from rosterline.operators.joins import lookup
+from rosterline.operators.ranking import keep_best, top_k_per_key
+from rosterline.operators.reshape import rows_of, union_all
+from rosterline.sources.schemas import SOURCE_SCHEMAS
+from rosterline.sources.scratch import store_table, working_tables
+from rosterline.sources.tables import SNAPSHOT_TABLES, Table
+from rosterline.sources.warehouse import SnapshotId, Warehouse, snapshot_table
 
 # Receivers commonly take 10,000 members per transaction; dealing by hash needs some headroom.
 MEMBERS_PER_FILE = 8000
@@ -31,26 +36,76 @@ LINES = Table(FILE_KEY, "value string, reference_date date, feed_code string, in
 LOOP_ORDER = ("section", MEMBER, SPAN_START, PLAN, "loop", "sequence")
 HEADER, MEMBERS, TRAILER = range(3)
 
+PERSON = (MEMBER, *SNAPSHOT_KEY)
+ETHNICITY = "primary_ethnicity_code"
 
-def member_loops(records: DataFrame, languages: DataFrame, policies: DataFrame) -> DataFrame:
-    """The ``text`` of every loop with its snapshot and sort keys, from the three published tables.
+# What the manifest counts where a file departs from its snapshot.
+DEPARTURES = (
+    "span_dates_used",
+    "placeholder_ends_opened",
+    "languages_not_sent",
+    "ethnicities_not_sent",
+)
+
+
+def _coverages(population: DataFrame) -> DataFrame:
+    """Each coverage under its published start, with dates that a recipient can apply.
+
+    One without published dates takes those of its span, and a placeholder end means open.
+    """
+    undated = F.col("pub_start_date").isNull()
+    end = F.when(undated, F.col(SPAN_END)).otherwise(F.col("pub_end_date"))
+    return population.select(
+        *PERSON,
+        PLAN,
+        F.coalesce("pub_start_date", SPAN_START).alias("begin_date"),
+        F.when(is_plausible(end), inclusive_end(end)).alias("end_date"),
+        undated.cast("long").alias("span_dates_used"),
+        (~is_plausible(end)).cast("long").alias("placeholder_ends_opened"),
+        F.col("pub_start_date").alias(SPAN_START),
+    )
+
+
+def _departures(population: DataFrame, records: DataFrame, languages: DataFrame) -> DataFrame:
+    """Rows per member that add up to the ``DEPARTURES``. A language needs a code to be sent."""
+    uncoded = languages.where("language_code IS NULL").groupBy(*PERSON)
+    excess = F.greatest(F.count_distinct(ETHNICITY) - segments.MAX_ETHNICITIES, F.lit(0))
+    parts = [
+        _coverages(population),
+        uncoded.agg(F.count_distinct("language_use_indicator").alias("languages_not_sent")),
+        records.groupBy(*PERSON).agg(excess.alias("ethnicities_not_sent")),
+    ]
+    return union_all(parts)
+
+
+def member_loops(
+    envelopes: DataFrame,
+    population: DataFrame,
+    records: DataFrame,
+    languages: DataFrame,
+    policies: DataFrame,
+) -> DataFrame:
+    """The ``text`` of every loop with its snapshot and sort keys, from a snapshot's four tables.
 
     Rows that the tables repeat for a member's several ethnicities or PCPs give one loop.
     """
-    person, span = [MEMBER, *SNAPSHOT_KEY], [MEMBER, *SNAPSHOT_KEY, SPAN_START, PLAN]
+    person, span = list(PERSON), [*PERSON, SPAN_START, PLAN]
 
     def loop(name: str, text: Column, sequence: Column | int = 0) -> list[Column]:
         place = F.lit(sequence).cast("int")
         return [F.lit(name).alias("loop"), place.alias("sequence"), text.alias("text")]
 
-    members = keep_best(records, person, [F.asc_nulls_last("primary_ethnicity_code")])
+    ethnicities = records.select(*person, ETHNICITY).dropna(subset=ETHNICITY).distinct()
+    listed = top_k_per_key(ethnicities, person, [ETHNICITY], segments.MAX_ETHNICITIES, "place")
+    listed = listed.groupBy(person).agg(F.sort_array(F.collect_list(ETHNICITY)).alias("ethnicities"))
+    members = keep_best(records, person, [SPAN_START]).join(listed, person, "left")
     personal = [
         {"loop": "2000", "text": segments.member()},
         {"loop": "2100C", "text": segments.mailing_address()},
     ]
     use = F.col("language_use_indicator")
     spoken = languages.select(*person, use, "language_code").dropna(subset="language_code")
-    coverages = records.select(*span, SPAN_END, "maintenance_type_code")
+    coverages = lookup(_coverages(population), envelopes, list(SNAPSHOT_KEY))
 
     pcp = [name for name in records.columns if name.startswith("pcp_")]
     providers = records.select(*span, *pcp).dropna(how="all", subset=pcp)
@@ -58,36 +113,34 @@ def member_loops(records: DataFrame, languages: DataFrame, policies: DataFrame)
     provider_loop = loop("2310", segments.primary_care_provider(number), number)
     policy_loop = loop("2320", segments.other_insurance(), F.col("carrier_sequence"))
     loops = [
-        members.select(*person, "maintenance_type_code", rows_of(personal)),
+        members.select(*person, rows_of(personal)),
         spoken.distinct().select(*person, *loop("2100A", segments.language(), use)),
-        coverages.distinct().select(*span, *loop("2300", segments.coverage())),
+        coverages.select(*span, *loop("2300", segments.coverage())),
         providers.distinct().select(*span, *provider_loop),
         policies.distinct().select(*span, *policy_loop),
     ]
     return union_all(loops).dropna(subset="text")
 
 
+def _dealt(rows: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Add the number of the interchange that each row's member is dealt to."""
+    ranges = envelopes.select(*SNAPSHOT_KEY, "first", "files")
+    number = F.col("first") + F.pmod(F.xxhash64(MEMBER), "files")
+    numbered = lookup(rows, ranges, list(SNAPSHOT_KEY))
+    return numbered.select(*rows.columns, number.cast("int").alias("interchange"))
+
+
 def _enveloped(
-    loops: DataFrame,
-    numbers: Mapping[SnapshotId, range],
-    parties: segments.Parties,
-    created: datetime,
+    loops: DataFrame, envelopes: DataFrame, in_production: bool, created: datetime
 ) -> DataFrame:
     """Deal the loops into each snapshot's numbered interchanges, and add headers and trailers.
 
     These travel as blank rows with their file's loops, and are filled in from counts over the file.
     """
-    lot = F.xxhash64(MEMBER)
-    dealt = [
-        F.when(snapshot.matches(), F.pmod(lot, F.lit(len(own))).cast("int") + own.start)
-        for snapshot, own in numbers.items()
-    ]
-    body = loops.withColumns({"interchange": F.coalesce(*dealt), "section": F.lit(MEMBERS)})
-    ranges = [each._asdict() | {"first": own[0], "last": own[-1]} for each, own in numbers.items()]
-    blanks = (
-        constant_rows(loops.sparkSession, ranges)
-        .select(*SNAPSHOT_KEY, F.explode(F.sequence("first", "last")).alias("interchange"))
-        .withColumn("section", F.explode(F.lit([HEADER, TRAILER])))
+    body = _dealt(loops, envelopes).withColumn("section", F.lit(MEMBERS))
+    numbers = F.expr("sequence(first, first + files - 1)").cast("array<int>")
+    blanks = envelopes.withColumn("interchange", F.explode(numbers)).withColumn(
+        "section", F.explode(F.lit([HEADER, TRAILER]))
     )
 
     file = Window.partitionBy(*FILE_KEY).orderBy(*LOOP_ORDER)
@@ -95,10 +148,9 @@ def _enveloped(
     totals = {
         "members": F.count_if(F.col("loop") == "2000").over(file),
         "loop_segments": with_default(F.sum(segments.count_in("text")).over(file), default=0),
-        "is_full_file": F.count("maintenance_type_code").over(file) > 0,
     }
     text = (
-        F.when(F.col("section") == HEADER, segments.header(parties, created))
+        F.when(F.col("section") == HEADER, segments.header(in_production, created))
         .when(F.col("section") == TRAILER, segments.trailer())
         .otherwise(F.col("text"))
     )
@@ -142,37 +194,54 @@ def export_interchanges(
     parties: segments.Parties = segments.Parties(),
     members_per_file: int = MEMBERS_PER_FILE,
     first_control_number: int = 1,
+    partners: DataFrame | None = None,
 ) -> DataFrame:
     """Write the snapshots under ``path/files``, check them, and return their control totals.
 
-    The totals are read back from the files and kept in ``path/manifest``. A snapshot without
-    members gets one interchange without member loops, so that its recipient is not left waiting.
-    Each snapshot's interchanges are numbered from ``first_control_number``.
+    The totals are read back from the files and kept in ``path/manifest``, along with counts of what
+    was substituted or could not be sent. A snapshot without members gets one interchange without
+    member loops, so that its recipient is not left waiting. Each snapshot's interchanges are
+    numbered from ``first_control_number``. ``partners`` has a row for each feed with its own
+    parties, and ``parties`` stands in for whatever that lacks.
     """
     spark = warehouse.spark
     if not snapshots:
-        return control_totals(LINES.empty(spark))
+        zeros = dict.fromkeys([*DEPARTURES, "party_defaults_used"], F.lit(0).cast("long"))
+        return control_totals(LINES.empty(spark)).withColumns(zeros)
     warehouse.require_complete(*snapshots)
-    records, languages, policies = (
-        warehouse.read_snapshots(f"published_{name}", snapshots)
-        for name in ("span", "language", "other_insurance")
-    )
-    members = _by_snapshot(records, F.count_distinct(MEMBER))
-    numbers = {}
-    for snapshot in snapshots:
-        files = ceil(members.get(snapshot, 1) / members_per_file)
-        numbers[snapshot] = range(first_control_number, first_control_number + files)
-
-    (
-        _enveloped(member_loops(records, languages, policies), numbers, parties, created)
-        .sortWithinPartitions(*FILE_KEY, *LOOP_ORDER)
-        .select(*FILE_KEY, "text")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*FILE_KEY)
-        .text(f"{path}/files")
-    )
-
-    totals = store_table(control_totals(read_lines(spark, f"{path}/files")), f"{path}/manifest")
+    tables = [warehouse.read_snapshots(entity, snapshots) for entity in SNAPSHOT_TABLES]
+    population, records, languages, _ = tables
+    members = _by_snapshot(population, F.count_distinct(MEMBER))
+
+    planned = snapshot_table(
+        spark,
+        snapshots,
+        is_full_file=[warehouse.file_type(each) == codes.FULL_FILE for each in snapshots],
+        files=[ceil(members.get(each, 1) / members_per_file) for each in snapshots],
+        first=[first_control_number] * len(snapshots),
+    ).withColumn("maintenance_type_code", F.when(F.col("is_full_file"), codes.FULL_FILE_MAINTENANCE))
+    if partners is None:
+        partners = Table((), SOURCE_SCHEMAS["feed_partner"]).empty(spark)
+
+    with working_tables(spark) as store:
+        envelopes = store(
+            lookup(planned, partners, "feed_code").withColumns(segments.party_columns(parties))
+        )
+        (
+            _enveloped(member_loops(envelopes, *tables), envelopes, parties.in_production, created)
+            .sortWithinPartitions(*FILE_KEY, *LOOP_ORDER)
+            .select(*FILE_KEY, "text")
+            .write.option("maxRecordsPerFile", 0)
+            .partitionBy(*FILE_KEY)
+            .text(f"{path}/files")
+        )
+        departures = _dealt(_departures(population, records, languages), envelopes)
+        manifest = (
+            control_totals(read_lines(spark, f"{path}/files"))
+            .join(departures.groupBy(*FILE_KEY).agg(*map(total, DEPARTURES)), list(FILE_KEY), "left")
+            .join(envelopes.select(*SNAPSHOT_KEY, "party_defaults_used"), list(SNAPSHOT_KEY))
+        )
+        totals = store_table(manifest.fillna(0, list(DEPARTURES)), f"{path}/manifest")
     delivered = _by_snapshot(totals.where("balanced AND members > 0"), F.sum("members"))
     if delivered != members:
         raise ControlTotalError(f"Balanced files in {path} hold {delivered}, not {members}.")

@@ -30,4 +30,5 @@ def enrollment_interchange_export(spark: SparkSession, sf_dir: str) -> DataFrame
     refresh = report_refresh(spark, sf_dir)
     snapshots = load_and_publish_all(refresh)
     folder = new_folder(spark, "interchanges")
-    return export_interchanges(refresh.warehouse, snapshots, folder, created=refresh.now)
+    partners = refresh.extract.optional_table("feed_partner")
+    return export_interchanges(refresh.warehouse, snapshots, folder, refresh.now, partners=partners)

@@ -10,9 +10,9 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterline.codes import MEMBER, PLAN, SPAN_END, SPAN_START
+from rosterline.codes import MEMBER, PLAN
 from rosterline.conform.addresses import POSTAL_COLUMNS
-from rosterline.functions.text import fit_width, is_listed, with_default
+from rosterline.functions.text import clean_text, fit_width, is_listed, with_default
 
 IMPLEMENTATION = "005010X220A1"
 
@@ -23,10 +23,14 @@ RESERVED = ELEMENT + COMPONENT + REPEAT + TERMINATOR + "\r\n\t"
 # The maintenance type of a record that has none: a change.
 CHANGE = "001"
 
+# The standard lets a member's race or ethnicity repeat this often, and a name be this long.
+MAX_ETHNICITIES = 10
+NAME_WIDTH = 60
+
 
 @dataclass(frozen=True)
 class Parties:
-    """Who sends the interchange, for which sponsor and insurer. The defaults are placeholders."""
+    """The sender, sponsor and insurer of a feed without its own. The defaults are placeholders."""
 
     sender_id: str = "HEALTHPLAN"
     sponsor_name: str = "SPONSOR"
@@ -80,32 +84,57 @@ def _control_number() -> Column:
     return F.lpad(F.col("interchange").cast("string"), 9, "0")
 
 
+def party_columns(defaults: Parties) -> dict[str, Column]:
+    """The parties for ``header`` from a row of the partner table, and how many defaults they use.
+
+    A value that the format cannot carry gives way to the default, or a receiver to the feed's code.
+    """
+
+    def fitting(column: str, pattern: str) -> Column:
+        return F.when(F.trim(column).rlike(rf"\A{pattern}\z"), F.trim(column))
+
+    own = {name: fitting(name, "[A-Za-z0-9_.-]{2,15}") for name in ("sender_id", "receiver_id")}
+    for party in ("sponsor", "insurer"):
+        own[f"{party}_name"] = clean_text(_value(f"{party}_name"))
+        own[f"{party}_tax_id"] = fitting(f"{party}_tax_id", "[0-9]{9}")
+    fallbacks = vars(defaults) | {"receiver_id": fit_width(_value("feed_code"), 15)}
+    chosen = {name: with_default(value, default=fallbacks[name]) for name, value in own.items()}
+    return chosen | {"party_defaults_used": sum(v.isNull().cast("long") for v in own.values())}
+
+
 def count_in(column: str) -> Column:
     """The number of segments in a text."""
     return F.octet_length(column) - F.octet_length(F.replace(column, F.lit(TERMINATOR)))
 
 
-def header(parties: Parties, created: datetime) -> Column:
-    """The opening envelopes, for a row with a snapshot, an interchange and its totals."""
-    receiver = fit_width(_value("feed_code"), 15)
+def header(in_production: bool, created: datetime) -> Column:
+    """The opening envelopes, for a row with a snapshot, its parties, an interchange and totals."""
+
+    def party(role: str, name: str) -> Column:
+        cut = F.trim(fit_width(_value(f"{name}_name"), NAME_WIDTH))
+        return _segment("N1", role, cut, "FI", F.col(f"{name}_tax_id"))
+
+    sender, receiver = F.col("sender_id"), F.col("receiver_id")
     stamp, group = f"{created:%Y%m%d*%H%M}", F.col("interchange")
     action = F.when(F.col("is_full_file"), "4").otherwise("2")
     return _lines(
         _segment(
-            f"ISA*00*{'':10}*00*{'':10}*ZZ*{parties.sender_id:15.15}*ZZ",
+            f"ISA*00*{'':10}*00*{'':10}*ZZ",
+            F.rpad(sender, 15, " "),
+            "ZZ",
             F.rpad(receiver, 15, " "),
             f"{created:%y%m%d*%H%M}*{REPEAT}*00501",
             _control_number(),
-            f"0*{'P' if parties.in_production else 'T'}*{COMPONENT}",
+            f"0*{'P' if in_production else 'T'}*{COMPONENT}",
         ),
-        _segment("GS*BE", parties.sender_id, receiver, stamp, group, "X", IMPLEMENTATION),
+        _segment("GS*BE", sender, receiver, stamp, group, "X", IMPLEMENTATION),
         _segment("ST*834*0001", IMPLEMENTATION),
         _segment("BGN*00", _control_number(), f"{stamp}***", action),
         _segment("REF*38", _value("feed_code")),
         _date("007", "reference_date"),
         _segment("QTY*TO", F.col("members")),
-        _segment("N1*P5", _value(F.lit(parties.sponsor_name)), "FI", parties.sponsor_tax_id),
-        _segment("N1*IN", _value(F.lit(parties.insurer_name)), "FI", parties.insurer_tax_id),
+        party("P5", "sponsor"),
+        party("IN", "insurer"),
     )
 
 
@@ -125,7 +154,9 @@ def trailer() -> Column:
 def member() -> Column:
     """Loops 2000 and 2100A up to the languages: the member's ids, name, home and demographics."""
     gender = F.when(is_listed("gender_code", ("F", "M")), F.col("gender_code")).otherwise("U")
-    ethnicity = F.concat(F.lit(f"{COMPONENT}RET{COMPONENT}"), _value("primary_ethnicity_code"))
+    coded = F.transform(
+        "ethnicities", lambda code: F.concat(F.lit(f"{COMPONENT}RET{COMPONENT}"), _value(code))
+    )
     names = ("last_name", "first_name", "middle_name", "name_prefix", "name_suffix")
 
     def dated(column: str) -> list[Column]:
@@ -148,7 +179,7 @@ def member() -> Column:
         _segment("NM1*IL*1", *map(_value, names)),
         _segment("PER*IP**TE", _value("phone_number"), about="phone_number"),
         *_address(""),
-        _segment("DMG", *dated("birth_date"), gender, "", ethnicity),
+        _segment("DMG", *dated("birth_date"), gender, "", F.array_join(coded, REPEAT)),
     )
 
 
@@ -168,8 +199,8 @@ def coverage() -> Column:
     """Loop 2300: a plan with its first and last day."""
     return _lines(
         _segment("HD", _maintenance_type(), "*HLT", _value(PLAN)),
-        _date("348", SPAN_START),
-        _date("349", SPAN_END),
+        _date("348", "begin_date"),
+        _date("349", "end_date"),
     )
 
 

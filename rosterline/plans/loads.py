@@ -72,7 +72,7 @@ def run_core_load(refresh: Refresh, row_limit: int = 0) -> CoreReport:
             warehouse.clear(outdated)
         origin = f"a trial on {refresh.origin}" if row_limit > 0 else refresh.origin
         for identifier, entity in sizes:
-            warehouse.make_live(entity, {entity: identifier}, origin)
+            warehouse.make_live(entity, {entity: identifier}, {"origin": origin})
         batch.succeed(sizes)
 
     measures = {

@@ -1,6 +1,6 @@
 """Publishing snapshots from the stored conformed tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import batched
 
@@ -44,10 +44,13 @@ def draft_snapshot(refresh: Refresh) -> OutboundTables:
 class Release:
     """New rows for some snapshots, which replace the live ones only when all have been stored."""
 
-    def __init__(self, warehouse: Warehouse, batch: Batch, snapshots: Sequence[SnapshotId]):
+    def __init__(
+        self, warehouse: Warehouse, batch: Batch, file_types: Mapping[SnapshotId, str | None]
+    ):
         self._warehouse = warehouse
         self._batch = batch
-        self._sizes: dict[SnapshotId, dict[Run, int]] = {snapshot: {} for snapshot in snapshots}
+        self._file_types = file_types
+        self._sizes: dict[SnapshotId, dict[Run, int]] = {snapshot: {} for snapshot in file_types}
 
     def store(self, entity: str, rows: DataFrame) -> DataFrame:
         """Write one table's rows, each snapshot's under a run of its own, and read them back."""
@@ -60,7 +63,8 @@ class Release:
     def go_live(self) -> None:
         """Replace each snapshot, in all its tables at once, and only then log its runs' success."""
         for snapshot, sizes in self._sizes.items():
-            self._warehouse.make_live(snapshot, {run.entity: run.identifier for run in sizes})
+            runs = {run.entity: run.identifier for run in sizes}
+            self._warehouse.make_live(snapshot, runs, {"file_type": self._file_types[snapshot]})
             self._batch.succeed(sizes)
 
 
@@ -90,7 +94,8 @@ def publish_editions(
         parts = MemberParts(model, store) if len(editions) > per_pass else MemberParts(model)
         candidates = parts.keep(candidate_spans(model))
         for together in batched(editions, per_pass):
-            release = Release(warehouse, batch, [edition.snapshot for edition in together])
+            file_types = {edition.snapshot: edition.feed.file_type for edition in together}
+            release = Release(warehouse, batch, file_types)
             admitted = admit_spans(together, candidates, model.assignment)
             tables = OutboundTables(parts, release.store("population", admitted), together)
             _store_records(release, tables)

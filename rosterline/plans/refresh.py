@@ -78,7 +78,7 @@ class Refresh:
         """Replace a conformed table under a run of its own, and return the stored table."""
         run = batch.open(entity, self.reference_date)
         size = self.warehouse.write(entity, rows, run.identifier)
-        self.warehouse.make_live(entity, {entity: run.identifier}, self.origin)
+        self.warehouse.make_live(entity, {entity: run.identifier}, {"origin": self.origin})
         batch.succeed({run: size})
         return self.warehouse.read(entity)
 

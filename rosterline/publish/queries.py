@@ -27,10 +27,11 @@ def _publish(
     spark: SparkSession, sf_dir: str, entity: str, build: Callable[[OutboundTables], DataFrame]
 ) -> DataFrame:
     refresh = report_refresh(spark, sf_dir)
-    rows = build(draft_snapshot(refresh))
+    draft = draft_snapshot(refresh)
+    file_type = draft.editions[0].feed.file_type if draft.editions else None
     with refresh.batch([entity]) as batch:
-        release = Release(refresh.warehouse, batch, [refresh.snapshot])
-        stored = release.store(entity, rows)
+        release = Release(refresh.warehouse, batch, {refresh.snapshot: file_type})
+        stored = release.store(entity, build(draft))
         release.go_live()
     return stored.drop(RUN_STAMP)
 

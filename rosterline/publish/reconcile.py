@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rosterline.codes import MEMBER, SNAPSHOT_KEY, SPAN_END, SPAN_START
 from rosterline.conform.model import Model
 from rosterline.functions.numbers import safe_ratio, total
-from rosterline.operators.reshape import constant_rows, union_all
+from rosterline.operators.reshape import union_all
 from rosterline.publish.members import at_least_one, child_counts, repeating_children
-from rosterline.sources.warehouse import SnapshotId, Warehouse
+from rosterline.sources.warehouse import SnapshotId, Warehouse, snapshot_table
 
 
 def snapshot_sizes(warehouse: Warehouse, snapshots: Sequence[SnapshotId]) -> DataFrame:
@@ -28,12 +28,10 @@ def snapshot_sizes(warehouse: Warehouse, snapshots: Sequence[SnapshotId]) -> Dat
         "language_rows": "published_language",
         "insurance_rows": "published_other_insurance",
     }
-    parts = [per_member]
+    parts = [per_member, snapshot_table(warehouse.spark, snapshots)]
     for column, entity in children.items():
         rows = warehouse.read_snapshots(entity, snapshots)
         parts.append(rows.select(*SNAPSHOT_KEY, F.lit(1).alias(column)))
-    if snapshots:
-        parts.append(constant_rows(warehouse.spark, [each._asdict() for each in snapshots]))
     return (
         union_all(parts)
         .groupBy(*SNAPSHOT_KEY)

@@ -99,7 +99,7 @@ class OutboundTables:
 
         insurance_rows = _repeats() * F.least("policies", F.lit(codes.POLICIES_PER_RECORD))
         has_insurance_rows = (F.col("policies") > 0) & F.col(SPAN_START).isNotNull()
-        full_files = [edition for edition in self.editions if edition.feed.file_type == "FULL"]
+        full_files = [each for each in self.editions if each.feed.file_type == codes.FULL_FILE]
         in_full_file = any_of(edition.snapshot.matches() for edition in full_files)
         fields = {
             "member_status_code": F.lit(codes.ACTIVE_STATUS),

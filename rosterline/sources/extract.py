@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterline.sources.files import Location
 from rosterline.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -23,6 +24,11 @@ class Extract:
             self._scans[name] = reader.parquet(f"{self.root}/{name}.parquet")
         return self._scans[name]
 
+    def optional_table(self, name: str) -> DataFrame | None:
+        """A source that an extract may lack."""
+        exists = Location(self.spark, f"{self.root}/{name}.parquet").exists()
+        return self.table(name) if exists else None
+
     def details(self, kind: str) -> DataFrame:
         """Member details of one kind: LANGUAGE, ETHNICITY, CONTACT or UDT (named attributes)."""
         return self.table("member_detail").where(F.col("detail_kind") == kind)

@@ -77,4 +77,12 @@ SOURCE_SCHEMAS = {
         run_identifier bigint, entity_name string, reference_date date, feed_code string,
         started_at timestamp_ntz, finished_at timestamp_ntz, status_code string,
         rows_loaded_count bigint, halt_reason string""",
+    "plan_selection_receipt": """
+        receipt_oid bigint, member_plan_sel_hist_fact_key bigint, stated_at timestamp_ntz""",
+    "recipient_roster": """
+        roster_oid bigint, feed_code string, reference_date date, member_id string, plan_id string,
+        start_date date, end_date date""",
+    "feed_partner": """
+        feed_code string, sender_id string, receiver_id string, sponsor_name string,
+        sponsor_tax_id string, insurer_name string, insurer_tax_id string""",
 }

@@ -5,6 +5,7 @@ from datetime import date
 from typing import NamedTuple
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,17 @@ class SnapshotId(NamedTuple):
         return same_date & (F.col("feed_code") == self.feed_code)
 
 
+def snapshot_table(
+    spark: SparkSession, snapshots: Sequence[SnapshotId], **columns: Sequence
+) -> DataFrame:
+    """A row per snapshot with its key, and with its value from each further column."""
+    keys = {
+        "reference_date": pa.array([each.reference_date for each in snapshots], pa.date32()),
+        "feed_code": pa.array([each.feed_code for each in snapshots], pa.string()),
+    }
+    return spark.createDataFrame(pa.table(keys | columns))
+
+
 class Warehouse:
     """Parquet tables under one root, partitioned by the run that wrote each row.
 
@@ -63,13 +75,23 @@ class Warehouse:
 
     def origin(self, entity: str) -> str | None:
         """What a conformed table's live rows were loaded from, if their job said so."""
-        return self._state(entity)["origin"]
+        return self._state(entity).get("origin")
+
+    def file_type(self, snapshot: SnapshotId) -> str | None:
+        """The file type that the feed had when the live snapshot was published."""
+        return self._state(snapshot).get("file_type")
 
     def make_live(
-        self, subject: str | SnapshotId, runs: Mapping[str, int], origin: str | None = None
+        self,
+        subject: str | SnapshotId,
+        runs: Mapping[str, int],
+        facts: Mapping[str, str | None] | None = None,
     ) -> None:
-        """Switch a conformed table, or all tables of a snapshot at once, to these runs."""
-        self._state_file(subject).write_json({"runs": runs, "origin": origin})
+        """Switch a conformed table, or all tables of a snapshot at once, to these runs.
+
+        ``facts`` are kept with the switch: a table's origin, or a snapshot's file_type.
+        """
+        self._state_file(subject).write_json({"runs": runs, **(facts or {})})
 
     def clear(self, subject: str | SnapshotId) -> None:
         """Make a conformed table or a snapshot empty."""
@@ -150,7 +172,7 @@ class Warehouse:
         return reader.parquet(*[f"{path}/{name}" for name in partitions]).selectExpr(*table.columns)
 
     def _state(self, subject: str | SnapshotId) -> dict:
-        return self._state_file(subject).read_json() or {"runs": {}, "origin": None}
+        return self._state_file(subject).read_json() or {"runs": {}}
 
     def _state_file(self, subject: str | SnapshotId) -> Location:
         name = subject.folder if isinstance(subject, SnapshotId) else subject

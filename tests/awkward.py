@@ -130,7 +130,7 @@ def _run_log(draw: Draw) -> list[dict]:
 
 
 def awkward_tables(seed: int, members: int = 90) -> dict[str, list[dict]]:
-    """All twelve sources. The first member holds about a third of the versions and the spans."""
+    """All sources. The first member holds about a third of the versions and the spans."""
     draw = Draw(seed)
     ids = [f"M{number:03}" for number in range(members)] + ["", "m001", "M𝔘5", "M～0"]
 
@@ -265,4 +265,35 @@ def awkward_tables(seed: int, members: int = 90) -> dict[str, list[dict]]:
         row | {"xwalk_name": draw.pick("COUNTY", "LANGUAGE")} for row in crosswalks
     ]
     repeated = {name: draw.with_repeats(rows) for name, rows in tables.items()}
-    return repeated | {"publication_feed": _feeds(draw), "load_run": _run_log(draw)}
+    feeds = _feeds(draw)
+    unique = {"publication_feed": feeds, "load_run": _run_log(draw)}
+    return repeated | unique | _from_partners(draw, feeds, tables["plan_selection"])
+
+
+def _from_partners(draw: Draw, feeds: list[dict], selections: list[dict]) -> dict[str, list[dict]]:
+    """Receipts of plan selections, rosters that copy some of them carelessly, and parties."""
+    codes = [feed["feed_code"] for feed in feeds]
+    receipts = draw.table(
+        "plan_selection_receipt",
+        len(selections),
+        member_plan_sel_hist_fact_key=[None, *range(len(selections) + 9)],
+    )
+    roster = []
+    for number, stated in enumerate(draw.choices(selections, k=len(selections) * 2)):
+        start, end = stated["member_plan_start_date"], stated["member_plan_end_date"]
+        row = {
+            "roster_oid": number,
+            "feed_code": draw.pick(*codes[:3], *codes[:6], None),
+            "reference_date": draw.pick(*[date(2026, 9, 1)] * 6, date(2026, 8, 1), None),
+            "member_id": stated["member_hcc_id"],
+            "plan_id": stated["benefit_plan_hcc_id"],
+            "start_date": start and start.date(),
+            "end_date": end and end.date() - timedelta(days=draw.pick(1, 1, 1, 0)),
+        }
+        roster.append(row)
+    partners = draw.table("feed_partner", 5, receiver_id=["R1", " R2 ", "not agreed yet", None])
+    return {
+        "plan_selection_receipt": draw.with_repeats(receipts),
+        "recipient_roster": draw.with_repeats(roster),
+        "feed_partner": [row | {"feed_code": code} for row, code in zip(partners, codes)],
+    }

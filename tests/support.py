@@ -38,7 +38,7 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Mapping | tuple]) -> Dat
 
 
 def write_extract(folder: Path, **tables: list[Mapping]) -> str:
-    """Write all twelve sources; those that are not given are empty."""
+    """Write all sources; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, ddl in SOURCE_SCHEMAS.items():
         pq.write_table(arrow_table(ddl, tables.get(name, [])), folder / f"{name}.parquet")

@@ -3,22 +3,23 @@
 import json
 import re
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from rosterline.codes import MEMBER, PLAN, SPAN_END, SPAN_START
+from rosterline.codes import MEMBER, PLAN, PLAUSIBLE_FROM, PLAUSIBLE_TO, SPAN_END, SPAN_START
 from rosterline.eligibility.feeds import Edition
 from rosterline.exports import ControlTotalError, documents
 from rosterline.exports.interchange import control_totals, export_interchanges, read_lines
 from rosterline.exports.queries import enrollment_interchange_export
-from rosterline.plans.cycle import run_loads
+from rosterline.plans.cycle import load_and_publish_all, run_loads
 from rosterline.plans.publication import publish_editions
 from rosterline.plans.refresh import report_refresh
 from rosterline.sources.warehouse import SnapshotId, UnfinishedTableError
 from rosterline.sql_definitions import self_contained, sql_for
-from tests.support import assert_matches_sql, assert_same_rows, run_sql
+from tests import rows
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_extract
 
 CREATED = datetime(2026, 9, 2, 7, 5)
 
@@ -30,7 +31,7 @@ GROUP BY ALL
 
 # The order of segments in an 834 transaction, as far as the library fills it.
 ADDRESS = "(N3 )?(N4 )?"
-COVERAGE = f"HD (DTP ){{0,2}}(LX NM1 {ADDRESS}(PER )?)*(COB (DTP ){{0,2}}(NM1 )?){{0,5}}"
+COVERAGE = f"HD (DTP ){{1,2}}(LX NM1 {ADDRESS}(PER )?)*(COB (DTP ){{0,2}}(NM1 )?){{0,5}}"
 PERSON = f"INS (REF ){{1,3}}NM1 (PER )?{ADDRESS}DMG (LUI ){{0,2}}(NM1 {ADDRESS})?({COVERAGE})+"
 INTERCHANGE = re.compile(f"ISA GS ST BGN REF DTP QTY N1 N1 ({PERSON})*SE GE IEA")
 
@@ -48,8 +49,9 @@ def refresh(spark, awkward_extract):
 def delivery(refresh, tmp_path_factory):
     folder = tmp_path_factory.mktemp("x12")
     snapshots = [refresh.snapshot, SnapshotId(refresh.reference_date, "EMPTY")]
+    partners = refresh.extract.table("feed_partner")
     totals = export_interchanges(
-        refresh.warehouse, snapshots, str(folder), CREATED, members_per_file=10
+        refresh.warehouse, snapshots, str(folder), CREATED, members_per_file=10, partners=partners
     )
     return folder, totals.collect()
 
@@ -92,13 +94,68 @@ def test_the_files_hold_every_coverage_and_policy_once_and_in_order(refresh, del
                 policies.append((*list(coverages[-1].values())[:3], elements[1] or None))
         assert members == sorted(set(members))
 
-    def published(entity, *columns):
-        rows = refresh.warehouse.read_snapshots(entity, [refresh.snapshot])
-        return rows.selectExpr(MEMBER, f"trim({PLAN})", SPAN_START, *columns).distinct()
-
+    def published(entity):
+        return refresh.warehouse.read_snapshots(entity, [refresh.snapshot]).distinct().collect()
+
+    expected = {}
+    for row in published("population"):
+        dates = ("pub_start_date", "pub_end_date") if row.pub_start_date else (SPAN_START, SPAN_END)
+        begin, end = (row[name] for name in dates)
+        last_day = end - timedelta(days=1) if end and PLAUSIBLE_FROM <= end <= PLAUSIBLE_TO else None
+        key = row[MEMBER], row[PLAN], row.pub_start_date
+        expected[key] = row[MEMBER], row[PLAN].strip(" "), begin, last_day
+    insured = [
+        (*expected[row[MEMBER], row[PLAN], row[SPAN_START]][:3], row.cob_policy_identifier)
+        for row in published("published_other_insurance")
+    ]
     assert policies
-    assert_same_rows([row.values() for row in coverages], published("published_span", SPAN_END))
-    assert_same_rows(policies, published("published_other_insurance", "cob_policy_identifier"))
+    assert_same_rows([row.values() for row in coverages], expected.values())
+    assert_same_rows(policies, insured)
+
+
+def test_files_can_be_applied_and_the_manifest_tells_what_that_took(spark, tmp_path):
+    ethnicities = [(1, "E1"), (1, "E2"), *((2, f"X{number:02}") for number in range(12))]
+    details = [rows.detail(key, "ETHNICITY", ethnicity_code=code) for key, code in ethnicities]
+    # The parties are made up for the test.
+    partner = {"feed_code": "MAIN_M", "sender_id": " PLAN1 ", "receiver_id": "to be agreed later"}
+    partner |= {"sponsor_name": "Aid*Office", "sponsor_tax_id": "000000017"}
+    source = write_extract(
+        tmp_path / "extract",
+        publication_feed=[
+            rows.feed(),
+            rows.feed("007", file_type="CHANGE", eligibility_date_source="DENTAL"),
+        ],
+        feed_partner=[partner],
+        member_history=[rows.member(1), rows.member(2)],
+        plan_selection=[
+            rows.selection(1, "2026-01-01", "2999-01-01"),
+            rows.selection(2, "2026-02-01", "2026-07-01"),
+        ],
+        member_provider=[rows.assignment(1, "2026-03-01", relationship="DENTAL")],
+        member_detail=[*details, rows.detail(1, "LANGUAGE", spoken_lang="Alphan")],
+    )
+    refresh = report_refresh(spark, source)
+    snapshots, partners = load_and_publish_all(refresh), refresh.extract.table("feed_partner")
+    manifest = export_interchanges(
+        refresh.warehouse, snapshots, str(tmp_path), CREATED, partners=partners
+    )
+
+    def lines(feed_code, prefix):
+        [segments] = interchanges(tmp_path, feed_code)
+        return [line for line in map("*".join, segments) if line.startswith(prefix)]
+
+    ended = ["DTP*348*D8*20260201", "DTP*349*D8*20260630"]
+    assert lines("MAIN_M", "DTP*34") == ["DTP*348*D8*20260101", *ended]
+    assert lines("007", "DTP*34") == ["DTP*348*D8*20260301", *ended]
+    assert [lines(code, "BGN")[0][-1] for code in ("MAIN_M", "007")] == ["4", "2"]
+    both, many = lines("MAIN_M", "DMG")
+    assert (both, many.count(":RET:")) == ("DMG***U**:RET:E1^:RET:E2", 10)
+    assert lines("MAIN_M", "GS*BE*PLAN1*MAIN_M*") and lines("007", "GS*BE*HEALTHPLAN*007*")
+    assert lines("MAIN_M", "N1*P5") == ["N1*P5*Aid Office*FI*000000017"]
+    assert_same_rows(
+        manifest.select("feed_code", *manifest.columns[-5:]),
+        [("MAIN_M", 0, 1, 1, 2, 3), ("007", 1, 0, 1, 2, 6)],
+    )
 
 
 def test_every_active_feed_is_delivered_with_its_whole_population(spark, small_extract):
@@ -107,9 +164,10 @@ def test_every_active_feed_is_delivered_with_its_whole_population(spark, small_e
     assert_same_rows(totals.groupBy("feed_code").sum("members", "coverages"), expected)
 
 
-def test_a_feed_without_members_still_gets_its_envelopes(delivery):
+def test_a_full_feed_without_members_is_sent_as_an_empty_full_file(delivery):
     [segments] = interchanges(delivery[0], "EMPTY")
     assert ["QTY", "TO", "0"] in segments
+    assert [segment[-1] for segment in segments if segment[0] == "BGN"] == ["4"]
 
 
 def test_a_lost_segment_unbalances_a_file(spark, delivery, tmp_path):
