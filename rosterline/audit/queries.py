@@ -1,5 +1,7 @@
 """Ready-made queries over the extract's log of earlier refreshes."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,15 +46,19 @@ def refresh_cycle_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fail_open_runs(
-    spark: SparkSession, sf_dir: str, reason: str = "Source connection lost."
+    spark: SparkSession,
+    sf_dir: str,
+    as_of: date = REPORT_DAY,
+    reason: str = "Source connection lost.",
+    now: datetime = EXTRACT_TIME,
 ) -> DataFrame:
-    """The stored log after failing the open runs of the batch that began on the reporting day."""
+    """The stored log after failing the open runs of the batch that began on the chosen day."""
     runs = _log(spark, sf_dir)
-    first_of_batch = runs.where(F.col("started_at") >= REPORT_DAY).agg(F.min(RUN)).scalar()
-    return _stored(states.mark_failed_runs(runs, first_of_batch, reason, EXTRACT_TIME))
+    first_of_batch = runs.where(F.col("started_at") >= as_of).agg(F.min(RUN)).scalar()
+    return _stored(states.mark_failed_runs(runs, first_of_batch, reason, now))
 
 
-def abandon_stale_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+def abandon_stale_runs(spark: SparkSession, sf_dir: str, now: datetime = EXTRACT_TIME) -> DataFrame:
     """The stored log after abandoning stale runs, marking the open runs that still block a load."""
-    runs = _stored(states.mark_stale_runs(_log(spark, sf_dir), EXTRACT_TIME))
+    runs = _stored(states.mark_stale_runs(_log(spark, sf_dir), now))
     return runs.withColumn("blocks_new_load", states.has_status(states.RUNNING))

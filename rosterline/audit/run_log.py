@@ -121,7 +121,8 @@ class Batch:
         """Log that work on an entity has begun, with a run per (reference date, feed code)."""
         with self._lock:
             runs = [Run(self._next_run + place, entity) for place in range(len(subjects))]
-            shared = {"entity_name": entity, "started_at": self._log.clock(), "status_code": RUNNING}
+            now = self._log.clock()
+            shared = {"entity_name": entity, "started_at": now, "status_code": RUNNING}
             events = [
                 shared | {RUN: run.identifier, "reference_date": day, "feed_code": feed_code}
                 for run, (day, feed_code) in zip(runs, subjects)

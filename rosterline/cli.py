@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterline.audit.reports import describe_runs, is_recent
 from rosterline.catalog import ready_made_queries
 from rosterline.conform.model import source_model
+from rosterline.defaults import REPORT_FEED
 from rosterline.errors import JobRefused
 from rosterline.exports import documents
 from rosterline.exports.interchange import export_interchanges
@@ -132,7 +133,12 @@ def _chosen_for(function: Callable, options: Options, *names: str) -> dict[str,
 
 def query(spark: SparkSession, options: Options) -> Reports:
     """Run a ready-made query on an extract."""
-    result = ready_made_queries()[options.name](spark, options.source)
+    function = ready_made_queries()[options.name]
+    accepted = inspect.signature(function).parameters
+    present = {"as_of": date.today(), "now": datetime.now()}
+    chosen = {name: value for name, value in present.items() if name in accepted}
+    chosen |= _chosen_for(function, options, *QUERY_OPTIONS)
+    result = function(spark, options.source, **chosen)
     return [store_table(result, options.output) if options.output else result]
 
 
@@ -165,6 +171,19 @@ REFRESH_OPTIONS = {
     "window": {"type": date.fromisoformat, "nargs": 2, "help": "first and last accepted date"},
 }
 
+# The options that set a query's parameter of the same name.
+QUERY_OPTIONS = {
+    "as_of": REFRESH_OPTIONS["as_of"],
+    "feed": {"help": f"code of the feed; default: {REPORT_FEED}"},
+    "now": {"type": datetime.fromisoformat, "help": "time at which runs are closed; default: now"},
+    "bounds": {"type": date.fromisoformat, "nargs": 2, "help": "first and last real day"},
+}
+
+
+def _add_options(command: argparse.ArgumentParser, options: dict[str, dict]) -> None:
+    for name, details in options.items():
+        command.add_argument(f"--{name.replace('_', '-')}", **details)
+
 
 def _run_job(job: Job, spark: SparkSession, options: Options) -> Reports:
     chosen = {name: getattr(options, name) for name in REFRESH_OPTIONS}
@@ -190,8 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--source", required=True, help="folder of the source tables")
         command.add_argument("--warehouse", required=True, help="folder of the stored tables")
         command.add_argument("--feed", required=job is not publish_all, help="code of the feed")
-        for name, details in REFRESH_OPTIONS.items():
-            command.add_argument(f"--{name.replace('_', '-')}", **details)
+        _add_options(command, REFRESH_OPTIONS)
         return command
 
     add_job(cycle).add_argument("--resume", action="store_true", help="keep the finished loads")
@@ -228,6 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     command.add_argument("--source", required=True, help="folder of the source tables")
     command.add_argument("--output", help="a new folder to store the whole result in, as Parquet")
+    _add_options(command, QUERY_OPTIONS)
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 

@@ -3,6 +3,8 @@
 Each load writes its table to a new warehouse under a logged run, and returns the stored rows.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.codes import RUN_STAMP
@@ -12,81 +14,83 @@ from rosterline.plans.refresh import report_refresh
 from rosterline.sources.extract import Extract
 
 
-def _load(spark: SparkSession, sf_dir: str, entity: str) -> DataFrame:
-    refresh = report_refresh(spark, sf_dir)
+def _load(spark: SparkSession, sf_dir: str, as_of: date, entity: str) -> DataFrame:
+    refresh = report_refresh(spark, sf_dir, as_of)
     with refresh.batch([entity]) as batch:
         return refresh.store(batch, entity, refresh.model().table(entity)).drop(RUN_STAMP)
 
 
-def load_hcp(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_hcp(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The county crosswalk, reduced to one row per county plan code."""
-    return _load(spark, sf_dir, "hcp")
+    return _load(spark, sf_dir, as_of, "hcp")
 
 
-def load_member(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The one cleaned version of each member that holds on the reporting day."""
-    return _load(spark, sf_dir, "member")
+def load_member(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """The one cleaned version of each member that holds on the chosen day."""
+    return _load(spark, sf_dir, as_of, "member")
 
 
-def load_span(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_span(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """One coverage span per member, plan and start day, with an exclusive end."""
-    return _load(spark, sf_dir, "span")
+    return _load(spark, sf_dir, as_of, "span")
 
 
-def load_address(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_address(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Each member's best address of each type, with the county of the member's plan code."""
-    return _load(spark, sf_dir, "address")
+    return _load(spark, sf_dir, as_of, "address")
 
 
-def load_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_language(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Members' spoken and written languages, named as the crosswalk names them."""
-    return _load(spark, sf_dir, "language")
+    return _load(spark, sf_dir, as_of, "language")
 
 
-def load_ethnicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_ethnicity(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """One row per member and ethnicity code."""
-    return _load(spark, sf_dir, "ethnicity")
+    return _load(spark, sf_dir, as_of, "ethnicity")
 
 
-def load_identifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_identifier(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Each member's newest identifier of each type and start day."""
-    return _load(spark, sf_dir, "identifier")
+    return _load(spark, sf_dir, as_of, "identifier")
 
 
-def load_contact(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_contact(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Each member's newest phone of each type."""
-    return _load(spark, sf_dir, "contact")
+    return _load(spark, sf_dir, as_of, "contact")
 
 
-def load_provider(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_provider(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Members' current provider assignments, with supplier details and practice address."""
-    return _load(spark, sf_dir, "provider")
+    return _load(spark, sf_dir, as_of, "provider")
 
 
-def load_attribute(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_attribute(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The newest value of each named attribute of each member."""
-    return _load(spark, sf_dir, "attribute")
+    return _load(spark, sf_dir, as_of, "attribute")
 
 
-def load_compliance_program(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_compliance_program(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """Members' current program memberships."""
-    return _load(spark, sf_dir, "compliance_program")
+    return _load(spark, sf_dir, as_of, "compliance_program")
 
 
-def load_other_insurance(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_other_insurance(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """One current row per member and policy with another insurer."""
-    return _load(spark, sf_dir, "other_insurance")
+    return _load(spark, sf_dir, as_of, "other_insurance")
 
 
-def supplier_directory(spark: SparkSession, sf_dir: str) -> DataFrame:
+def supplier_directory(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Each supplier's unexpired name, national provider number and contact."""
-    return directories.suppliers(Extract(spark, sf_dir).table("supplier_history"), REPORT_DAY)
+    return directories.suppliers(Extract(spark, sf_dir).table("supplier_history"), as_of)
 
 
-def practice_address(spark: SparkSession, sf_dir: str) -> DataFrame:
+def practice_address(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Each supplier location's current practice address."""
     table = Extract(spark, sf_dir).table
-    return directories.practices(table("supplier_history"), table("postal_address"), REPORT_DAY)
+    return directories.practices(table("supplier_history"), table("postal_address"), as_of)
 
 
 def carrier_directory(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ready-made coverage reports, straight from the sources, up to the reporting day."""
+"""Ready-made coverage reports, straight from the sources, up to the chosen day."""
 
 from datetime import date
 
@@ -6,73 +6,80 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.conform.model import source_model
 from rosterline.coverage import care, overpayments, periods, trends
-from rosterline.defaults import REPORT_DAY, YEAR_BEFORE
+from rosterline.defaults import REPORT_DAY
+from rosterline.functions.dates import year_before
 from rosterline.identity.clusters import clusters_by_client_number
 
 
-def continuous_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def continuous_coverage(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Each member's unbroken periods of coverage, and the gaps between them."""
-    return periods.describe_periods(source_model(spark, sf_dir).span)
+    return periods.describe_periods(source_model(spark, sf_dir, as_of).span)
 
 
-def continuous_enrollment_measure(spark: SparkSession, sf_dir: str) -> DataFrame:
+def continuous_enrollment_measure(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """Who was enrolled throughout last calendar year, allowing one gap of up to 45 days."""
-    return periods.continuous_enrollment(source_model(spark, sf_dir).span, YEAR_BEFORE.year)
+    return periods.continuous_enrollment(source_model(spark, sf_dir, as_of).span, as_of.year - 1)
 
 
-def overlapping_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+def overlapping_spans(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The pairs of spans that cover the same member on the same days."""
-    return periods.span_overlaps(source_model(spark, sf_dir).span)
+    return periods.span_overlaps(source_model(spark, sf_dir, as_of).span)
 
 
-def plan_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def plan_transitions(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Members' moves from one plan to the next, and how often coverage breaks in between."""
-    return periods.transitions_between_plans(source_model(spark, sf_dir).span)
+    return periods.transitions_between_plans(source_model(spark, sf_dir, as_of).span)
 
 
-def member_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+def member_months(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Covered members and days per month of this year and last, by county plan code and plan."""
-    model = source_model(spark, sf_dir)
-    first_month = date(YEAR_BEFORE.year, 1, 1)
-    return trends.monthly_coverage(model.span, model.member, first_month, REPORT_DAY)
+    model = source_model(spark, sf_dir, as_of)
+    first_month = date(as_of.year - 1, 1, 1)
+    return trends.monthly_coverage(model.span, model.member, first_month, as_of)
 
 
-def daily_enrollment_churn(spark: SparkSession, sf_dir: str) -> DataFrame:
+def daily_enrollment_churn(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """A year of covered, new, returning and leaving members, per day and county plan code."""
-    model = source_model(spark, sf_dir)
-    return trends.daily_churn(model.span, model.member, YEAR_BEFORE, REPORT_DAY)
+    model = source_model(spark, sf_dir, as_of)
+    return trends.daily_churn(model.span, model.member, year_before(as_of), as_of)
 
 
-def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """How many of each month's newly covered members are covered in the two years that follow."""
-    return trends.retention_by_cohort(source_model(spark, sf_dir).span, REPORT_DAY)
+    return trends.retention_by_cohort(source_model(spark, sf_dir, as_of).span, as_of)
 
 
-def pcp_panel_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def pcp_panel_sizes(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The covered members of each primary care supplier, ranked within its network."""
-    model = source_model(spark, sf_dir)
-    return care.panel_sizes(model.assignment, model.span, REPORT_DAY)
+    model = source_model(spark, sf_dir, as_of)
+    return care.panel_sizes(model.assignment, model.span, as_of)
 
 
-def days_without_pcp(spark: SparkSession, sf_dir: str) -> DataFrame:
+def days_without_pcp(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The stretches of the past year in which a covered member had no real primary care."""
-    model = source_model(spark, sf_dir)
-    return care.gaps_in_primary_care(model.assignment, model.span, YEAR_BEFORE, REPORT_DAY)
+    model = source_model(spark, sf_dir, as_of)
+    return care.gaps_in_primary_care(model.assignment, model.span, year_before(as_of), as_of)
 
 
-def other_insurance_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+def other_insurance_overlap(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """The days on which a member had both plan coverage and an outside policy."""
-    model = source_model(spark, sf_dir)
-    return care.dual_coverage(model.other_insurance, model.span, REPORT_DAY)
+    model = source_model(spark, sf_dir, as_of)
+    return care.dual_coverage(model.other_insurance, model.span, as_of)
 
 
-def coverage_after_death(spark: SparkSession, sf_dir: str) -> DataFrame:
+def coverage_after_death(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The members whose coverage ran on after their death, and for how many days."""
-    model = source_model(spark, sf_dir)
-    return overpayments.covered_after_death(model.span, model.roster, REPORT_DAY)
+    model = source_model(spark, sf_dir, as_of)
+    return overpayments.covered_after_death(model.span, model.roster, as_of)
 
 
-def duplicate_coverage_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+def duplicate_coverage_days(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """The days on which several records with one client number were covered at the same time."""
-    model = source_model(spark, sf_dir)
-    return overpayments.covered_twice(model.span, clusters_by_client_number(model), REPORT_DAY)
+    model = source_model(spark, sf_dir, as_of)
+    return overpayments.covered_twice(model.span, clusters_by_client_number(model), as_of)

@@ -3,6 +3,5 @@
 from datetime import date, datetime
 
 REPORT_DAY = date(2026, 9, 1)
-YEAR_BEFORE = REPORT_DAY.replace(year=REPORT_DAY.year - 1)
 REPORT_FEED = "MAIN_M"
 EXTRACT_TIME = datetime(2026, 10, 15, 6)

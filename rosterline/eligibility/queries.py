@@ -1,4 +1,6 @@
-"""Ready-made eligibility queries over every active feed, for the reporting day."""
+"""Ready-made eligibility queries over every active feed, for the chosen day."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,35 +12,37 @@ from rosterline.eligibility.impact import members_in_no_feed, rule_impact
 from rosterline.eligibility.population import active_population
 
 
-def member_eligibility(spark: SparkSession, sf_dir: str) -> DataFrame:
+def member_eligibility(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Which of the eight member rules each member passes in each feed."""
-    model = source_model(spark, sf_dir).with_shared("roster")
+    model = source_model(spark, sf_dir, as_of).with_shared("roster")
     return explain.explain_members(model, active_feeds(model.extract))
 
 
-def span_eligibility(spark: SparkSession, sf_dir: str) -> DataFrame:
+def span_eligibility(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Which of the six date and plan rules each span passes in each feed."""
-    model = source_model(spark, sf_dir)
-    return explain.explain_spans(model.span, active_feeds(model.extract), REPORT_DAY)
+    model = source_model(spark, sf_dir, as_of)
+    return explain.explain_spans(model.span, active_feeds(model.extract), as_of)
 
 
-def provider_eligibility(spark: SparkSession, sf_dir: str) -> DataFrame:
+def provider_eligibility(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Which of each member's assignments pass the three provider rules in each feed."""
-    model = source_model(spark, sf_dir).with_shared("assignment")
+    model = source_model(spark, sf_dir, as_of).with_shared("assignment")
     return explain.explain_providers(model.roster, model.assignment, active_feeds(model.extract))
 
 
-def feed_population(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feed_population(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The spans that each feed publishes, under all its rules and its span policy."""
-    return active_population(source_model(spark, sf_dir).with_shared("roster"), REPORT_DAY)
+    return active_population(source_model(spark, sf_dir, as_of).with_shared("roster"), as_of)
 
 
-def eligibility_rule_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+def eligibility_rule_impact(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """How many spans each rule removes from each feed, and how many only it removes."""
-    model = source_model(spark, sf_dir).with_shared("roster")
-    return rule_impact(model, active_feeds(model.extract), REPORT_DAY)
+    model = source_model(spark, sf_dir, as_of).with_shared("roster")
+    return rule_impact(model, active_feeds(model.extract), as_of)
 
 
-def unpublished_members(spark: SparkSession, sf_dir: str) -> DataFrame:
+def unpublished_members(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The covered members about whom no recipient is told, with the facts that may explain it."""
-    return members_in_no_feed(source_model(spark, sf_dir).with_shared("roster"), REPORT_DAY)
+    return members_in_no_feed(source_model(spark, sf_dir, as_of).with_shared("roster"), as_of)

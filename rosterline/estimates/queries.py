@@ -1,8 +1,11 @@
 """Ready-made estimates, straight from the sources."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.conform.model import source_model
+from rosterline.defaults import REPORT_DAY
 from rosterline.estimates import sketches
 from rosterline.sources.extract import Extract
 from rosterline.sources.scratch import new_folder, store_table
@@ -23,9 +26,11 @@ def approx_members_by_plan_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sketches.members_from_sketches(stored)
 
 
-def approx_span_length_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_span_length_quantiles(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """The quartiles and the tail of closed spans' lengths, for each plan."""
-    return sketches.span_length_percentiles(source_model(spark, sf_dir).span)
+    return sketches.span_length_percentiles(source_model(spark, sf_dir, as_of).span)
 
 
 def approx_frequent_keys(spark: SparkSession, sf_dir: str) -> DataFrame:

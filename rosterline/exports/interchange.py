@@ -97,7 +97,8 @@ def member_loops(
 
     ethnicities = records.select(*person, ETHNICITY).dropna(subset=ETHNICITY).distinct()
     listed = top_k_per_key(ethnicities, person, [ETHNICITY], segments.MAX_ETHNICITIES, "place")
-    listed = listed.groupBy(person).agg(F.sort_array(F.collect_list(ETHNICITY)).alias("ethnicities"))
+    in_order = F.sort_array(F.collect_list(ETHNICITY)).alias("ethnicities")
+    listed = listed.groupBy(person).agg(in_order)
     members = keep_best(records, person, [SPAN_START]).join(listed, person, "left")
     personal = [
         {"loop": "2000", "text": segments.member()},
@@ -219,14 +220,14 @@ def export_interchanges(
         is_full_file=[warehouse.file_type(each) == codes.FULL_FILE for each in snapshots],
         files=[ceil(members.get(each, 1) / members_per_file) for each in snapshots],
         first=[first_control_number] * len(snapshots),
-    ).withColumn("maintenance_type_code", F.when(F.col("is_full_file"), codes.FULL_FILE_MAINTENANCE))
+    )
+    maintenance = F.when(F.col("is_full_file"), codes.FULL_FILE_MAINTENANCE)
+    details = segments.party_columns(parties) | {"maintenance_type_code": maintenance}
     if partners is None:
         partners = Table((), SOURCE_SCHEMAS["feed_partner"]).empty(spark)
 
     with working_tables(spark) as store:
-        envelopes = store(
-            lookup(planned, partners, "feed_code").withColumns(segments.party_columns(parties))
-        )
+        envelopes = store(lookup(planned, partners, "feed_code").withColumns(details))
         (
             _enveloped(member_loops(envelopes, *tables), envelopes, parties.in_production, created)
             .sortWithinPartitions(*FILE_KEY, *LOOP_ORDER)
@@ -236,9 +237,10 @@ def export_interchanges(
             .text(f"{path}/files")
         )
         departures = _dealt(_departures(population, records, languages), envelopes)
+        departures = departures.groupBy(*FILE_KEY).agg(*map(total, DEPARTURES))
         manifest = (
             control_totals(read_lines(spark, f"{path}/files"))
-            .join(departures.groupBy(*FILE_KEY).agg(*map(total, DEPARTURES)), list(FILE_KEY), "left")
+            .join(departures, list(FILE_KEY), "left")
             .join(envelopes.select(*SNAPSHOT_KEY, "party_defaults_used"), list(SNAPSHOT_KEY))
         )
         totals = store_table(manifest.fillna(0, list(DEPARTURES)), f"{path}/manifest")

@@ -1,7 +1,10 @@
-"""Ready-made deliveries for the reporting day, each into a new folder in shared storage."""
+"""Ready-made deliveries for the chosen day, each into a new folder in shared storage."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterline.defaults import REPORT_DAY, REPORT_FEED
 from rosterline.exports import documents
 from rosterline.exports.interchange import export_interchanges
 from rosterline.plans.cycle import load_and_publish_all
@@ -11,9 +14,11 @@ from rosterline.publish import members
 from rosterline.sources.scratch import new_folder
 
 
-def feed_document_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Deliver the standard feed as one JSON document per member, and list what was read back."""
-    refresh = report_refresh(spark, sf_dir)
+def feed_document_export(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
+) -> DataFrame:
+    """Deliver a feed as one JSON document per member, and list what was read back."""
+    refresh = report_refresh(spark, sf_dir, as_of, feed)
     draft = draft_snapshot(refresh)
     entries = {
         "spans": draft.dated_spans(),
@@ -25,9 +30,11 @@ def feed_document_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return documents.summarize_documents(documents.read_documents(spark, folder))
 
 
-def enrollment_interchange_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def enrollment_interchange_export(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """Publish every active feed, deliver it as X12 834 files, and list their control totals."""
-    refresh = report_refresh(spark, sf_dir)
+    refresh = report_refresh(spark, sf_dir, as_of)
     snapshots = load_and_publish_all(refresh)
     folder = new_folder(spark, "interchanges")
     partners = refresh.extract.optional_table("feed_partner")

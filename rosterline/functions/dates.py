@@ -1,7 +1,7 @@
 """Date cleaning and arithmetic. Nothing here depends on the session's time zone."""
 
 from collections.abc import Collection
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from rosterline.codes import OPEN_END_PLACEHOLDERS, PLAUSIBLE_FROM, PLAUSIBLE_TO
 from rosterline.functions import ColumnOrName, as_column
 
+# The first and the last day that count as real.
+type Bounds = tuple[date, date]
+PLAUSIBLE: Bounds = (PLAUSIBLE_FROM, PLAUSIBLE_TO)
+
 
 def month_start(day: date, months_later: int = 0) -> date:
     """The first of the day's month, or of a month that many later or earlier."""
@@ -21,6 +25,11 @@ def month_starts(day: date, months: int) -> list[date]:
     return [month_start(day, later) for later in range(months)]
 
 
+def year_before(day: date) -> date:
+    """The same day a year earlier; for a leap day, the first of March."""
+    return month_start(day, -12) + timedelta(days=day.day - 1)
+
+
 def midnight(day: date) -> datetime:
     """The moment at which the day begins."""
     return datetime.combine(day, time.min)
@@ -36,9 +45,9 @@ def day_of(column: ColumnOrName) -> Column:
     return as_column(column).cast("date")
 
 
-def is_plausible(column: ColumnOrName) -> Column:
+def is_plausible(column: ColumnOrName, bounds: Bounds = PLAUSIBLE) -> Column:
     """Whether a date or timestamp is a real one and not a placeholder; null for null."""
-    return as_column(column).between(PLAUSIBLE_FROM, PLAUSIBLE_TO)
+    return as_column(column).between(*bounds)
 
 
 def null_implausible_dates(column: ColumnOrName) -> Column:

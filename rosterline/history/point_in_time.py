@@ -44,11 +44,12 @@ def monthly_census(
     if months < 1:
         raise ValueError("A census covers at least one month.")
     block = F.col("block")
+    width = F.least(months - block, F.lit(BLOCK_MONTHS))
 
     def months_before(day: str, if_open: int) -> Column:
         eve = F.trunc(F.date_sub(day, 1), "month")
         passed = with_default(F.months_between(eve, F.lit(first_month)) + 1, default=if_open)
-        in_block = F.least(F.greatest(passed - block, F.lit(0)), months - block, F.lit(BLOCK_MONTHS))
+        in_block = F.least(F.greatest(passed - block, F.lit(0)), width)
         return F.call_function("shiftleft", F.lit(1).cast("long"), in_block.cast("int")) - 1
 
     in_force = months_before("end", months).bitwiseAND(F.bitwise_not(months_before("start", 0)))

@@ -1,5 +1,7 @@
 """Ready-made queries over the member history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.codes import MEMBER
@@ -23,21 +25,25 @@ def member_status_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return timeline.status_periods(Extract(spark, sf_dir).table("member_history"))
 
 
-def member_census_by_month(spark: SparkSession, sf_dir: str, months: int = 24) -> DataFrame:
-    """Members by county plan code and status on each month start up to the reporting day."""
-    model = source_model(spark, sf_dir)
+def member_census_by_month(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, months: int = 24
+) -> DataFrame:
+    """Members by county plan code and status on each month start up to the chosen day."""
+    model = source_model(spark, sf_dir, as_of)
     history = model.extract.table("member_history")
-    first_month = month_start(REPORT_DAY, 1 - months)
+    first_month = month_start(as_of, 1 - months)
     return point_in_time.monthly_census(history, model.hcp, first_month, months)
 
 
-def member_at_span_start(spark: SparkSession, sf_dir: str) -> DataFrame:
+def member_at_span_start(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Each coverage span with the member version that held on the day it began."""
-    return point_in_time.version_at_span_start(source_model(spark, sf_dir))
+    return point_in_time.version_at_span_start(source_model(spark, sf_dir, as_of))
 
 
-def member_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+def member_incremental_merge(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """Store last month's members, merge this month's in, and list the action on each member."""
     table = UpsertedTable(spark, new_folder(spark, "members"), [MEMBER])
-    table.merge(source_model(spark, sf_dir, month_start(REPORT_DAY, -1)).member)
-    return merge_members(table, source_model(spark, sf_dir).member)
+    table.merge(source_model(spark, sf_dir, month_start(as_of, -1)).member)
+    return merge_members(table, source_model(spark, sf_dir, as_of).member)

@@ -1,35 +1,42 @@
-"""Ready-made identity queries, straight from the sources, as of the reporting day."""
+"""Ready-made identity queries, straight from the sources, as of a chosen day."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.conform.model import source_model
+from rosterline.defaults import REPORT_DAY
 from rosterline.identity import clusters
 from rosterline.identity.linkage import link_persons
 from rosterline.identity.near_names import duplicate_candidates
 from rosterline.sources.scratch import new_folder
 
 
-def identity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Member records grouped by shared client numbers, directly or through other records."""
-    return clusters.clusters_by_client_number(source_model(spark, sf_dir))
+    return clusters.clusters_by_client_number(source_model(spark, sf_dir, as_of))
 
 
-def household_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+def household_clusters(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Members grouped into households by shared homes and phones, but not shelters or fillers."""
-    return clusters.households(source_model(spark, sf_dir))
+    return clusters.households(source_model(spark, sf_dir, as_of))
 
 
-def merge_chain_survivors(spark: SparkSession, sf_dir: str) -> DataFrame:
+def merge_chain_survivors(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Each merged record followed to its survivor, exposing loops and dead ends."""
-    return clusters.merge_survivors(source_model(spark, sf_dir))
+    return clusters.merge_survivors(source_model(spark, sf_dir, as_of))
 
 
-def duplicate_member_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def duplicate_member_candidates(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """The pairs of records with one birth date and nearly one name, and what else ties them."""
-    return duplicate_candidates(source_model(spark, sf_dir).with_shared("roster"))
+    return duplicate_candidates(source_model(spark, sf_dir, as_of).with_shared("roster"))
 
 
-def probabilistic_member_linkage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def probabilistic_member_linkage(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """One best record per person, with records linked by match weights learned without labels."""
-    model = source_model(spark, sf_dir).with_shared("roster")
+    model = source_model(spark, sf_dir, as_of).with_shared("roster")
     return link_persons(model, new_folder(spark, "linkage"))

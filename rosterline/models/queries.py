@@ -1,23 +1,26 @@
 """Ready-made scoring jobs. Each stores its model and held-out quality in a new shared folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.conform.model import source_model
-from rosterline.defaults import REPORT_DAY, YEAR_BEFORE
+from rosterline.defaults import REPORT_DAY
+from rosterline.functions.dates import year_before
 from rosterline.models.disenrollment import disenrollment_examples
 from rosterline.models.duplicates import duplicate_examples
 from rosterline.models.training import train_and_score
 from rosterline.sources.scratch import new_folder
 
 
-def disenrollment_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each member covered a year ago, the chance of not being covered on the reporting day."""
-    model = source_model(spark, sf_dir)
-    examples = disenrollment_examples(model.span, model.roster, YEAR_BEFORE, REPORT_DAY)
+def disenrollment_risk(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """For each member covered a year ago, the chance of not being covered on the chosen day."""
+    model = source_model(spark, sf_dir, as_of)
+    examples = disenrollment_examples(model.span, model.roster, year_before(as_of), as_of)
     return train_and_score(examples, new_folder(spark, "disenrollment-model"))
 
 
-def duplicate_record_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def duplicate_record_model(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """For each member record, the chance that a clerk would flag it as a duplicate."""
-    examples = duplicate_examples(source_model(spark, sf_dir).with_shared("roster"))
+    examples = duplicate_examples(source_model(spark, sf_dir, as_of).with_shared("roster"))
     return train_and_score(examples, new_folder(spark, "duplicate-model"))

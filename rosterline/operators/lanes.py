@@ -102,7 +102,8 @@ class Lanes:
     def _spread(self, df: DataFrame, side: int, on: Sequence[str]) -> DataFrame:
         """The task count is fixed, or Spark would merge partitions that look small going in."""
         lanes = with_default("_lanes", default=1)
-        own, every = F.array(F.pmod(F.xxhash64(*df.columns), lanes)), F.sequence(F.lit(0), lanes - 1)
+        own = F.array(F.pmod(F.xxhash64(*df.columns), lanes))
+        every = F.sequence(F.lit(0), lanes - 1)
         lane = F.explode(F.when(F.col("_dealt") == side, own).otherwise(every))
         laned = lookup(df, self.crowded, self.key).withColumn("_lane", lane).drop("_lanes")
         return laned.repartition(self.tasks, *on)

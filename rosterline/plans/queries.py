@@ -1,10 +1,12 @@
-"""Ready-made jobs for the standard feed and day. Each fills a new warehouse in shared storage."""
+"""Ready-made jobs for one feed and day. Each fills a new warehouse in shared storage."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.codes import MEMBER, VERSION
 from rosterline.conform.core import conform_members
-from rosterline.defaults import REPORT_DAY
+from rosterline.defaults import REPORT_DAY, REPORT_FEED
 from rosterline.functions.dates import month_start, month_starts
 from rosterline.operators.joins import attach_child_count
 from rosterline.plans.cycle import load_and_publish_all, run_full_cycle, run_loads
@@ -17,22 +19,28 @@ from rosterline.sources.warehouse import SnapshotId
 TRIAL_ROWS = 1000
 
 
-def core_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def core_load(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
+) -> DataFrame:
     """Load the HCP, member and span tables; report their sizes and the oddities met."""
-    return run_core_load(report_refresh(spark, sf_dir)).totals
+    return run_core_load(report_refresh(spark, sf_dir, as_of, feed)).totals
 
 
-def core_trial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def core_trial_load(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
+) -> DataFrame:
     """Try the core load on the first thousand member rows; list the members with their spans."""
-    refresh = report_refresh(spark, sf_dir)
+    refresh = report_refresh(spark, sf_dir, as_of, feed)
     run_core_load(refresh, row_limit=TRIAL_ROWS)
     members = refresh.warehouse.read("member").select(MEMBER, VERSION)
     return attach_child_count(members, refresh.warehouse.read("span"), "span_count")
 
 
-def satellite_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def satellite_load(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
+) -> DataFrame:
     """Store the members, load their nine child tables, and report each table's size."""
-    refresh = report_refresh(spark, sf_dir)
+    refresh = report_refresh(spark, sf_dir, as_of, feed)
     model = refresh.model()
     with refresh.batch(["hcp", "member"]) as batch:
         hcp = refresh.store(batch, "hcp", model.hcp)
@@ -40,26 +48,32 @@ def satellite_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_satellite_load(refresh)
 
 
-def publish_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_feed(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
+) -> DataFrame:
     """Publish one snapshot from stored conformed tables, and report each table's size."""
-    return run_publication(run_loads(report_refresh(spark, sf_dir)))
+    return run_publication(run_loads(report_refresh(spark, sf_dir, as_of, feed)))
 
 
-def publish_active_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_active_feeds(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Publish every active feed from one set of conformed tables, and report their sizes."""
-    refresh = report_refresh(spark, sf_dir)
+    refresh = report_refresh(spark, sf_dir, as_of)
     return snapshot_sizes(refresh.warehouse, load_and_publish_all(refresh)).drop("reference_date")
 
 
-def full_cycle_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def full_cycle_reconcile(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
+) -> DataFrame:
     """Run a whole refresh, and return the control figures of its snapshot."""
-    return run_full_cycle(report_refresh(spark, sf_dir)).reconciliation
+    return run_full_cycle(report_refresh(spark, sf_dir, as_of, feed)).reconciliation
 
 
-def publish_month_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_month_range(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
+) -> DataFrame:
     """Publish from last month to two months ahead, in two sittings; report size and turnover."""
-    refresh = run_loads(report_refresh(spark, sf_dir))
-    dates = month_starts(month_start(REPORT_DAY, -1), 4)
+    refresh = run_loads(report_refresh(spark, sf_dir, as_of, feed))
+    dates = month_starts(month_start(as_of, -1), 4)
     publish_missing_dates(refresh, dates, stop_after=2)
     publish_missing_dates(refresh, dates)
 

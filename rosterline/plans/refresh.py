@@ -83,7 +83,8 @@ class Refresh:
         return self.warehouse.read(entity)
 
 
-def report_refresh(spark: SparkSession, sf_dir: str) -> Refresh:
-    """A refresh for the standard feed and reporting day, into a new warehouse in shared storage."""
-    extract, warehouse = Extract(spark, sf_dir), Warehouse(spark)
-    return Refresh(extract, warehouse, REPORT_FEED, REPORT_DAY, REPORT_DAY, midnight(REPORT_DAY))
+def report_refresh(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
+) -> Refresh:
+    """A refresh as of a day and for that reference date, into a new warehouse in shared storage."""
+    return Refresh(Extract(spark, sf_dir), Warehouse(spark), feed, as_of, as_of, midnight(as_of))

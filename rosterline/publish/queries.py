@@ -1,20 +1,21 @@
-"""Ready-made publication queries, straight from the sources, for the standard feed and day.
+"""Ready-made publication queries, straight from the sources, for one feed and day.
 
 Those that publish one table write its snapshot to a new warehouse under a logged run, and return
 the stored rows.
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.codes import RUN_STAMP
 from rosterline.conform.model import source_model
-from rosterline.defaults import REPORT_DAY
+from rosterline.defaults import REPORT_DAY, REPORT_FEED
 from rosterline.eligibility.population import active_population
 from rosterline.functions.dates import month_start
 from rosterline.plans.publication import Release, draft_snapshot
-from rosterline.plans.refresh import report_refresh
+from rosterline.plans.refresh import Refresh, report_refresh
 from rosterline.publish.changes import population_changes, write_change_sets
 from rosterline.publish.members import outbound_profiles
 from rosterline.publish.reconcile import expected_span_histogram, record_bridge
@@ -24,9 +25,8 @@ from rosterline.sources.scratch import new_folder
 
 
 def _publish(
-    spark: SparkSession, sf_dir: str, entity: str, build: Callable[[OutboundTables], DataFrame]
+    refresh: Refresh, entity: str, build: Callable[[OutboundTables], DataFrame]
 ) -> DataFrame:
-    refresh = report_refresh(spark, sf_dir)
     draft = draft_snapshot(refresh)
     file_type = draft.editions[0].feed.file_type if draft.editions else None
     with refresh.batch([entity]) as batch:
@@ -36,49 +36,62 @@ def _publish(
     return stored.drop(RUN_STAMP)
 
 
-def member_outbound_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def member_outbound_profile(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """Each member's outbound demographics, client number, addresses and best phone."""
-    return outbound_profiles(source_model(spark, sf_dir).with_shared("roster"))
+    return outbound_profiles(source_model(spark, sf_dir, as_of).with_shared("roster"))
 
 
-def publish_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_spans(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
+) -> DataFrame:
     """The wide outbound record of every span in the feed's population."""
-    return _publish(spark, sf_dir, "published_span", OutboundTables.spans)
+    refresh = report_refresh(spark, sf_dir, as_of, feed)
+    return _publish(refresh, "published_span", OutboundTables.spans)
 
 
-def publish_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_languages(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
+) -> DataFrame:
     """The member's first spoken and written language, for every span record."""
-    return _publish(spark, sf_dir, "published_language", OutboundTables.languages)
+    refresh = report_refresh(spark, sf_dir, as_of, feed)
+    return _publish(refresh, "published_language", OutboundTables.languages)
 
 
-def publish_other_insurance(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_other_insurance(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
+) -> DataFrame:
     """Up to five of the member's outside policies, for every span record."""
-    return _publish(spark, sf_dir, "published_other_insurance", OutboundTables.other_insurance)
+    refresh = report_refresh(spark, sf_dir, as_of, feed)
+    return _publish(refresh, "published_other_insurance", OutboundTables.other_insurance)
 
 
-def spans_per_member(spark: SparkSession, sf_dir: str) -> DataFrame:
+def spans_per_member(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
+) -> DataFrame:
     """How many members hold each number of the feed's span records."""
-    draft = draft_snapshot(report_refresh(spark, sf_dir))
+    draft = draft_snapshot(report_refresh(spark, sf_dir, as_of, feed))
     return expected_span_histogram(draft.population, draft.model)
 
 
-def feed_record_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feed_record_bridge(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Why each active feed has more span records than members: spans, ethnicities and PCPs."""
-    model = source_model(spark, sf_dir).with_shared("roster")
-    return record_bridge(active_population(model, REPORT_DAY), model)
+    model = source_model(spark, sf_dir, as_of).with_shared("roster")
+    return record_bridge(active_population(model, as_of), model)
 
 
-def feed_change_set(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feed_change_set(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The additions, drops and changes of every active feed from this month to the next."""
     old, new = (
         active_population(source_model(spark, sf_dir, day).with_shared("roster"), day)
-        for day in (REPORT_DAY, month_start(REPORT_DAY, 1))
+        for day in (as_of, month_start(as_of, 1))
     )
     path = f"{new_folder(spark, 'changes')}/change_sets"
     return write_change_sets(population_changes(old, new), path)
 
 
-def feed_audit_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feed_audit_sample(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """A repeatable sample of 25 members from every active feed and county plan code."""
-    model = source_model(spark, sf_dir).with_shared("roster")
-    return draw_audit_sample(active_population(model, REPORT_DAY), model.member)
+    model = source_model(spark, sf_dir, as_of).with_shared("roster")
+    return draw_audit_sample(active_population(model, as_of), model.member)

@@ -9,7 +9,7 @@ from rosterline.codes import MEMBER, SOURCE_VERSION
 from rosterline.conform.core import member_id
 from rosterline.conform.model import PRECURSORS, Model
 from rosterline.conform.satellites import identifies_a_member
-from rosterline.functions.dates import day_of, is_plausible
+from rosterline.functions.dates import PLAUSIBLE, Bounds, day_of, is_plausible
 from rosterline.functions.logic import any_of
 from rosterline.operators.filters import current_rows, drop_soft_deleted, version_as_of
 from rosterline.operators.joins import join_skewed, scope_to_version
@@ -70,31 +70,35 @@ def _rows_in_scope(model: Model, source: str) -> DataFrame:
     return join_skewed(rows.select("*", member_id()), model.roster.select(MEMBER), MEMBER)
 
 
-def _source_days(model: Model, columns: Columns, only_placeholders: bool = False) -> DataFrame:
+def _source_days(model: Model, columns: Columns, only_outside: Bounds | None = None) -> DataFrame:
     stacks = []
     for source, names in columns.items():
         days = _rows_in_scope(model, source).select(*[day_of(name).alias(name) for name in names])
-        if only_placeholders:
-            days = days.where(any_of(~is_plausible(name) for name in names))
+        if only_outside:
+            days = days.where(any_of(~is_plausible(name, only_outside) for name in names))
         stacks.append(stack_columns(days, names, source_table=source))
     return union_all(stacks)
 
 
-def sentinel_values(model: Model, columns: Columns = SOURCE_DATES) -> DataFrame:
-    """Every placeholder day in these source columns with its row count, commonest first."""
+def sentinel_values(
+    model: Model, bounds: Bounds = PLAUSIBLE, columns: Columns = SOURCE_DATES
+) -> DataFrame:
+    """Every day outside the bounds in these source columns with its row count, commonest first."""
     return (
-        _source_days(model, columns, only_placeholders=True)
-        .where(~is_plausible("value"))
+        _source_days(model, columns, only_outside=bounds)
+        .where(~is_plausible("value", bounds))
         .groupBy("source_table", "column_name", F.col("value").alias("sentinel_value"))
         .agg(F.count("*").alias("row_count"))
         .orderBy("source_table", "column_name", F.desc("row_count"), "sentinel_value")
     )
 
 
-def date_profile(model: Model, columns: Columns = END_DATES) -> DataFrame:
+def date_profile(
+    model: Model, bounds: Bounds = PLAUSIBLE, columns: Columns = END_DATES
+) -> DataFrame:
     """How much of each source column is null, real or a placeholder, and the range of the real."""
     day = F.col("value")
-    real_day = F.when(is_plausible(day), day)
+    real_day = F.when(is_plausible(day, bounds), day)
     return (
         _source_days(model, columns)
         .groupBy("source_table", "column_name")
@@ -102,7 +106,7 @@ def date_profile(model: Model, columns: Columns = END_DATES) -> DataFrame:
             F.count("*").alias("total_rows"),
             F.count_if(day.isNull()).alias("null_rows"),
             F.count(real_day).alias("real_rows"),
-            F.count_if(~is_plausible(day)).alias("sentinel_rows"),
+            F.count_if(~is_plausible(day, bounds)).alias("sentinel_rows"),
             F.min(real_day).alias("earliest_real"),
             F.max(real_day).alias("latest_real"),
         )

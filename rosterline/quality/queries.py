@@ -1,10 +1,13 @@
-"""Ready-made data quality reports, straight from the sources, as of the reporting day."""
+"""Ready-made data quality reports, straight from the sources, as of a chosen day."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.conform.model import source_model
-from rosterline.defaults import REPORT_DAY
+from rosterline.defaults import REPORT_DAY, REPORT_FEED
 from rosterline.eligibility.population import active_population
+from rosterline.functions.dates import PLAUSIBLE, Bounds
 from rosterline.plans.publication import draft_snapshot
 from rosterline.plans.refresh import report_refresh
 from rosterline.publish.members import outbound_profiles
@@ -16,19 +19,23 @@ from rosterline.sources.tables import CONFORMED_TABLES
 MAIN_SOURCES = ("member_history", "plan_selection", "postal_address", "member_detail")
 
 
-def probe_date_sentinels(spark: SparkSession, sf_dir: str) -> DataFrame:
+def probe_date_sentinels(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, bounds: Bounds = PLAUSIBLE
+) -> DataFrame:
     """Every placeholder in sixteen source date columns, on the rows that the loads look at."""
-    return dates.sentinel_values(source_model(spark, sf_dir))
+    return dates.sentinel_values(source_model(spark, sf_dir, as_of), bounds)
 
 
-def probe_date_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def probe_date_profile(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, bounds: Bounds = PLAUSIBLE
+) -> DataFrame:
     """How much of the plan end and member termination dates is real, null or a placeholder."""
-    return dates.date_profile(source_model(spark, sf_dir))
+    return dates.date_profile(source_model(spark, sf_dir, as_of), bounds)
 
 
-def sentinel_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sentinel_leaks(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The placeholder dates that slip through cleaning into the conformed tables."""
-    return dates.leaked_placeholders(source_model(spark, sf_dir))
+    return dates.leaked_placeholders(source_model(spark, sf_dir, as_of))
 
 
 def source_text_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,58 +44,68 @@ def source_text_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return text.text_profile({source: extract.table(source) for source in MAIN_SOURCES})
 
 
-def outbound_truncation_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def outbound_truncation_audit(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """How much text the outbound field widths cut off, and how many values become the same."""
-    return text.truncation_losses(source_model(spark, sf_dir).with_shared("roster"))
+    return text.truncation_losses(source_model(spark, sf_dir, as_of).with_shared("roster"))
 
 
-def load_reject_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_reject_ledger(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """What became of every row that the core load reads. Faulty rows go to a quarantine."""
-    model = source_model(spark, sf_dir)
+    model = source_model(spark, sf_dir, as_of)
     rejects.quarantine_rejects(model, new_folder(spark, "quarantine"))
     return rejects.reject_ledger(model)
 
 
-def competing_member_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def competing_member_versions(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """The members with several versions in force, and whether the choice among them matters."""
-    return conflicts.competing_versions(Extract(spark, sf_dir).table("member_history"), REPORT_DAY)
+    return conflicts.competing_versions(Extract(spark, sf_dir).table("member_history"), as_of)
 
 
-def span_collapse_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def span_collapse_conflicts(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """The spans whose restatements disagree on the end, and whether the newest was overruled."""
-    model = source_model(spark, sf_dir)
+    model = source_model(spark, sf_dir, as_of)
     return conflicts.conflicting_span_ends(model.extract.table("plan_selection"), model.roster)
 
 
-def child_link_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def child_link_audit(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """How child rows tie to member versions: loaded, historical, orphaned or misfiled."""
-    return integrity.child_links(source_model(spark, sf_dir))
+    return integrity.child_links(source_model(spark, sf_dir, as_of))
 
 
-def constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+def constraint_violations(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
+) -> DataFrame:
     """Broken keys, references and date ranges in the conformed tables and the span records."""
-    draft = draft_snapshot(report_refresh(spark, sf_dir))
+    draft = draft_snapshot(report_refresh(spark, sf_dir, as_of, feed))
     tables = {entity: draft.model.table(entity) for entity in CONFORMED_TABLES}
     return integrity.violations(tables | {"published_span": draft.spans()})
 
 
-def crosswalk_misses(spark: SparkSession, sf_dir: str) -> DataFrame:
+def crosswalk_misses(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The county and language codes in use that the crosswalks cannot resolve."""
-    return code_usage.unresolved_codes(source_model(spark, sf_dir))
+    return code_usage.unresolved_codes(source_model(spark, sf_dir, as_of))
 
 
-def feed_settings_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feed_settings_check(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """How many members each item of each feed's list settings matches, to expose dead codes."""
-    model = source_model(spark, sf_dir).with_shared("roster")
+    model = source_model(spark, sf_dir, as_of).with_shared("roster")
     return code_usage.setting_matches(model.extract.table("publication_feed"), model)
 
 
-def provider_directory_misses(spark: SparkSession, sf_dir: str) -> DataFrame:
+def provider_directory_misses(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
     """The assigned suppliers and locations that would be published without a name or address."""
-    return code_usage.unresolved_providers(source_model(spark, sf_dir))
+    return code_usage.unresolved_providers(source_model(spark, sf_dir, as_of))
 
 
-def outbound_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+def outbound_completeness(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """How many members of each active feed lack a field that recipients require."""
-    model = source_model(spark, sf_dir).with_shared("roster")
-    return completeness.record_gaps(active_population(model, REPORT_DAY), outbound_profiles(model))
+    model = source_model(spark, sf_dir, as_of).with_shared("roster")
+    return completeness.record_gaps(active_population(model, as_of), outbound_profiles(model))

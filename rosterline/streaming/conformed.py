@@ -54,7 +54,7 @@ def live_spans(selections: DataFrame, members: DataFrame, folder: str) -> LiveTa
 
 def of_known_versions(details: DataFrame, members: DataFrame, salts: int) -> DataFrame:
     """The detail rows of the members' versions, with each version's dealt over ``salts`` keys."""
-    versions = members.select(F.col(VERSION).alias(SOURCE_VERSION), _every_salt(salts).alias("salt"))
+    versions = members.select(VERSION, _every_salt(salts)).toDF(SOURCE_VERSION, "salt")
     salted = details.withColumn("salt", _salt_of("detail_oid", salts))
     return salted.join(versions, versions.columns, "left_semi").drop("salt")
 

@@ -32,7 +32,8 @@ def test_loading_publishing_and_delivering(source, tmp_path, capsys):
         return "".join(capsys.readouterr()).replace(" ", "")
 
     assert "50021" in run("publish", status=1)
-    assert "|member|1|" in run("load-core", "--row-limit", "1")
+    trial = run("load-core", "--row-limit", "1")
+    assert "|member|1|" in trial and trial.count("|SUCCEEDED|") == 3
     assert "|2030-01-01|MAIN_M|1|1|1.00|" in run("cycle")
     assert "|2030-02-01|MAIN_M|2|2|" in run("publish-months", "--months", "2")
     assert "|published_span|1|SUCCEEDED|0|" in run("status")
@@ -57,6 +58,19 @@ def test_running_a_query_and_storing_its_result(spark, source, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
 
 
+def test_a_query_takes_the_day_feed_and_bounds_that_are_chosen(source, capsys):
+    def run(name, *options):
+        assert main(["query", name, "--source", source, *options]) == 0
+        return capsys.readouterr().out.replace(" ", "")
+
+    assert "|1|1|" in run("spans_per_member", "--as-of", "2030-01-15")
+    assert "|1|" not in run("spans_per_member", "--as-of", "2030-01-15", "--feed", "OTHER")
+    probed = run("probe_date_sentinels", "--bounds", "1900-01-01", "2030-01-01")
+    assert "|2030-02-01|1|" in probed and "2030-01-01" not in probed
+    with pytest.raises(SystemExit, match="takes no --feed"):
+        run("carrier_directory", "--feed", "MAIN_M")
+
+
 def test_landing_delimited_files_and_streaming_them_in(spark, source, tmp_path, capsys):
     write_delimited(Extract(spark, source).table("plan_selection"), f"{tmp_path}/files")
     landing = ["--files", f"{tmp_path}/files", "--output", f"{tmp_path}/landed"]

@@ -101,7 +101,8 @@ def test_the_files_hold_every_coverage_and_policy_once_and_in_order(refresh, del
     for row in published("population"):
         dates = ("pub_start_date", "pub_end_date") if row.pub_start_date else (SPAN_START, SPAN_END)
         begin, end = (row[name] for name in dates)
-        last_day = end - timedelta(days=1) if end and PLAUSIBLE_FROM <= end <= PLAUSIBLE_TO else None
+        is_real = end and PLAUSIBLE_FROM <= end <= PLAUSIBLE_TO
+        last_day = end - timedelta(days=1) if is_real else None
         key = row[MEMBER], row[PLAN], row.pub_start_date
         expected[key] = row[MEMBER], row[PLAN].strip(" "), begin, last_day
     insured = [

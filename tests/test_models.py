@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER
-from rosterline.defaults import REPORT_DAY, YEAR_BEFORE
+from rosterline.defaults import REPORT_DAY
+from rosterline.functions.dates import year_before
 from rosterline.models import queries
 from rosterline.models.disenrollment import disenrollment_examples
 from rosterline.models.training import train_and_score
@@ -87,7 +88,7 @@ def test_what_happens_after_the_cutoff_informs_only_the_label(model_of):
             rows.selection(3, "2025-01-01", "2025-09-01"),
         ],
     )
-    examples = disenrollment_examples(model.span, model.roster, YEAR_BEFORE, REPORT_DAY)
+    examples = disenrollment_examples(model.span, model.roster, year_before(REPORT_DAY), REPORT_DAY)
     assert_same_rows(examples.select(MEMBER, "label"), [("M0", 0), ("M1", 1), ("M2", 0)])
     assert examples.drop(MEMBER, "label").distinct().count() == 1
 

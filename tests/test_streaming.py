@@ -77,7 +77,8 @@ def test_a_lopsided_batch_is_joined_by_many_tasks(spark, model_of, tmp_path):
     inbox = Inbox(spark, tmp_path, "member_detail")
     inbox.deliver([rows.attribute(key, "Newborn", "TRUE") for key in [1] * 900 + [2, 3]])
     joined = conformed.of_known_versions(inbox.stream, members, salts=32)
-    live = appended_to_table(joined.select(F.spark_partition_id().alias("task")), f"{tmp_path}/live")
+    tasks = joined.select(F.spark_partition_id().alias("task"))
+    live = appended_to_table(tasks, f"{tmp_path}/live")
     # Adaptive execution is off in a stream with state, as it is made to be here.
     unaided = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
     with changed_settings(spark, unaided):
