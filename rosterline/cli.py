@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterline.audit.reports import describe_runs, is_recent
 from rosterline.catalog import ready_made_queries
 from rosterline.conform.model import source_model
-from rosterline.defaults import REPORT_FEED
+from rosterline.defaults import REPORT_DAY, REPORT_FEED
+from rosterline.eligibility.feeds import active_feeds
 from rosterline.errors import JobRefused
 from rosterline.exports import documents
 from rosterline.exports.interchange import export_interchanges
@@ -26,6 +27,7 @@ from rosterline.plans.refresh import Refresh
 from rosterline.plans.summaries import live_tables, warehouse_status
 from rosterline.publish.changes import population_changes, write_change_sets
 from rosterline.publish.reconcile import snapshot_sizes
+from rosterline.publish.rosters import reconcile_rosters
 from rosterline.quality.integrity import violations
 from rosterline.session import build_session
 from rosterline.sources.delimited import land_delimited
@@ -111,6 +113,15 @@ def export_changes(refresh: Refresh, options: Options) -> Reports:
     return [changes.groupBy("change_type").count().orderBy("change_type")]
 
 
+def check_rosters(refresh: Refresh, options: Options) -> Reports:
+    """Compare the active feeds' snapshots with their recipients' rosters, member by member."""
+    extract, day = refresh.extract, refresh.reference_date
+    snapshots = [SnapshotId(day, feed.feed_code) for feed in active_feeds(extract)]
+    members = reconcile_rosters(refresh.warehouse, snapshots, extract.table("recipient_roster"))
+    outcomes = store_table(members, options.output).groupBy("feed_code", "outcome").count()
+    return [outcomes.orderBy("feed_code", "outcome")]
+
+
 def check(refresh: Refresh, options: Options) -> Reports:
     """Count broken keys, references and date ranges in the stored tables and the snapshot."""
     return [violations(live_tables(refresh)).orderBy("entity_name")]
@@ -175,7 +186,8 @@ REFRESH_OPTIONS = {
 QUERY_OPTIONS = {
     "as_of": REFRESH_OPTIONS["as_of"],
     "feed": {"help": f"code of the feed; default: {REPORT_FEED}"},
-    "now": {"type": datetime.fromisoformat, "help": "time at which runs are closed; default: now"},
+    "now": {"type": datetime.fromisoformat, "help": "time of the extract; default: now"},
+    "since": {"type": date.fromisoformat, "help": f"day to compare with; default: {REPORT_DAY}"},
     "bounds": {"type": date.fromisoformat, "nargs": 2, "help": "first and last real day"},
 }
 
@@ -208,7 +220,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=partial(_run_job, job))
         command.add_argument("--source", required=True, help="folder of the source tables")
         command.add_argument("--warehouse", required=True, help="folder of the stored tables")
-        command.add_argument("--feed", required=job is not publish_all, help="code of the feed")
+        for_one_feed = job not in (publish_all, check_rosters)
+        command.add_argument("--feed", required=for_one_feed, help="code of the feed")
         _add_options(command, REFRESH_OPTIONS)
         return command
 
@@ -218,7 +231,7 @@ def build_parser() -> argparse.ArgumentParser:
         add_job(job)
     add_job(publish_months).add_argument("--months", type=int, required=True)
     x12, json, changes = map(add_job, (export_x12, export_json, export_changes))
-    for command in (x12, json, changes):
+    for command in (x12, json, changes, add_job(check_rosters)):
         command.add_argument("--output", required=True, help="a folder that is not yet in use")
     x12.add_argument("--parties", help="JSON file with the parties of feeds that have none")
     x12.add_argument("--control-number", type=int, default=1, help="that of the first file")

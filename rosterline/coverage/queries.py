@@ -1,12 +1,12 @@
 """Ready-made coverage reports, straight from the sources, up to the chosen day."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.conform.model import source_model
-from rosterline.coverage import care, overpayments, periods, trends
-from rosterline.defaults import REPORT_DAY
+from rosterline.coverage import care, overpayments, periods, retroactive, trends
+from rosterline.defaults import EXTRACT_TIME, FIRST_PUBLISHED_MONTH, REPORT_DAY
 from rosterline.functions.dates import year_before
 from rosterline.identity.clusters import clusters_by_client_number
 
@@ -83,3 +83,11 @@ def duplicate_coverage_days(
     """The days on which several records with one client number were covered at the same time."""
     model = source_model(spark, sf_dir, as_of)
     return overpayments.covered_twice(model.span, clusters_by_client_number(model), as_of)
+
+
+def retroactive_coverage_changes(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, now: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """The published months to which a late statement added coverage, or from which it took some."""
+    model = source_model(spark, sf_dir, as_of)
+    return retroactive.retroactive_changes(model, FIRST_PUBLISHED_MONTH, now.date())

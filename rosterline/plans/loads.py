@@ -42,7 +42,7 @@ def run_core_load(refresh: Refresh, row_limit: int = 0) -> CoreReport:
 
     All three are written before any goes live, so a load that fails leaves the warehouse as it was.
     The satellites and the refresh's snapshot describe the members that are being replaced, so they
-    are cleared at the switch. A positive ``row_limit`` stages only that many members, for a trial.
+    are cleared at the switch. A positive ``row_limit`` stages only that many rows, for a trial.
     """
     extract, warehouse = refresh.extract, refresh.warehouse
     staged = core.stage_members(extract.table("member_history"), refresh.as_of, row_limit)
@@ -83,7 +83,8 @@ def run_core_load(refresh: Refresh, row_limit: int = 0) -> CoreReport:
         "zero_day_spans": spans.where(F.col(SPAN_END) == F.col(SPAN_START)),
     }
     own_runs = refresh.log.runs().where(F.col(RUN) >= batch.first_run)
-    return CoreReport(layer_counts(measures, "measure", "total"), describe_runs(own_runs))
+    described = describe_runs(own_runs, F.col("reference_date"))
+    return CoreReport(layer_counts(measures, "measure", "total"), described)
 
 
 def run_satellite_load(refresh: Refresh, resume: bool = False) -> DataFrame:

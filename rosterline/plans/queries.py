@@ -1,22 +1,27 @@
 """Ready-made jobs for one feed and day. Each fills a new warehouse in shared storage."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterline.audit.reports import PREVIOUS_ROWS, ROWS
 from rosterline.codes import MEMBER, VERSION
 from rosterline.conform.core import conform_members
-from rosterline.defaults import REPORT_DAY, REPORT_FEED
+from rosterline.defaults import EXTRACT_DAY, REPORT_DAY, REPORT_FEED
 from rosterline.functions.dates import month_start, month_starts
 from rosterline.operators.joins import attach_child_count
+from rosterline.operators.reshape import layer_counts
 from rosterline.plans.cycle import load_and_publish_all, run_full_cycle, run_loads
 from rosterline.plans.loads import run_core_load, run_satellite_load
 from rosterline.plans.publication import publish_missing_dates, run_publication
 from rosterline.plans.refresh import report_refresh
 from rosterline.publish.reconcile import member_turnover, snapshot_sizes
+from rosterline.sources.tables import CORE_TABLES
 from rosterline.sources.warehouse import SnapshotId
 
 TRIAL_ROWS = 1000
+RELOADED_FEED = "007"
 
 
 def core_load(
@@ -26,6 +31,24 @@ def core_load(
     return run_core_load(report_refresh(spark, sf_dir, as_of, feed)).totals
 
 
+def core_reload_report(
+    spark: SparkSession,
+    sf_dir: str,
+    as_of: date = EXTRACT_DAY,
+    feed: str = RELOADED_FEED,
+    since: date = REPORT_DAY,
+) -> DataFrame:
+    """Load the core tables, reload them for a later day, and report the reload's own runs."""
+    earlier = report_refresh(spark, sf_dir, since)
+    run_core_load(earlier)
+    later = replace(earlier, feed_code=feed, reference_date=month_start(as_of), as_of=as_of)
+    runs = run_core_load(later).runs.select(
+        "entity_name", "reference_date", "status_code", ROWS, PREVIOUS_ROWS, "pct_change"
+    )
+    stored = {entity: later.warehouse.read(entity) for entity in CORE_TABLES}
+    return runs.join(layer_counts(stored, "entity_name", "rows_found"), "entity_name")
+
+
 def core_trial_load(
     spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, feed: str = REPORT_FEED
 ) -> DataFrame:

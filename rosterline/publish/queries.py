@@ -14,12 +14,14 @@ from rosterline.conform.model import source_model
 from rosterline.defaults import REPORT_DAY, REPORT_FEED
 from rosterline.eligibility.population import active_population
 from rosterline.functions.dates import month_start
+from rosterline.plans.cycle import load_and_publish_all
 from rosterline.plans.publication import Release, draft_snapshot
 from rosterline.plans.refresh import Refresh, report_refresh
 from rosterline.publish.changes import population_changes, write_change_sets
 from rosterline.publish.members import outbound_profiles
 from rosterline.publish.reconcile import expected_span_histogram, record_bridge
 from rosterline.publish.records import OutboundTables
+from rosterline.publish.rosters import reconcile_rosters
 from rosterline.publish.sampling import draw_audit_sample
 from rosterline.sources.scratch import new_folder
 
@@ -95,3 +97,12 @@ def feed_audit_sample(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
     """A repeatable sample of 25 members from every active feed and county plan code."""
     model = source_model(spark, sf_dir, as_of).with_shared("roster")
     return draw_audit_sample(active_population(model, as_of), model.member)
+
+
+def recipient_roster_reconcile(
+    spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
+    """Publish every active feed, and compare it member by member with its recipient's roster."""
+    refresh = report_refresh(spark, sf_dir, as_of)
+    snapshots, rosters = load_and_publish_all(refresh), refresh.extract.table("recipient_roster")
+    return reconcile_rosters(refresh.warehouse, snapshots, rosters).drop("reference_date")

@@ -1,6 +1,8 @@
 """Placeholder dates: which the sources use, and which survive into the conformed tables."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,13 @@ from rosterline.conform.model import PRECURSORS, Model
 from rosterline.conform.satellites import identifies_a_member
 from rosterline.functions.dates import PLAUSIBLE, Bounds, day_of, is_plausible
 from rosterline.functions.logic import any_of
+from rosterline.functions.numbers import total
 from rosterline.operators.filters import current_rows, drop_soft_deleted, version_as_of
 from rosterline.operators.joins import join_skewed, scope_to_version
 from rosterline.operators.reshape import stack_columns, union_all
+from rosterline.session import in_parallel
+from rosterline.sources.extract import Extract
+from rosterline.sources.scratch import store_table
 from rosterline.sources.tables import CONFORMED_TABLES
 
 type Columns = Mapping[str, Sequence[str]]
@@ -114,6 +120,45 @@ def date_profile(
     )
 
 
+class DateProbe(NamedTuple):
+    """The ``sentinel_values`` and the ``date_profile`` of one day."""
+
+    placeholders: DataFrame
+    profile: DataFrame
+
+
+def probe_dates(
+    extract: Extract, path: str, as_of: date | None = None, bounds: Bounds = PLAUSIBLE
+) -> DateProbe:
+    """Run both probes as of a day, by default today, and keep their reports under a new path."""
+    model = Model(extract, as_of or date.today())
+    reports = DateProbe(sentinel_values(model, bounds), date_profile(model, bounds))._asdict()
+
+    def store(name: str) -> DataFrame:
+        return store_table(reports[name], f"{path}/{name}")
+
+    return DateProbe(*in_parallel(extract.spark, store, reports))
+
+
+def placeholder_drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Which of two days' ``sentinel_values`` appeared, vanished, rose, fell or stayed the same."""
+    before, after = F.col("old_rows"), F.col("new_rows")
+    drift = (
+        F.when(before == 0, "NEW")
+        .when(after == 0, "GONE")
+        .when(after > before, "UP")
+        .when(after < before, "DOWN")
+        .otherwise("SAME")
+    )
+    sides = {"old_rows": old, "new_rows": new}
+    return (
+        union_all(rows.withColumnRenamed("row_count", name) for name, rows in sides.items())
+        .groupBy("source_table", "column_name", "sentinel_value")
+        .agg(*map(total, sides))
+        .withColumn("drift", drift)
+    )
+
+
 def leaked_placeholders(model: Model, entities: Sequence[str] = PARTLY_CLEANED) -> DataFrame:
     """Every placeholder day in the conformed tables, with the rows and members that hold it."""
     stacks = []

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.conform.model import source_model
-from rosterline.defaults import REPORT_DAY, REPORT_FEED
+from rosterline.defaults import EXTRACT_DAY, REPORT_DAY, REPORT_FEED
 from rosterline.eligibility.population import active_population
 from rosterline.functions.dates import PLAUSIBLE, Bounds
 from rosterline.plans.publication import draft_snapshot
@@ -18,6 +18,9 @@ from rosterline.sources.tables import CONFORMED_TABLES
 
 MAIN_SOURCES = ("member_history", "plan_selection", "postal_address", "member_detail")
 
+# Bounds under which the first and the last plausible day count as placeholders too.
+STRICT_BOUNDS = (date(1900, 1, 2), date(2099, 12, 31))
+
 
 def probe_date_sentinels(
     spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY, bounds: Bounds = PLAUSIBLE
@@ -33,6 +36,21 @@ def probe_date_profile(
     return dates.date_profile(source_model(spark, sf_dir, as_of), bounds)
 
 
+def probe_date_drift(
+    spark: SparkSession,
+    sf_dir: str,
+    as_of: date = EXTRACT_DAY,
+    since: date = REPORT_DAY,
+    bounds: Bounds = STRICT_BOUNDS,
+) -> DataFrame:
+    """Which placeholder dates appeared, vanished or changed in number between two days."""
+    old, new = (
+        dates.probe_dates(Extract(spark, sf_dir), new_folder(spark, f"probe-{day}"), day, bounds)
+        for day in (since, as_of)
+    )
+    return dates.placeholder_drift(old.placeholders, new.placeholders)
+
+
 def sentinel_leaks(spark: SparkSession, sf_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The placeholder dates that slip through cleaning into the conformed tables."""
     return dates.leaked_placeholders(source_model(spark, sf_dir, as_of))

@@ -1,6 +1,7 @@
 """A month's work from the command line."""
 
 import json
+from datetime import date
 from shutil import copytree
 
 import pytest
@@ -21,6 +22,7 @@ def source(spark, tmp_path):
         member_history=[rows.member(1), rows.member(2)],
         plan_selection=[rows.selection(1, "2030-01-01"), rows.selection(2, "2030-02-01")],
         member_provider=[rows.assignment(1, "2026-01-01")],
+        recipient_roster=[{"feed_code": "MAIN_M", "reference_date": date(2030, 1, 1)}],
     )
 
 
@@ -38,6 +40,7 @@ def test_loading_publishing_and_delivering(source, tmp_path, capsys):
     assert "|2030-02-01|MAIN_M|2|2|" in run("publish-months", "--months", "2")
     assert "|published_span|1|SUCCEEDED|0|" in run("status")
     assert "|member|2|0|0|0|0|" in run("check")
+    assert "|MAIN_M|NOT_ON_ROSTER|1|" in run("check-rosters", "--output", f"{tmp_path}/rosters")
 
     changes = ["--since", "2030-01-01", "--output", f"{tmp_path}/changes"]
     assert "|ADD|1|" in run("export-changes", *changes, day="2030-02-01")
