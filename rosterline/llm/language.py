@@ -159,8 +159,8 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text")
 
 def train(texts: Mapping[str, Sequence[str]], seed: int = 0) -> LanguageModel:
     """Maximise the conditional likelihood of spliced texts' word labels, by AdaGrad."""
-    batches = {language: Words.of(own) for language, own in sorted(texts.items())}
-    pools = {name: own.spellings(0, own.first[-1]) for name, own in batches.items() if own.first[-1]}
+    found = {language: Words.of(own) for language, own in sorted(texts.items())}
+    pools = {name: own.spellings(0, own.first[-1]) for name, own in found.items() if own.first[-1]}
     lexicon = _lexicon([word for pool in pools.values() for word in pool])
     languages = tuple(pools) or (UNDETERMINED,)
     weights = np.zeros((len(languages), HASHED_FEATURES + len(lexicon) + 1), np.float32)

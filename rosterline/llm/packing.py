@@ -87,7 +87,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     ids = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
+    return sequences.withColumns({"ids": ids, "lengths": F.col("pieces.length")}).drop("pieces")
 
 
 def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:

@@ -126,7 +126,7 @@ def _solve(columns: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def _fill(shape: list[int], wanted: int, members: list[list[int]], left: Counter) -> Pattern | None:
-    """Take the longest pieces left in the shape's classes, as often as they last; None if not once."""
+    """Take the longest pieces left in the shape's classes as often as they last, if at all."""
     chosen: Counter = Counter()
     for size_class in filter(None, shape):
         spare = [length for length in members[size_class] if left[length] > chosen[length]]

@@ -48,13 +48,14 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's predicted language, and how often its words switch language."""
     labelled = recipes.with_languages(read_table(spark, sf_dir, "documents"))
     switches = F.greatest(F.size("spans") - 1, F.lit(0)).alias("n_switches")
-    return labelled.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", switches)
+    held_out = is_held_out().alias("held_out")
+    return labelled.select("doc_id", held_out, "lang_pred", "score", switches)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's component, where a link is 85% of four-word shingles in common."""
     components = JaccardJoin.of(read_table(spark, sf_dir, "documents"), CLOSE_COPIES).components()
-    return components.select("doc_id", "n_shingles", "component_id", "class_id")
+    return components.select("doc_id", "n_shingles", "component_id")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

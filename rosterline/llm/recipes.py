@@ -22,7 +22,7 @@ def with_languages(documents: DataFrame) -> DataFrame:
 
 
 def with_size_and_quality(documents: DataFrame) -> DataFrame:
-    """Add a text's ``size`` in words, and as its ``quality`` the share of them that are distinct."""
+    """Add a text's ``size`` in words, and as its ``quality`` the share of distinct ones."""
 
     def measures(words: Column) -> Column:
         size = F.size(words).cast("long")

@@ -68,7 +68,7 @@ class TokenTree:
         first, left, _ = self._leaf_at(start - 1)
         last, _, right = self._leaf_at(end)
         region = edited[left : right + len(edited) - self.characters]
-        leaf_chars = max(LEAF_CHARS, ceil(len(region) / (last - first + 1)))
+        leaf_chars = ceil(len(region) / (last - first + 1))
         if leaf_chars <= MAX_LEAF_CHARS:
             self._replace(first, last, leaves_of(region, tokenizer, leaf_chars))
         else:
@@ -97,10 +97,10 @@ class TokenTree:
             self.sums[first : last + 1] = below[::2] + below[1::2]
 
 
-def leaves_of(text: str, tokenizer: Tokenizer, leaf_chars: int = LEAF_CHARS) -> np.ndarray:
+def leaves_of(text: str, tokenizer: Tokenizer, leaf_chars: int = 0) -> np.ndarray:
     """Encode a text once, and give the (characters, tokens) of each of its leaves."""
     cuts = [0]
-    while found := _BOUNDARY.search(text, cuts[-1] + leaf_chars):
+    while found := _BOUNDARY.search(text, cuts[-1] + max(leaf_chars, LEAF_CHARS)):
         cuts.append(found.start())
     cuts.append(len(text))
     begun = tokenizer.characters_begun.take(tokenizer.encode(text)).cumsum()

@@ -15,8 +15,12 @@ from pyspark.sql import SparkSession
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# How the byte-level pre-tokenizer splits a text. No merge crosses one of these pieces.
-PRE_TOKEN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+# How the byte-level pre-tokenizer splits a text. No merge crosses one of these pieces. White space
+# is first taken in strides, which changes no piece but keeps a long run off the matcher's stack.
+PRE_TOKEN = (
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)"
+    r"|(?:\s{256}(?=\s\s))*\s+(?!\S)|\s+"
+)
 
 
 class Tokenizer:

@@ -101,11 +101,12 @@ def _learn_lexicon(sample: DataFrame, max_terms: int, max_innocent: int, store:
     """
     vocabulary = store(_word_uses(sample))
     weights = _term_weights(vocabulary, max_terms)
-    loose = Lexicon({name: Term() for name, weight in weights.items() if weight >= MIN_FUZZY_WEIGHT})
+    loose = Lexicon({name: Term() for name in weights if weights[name] >= MIN_FUZZY_WEIGHT})
 
-    shared = sample.sparkSession.sparkContext.broadcast(loose)
+    spark = sample.sparkSession
+    shared = spark.sparkContext.broadcast(loose)
     nearest = batch_function(
-        sample.sparkSession, lambda words: {"term": shared.value.nearest_terms(words)}, "term string"
+        spark, lambda words: {"term": shared.value.nearest_terms(words)}, "term string"
     )
     near = store(with_fields(vocabulary.where("clean > 0"), nearest("word")).where("term <> word"))
     seen_once = dict(near.where("clean = 1").groupBy("term").count().collect())
@@ -136,7 +137,7 @@ def _word_uses(sample: DataFrame) -> DataFrame:
 
 
 def _term_weights(vocabulary: DataFrame, max_terms: int) -> dict[str, float]:
-    """Each word's posterior probability of being a term, against falling in toxic texts by chance."""
+    """Each word's probability of being a term, and not in toxic texts by mere chance."""
     size, toxic, clean = vocabulary.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return {}

@@ -22,6 +22,7 @@ from rosterline.llm.responses import RESPONSE, read_response, split_records
 from rosterline.llm.workers import Columns, batch_function, ship_library
 
 LINE_END = "\r\n"
+GZIP_MARK = b"\x1f\x8b"
 RECORDS_PER_BATCH = 256
 
 RESULTS = (
@@ -138,8 +139,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def records(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in files:
             for name, content in zip(*batch.columns):
-                stored = content.as_py()
-                stream = gzip.open(BytesIO(stored)) if stored[:2] == b"\x1f\x8b" else BytesIO(stored)
+                stored = BytesIO(content.as_py())
+                stream = gzip.open(stored) if stored.getvalue().startswith(GZIP_MARK) else stored
                 for some in batched(split_records(stream), RECORDS_PER_BATCH):
                     yield pa.record_batch({"path": pa.repeat(name, len(some)), "record": some})
 
