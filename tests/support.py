@@ -1,13 +1,15 @@
 """Building small extracts, and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rosterline.sources.schemas import SOURCE_SCHEMAS
 
@@ -81,3 +83,16 @@ def assert_matches_sql(actual: DataFrame, sql: str, extract: str) -> int:
 def executed_plan(df: DataFrame) -> str:
     """The physical plan; as adaptive execution left it, if the rows have been collected."""
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of every table that is written as Parquet within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer: DataFrameWriter, *arguments: object) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments)
+
+    with patch.object(DataFrameWriter, "parquet", write_and_note):
+        yield plans

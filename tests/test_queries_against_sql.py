@@ -5,9 +5,10 @@ import re
 import pytest
 
 from rosterline.catalog import ready_made_queries
+from rosterline.sources.scratch import materialize
 from rosterline.sql_definitions import sql_for
 from tests import rows
-from tests.support import assert_matches_sql, executed_plan, write_extract
+from tests.support import assert_matches_sql, executed_plan, write_extract, written_plans
 
 # Their results are estimates, draws, scores or files. Each has tests of its own.
 WITHOUT_SQL = {
@@ -26,13 +27,24 @@ DOES_NOT_SCALE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("extract", ["small_extract", "awkward_extract"])
-def test_query_matches_its_definition(spark, request, extract, name):
-    folder = request.getfixturevalue(extract)
-    result = QUERIES[name](spark, folder)
-    found = assert_matches_sql(result, sql_for(name), folder)
-    assert found or extract == "small_extract", "the comparison proves nothing without rows"
-    assert not DOES_NOT_SCALE.search(executed_plan(result))
+def test_query_matches_its_definition_with_plans_that_scale(spark, small_extract, name):
+    with written_plans() as plans:
+        result = QUERIES[name](spark, small_extract)
+    assert_matches_sql(result, sql_for(name), small_extract)
+    assert not DOES_NOT_SCALE.search("".join([*plans, executed_plan(result)]))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_definition_on_awkward_values(spark, awkward_extract, name):
+    result = QUERIES[name](spark, awkward_extract)
+    found = assert_matches_sql(result, sql_for(name), awkward_extract)
+    assert found, "the comparison proves nothing without rows"
+
+
+def test_the_plan_guard_sees_behind_a_stored_table(spark):
+    with written_plans() as plans:
+        stored = materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert DOES_NOT_SCALE.search(plans[0]) and not DOES_NOT_SCALE.search(executed_plan(stored))
 
 
 # The reports with lines that no source row gives rise to.

@@ -4,7 +4,6 @@ import re
 from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
-from threading import Timer
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from rosterline.session import changed_settings
 from rosterline.sources.scratch import materialize
 from rosterline.sql_definitions import sql_for
 from tests import rows
+from tests.losses import losing_shuffle_output
 from tests.support import assert_matches_sql, assert_same_rows, executed_plan
 
 # Nothing is small enough to be broadcast unasked, and a few kilobytes make a skewed partition.
@@ -188,19 +188,7 @@ def test_results_are_the_same_in_lanes(spark, awkward_extract, monkeypatch, name
 
 
 @pytest.mark.parametrize("name", ["member_status_history", "identity_clusters"])
-def test_a_job_survives_the_loss_of_all_shuffle_output(spark, awkward_extract, name):
-    environment = spark._jsc.sc().env()
-
-    def lose_executor():
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    # Spark gives up on a stage after four failed attempts, so there are three losses.
-    losses = [Timer(seconds, lose_executor) for seconds in (0.4, 0.9, 1.6)]
-    for loss in losses:
-        loss.start()
-    try:
+def test_a_job_survives_the_loss_of_all_shuffle_output(spark, awkward_extract, tmp_path, name):
+    with losing_shuffle_output(spark, tmp_path):
         result = ready_made_queries()[name](spark, awkward_extract)
         assert assert_matches_sql(result, sql_for(name), awkward_extract)
-    finally:
-        for loss in losses:
-            loss.join()
