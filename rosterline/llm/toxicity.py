@@ -147,7 +147,8 @@ def _term_weights(vocabulary: DataFrame, max_terms: int) -> dict[str, float]:
         + F.col("toxic") * math.log(TERM_PRECISION / chance)
         + F.col("clean") * math.log((1 - TERM_PRECISION) / (1 - chance))
     )
-    likely = vocabulary.where(log_odds >= math.log(MIN_WEIGHT / (1 - MIN_WEIGHT)))
+    recurring = vocabulary.where("toxic > 1")
+    likely = recurring.where(log_odds >= math.log(MIN_WEIGHT / (1 - MIN_WEIGHT)))
     ranked = likely.select("word", log_odds.alias("odds")).orderBy(F.desc("odds"), "word")
     return {word: float(_logistic(odds)) for word, odds in ranked.take(max_terms)}
 

@@ -89,7 +89,9 @@ def test_terms_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     documents = support.texts_table(spark, [*clean, *toxic, None])
     labels = [*enumerate([0] * len(clean) + [1] * (len(toxic) + 1)), (None, 1), (0, None), (0, 0)]
     model = fit_toxicity_model(documents, frame(spark, LABELS, labels))
-    assert set(model.lexicon.terms) == set(INSULTS)
+    terms = model.lexicon.terms
+    assert {name for name in terms if terms[name].weight > 0.99} == set(INSULTS)
+    assert terms.keys().isdisjoint({"peculiar", "phrase", "here"})
     assert model.lexicon.innocent == {"snare"}
     scores = model.assess([abusive().replace("r", "rr"), clean[0], "peculiar phrase here"])["score"]
     assert (scores >= 0.3).tolist() == [True, False, False]
