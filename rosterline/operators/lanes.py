@@ -76,7 +76,8 @@ class Lanes:
     ) -> DataFrame:
         """Inner or left join each of the others to ``df``, on the key and any further columns.
 
-        For a left join on further columns, the lanes must have been found from ``df`` alone.
+        Rows are dealt by a hash of their values, so the rows of a side should differ. For a left
+        join on further columns, the lanes must have been found from ``df`` alone.
         """
         on = [self.key, *also_on]
         if self.crowded is None:

@@ -91,13 +91,14 @@ def at_least_one(count: str) -> Column:
 def outbound_ethnicities(model: Model) -> DataFrame:
     """One row per member and ethnicity."""
     code = _outbound("ethnicity", "ethnicity_code")
-    return model.ethnicity.select(MEMBER, code.alias("primary_ethnicity_code"))
+    return model.ethnicity.select(MEMBER, "ethnicity_code", code.alias("primary_ethnicity_code"))
 
 
 def outbound_pcps(model: Model) -> DataFrame:
     """One row per member and primary care assignment, with the provider's name and address."""
     return model.provider.where(is_primary_care()).select(
         MEMBER,
+        F.col("effective_date").alias("pcp_effective_date"),
         _outbound("provider", "provider_organisation_name").alias("pcp_organisation_name"),
         F.col("provider_npi").alias("pcp_npi"),
         *_outbound_address("pcp_", source_prefix="provider_"),
