@@ -21,6 +21,9 @@ from rosterline.sources.scratch import shared_root
 # A batch function is given about this much text at a time, or one longer text.
 SLICE_BYTES = 2_000_000
 
+# Spark's own batches are far larger, and are held off the heap on both sides with their results.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
+
 type Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 _shipped: WeakSet[SparkContext] = WeakSet()
@@ -58,9 +61,12 @@ def batch_function(
 ) -> Callable[..., Column]:
     """Turn a function from lists of values to named result columns into a struct-valued UDF.
 
-    Its first argument is the text, whose size decides how many rows it is given at once.
+    Its first argument is the text, whose size decides how many rows it is given at once. A session
+    that has not chosen a size for Arrow batches is given a small one.
     """
     ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     spark_type = DataType.fromDDL(schema)
     fields = list(to_arrow_type(spark_type))
 
