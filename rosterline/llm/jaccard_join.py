@@ -37,6 +37,8 @@ RARITY_ORDERS = 3
 # The screening prefix is longer than a plain one by a token for every so many in the set.
 TOKENS_PER_EXTRA = 16
 
+_IN_REACH = "size <= other.reach AND other.size <= reach"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -273,7 +275,7 @@ def _best_placed(*fields: str) -> Column:
 
 def _as_pairs(joined: DataFrame) -> DataFrame:
     """The pairs of a posting and an ``other`` one that pass the length and position filters."""
-    near = joined.where("node <> other.node AND size <= other.reach AND other.size <= reach")
+    near = joined.where(f"node <> other.node AND {_IN_REACH}")
     return near.selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")
 
 
@@ -286,20 +288,22 @@ def _pairs_across_labels(postings: DataFrame, store: Store) -> DataFrame:
     """All candidates whose labels differ.
 
     The label of a token's best-placed posting is its main one. Only postings with another label
-    look for partners, so the members of a large connected group never meet. Crowded tokens are
-    dealt over many tasks.
+    look for partners, so the members of a large connected group never meet. They look only in the
+    cells of (token, size) that they can reach, and crowded cells are dealt over many tasks.
     """
     tokens = postings.groupBy("token").agg(
         _best_placed("label")["label"].alias("main"),
         (F.min("label") != F.max("label")).alias("mixed"),
         F.min("size").alias("smallest"),
-        F.max("reach").alias("farthest"),
     )
-    contested = join_skewed(postings, tokens.where("mixed"), "token")
-    contested = contested.where("smallest <= reach AND size <= farthest")
-    contested = store(contested.select(*postings.columns, "main"))
+    contested = join_skewed(postings, tokens.where("mixed"), "token").where("smallest <= reach")
+    cell = F.struct("token", "size").alias("cell")
+    contested = store(contested.select(*postings.columns, "main")).select("*", cell)
+
+    cells = contested.groupBy("token", "size").agg(F.max("reach").alias("reach"))
     seekers = contested.where("label <> main").select(
         "token", F.struct("node", "size", "reach", "label").alias("other")
     )
-    met = Lanes.of(contested, "token").join(contested, seekers, how="inner")
+    probes = store(join_skewed(seekers, cells, "token").where(_IN_REACH).select(cell, "other"))
+    met = Lanes.of(contested, "cell", probes).join(contested, probes, how="inner")
     return _as_pairs(met.where("label = main OR label < other.label"))
