@@ -20,10 +20,15 @@ from rosterline.llm.columns import uniform, with_fields
 from rosterline.llm.crf import Lattice, successors
 from rosterline.llm.words import Words
 from rosterline.llm.workers import Columns, batch_function
+from rosterline.operators.joins import lookup
 from rosterline.operators.ranking import top_k_per_key
+from rosterline.sources.scratch import working_tables
 
 UNDETERMINED = "und"
 
+# So many times the rows that are wanted are drawn, since some will prove to have no letter.
+OVERSAMPLING = 3
+
 HASHED_FEATURES = 1 << 16
 LEXICON_WORDS = 20_000
 LEXICON_MIN_COUNT = 3
@@ -129,17 +134,22 @@ def fit_language_model(
     Each language gives up to ``documents_per_language`` rows, and each row up to ``excerpt_chars``
     characters from a place drawn within it. Without any such row the only language is ``und``.
     """
-    lot = uniform(F.lit("sample"), key)
-    slack = F.greatest(F.length(text) - excerpt_chars, F.lit(0))
-    start = (uniform(F.lit("excerpt"), key) * slack).cast("int") + 1
-    excerpts = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.col(language).alias("language"),
-        lot.alias("lot"),
-        F.substring(text, start, excerpt_chars).alias("excerpt"),
-    )
-    sample = top_k_per_key(excerpts, ["language"], ["lot", "excerpt"], documents_per_language, "n")
+    rows = labelled.select(
+        F.col(language).alias("language"), F.col(key).alias("key"), F.col(text).alias("text")
+    ).withColumn("lot", uniform(F.lit("sample"), "key"))
+    slack = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
+    start = (uniform(F.lit("excerpt"), "key") * slack).cast("int") + 1
+    excerpt = F.substring("text", start, excerpt_chars).alias("excerpt")
+
+    # Rows are thinned as they are scanned, so that a language's task is sent a bounded number.
+    with working_tables(labelled.sparkSession) as store:
+        counted = lookup(rows, store(rows.groupBy("language").count()), "language", "inner")
+        drawn = counted.where(F.col("lot") * F.col("count") < OVERSAMPLING * documents_per_language)
+        usable = drawn.where(F.col("text").rlike(r"\p{L}")).select("language", "lot", excerpt)
+        first = top_k_per_key(usable, ["language"], ["lot", "excerpt"], documents_per_language, "n")
+        sample = sorted(first.collect())
     texts = defaultdict(list)
-    for row in sorted(sample.collect()):
+    for row in sample:
         texts[row.language].append(row.excerpt)
     return train(texts)
 
