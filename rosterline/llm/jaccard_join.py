@@ -95,10 +95,14 @@ class JaccardJoin:
         with working_tables(df.sparkSession) as store:
             prefixes = store(_shingled(texts, similarity, whole=False))
             members = materialize(_classes(prefixes))
-            suspects = materialize(_screen(prefixes, members, similarity, store))
+            suspects, found = materialize_counting(
+                _screen(prefixes, members, similarity, store), repeated=F.col("repeated")
+            )
         with working_tables(df.sparkSession) as store:
             sets = _shingled(lookup(texts, suspects, "doc_id", "inner"), similarity, whole=True)
-            sets = store(sets.where("fingerprint = wanted").select("doc_id", "size", "tokens"))
+            sets = store(sets.where("fingerprint = wanted").drop("fingerprint", "wanted"))
+            if found["repeated"]:
+                sets = sets.where("NOT repeated").union(store(sets.where("repeated").distinct()))
             profiles = materialize(_profiles(sets, similarity))
         return cls(similarity, members.drop("fingerprint"), profiles)
 
@@ -209,7 +213,7 @@ def _classes(prefixes: DataFrame) -> DataFrame:
 def _screen(
     prefixes: DataFrame, members: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
-    """The doc_id and ``wanted`` fingerprint of each class that may have a link.
+    """Each class that may have a link: doc_id, ``wanted`` fingerprint, and if it is ``repeated``.
 
     If the prefixes of two similar sets each have e tokens more than a plain prefix, they have at
     least e + 1 in common. The partner's e is not known, but its least size is.
@@ -227,7 +231,7 @@ def _screen(
         members.where("doc_id = class_id")
         .join(alone, "doc_id", "left")
         .where(f"{length} - coalesce(alone, 0) > {least} div {TOKENS_PER_EXTRA} OR n_rows > 1")
-        .selectExpr("doc_id", "fingerprint AS wanted")
+        .selectExpr("doc_id", "fingerprint AS wanted", "n_rows > 1 AS repeated")
     )
 
 
@@ -244,10 +248,10 @@ def _profiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
         join_skewed(tokens, rarities, "token")
         .repartition("node")
         .groupBy("node", "level")
-        .agg(F.array_distinct(F.collect_list("token")).alias("tokens"))
+        .agg(F.collect_list("token").alias("tokens"))
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("level", "tokens")))["tokens"].alias("levels"))
-        .join(sets.selectExpr("doc_id AS node", "size").distinct(), "node")
+        .join(sets.selectExpr("doc_id AS node", "size"), "node")
         .withColumn("shared", F.flatten("levels"))
         .withColumn("n_shared", F.size("shared"))
     )

@@ -133,10 +133,12 @@ def fit_language_model(
 
     Each language gives up to ``documents_per_language`` rows, and each row up to ``excerpt_chars``
     characters from a place drawn within it. Without any such row the only language is ``und``.
+    A row is drawn by its key, or by its text if the key is null.
     """
+    keyless_text = F.when(F.col("key").isNull(), F.col("text"))
     rows = labelled.select(
         F.col(language).alias("language"), F.col(key).alias("key"), F.col(text).alias("text")
-    ).withColumn("lot", uniform(F.lit("sample"), "key"))
+    ).withColumn("lot", uniform(F.lit("sample"), "key", keyless_text))
     slack = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
     start = (uniform(F.lit("excerpt"), "key") * slack).cast("int") + 1
     excerpt = F.substring("text", start, excerpt_chars).alias("excerpt")

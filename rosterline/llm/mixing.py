@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import ColumnOrName, as_column
 from rosterline.llm.columns import bundle, uniform
-from rosterline.llm.prefix_sums import shuffle_width, with_total_before
+from rosterline.llm.prefix_sums import shuffle_width, with_shuffled_rank, with_total_before
 from rosterline.operators.joins import lookup
-from rosterline.sources.scratch import materialize
+from rosterline.sources.scratch import materialize, materialize_counting
 
 RESULTS = ("source_size", "target", "copies", "taken")
 
@@ -44,16 +44,14 @@ def mix_sources(
 
     A null source is a source, and one without a positive weight gives nothing. A null or negative
     size counts as 0. A row without a positive quality is drawn last. Rows that tie in their sort
-    key, as repeated rows do, count as one document. An empty table stays empty.
+    key, as repeated rows and null keys do, are drawn again one by one. An empty table stays empty.
 
-    Only sort keys are shuffled. The rows are read a second time and compared with their source's
-    last key, so ``df`` must give the same rows twice.
+    Only sort keys and tied rows are shuffled. The rows are read a second time and compared with
+    their source's last key, so ``df`` must give the same rows twice.
     """
     sizes = F.greatest(as_column(size).cast("long"), F.lit(0))
-    draw = _exponential_key(key, quality, seed)
-    rows = bundle(df, RESULTS, source=_boxed(source), size=sizes, draw=draw)
-
-    draws = materialize(rows.groupBy("source", "draw").agg(F.sum("size").alias("size")))
+    lot, rate = uniform(F.lit(seed), key), _rate(quality)
+    rows, draws = _drawn(bundle(df, RESULTS, source=_boxed(source), size=sizes, lot=lot, rate=rate))
     budgets = materialize(_budgets(draws, weights, share, max_epochs))
     cuts = materialize(budgets.join(_last_draws(draws, budgets), "source", "left"))
 
@@ -73,10 +71,33 @@ def _boxed(source: ColumnOrName) -> Column:
     return F.struct(as_column(source).alias("name"))
 
 
-def _exponential_key(key: ColumnOrName, quality: ColumnOrName, seed: int) -> Column:
+def _rate(quality: ColumnOrName) -> Column:
     low, high = map(F.lit, QUALITY_RANGE)
-    rate = F.least(F.greatest(F.nanvl(as_column(quality).cast("double"), low), low), high)
-    return -F.log(uniform(F.lit(seed), key)) / rate
+    return F.least(F.greatest(F.nanvl(as_column(quality).cast("double"), low), low), high)
+
+
+def _drawn(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with their exponential key as ``draw``, and a stored table of each draw's size.
+
+    Tied rows could only be taken all or none, which may miss a target by any amount. So they are
+    numbered, and each number gets a draw of its own.
+    """
+    place = ["source", "draw"]
+    exponential = -F.log("lot") / F.col("rate")
+    totals = F.sum("size").alias("size"), (F.count("*") > 1).alias("tied")
+
+    rows = rows.withColumn("draw", exponential)
+    draws, found = materialize_counting(rows.groupBy(*place).agg(*totals), ties=F.col("tied"))
+    if not found["ties"]:
+        return rows, draws
+
+    ties = materialize(draws.where("tied").select(*place))
+    tied = lookup(rows, ties, place, "left_semi").withColumn("tie", F.struct(*place))
+    numbered = with_shuffled_rank(materialize(tied), "copy", "tie", "size")
+    redrawn = numbered.withColumn("lot", uniform("lot", "copy")).withColumn("draw", exponential)
+    untied = lookup(rows, ties, place, "left_anti")
+    rows = untied.unionByName(materialize(redrawn.select(*rows.columns)))
+    return rows, materialize(rows.groupBy(*place).agg(*totals))
 
 
 def _budgets(draws: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import ColumnOrName
 from rosterline.llm.columns import uniform
+from rosterline.operators.joins import lookup
+from rosterline.operators.lanes import crowded_keys
 from rosterline.operators.reshape import union_all
+from rosterline.sources.scratch import materialize
+
+# A key with more rows than this is ranked by many tasks.
+CROWDED_KEY_ROWS = 10_000
 
 
 def shuffle_width(df: DataFrame) -> int:
@@ -49,8 +55,19 @@ def with_total_before(
 def with_shuffled_rank(df: DataFrame, name: str, group: str, key: str) -> DataFrame:
     """Number each group's rows from 0 without gaps, in the order of a hash of their key.
 
-    The numbers do not depend on partitioning. Rows with equal keys get neighbouring ones.
+    The numbers do not depend on partitioning. Rows with equal keys get neighbouring ones, in no
+    set order. A crowded key's rows are dealt into blocks of their own, and that deal is stored so
+    that a task which is run again sees the same one.
     """
-    lot = uniform(F.lit(name), key)
-    block = F.floor(lot * shuffle_width(df))
-    return with_total_before(df, name, F.lit(1), group, block, [lot, key])
+    width = shuffle_width(df)
+    rows = df.withColumn("_lot", uniform(F.lit(name), key))
+    block = F.floor(F.col("_lot") * width)
+    crowded = crowded_keys(rows, "_lot", CROWDED_KEY_ROWS)
+    if crowded is not None:
+        marked = lookup(rows, crowded.selectExpr("_lot", "_lot AS _crowd"), "_lot")
+        turn = F.floor(uniform(F.monotonically_increasing_id()) * width)
+        lane = F.when(F.col("_crowd").isNotNull(), turn)
+        rows = materialize(marked.withColumn("_lane", lane))
+        block = F.struct(block, "_crowd", "_lane")
+    ranked = with_total_before(rows, name, F.lit(1), group, block, ["_lot", key])
+    return ranked.drop("_lot", "_crowd", "_lane")

@@ -17,6 +17,8 @@ from rosterline.functions import ColumnOrName
 from rosterline.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
 from rosterline.llm.prefix_sums import shuffle_width
 from rosterline.llm.workers import ship_library
+from rosterline.operators.joins import lookup
+from rosterline.operators.lanes import CROWD, crowded_keys
 from rosterline.operators.ranking import top_k_per_key
 
 _FOUND = pa.schema((name, pa.int64()) for name in ("query_id", "vec_id", "score"))
@@ -47,7 +49,7 @@ def top_k_inner_products(
 
     A row with a null key, vector or component takes no part. A short vector is padded with zeros.
     Of rows that share a key the smallest vector counts. If a table is empty, so is the result.
-    A task holds about ``block_rows`` rows of each side at most.
+    A task holds about ``block_rows`` rows of each side at most, however often a key repeats.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -60,11 +62,7 @@ def top_k_inner_products(
     }
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
-        rows = df.select(
-            F.col(key).cast("long").alias("id"), F.col(vector).cast("array<bigint>").alias("vector")
-        )
-        whole = rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-        copied = whole.select(
+        copied = _taking_part(df, key, vector).select(
             "*",
             F.pmod(F.xxhash64("id"), F.lit(blocks[own])).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other),
@@ -93,13 +91,28 @@ def top_k_inner_products(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def _taking_part(df: DataFrame, key: str, vector: str) -> DataFrame:
+    """The complete (id, vector) rows. A crowded key is reduced, or it would swell its block."""
+    rows = df.select(
+        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<bigint>").alias("vector")
+    )
+    whole = rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    crowded = crowded_keys(rows, "id", CROWD)
+    if crowded is None:
+        return whole
+    smallest = lookup(whole, crowded, "id", "left_semi").groupBy("id").agg(F.min("vector"))
+    return lookup(whole, crowded, "id", "left_anti").union(smallest)
+
+
 def _tree(block: pa.Table, width: int) -> CoverTree:
     lengths = pc.list_value_length(block["vector"]).to_numpy()
     vectors = np.zeros((block.num_rows, width), np.int64)
-    vectors[np.arange(width) < lengths[:, None]] = pc.list_flatten(block["vector"]).to_numpy()
+    given = np.arange(width) < lengths[:, None]
+    vectors[given] = pc.list_flatten(block["vector"]).to_numpy()
     ids = block["id"].to_numpy()
     if len(np.unique(ids)) < len(ids):
-        ordered = np.lexsort([*vectors.T[::-1], ids])
+        # As in Spark, a vector comes before any that it is the beginning of.
+        ordered = np.lexsort([*np.where(given, vectors, NO_SCORE).T[::-1], ids])
         ids, firsts = np.unique(ids[ordered], return_index=True)
         vectors = vectors[ordered[firsts]]
     return CoverTree(ids, vectors)

@@ -88,13 +88,44 @@ def assign_shards(
 
     Slots follow a hash of the key, so a shard read in slot order is shuffled. Only the key is
     read: texts of any length, nulls and copies make no difference. Rows with equal keys, null
-    included, share a shard and get neighbouring slots. An empty table stays empty.
+    included, share a shard and get neighbouring slots, from many tasks if they are many. An empty
+    table stays empty.
     """
     rows = bundle(df, [*LEVELS, "slot"], key=key)
     placed = with_fields(rows, place("key", layout))
     return with_shuffled_rank(placed, "slot", "shard", "key").select("row.*", *LEVELS, "slot")
 
 
+def plan_moves(
+    df: DataFrame, old: Sequence[Shard], new: Sequence[Shard], key: ColumnOrName = "doc_id"
+) -> DataFrame:
+    """The rows that a change of layout moves, with their ``origin`` and ``destination``.
+
+    ``crosses`` is the widest boundary on the way: region, rack or shard. Rows with equal keys, null
+    included, move together. An empty table stays empty. Nothing is shuffled.
+    """
+    results = ("origin", "destination", "crosses")
+    ends = F.struct(place("key", old).alias("origin"), place("key", new).alias("destination"))
+    partings = [F.when(F.col("origin")[n] != F.col("destination")[n], n) for n in LEVELS]
+    placed = with_fields(bundle(df, results, key=key), ends)
+    moved = placed.withColumn("crosses", F.coalesce(*partings)).where("crosses IS NOT NULL")
+    return moved.select("row.*", *results)
+
+
+def write_shards(placed: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write the result of ``assign_shards`` to a new folder, as ``shard=<n>/shard_part=<m>``.
+
+    Each part is one Parquet file of consecutive slots in order, so a shard of any size is written
+    by many tasks. A column named shard_part is replaced.
+    """
+    if rows_per_file < 1:
+        raise ValueError("A file must hold at least one row.")
+    folders = ("shard", "shard_part")
+    parts = placed.withColumn("shard_part", F.expr(f"slot div {rows_per_file}"))
+    ordered = parts.repartition(*folders).sortWithinPartitions(*folders, "slot")
+    ordered.write.partitionBy(*folders).parquet(path)
+
+
 def _descend(shards: Sequence[Shard], key: Column, attempt: Column) -> Column:
     """The place that one descent ends at; null if that shard is reserved."""
 

@@ -19,13 +19,18 @@ from rosterline.functions import ColumnOrName
 from rosterline.llm.columns import bundle, with_fields
 from rosterline.llm.tokens import Tokenizer, share_tokenizer
 from rosterline.llm.workers import Columns, batch_function
-from rosterline.operators.joins import join_skewed
+from rosterline.operators.joins import join_skewed, lookup
+from rosterline.operators.lanes import crowded_keys
+from rosterline.operators.sequences import OrderedRows
+from rosterline.sources.scratch import materialize, working_tables
 
 LEAF_CHARS = 256
 
 # Leaves may swell to this size before the tree is rebuilt with more of them.
 MAX_LEAF_CHARS = 4 * LEAF_CHARS
 
+EDIT_FIELDS = ("sequence", "start", "end", "replacement")
+
 _BOUNDARY = re.compile(r"(?<=\S)[ \n]")
 
 
@@ -123,12 +128,58 @@ def count_tokens(df: DataFrame, tokenizer_path: str | None = None, text: str = "
     return with_fields(df, batch_function(df.sparkSession, index, schema)(text))
 
 
+def apply_edit_log(
+    counted: DataFrame,
+    log: DataFrame,
+    edits_per_pass: int = 100_000,
+    tokenizer_path: str | None = None,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """``attach_edits`` and then ``apply_edits``, for a log in which one document may dominate.
+
+    No row carries more than ``edits_per_pass`` edits at once. Each edit builds on the one before,
+    so a longer log is followed in stored passes, which read only the documents that have such a
+    log. Nulls, ties, repeats and empty tables fare as in those two functions.
+    """
+    if edits_per_pass < 1:
+        raise ValueError("A pass must take at least one edit.")
+    results = ("n_tokens", "token_tree", "reencoded_chars")
+    rows = bundle(counted, [text, *results], key=key, text=text, token_tree="token_tree")
+    rows = rows.withColumn("reencoded_chars", F.lit(0))
+    edits = log.select(F.col(key).alias("key"), *EDIT_FIELDS)
+
+    def follow(documents: DataFrame, due: DataFrame) -> DataFrame:
+        before = documents.withColumnRenamed("reencoded_chars", "spent")
+        after = apply_edits(attach_edits(before, due, "key"), tokenizer_path=tokenizer_path)
+        cost = "spent + reencoded_chars AS reencoded_chars"
+        return after.selectExpr("row", "key", "text", "n_tokens", "token_tree", cost)
+
+    busy = crowded_keys(edits, "key", edits_per_pass)
+    if busy is None:
+        edited = follow(rows, edits)
+    else:
+        pending, long_logs = (lookup(own, busy, "key", "left_semi") for own in (rows, edits))
+        ordered = OrderedRows.sort(long_logs.distinct(), ["key"], EDIT_FIELDS)
+        with working_tables(counted.sparkSession) as store:
+            numbered = store(ordered.with_running_count("number", F.lit(True)).rows)
+            [longest] = numbered.agg(F.max("number")).first()
+            for done in range(0, longest, edits_per_pass):
+                due = numbered.where(F.col("number").between(done + 1, done + edits_per_pass))
+                pending = store(follow(pending, due))
+            finished = materialize(pending)
+        quiet = follow(*[lookup(own, busy, "key", "left_anti") for own in (rows, edits)])
+        edited = quiet.union(finished)
+    return edited.select("row.*", F.col("text").alias(text), *results)
+
+
 def attach_edits(df: DataFrame, edits: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add the array ``edits`` from a log of (key, sequence, start, end, replacement) rows.
 
     A repeated log row counts once. Ties in the sequence go by position. Null keys match nothing.
+    A document's edits must fit one row; ``apply_edit_log`` takes logs of any length.
     """
-    edit = F.struct("sequence", "start", "end", "replacement")
+    edit = F.struct(*EDIT_FIELDS)
     logs = edits.groupBy(F.col(key).alias("key")).agg(F.sort_array(F.collect_set(edit)))
     rows = bundle(df, ["edits"], key=key)
     return join_skewed(rows, logs.toDF("key", "edits"), "key", "left").select("row.*", "edits")

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.llm.columns import let, uniform, with_fields, words_of
-from rosterline.llm.prefix_sums import shuffle_width
 from rosterline.llm.toxic_terms import TERM, Lexicon, Term, evidence
 from rosterline.llm.workers import Columns, batch_function
+from rosterline.operators.ranking import keep_best
 from rosterline.sources.scratch import Store, working_tables
 
 # The log odds per unit of (1, log weight, log density), before any labels are seen.
@@ -77,15 +77,14 @@ def fit_toxicity_model(
 
     The curve is fitted on a quarter of the sample with a lexicon learned from the rest, since a
     lexicon looks flawless on the texts that it came from. The lexicon returned is learned from all.
-    Null keys, labels and texts are ignored. Without both labels the lexicon is empty.
+    Null keys, labels and texts are ignored. Without both labels the lexicon is empty. A repeated
+    label counts once, and of the texts that share a key one is learned from.
     """
     known = labels.select(F.col(key).alias("key"), (F.col(label) == 1).alias("toxic")).dropna()
-    chosen = known.orderBy(uniform(F.lit("sample"), "key"), "toxic").limit(sample_rows)
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).dropna()
-    sample = texts.join(F.broadcast(chosen), "key").repartition(shuffle_width(texts), "key")
 
     with working_tables(documents.sparkSession) as store:
-        sample = store(sample)
+        sample = store(_draw_sample(texts, known, sample_rows))
         held_back = uniform("text") < CALIBRATION_SHARE
         trial = _learn_lexicon(sample.where(~held_back), max_terms, max_innocent, store)
         scored = score_toxicity(sample.where(held_back), ToxicityModel(trial))
@@ -93,6 +92,12 @@ def fit_toxicity_model(
         return ToxicityModel(_learn_lexicon(sample, max_terms, max_innocent, store), coefficients)
 
 
+def _draw_sample(texts: DataFrame, known: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` rows of key, text and label, however often a key repeats on either side."""
+    chosen = known.distinct().orderBy(uniform(F.lit("sample"), "key"), "toxic").limit(rows)
+    return keep_best(texts.join(F.broadcast(chosen), "key"), ["key", "toxic"], ["text"])
+
+
 def _learn_lexicon(sample: DataFrame, max_terms: int, max_innocent: int, store: Store) -> Lexicon:
     """The likeliest terms, and the words of clean texts that would pass for misspellings of them.
 

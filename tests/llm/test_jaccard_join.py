@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from rosterline.llm import jaccard_join
 from rosterline.llm.jaccard_join import JaccardJoin, Similarity, drop_near_duplicates
 from rosterline.llm.queries import similar_documents
 from rosterline.operators import joins, lanes
@@ -97,3 +98,19 @@ def test_a_corpus_matches_its_definition_despite_lost_executors(spark, medium_ex
     with losing_shuffle_output(spark, tmp_path):
         found = similar_documents(spark, medium_extract).collect()
     assert_same_rows(found, support.run_corpus_sql(sql_for("similar_documents"), medium_extract))
+
+
+def test_a_much_repeated_row_is_indexed_once(spark, monkeypatch):
+    text = support.prose(Random(16), 100)
+    rows = [(1, text)] * 500 + [(2, f"{text} The end."), (3, "alone"), (3, "alone")]
+    indexed, profile = [], jaccard_join._profiles
+
+    def recording(sets, similarity):
+        indexed.extend(row.doc_id for row in sets.select("doc_id").collect())
+        return profile(sets, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_profiles", recording)
+    components = JaccardJoin.of(frame(spark, "doc_id bigint, text string", rows)).components()
+    expected = [(1, 500, 1), (2, 1, 1), (3, 2, 3)]
+    assert_same_rows(components.select("doc_id", "n_rows", "component_id"), expected)
+    assert sorted(indexed) == [1, 2, 3]

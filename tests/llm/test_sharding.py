@@ -4,10 +4,18 @@ import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from rosterline.llm.queries import document_shards
-from rosterline.llm.sharding import Shard, assign_shards, even_layout, place
+from rosterline.llm.sharding import (
+    Shard,
+    assign_shards,
+    even_layout,
+    place,
+    plan_moves,
+    write_shards,
+)
 from tests.llm import support
 from tests.support import assert_same_rows, executed_plan, frame
 
@@ -85,3 +93,28 @@ def test_every_document_is_placed_without_python(spark, medium_extract):
     assert {row.shard for row in placed} == set(range(40))
     assert {row.grown_shard for row in placed if row.grown_shard != row.shard} == {40}
     assert "Python" not in executed_plan(result)
+
+
+def test_shifting_weight_inside_a_rack_moves_no_row_out_of_it(spark):
+    old = even_layout(8, 2, 2, 2)
+    new = [replace(own, weight={0: 1.5, 4: 0.5}.get(own.shard, 1)) for own in old]
+    table = support.with_clashing_columns(spark.range(KEYS))
+    moves = plan_moves(table, old, new, "id")
+    places = enumerate(placements(spark, old, new))
+    expected = [(key, before, after, "shard") for key, (before, after) in places if before != after]
+    assert moves.select("id", "origin", "destination", "crosses").collect() == expected != []
+    support.assert_clashing_columns_survive(moves)
+    assert plan_moves(table, old, old, "id").isEmpty()
+
+
+def test_shards_are_written_in_slot_order_in_files_of_bounded_size(spark, tmp_path):
+    texts = [*support.ODD_TEXTS, *map(str, range(100))]
+    placed = assign_shards(support.texts_table(spark, texts), even_layout(2, 1, 1, 2))
+    write_shards(placed, f"{tmp_path}/shards", rows_per_file=10)
+    written = []
+    for file in tmp_path.glob("shards/shard=*/shard_part=*/*.parquet"):
+        shard, part = (int(name.partition("=")[2]) for name in file.parts[-3:-1])
+        rows = pq.ParquetFile(file).read().to_pylist()
+        assert [row["slot"] for row in rows] == list(range(10 * part, 10 * part + 10))[: len(rows)]
+        written += [(row["doc_id"], row["text"], shard, row["slot"]) for row in rows]
+    assert_same_rows(placed.select("doc_id", "text", "shard", "slot"), written)

@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterline.llm import token_counts
-from rosterline.llm.token_counts import TokenTree, apply_edits, attach_edits, count_tokens
+from rosterline.llm.token_counts import (
+    TokenTree,
+    apply_edit_log,
+    apply_edits,
+    attach_edits,
+    count_tokens,
+)
 from rosterline.llm.tokens import Tokenizer
 from tests.llm import support
 from tests.support import assert_same_rows, frame
@@ -88,3 +94,28 @@ def test_a_missing_or_outdated_tree_is_built_anew(spark, encode):
     changes = {"text": F.lit("much newer"), "token_tree": tree}
     edited = apply_edits(attach_edits(counted.withColumns(changes), frame(spark, EDITS, [])))
     assert_same_rows(edited.select("n_tokens"), [(len(encode("much newer")),)] * 2)
+
+
+@pytest.mark.parametrize("edits_per_pass", [25, 1000])
+def test_a_long_log_is_followed_in_passes_of_few_edits(spark, encode, monkeypatch, edits_per_pass):
+    draw = Random(8)
+    texts = [support.prose(draw, 300), support.prose(draw, 80), "quiet", None]
+    counted = count_tokens(support.with_clashing_columns(support.texts_table(spark, texts)))
+    log = [(None, 0, 0, 0, "lost")] * 30
+    for sequence, key in enumerate([0] * 60 + [1] * 26 + [2] * 3):
+        start, inserted = draw.randint(0, len(texts[key])), draw.choice(FRAGMENTS)
+        log += [(key, sequence, start, start + 2, inserted)] * draw.randint(1, 2)
+        texts[key] = texts[key][:start] + inserted + texts[key][start + 2 :]
+    carried = []
+
+    def measuring(*arguments):
+        attached = attach_edits(*arguments)
+        carried.extend(len(edits or ()) for [edits] in attached.select("edits").collect())
+        return attached
+
+    monkeypatch.setattr(token_counts, "attach_edits", measuring)
+    edited = apply_edit_log(counted, frame(spark, EDITS, log[::-1]), edits_per_pass)
+    expected = [(key, text, len(encode(text))) for key, text in enumerate(texts)]
+    assert_same_rows(edited.select("doc_id", "text", "n_tokens"), expected)
+    assert max(carried) == min(edits_per_pass, 60)
+    support.assert_clashing_columns_survive(edited)

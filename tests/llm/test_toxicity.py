@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from rosterline.llm import fuzzy_trie
+from rosterline.llm import fuzzy_trie, toxicity
 from rosterline.llm.fuzzy_trie import FuzzyTrie
 from rosterline.llm.queries import document_toxicity
 from rosterline.llm.toxic_terms import Lexicon, Term
@@ -114,3 +114,11 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, la
     caught = outcomes.count((1, 1))
     assert caught >= 0.9 * (caught + outcomes.count((0, 1)))
     assert caught >= 0.97 * (caught + outcomes.count((1, 0)))
+
+
+def test_a_much_repeated_key_neither_swells_the_sample_nor_crowds_others_out(spark):
+    keys = [0] * 300 + [1, 2, 3]
+    texts = frame(spark, "key bigint, text string", [(key, f"t{n}") for n, key in enumerate(keys)])
+    known = frame(spark, "key bigint, toxic boolean", [(key, key == 0) for key in keys])
+    sample = toxicity._draw_sample(texts, known, rows=4).select("key", "text")
+    assert_same_rows(sample, [(0, "t0"), (1, "t300"), (2, "t301"), (3, "t302")])
