@@ -52,7 +52,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document not at all, once or twice, so that its source meets its target.
 
-    A null source is a source, and a null text has no size. Repeated rows fare alike.
+    A null source is a source, and a null text has no size. Repeated rows are drawn one by one.
     """
     docs = docs.select(*COLUMNS)
     mixed = recipes.mix(recipes.with_size_and_quality(docs), recipes.cycled_weights(docs))

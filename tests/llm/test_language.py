@@ -95,3 +95,10 @@ def test_neither_held_out_labels_nor_partitioning_change_a_prediction(spark, sma
     spoiled = documents.withColumn("lang", F.when(is_held_out(), "wrong").otherwise(F.col("lang")))
     results = map(recipes.with_languages, (documents, spoiled.repartition(3)))
     assert_same_rows(*(result.select("doc_id", "lang_pred", "score") for result in results))
+
+
+def test_a_table_without_keys_is_sampled_by_its_texts(spark):
+    draw = Random(11)
+    rows = [(None, support.prose(draw, 12, lang), lang) for lang in ["xa", "xo"] * 2000]
+    model = fit_language_model(frame(spark, LABELLED, rows), documents_per_language=5)
+    assert model.languages == ("xa", "xo")

@@ -95,3 +95,12 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, medium_e
         assert target <= 2 * own[0].source_size == 2 * sum(row.size for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
         assert all(row.taken in (0, row.size, 2 * row.size) for row in own)
+
+
+def test_a_source_of_repeated_rows_and_null_keys_still_meets_its_target(spark):
+    rows = [(7, "only", 10, 1.0)] * 600 + [(None, "only", 1 + n % 9, 1.0) for n in range(300)]
+    result = mixed(spark, rows, {"only": 1}).collect()
+    assert_same_rows([row[:4] for row in result], rows)
+    assert abs(sum(row.taken for row in result) - result[0].target) <= 5
+    assert {(row.doc_id, row.copies) for row in result} == {(7, 1), (7, 2), (None, 1), (None, 2)}
+    assert_same_rows(mixed(spark, rows[::-1], {"only": 1}), result)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from rosterline.llm import search as searching
 from rosterline.llm.cover_tree import CoverTree, DualTreeSearch
 from rosterline.llm.queries import nearest_embeddings
 from rosterline.llm.search import quantize, top_k_inner_products
@@ -87,3 +88,12 @@ def test_odd_vectors_take_no_part_and_fewer_than_k_are_all_returned(spark):
 def test_a_table_of_embeddings_matches_its_definition(spark, large_extract):
     expected = support.run_corpus_sql(sql_for("nearest_embeddings"), large_extract)
     assert_same_rows(nearest_embeddings(spark, large_extract), expected)
+
+
+def test_a_crowded_key_reaches_its_block_once_and_counts_as_a_rare_one_would(spark):
+    versions = [[1, -5], [1], [2, 0], [0, None]]
+    rows = [(0, [3, 1]), *[(1, own) for own in versions * 100], *[(2, own) for own in versions]]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    assert searching._taking_part(table, "vec_id", "vector").where("id = 1").count() == 1
+    found = top_k_inner_products(table.where("vec_id = 0"), table, 5)
+    assert_same_rows(found, [(0, 1, 1, 3), (0, 2, 2, 3)])
