@@ -3,7 +3,7 @@
 Agreement on a field is equality of some key. The pairs that agree on a set of keys can therefore
 be counted from group sizes, which gives the exact number of pairs with each agreement pattern among
 all pairs, with no blocking to miss any. The learned model then names the patterns that suffice for
-a match, and each of those is again a grouping.
+a match, and each of those is again a grouping. A value that a record lacks counts for nothing.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,14 @@ from rosterline.functions.logic import all_of
 from rosterline.functions.numbers import wide_integer
 from rosterline.functions.text import fold_ascii_case
 from rosterline.identity.clusters import MAX_CLIENT_NUMBER_HOLDERS, MAX_HOUSEHOLD_HOLDERS, home_key
-from rosterline.identity.match_weights import MatchModel, Pattern, exact_counts, fit_match_model
+from rosterline.identity.match_weights import (
+    AGREES,
+    MISSING,
+    MatchModel,
+    Pattern,
+    exact_counts,
+    fit_match_model,
+)
 from rosterline.identity.near_names import is_real_birth_date
 from rosterline.operators.graph import label_clusters
 from rosterline.operators.joins import join_role, join_skewed, join_summary
@@ -47,7 +54,7 @@ FIELDS = {
     "home": Field("household", ("home_key",)),
     "phone": Field("household", ("phone_key",)),
 }
-LEVELS = tuple(len(field.keys) + 1 for field in FIELDS.values())
+LEVELS = tuple(len(field.keys) + AGREES for field in FIELDS.values())
 
 # A person's best record takes each of these from the latest registration that has it.
 SURVIVING = (
@@ -110,6 +117,12 @@ def comparable_records(model: Model) -> DataFrame:
     return _without_fillers(materialize(records.withColumns(keys).select(*kept, recency)))
 
 
+def _known_fields() -> Column:
+    """A bit for each field that the record has, the first field's lowest."""
+    fields = enumerate(FIELDS.values())
+    return sum(F.col(field.keys[0]).isNotNull().cast("int") * (1 << n) for n, field in fields)
+
+
 def agreement_counts(records: DataFrame) -> np.ndarray:
     """How many of all pairs of records show each pattern, as an array with an axis per field.
 
@@ -118,8 +131,8 @@ def agreement_counts(records: DataFrame) -> np.ndarray:
     """
     fields, group = list(FIELDS.values()), ["pattern", "digest"]
     hashes = [F.when(F.col(k).isNotNull(), F.xxhash64(k)).alias(k) for f in fields for k in f.keys]
-    rows = records.select(*hashes).withColumns(dict.fromkeys(group, F.lit(0).cast("long")))
-    groups = [rows.groupBy(*group).count()]
+    rows = records.select(*hashes, _known_fields().alias("known"))
+    rows = rows.withColumns(dict.fromkeys(group, F.lit(0).cast("long")))
     with working_tables(records.sparkSession) as store:
         for place, field in reversed(list(enumerate(fields))):
             stricter = [
@@ -127,39 +140,75 @@ def agreement_counts(records: DataFrame) -> np.ndarray:
                     "finer": F.col("pattern") + level * prod(LEVELS[place + 1 :]),
                     "deeper": F.xxhash64("digest", key),
                 }
-                for level, key in enumerate(field.keys, 1)
+                for level, key in enumerate(field.keys, AGREES)
             ]
             refined = fan_out(rows, stricter, [F.col(key).isNotNull() for key in field.keys])
             refined = refined.drop(*group).withColumnsRenamed(dict(zip(stricter[0], group)))
-            groups.append(store(refined.groupBy(*group).count().where("count > 1")))
-            if place:
-                in_company = join_skewed(refined, groups[-1], group, "left_semi")
-                rows = store(union_all([rows, in_company]).drop(*field.keys))
+            shared = store(refined.groupBy(*group).count().where("count > 1"))
+            in_company = join_skewed(refined, shared, group, "left_semi")
+            rows = store(union_all([rows, in_company]).drop(*field.keys))
+
+        at_least = np.zeros(LEVELS, dtype=object)
+        for pattern, known, ordered_pairs in _pairs_by_known_fields(rows).collect():
+            levels = enumerate(np.unravel_index(pattern, LEVELS))
+            reached = [level or slice(1 + (known >> place & 1)) for place, level in levels]
+            at_least[*reached] += int(ordered_pairs) // 2
+    return exact_counts(at_least)
+
+
+def _pairs_by_known_fields(rows: DataFrame) -> DataFrame:
+    """The ordered pairs under each pattern, by the fields that both of their records have.
 
-        size = F.col("count")
-        totals = union_all(groups).groupBy("pattern").agg(F.sum(wide_integer(size) * (size - 1)))
-        at_least = np.zeros(prod(LEVELS), dtype=object)
-        for pattern, ordered_pairs in totals.collect():
-            at_least[pattern] = int(ordered_pairs) // 2
-    return exact_counts(at_least.reshape(LEVELS))
+    A group is first reduced to a count per set of known fields, of which there are at most 64.
+    """
+    kinds = rows.groupBy("pattern", "digest", "known").count()
+    listed = F.collect_list(F.struct("known", "count")).alias("kinds")
+    met = kinds.groupBy("pattern", "digest").agg(listed)
+    met = met.withColumn("a", F.explode("kinds")).withColumn("b", F.explode("kinds"))
+    pairs = wide_integer(F.col("a.count")) * F.expr("b.count - int(a.known = b.known)")
+    return met.groupBy("pattern", F.expr("a.known & b.known")).agg(F.sum(pairs))
 
 
 def _required_keys(pattern: Pattern) -> list[str]:
-    return [field.keys[level - 1] for field, level in zip(FIELDS.values(), pattern) if level]
+    levels = zip(FIELDS.values(), pattern)
+    return [field.keys[level - AGREES] for field, level in levels if level >= AGREES]
+
+
+def _missing_fields(pattern: Pattern) -> list[str]:
+    return [name for name, level in zip(FIELDS, pattern) if level == MISSING]
 
 
 def matching_links(records: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
-    """Links (a, b) that join all records agreeing on one of the patterns: each to the smallest."""
+    """Links (a, b) that connect every two records that meet one of the patterns.
+
+    Records that agree on a pattern's keys fall into kinds, by which of its missing fields they
+    have. Each record is linked to the smallest of every kind that has none of these in common.
+    """
     if not patterns:
         return records.select(MEMBER, MEMBER).toDF("a", "b").limit(0)
     rules = [_required_keys(pattern) for pattern in patterns]
+    masks = [sum(1 << n for n, level in enumerate(each) if level == MISSING) for each in patterns]
+    variants = [
+        {
+            "match_key": F.to_json(F.struct(F.lit(mask).alias("missing"), *keys)),
+            "kind": F.col("known").bitwiseAND(mask),
+        }
+        for keys, mask in zip(rules, masks)
+    ]
     keyed = fan_out(
-        records,
-        [{"match_key": F.to_json(F.struct(*keys))} for keys in rules],
+        records.withColumn("known", _known_fields()),
+        variants,
         [all_of(F.col(key).isNotNull() for key in keys) for keys in rules],
-    ).select("match_key", F.col(MEMBER).alias("b"))
-    groups = keyed.groupBy("match_key").agg(F.min("b").alias("a"), F.count("*").alias("records"))
-    return join_skewed(keyed, groups.where(F.col("records") > 1), "match_key").select("a", "b")
+    ).select("match_key", "kind", F.col(MEMBER).alias("b"))
+    groups = (
+        keyed.groupBy("match_key", "kind")
+        .agg(F.min("b").alias("a"), F.count("*").alias("records"))
+        .groupBy("match_key")
+        .agg(F.collect_list(F.struct("kind", "a")).alias("kinds"), F.sum("records").alias("size"))
+    )
+    met = join_skewed(keyed, groups.where("size > 1"), "match_key")
+    met = met.withColumn("other", F.explode("kinds"))
+    return met.where("(kind & other.kind) = 0").select("other.a", "b")
 
 
 def best_records(linked: DataFrame) -> DataFrame:
@@ -187,10 +236,11 @@ def best_records(linked: DataFrame) -> DataFrame:
 
 def _describe(match_model: MatchModel, patterns: Sequence[Pattern]) -> dict:
     weights = {
-        name: dict(zip(("differs", *field.keys), bits.round(2).tolist()))
+        name: dict(zip(("missing", "differs", *field.keys), bits.round(2).tolist()))
         for (name, field), bits in zip(FIELDS.items(), match_model.weights())
     }
-    return {"weights": weights, "match_on": [_required_keys(pattern) for pattern in patterns]}
+    rules = [{"agree": _required_keys(each), "missing": _missing_fields(each)} for each in patterns]
+    return {"weights": weights, "match_on": rules}
 
 
 def link_persons(model: Model, path: str, threshold: float = MATCH_THRESHOLD) -> DataFrame:
@@ -201,8 +251,9 @@ def link_persons(model: Model, path: str, threshold: float = MATCH_THRESHOLD) ->
     """
     records = materialize(comparable_records(model))
     scopes = [field.scope for field in FIELDS.values()]
-    match_model = fit_match_model(agreement_counts(records), scopes)
-    patterns = match_model.sufficient_patterns(threshold)
+    counts = agreement_counts(records)
+    match_model = fit_match_model(counts, scopes)
+    patterns = match_model.sufficient_patterns(threshold, counts)
     learned = _describe(match_model, patterns)
     Location(records.sparkSession, f"{path}/weights.json").write_json(learned)
 

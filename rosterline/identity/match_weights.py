@@ -8,9 +8,13 @@ works on the counts of agreement patterns alone, of which there are as few at an
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 
+# A pair's level on a field: either record lacks it, they differ, or they agree, ever more closely.
+MISSING, DIFFERS, AGREES = 0, 1, 2
+
 CLASSES = ("same_person", "twins", "relatives", "unrelated")
 
 # For each scope of field, the kind of agreement that each class shows: 0 as one person does, 1 as
@@ -52,15 +56,28 @@ class MatchModel:
         others = self.shares[1:] / self.shares[1:].sum()
         return [np.log2(table[0] / (others @ table[1:])) for table in self.levels]
 
-    def sufficient_patterns(self, threshold: float) -> list[Pattern]:
-        """The weakest patterns that make one person this probable, as all stronger ones also do."""
+    def sufficient_patterns(self, threshold: float, counts: np.ndarray) -> list[Pattern]:
+        """The weakest patterns that make one person this probable, as all stronger ones also do.
+
+        As a rule, such a pattern asks nothing of a field that differs in it. Rules that would add
+        none of the counted pairs are left out.
+        """
         accepted = self.posteriors()[0] >= threshold
-        for axis in range(accepted.ndim):
-            accepted = np.flip(np.logical_and.accumulate(np.flip(accepted, axis), axis), axis)
+        for axis, size in enumerate(accepted.shape):
+            by_level = np.moveaxis(accepted, axis, 0)
+            for stronger, weaker in pairwise([*reversed(range(AGREES, size)), MISSING, DIFFERS]):
+                by_level[weaker] &= by_level[stronger]
         patterns = np.argwhere(accepted)
-        patterns = patterns[patterns.any(axis=1)]
-        weakest = [each for each in patterns if (patterns <= each).all(axis=1).sum() == 1]
-        return [tuple(each.tolist()) for each in weakest]
+        patterns = patterns[(patterns >= AGREES).any(axis=1)]
+        weakest = [each for each in patterns if _meets(each, patterns).sum() == 1]
+
+        needed, unmatched = [], np.argwhere(counts > 0)
+        for rule in sorted(weakest, key=lambda each: (each == MISSING).sum()):
+            matched = _meets(unmatched, rule)
+            if matched.any():
+                needed.append(tuple(rule.tolist()))
+                unmatched = unmatched[~matched]
+        return needed
 
 
 def exact_counts(at_least: np.ndarray) -> np.ndarray:
@@ -71,24 +88,37 @@ def exact_counts(at_least: np.ndarray) -> np.ndarray:
 
 
 def fit_match_model(counts: np.ndarray, scopes: Sequence[str], steps: int = 500) -> MatchModel:
-    """Fit the model to pair counts with one axis per field; ``scopes`` keys ``FIRST_GUESS``."""
+    """Fit the model to pair counts with one axis per field; ``scopes`` keys ``FIRST_GUESS``.
+
+    A missing value is as likely in every class, so it is evidence neither for a match nor against.
+    """
     counts = np.maximum(counts.astype(float), 0)
     guesses = [
-        np.array([[1 - agree, *[agree / (size - 1)] * (size - 1)] for agree in FIRST_GUESS[scope]])
-        for scope, size in zip(scopes, counts.shape, strict=True)
+        np.array([[1 - agree, *[agree / keys] * keys] for agree in FIRST_GUESS[scope]])
+        for scope, keys in zip(scopes, [size - AGREES for size in counts.shape], strict=True)
     ]
     kinds = [AGREES_AS[scope] for scope in scopes]
     # Related pairs grow with the number of records, and all pairs with its square.
     shares = np.append(np.array([0.05, 0.01, 1]) / np.sqrt(2 * counts.sum() + 4), 1)
-    model = MatchModel(shares, [guess[kind] for guess, kind in zip(guesses, kinds)])
+    model = MatchModel(shares, [_likelihoods(guess)[kind] for guess, kind in zip(guesses, kinds)])
 
     for _ in range(steps):
         expected, levels = model.posteriors() * counts, []
-        for field, (guess, kind) in enumerate(zip(guesses, kinds)):
-            by_level = np.moveaxis(expected, field + 1, 1).reshape(len(CLASSES), guess.shape[1], -1)
+        for field, (guess, kind, size) in enumerate(zip(guesses, kinds, counts.shape)):
+            by_level = np.moveaxis(expected, field + 1, 1).reshape(len(CLASSES), size, -1)
             pooled = SMOOTHING * guess
-            np.add.at(pooled, kind, by_level.sum(axis=2))
-            levels.append((pooled / pooled.sum(axis=1, keepdims=True))[kind])
+            np.add.at(pooled, kind, by_level.sum(axis=2)[:, DIFFERS:])
+            levels.append(_likelihoods(pooled)[kind])
         pairs = expected.reshape(len(CLASSES), -1).sum(axis=1) + SMOOTHING * shares
         model = MatchModel(pairs / pairs.sum(), levels)
     return model
+
+
+def _likelihoods(compared: np.ndarray) -> np.ndarray:
+    """Each level's share of the pairs that could be compared, after a 1 for a missing value."""
+    return np.insert(compared / compared.sum(axis=1, keepdims=True), MISSING, 1, axis=1)
+
+
+def _meets(pattern: np.ndarray, rule: np.ndarray) -> np.ndarray:
+    as_close = (rule >= AGREES) & (pattern >= rule)
+    return ((rule == DIFFERS) | (rule == pattern) | as_close).all(axis=-1)

@@ -13,6 +13,7 @@ import pytest
 from rosterline.codes import MEMBER
 from rosterline.conform.model import source_model
 from rosterline.identity import clusters, linkage
+from rosterline.identity.match_weights import AGREES, DIFFERS, MISSING
 from rosterline.identity.near_names import near_name_pairs
 from rosterline.operators import lanes
 from rosterline.publish.members import outbound_profiles
@@ -81,14 +82,31 @@ def test_pattern_counts_are_those_of_comparing_all_pairs(spark):
             values |= {key: text and text[: size + 1] for size, key in enumerate(field.keys)}
         return values
 
+    def level(a, b, keys):
+        if None in (a[keys[0]], b[keys[0]]):
+            return MISSING
+        return DIFFERS + sum(a[key] == b[key] for key in keys)
+
     records = [record() for _ in range(90)]
     expected = np.zeros(linkage.LEVELS, dtype=int)
     for a, b in combinations(records, 2):
-        expected[*(sum(a[k] is not None and a[k] == b[k] for k in f.keys) for f in fields)] += 1
+        expected[*(level(a, b, field.keys) for field in fields)] += 1
     table = frame(spark, ", ".join(f"{key} string" for key in keys), records)
     assert (linkage.agreement_counts(table) == expected).all()
 
 
+def test_a_rule_that_allows_a_missing_value_does_not_allow_a_different_one(spark):
+    keys = [key for field in linkage.FIELDS.values() for key in field.keys]
+    people = [("A", "1", "x"), ("B", "1", None), ("C", "2", "x"), ("D", "2", "y")]
+    people += [("E", "3", None), ("F", "3", None), ("G", None, None), ("H", None, None)]
+    named = (MEMBER, "phone_key", "client_key")
+    records = [dict.fromkeys(keys) | dict(zip(named, person)) for person in people]
+    table = frame(spark, ", ".join(f"{key} string" for key in [MEMBER, *keys]), records)
+    rule = dict.fromkeys(linkage.FIELDS, DIFFERS) | {"phone": AGREES, "client_number": MISSING}
+    links = linkage.matching_links(table, [tuple(rule.values())]).where("a <> b").collect()
+    assert {"".join(sorted(link)) for link in links} == {"AB", "EF"}
+
+
 def test_a_lone_record_keeps_the_number_and_phone_that_feeds_publish(model_of):
     keys = range(13)
     model = model_of(
@@ -153,7 +171,7 @@ def test_linkage_finds_second_registrations_and_keeps_relatives_apart(spark, mod
 
     weights = json.loads((tmp_path / "weights.json").read_text())["weights"]
     assert weights["birth_date"]["birth_date"] > weights["first_name"]["first_key"] > 0
-    assert all(levels["differs"] < 0 for levels in weights.values())
+    assert all(levels["differs"] < 0 == levels["missing"] for levels in weights.values())
 
 
 @pytest.mark.parametrize("extract", ["small_extract", "medium_extract"])
