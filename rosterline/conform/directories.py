@@ -9,6 +9,7 @@ from rosterline.codes import PRACTICE_ADDRESS
 from rosterline.conform.addresses import POSTAL_COLUMNS, postal_columns
 from rosterline.functions.text import carrier_pieces, clean_text, fit_width, split_carrier
 from rosterline.operators.filters import drop_soft_deleted, is_unexpired, require_values
+from rosterline.operators.joins import shuffled
 from rosterline.operators.ranking import keep_best
 
 
@@ -51,7 +52,7 @@ def practices(supplier_history: DataFrame, postal_address: DataFrame, as_of: dat
         ["supplier_loc_hist_fact_key"],
         [F.col("address_type").isNotNull(), F.desc("address_oid")],
     ).select(F.col("supplier_loc_hist_fact_key").alias("hist_fact_key"), *postal_columns())
-    return locations.join(addresses, "hist_fact_key", "left").select(
+    return locations.join(shuffled(addresses), "hist_fact_key", "left").select(
         F.col("identifier").alias("supplier_location_identifier"),
         F.col("hist_fact_key").alias("location_version_key"),
         *POSTAL_COLUMNS,

@@ -33,7 +33,7 @@ from rosterline.operators.filters import (
     require_values,
     version_as_of,
 )
-from rosterline.operators.joins import join_skewed, lookup, scope_to_version
+from rosterline.operators.joins import join_skewed, lookup, scope_to_version, shuffled
 from rosterline.operators.ranking import keep_best
 from rosterline.sources.tables import SATELLITE_TABLES
 
@@ -79,8 +79,8 @@ def conform_addresses(postal_address: DataFrame, members: DataFrame, hcp: DataFr
     children = _children_of(postal_address, members)
     best = _one_per_key("address", children, "address_oid", columns, by_priority=True)
     counties = hcp.selectExpr("hcp_number", "county_number", "county_code AS county_2char_code")
-    placed = lookup(best.join(members.select(MEMBER, "hcp_number"), MEMBER), counties, "hcp_number")
-    return placed.drop("hcp_number")
+    placed = best.join(shuffled(members.select(MEMBER, "hcp_number")), MEMBER)
+    return lookup(placed, counties, "hcp_number").drop("hcp_number")
 
 
 def stage_languages(language_details: DataFrame, members: DataFrame) -> DataFrame:
@@ -183,13 +183,13 @@ def conform_providers(
 ) -> DataFrame:
     """Add the supplier's details and the practice address to each assignment.
 
-    Both directories grow with the data, so neither is hinted, and one supplier may dominate.
+    Both directories grow with the data, so neither is broadcast, and one supplier may dominate.
     """
     located = practices.drop("location_version_key").withColumnsRenamed(
         {name: f"provider_{name}" for name in POSTAL_COLUMNS}
     )
-    named = join_skewed(assignments, suppliers, "supplier_identifier", "left")
-    return join_skewed(named, located, "supplier_location_identifier", "left")
+    named = join_skewed(assignments, shuffled(suppliers), "supplier_identifier", "left")
+    return join_skewed(named, shuffled(located), "supplier_location_identifier", "left")
 
 
 def conform_attributes(attribute_details: DataFrame, members: DataFrame) -> DataFrame:
@@ -231,7 +231,7 @@ def conform_policies(other_insurance: DataFrame, members: DataFrame, as_of: date
         [MEMBER, "cob_policy_key"],
         [F.desc("effective_date"), F.desc("member_other_insurance_oid")],
     )
-    return join_skewed(latest, members.select(MEMBER), MEMBER).select(
+    return join_skewed(latest, shuffled(members.select(MEMBER)), MEMBER).select(
         MEMBER,
         F.col("cob_policy_key").alias("cob_policy_identifier"),
         F.lit(1).cast("smallint").alias("cob_span_sequence"),

@@ -1,7 +1,8 @@
 """Joins between members, their child rows and code tables.
 
-Only code tables carry a broadcast hint, and only after a check of their size. Where rows are joined
-before they are reduced, the join is shaped so that adaptive execution can split a dominant key.
+Only code tables carry a broadcast hint, and only after a check of their size. Tables that grow with
+the members carry a hint against it. Where rows are joined before they are reduced, the join is
+shaped so that adaptive execution can split a dominant key.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,6 +22,20 @@ def is_small(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_LIMIT_BYTES
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark a table that grows with the data, so that its next join broadcasts neither side.
+
+    Spark sizes a few columns of a table as their share of its compressed files. Millions of keys
+    then pass for a few megabytes, though their hash table takes hundreds.
+    """
+    return df.hint("merge")
+
+
+def shuffled_keys(keys: DataFrame) -> DataFrame:
+    """``shuffled`` for distinct numeric keys: each task hashes its share, and sorts no rows."""
+    return keys.hint("shuffle_hash")
+
+
 def _forget_partitioning(df: DataFrame) -> DataFrame:
     """Coalescing to more partitions than there are moves no row, but hides how rows are placed."""
     return df.coalesce(1_000_000)
@@ -42,7 +57,7 @@ def join_skewed(
 def scope_to_version(child: DataFrame, members: DataFrame) -> DataFrame:
     """Keep the source's child rows that belong to a member version in ``members``."""
     versions = members.select(F.col(VERSION).alias(SOURCE_VERSION))
-    return child.join(versions, SOURCE_VERSION, "left_semi")
+    return child.join(shuffled_keys(versions), SOURCE_VERSION, "left_semi")
 
 
 def scope_to_members(df: DataFrame, members: DataFrame) -> DataFrame:
@@ -51,7 +66,7 @@ def scope_to_members(df: DataFrame, members: DataFrame) -> DataFrame:
     This is an inner join on purpose. Spark would move a semi join ahead of any reduction in ``df``,
     and so send all of a holding account's raw rows to one task.
     """
-    return df.join(members.select(MEMBER), MEMBER)
+    return df.join(shuffled(members.select(MEMBER)), MEMBER)
 
 
 def lookup(
@@ -76,7 +91,7 @@ def join_role(
 
     A member without such a row gets nulls; a member with several is repeated for each.
     """
-    return df.join(child.where(role).select(MEMBER, *columns), MEMBER, "left")
+    return df.join(shuffled(child.where(role).select(MEMBER, *columns)), MEMBER, "left")
 
 
 def join_summary(df: DataFrame, child: DataFrame, **aggregates: Column) -> DataFrame:
@@ -86,7 +101,7 @@ def join_summary(df: DataFrame, child: DataFrame, **aggregates: Column) -> DataF
     scan included, from a plan that does not use its columns.
     """
     summary = child.groupBy(MEMBER).agg(*[value.alias(name) for name, value in aggregates.items()])
-    return df.join(summary, MEMBER, "left")
+    return df.join(shuffled(summary), MEMBER, "left")
 
 
 def join_latest(df: DataFrame, child: DataFrame, value: str, day: str, name: str) -> DataFrame:

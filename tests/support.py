@@ -1,7 +1,8 @@
 """Building small extracts, and comparing results."""
 
+import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -11,7 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from rosterline.operators import lanes
+from rosterline.session import changed_settings
 from rosterline.sources.schemas import SOURCE_SCHEMAS
+from rosterline.sources.scratch import materialize
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -25,6 +29,17 @@ ARROW_TYPES = {
 }
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+# The keys of code tables, settings and reports, which have no row per member or supplier.
+SMALL_TABLE_KEYS = {
+    "hcp_number",
+    "language_domain_code",
+    "description",
+    "reference_date",
+    "feed_code",
+    "entity_name",
+    "interchange",
+}
+
 
 def arrow_table(ddl: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """A table from tuples, or from mappings in which a missing column is null."""
@@ -86,13 +101,27 @@ def executed_plan(df: DataFrame) -> str:
 
 
 @contextmanager
-def written_plans() -> Iterator[list[str]]:
-    """Gather the physical plan of every table that is written as Parquet within the block."""
-    plans, write = [], DataFrameWriter.parquet
+def written_plans(file_format: str = "parquet") -> Iterator[list[str]]:
+    """Gather the physical plan of every table that is written in a format within the block."""
+    plans, write = [], getattr(DataFrameWriter, file_format)
 
     def write_and_note(writer: DataFrameWriter, *arguments: object) -> None:
         plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
         write(writer, *arguments)
 
-    with patch.object(DataFrameWriter, "parquet", write_and_note):
+    with patch.object(DataFrameWriter, file_format, write_and_note):
         yield plans
+
+
+def broadcast_keys(spark: SparkSession, query: Callable[..., DataFrame], extract: str) -> set[str]:
+    """The columns on which a query plans broadcast joins, where no member is crowded."""
+    with (
+        changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}),
+        changed_settings(spark, {"spark.sql.shuffle.partitions": 2}),
+        patch.object(lanes, "CROWD", 1_000_000),
+        written_plans() as tables,
+        written_plans("text") as texts,
+    ):
+        materialize(query(spark, extract))
+    keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", "".join(tables + texts))
+    return set(re.findall(r"(\w+)#", " ".join(keys)))

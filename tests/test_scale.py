@@ -24,7 +24,13 @@ from rosterline.sources.scratch import materialize
 from rosterline.sql_definitions import sql_for
 from tests import rows
 from tests.losses import losing_shuffle_output
-from tests.support import assert_matches_sql, assert_same_rows, executed_plan
+from tests.support import (
+    SMALL_TABLE_KEYS,
+    assert_matches_sql,
+    assert_same_rows,
+    broadcast_keys,
+    executed_plan,
+)
 
 # Nothing is small enough to be broadcast unasked, and a few kilobytes make a skewed partition.
 AS_ON_A_CLUSTER = {
@@ -109,6 +115,16 @@ def test_only_code_tables_are_broadcast(model):
     assert executed_plan(model.address).count("BroadcastExchange") == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "satellite_load",
+    ],
+)
+def test_members_are_not_broadcast_however_small_their_files(spark, awkward_extract, name):
+    assert broadcast_keys(spark, ready_made_queries()[name], awkward_extract) <= SMALL_TABLE_KEYS
+
+
 def test_a_code_table_that_has_outgrown_the_limit_is_shuffled(model, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10)
     assert "BroadcastExchange" not in executed_plan(model.member)
