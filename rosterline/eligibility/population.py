@@ -17,6 +17,7 @@ from rosterline.eligibility import rules
 from rosterline.eligibility.facts import member_facts
 from rosterline.eligibility.feeds import Edition, Feed, active_feeds
 from rosterline.functions.logic import all_of
+from rosterline.operators.joins import shuffled
 from rosterline.operators.passes import in_passes
 from rosterline.operators.ranking import keep_best
 from rosterline.operators.reshape import fan_out
@@ -25,7 +26,7 @@ from rosterline.sources.tables import SNAPSHOT_TABLES
 
 def candidate_spans(model: Model) -> DataFrame:
     """Every span with the facts about its member, which is all that does not depend on a feed."""
-    return model.span.join(member_facts(model), MEMBER)
+    return model.span.join(shuffled(member_facts(model)), MEMBER)
 
 
 def select_population(model: Model, editions: Sequence[Edition]) -> DataFrame:
@@ -109,7 +110,8 @@ def _with_published_dates(
     """Apply the rules on date-source assignments, and choose the dates to publish."""
     start, end = F.col(SPAN_START), F.col(SPAN_END)
     if readers := {feed: number for feed, number in feeds.items() if feed.reads_assignments}:
-        spans = spans.join(_date_sources(assignments, readers), [MEMBER, "settings"], "left")
+        sources = shuffled(_date_sources(assignments, readers))
+        spans = spans.join(sources, [MEMBER, "settings"], "left")
         spans = spans.where(F.coalesce("passes", "passes_unassigned"))
         start = F.when(F.col("uses_plan_dates"), start).otherwise(F.col("effective_date"))
         end = F.when(F.col("uses_plan_dates"), end).otherwise(F.col("expiration_date"))

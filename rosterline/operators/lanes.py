@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterline.functions.text import with_default
-from rosterline.operators.joins import lookup
+from rosterline.operators.joins import lookup, shuffled
 from rosterline.operators.reshape import union_all
 from rosterline.sources.scratch import materialize, materialize_counting
 
@@ -82,7 +82,7 @@ class Lanes:
         on = [self.key, *also_on]
         if self.crowded is None:
             for other in others:
-                df = df.join(other, on, how)
+                df = df.join(shuffled(other), on, how)
             return df
         on.append("_lane")
         df = self._spread(df, 0, on)

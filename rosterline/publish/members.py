@@ -11,7 +11,7 @@ from rosterline.conform.core import NAME_PARTS
 from rosterline.conform.crosswalks import outbound_language_codes
 from rosterline.conform.model import Model
 from rosterline.functions.text import fit_width, join_phone, map_codes
-from rosterline.operators.joins import join_latest, join_role, lookup
+from rosterline.operators.joins import join_latest, join_role, lookup, shuffled
 from rosterline.operators.ranking import keep_best, keep_preferred, top_k_per_key
 from rosterline.operators.reshape import union_all
 
@@ -61,7 +61,7 @@ def with_particulars(df: DataFrame, model: Model) -> DataFrame:
     """Add the member's latest client number, best phone, mailing address and home."""
     numbers = model.identifier.where(F.col("id_type_code") == codes.CLIENT_NUMBER)
     df = join_latest(df, numbers, "identification_number", "effective_start_date", "cin_identifier")
-    df = df.join(best_phones(model), MEMBER, "left")
+    df = df.join(shuffled(best_phones(model)), MEMBER, "left")
     df = join_role(df, model.address, is_mailing_address(), _outbound_address("mailing_"))
     home = [*_outbound_address(""), F.col("county_2char_code").alias("county_code")]
     return join_role(df, model.address, is_home_address(), home)

@@ -14,7 +14,7 @@ from rosterline.eligibility.feeds import Edition
 from rosterline.functions.dates import inclusive_end
 from rosterline.functions.logic import any_of
 from rosterline.functions.text import with_default
-from rosterline.operators.joins import join_skewed
+from rosterline.operators.joins import join_skewed, shuffled
 from rosterline.operators.lanes import Lanes
 from rosterline.publish import members
 from rosterline.sources.scratch import Store
@@ -93,7 +93,8 @@ class OutboundTables:
         per member, so those rows need not be built in order to be counted.
         """
         parts, table = self.parts, SNAPSHOT_TABLES["published_span"]
-        rows = self.dated_spans().join(parts.counts, MEMBER, "left").join(parts.profiles, MEMBER)
+        rows = self.dated_spans().join(shuffled(parts.counts), MEMBER, "left")
+        rows = rows.join(shuffled(parts.profiles), MEMBER)
         sides = members.outbound_ethnicities(self.model), members.outbound_pcps(self.model)
         rows = self._lanes.join(rows, *sides, how="left")
 
@@ -120,7 +121,7 @@ class OutboundTables:
 
     def _per_record(self, entity: str, chosen: DataFrame) -> DataFrame:
         """Repeats of a record have the same key, so they are counted and the records not read."""
-        counted = chosen.join(self.parts.counts, MEMBER, "left")
-        attached = join_skewed(self.dated_spans().select(*RECORD_KEY), counted, MEMBER)
+        counted = chosen.join(shuffled(self.parts.counts), MEMBER, "left")
+        attached = join_skewed(self.dated_spans().select(*RECORD_KEY), shuffled(counted), MEMBER)
         rows = attached.select(*SNAPSHOT_TABLES[entity].columns, _repeats().alias("repeats"))
         return self._lanes.repeat(rows, "repeats").drop("repeats")

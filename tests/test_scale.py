@@ -119,6 +119,7 @@ def test_only_code_tables_are_broadcast(model):
     "name",
     [
         "satellite_load",
+        "recipient_roster_reconcile",
     ],
 )
 def test_members_are_not_broadcast_however_small_their_files(spark, awkward_extract, name):
