@@ -12,7 +12,7 @@ from rosterline.functions.dates import is_plausible
 from rosterline.functions.logic import any_of
 from rosterline.functions.numbers import total
 from rosterline.operators.filters import drop_soft_deleted, require_values
-from rosterline.operators.joins import join_skewed, lookup
+from rosterline.operators.joins import join_skewed, lookup, shuffled
 from rosterline.operators.reshape import constant_rows, union_all
 from rosterline.sources.tables import TABLES
 
@@ -64,12 +64,16 @@ def child_links(model: Model) -> DataFrame:
 
 
 def _per_key(entity: str, rows: DataFrame) -> DataFrame:
-    """One row for each value of a table's key, with what its rows add to each count."""
+    """One row for each value of a table's key, with what its rows add to each count.
+
+    Nearly every row has a key of its own, so a hash table of the keys would hold a task's whole
+    input. An aggregate over text makes Spark count along the sorted rows, one key at a time.
+    """
     table, held = TABLES[entity], F.count("*")
     has_null = any_of(F.col(name).isNull() for name in table.key)
     implausible = any_of(~is_plausible(name) for name in table.date_columns)
     counted = rows.groupBy(*table.key).agg(
-        F.lit(entity).alias("entity_name"),
+        F.max(F.lit(entity)).alias("entity_name"),
         held.alias("total_rows"),
         (held > 1).cast("long").alias("duplicate_keys"),
         F.when(has_null, held).alias("null_key_rows"),
@@ -88,7 +92,7 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     known = members.select(MEMBER, F.lit(True).alias("known")).distinct()
     keys = union_all(_per_key(entity, rows) for entity, rows in tables.items())
     is_orphan = F.col(MEMBER).isNotNull() & F.col("known").isNull()
-    checked = join_skewed(keys, known, MEMBER, "left").withColumn(
+    checked = join_skewed(keys, shuffled(known), MEMBER, "left").withColumn(
         "orphan_rows", F.when(is_orphan, F.col("total_rows"))
     )
     unplaced = lookup(require_values(members, ["hcp_number"]), hcp, "hcp_number", "left_anti")

@@ -120,12 +120,19 @@ def test_only_code_tables_are_broadcast(model):
     [
         "satellite_load",
         "recipient_roster_reconcile",
+        "constraint_violations",
     ],
 )
 def test_members_are_not_broadcast_however_small_their_files(spark, awkward_extract, name):
     assert broadcast_keys(spark, ready_made_queries()[name], awkward_extract) <= SMALL_TABLE_KEYS
 
 
+def test_keys_are_checked_without_a_hash_table_of_them_all(spark, awkward_extract):
+    plan = executed_plan(ready_made_queries()["constraint_violations"](spark, awkward_extract))
+    counting = re.findall(rf"(\w+)Aggregate\(keys?=\[[^\]]*{MEMBER}.*count\(1\)", plan)
+    assert set(counting) == {"Sort"}
+
+
 def test_a_code_table_that_has_outgrown_the_limit_is_shuffled(model, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10)
     assert "BroadcastExchange" not in executed_plan(model.member)
