@@ -119,6 +119,7 @@ def test_only_code_tables_are_broadcast(model):
     "name",
     [
         "satellite_load",
+        "publish_feed",
         "publish_active_feeds",
         "recipient_roster_reconcile",
         "constraint_violations",
