@@ -122,6 +122,7 @@ def test_only_code_tables_are_broadcast(model):
         "publish_feed",
         "publish_active_feeds",
         "full_cycle_reconcile",
+        "publish_month_range",
         "recipient_roster_reconcile",
         "constraint_violations",
     ],
