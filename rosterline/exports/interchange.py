@@ -18,7 +18,7 @@ from rosterline.exports import ControlTotalError, segments
 from rosterline.functions.dates import inclusive_end, is_plausible
 from rosterline.functions.numbers import total
 from rosterline.functions.text import with_default
-from rosterline.operators.joins import lookup
+from rosterline.operators.joins import lookup, shuffled
 from rosterline.operators.ranking import keep_best, top_k_per_key
 from rosterline.operators.reshape import rows_of, union_all
 from rosterline.sources.schemas import SOURCE_SCHEMAS
@@ -99,7 +99,7 @@ def member_loops(
     listed = top_k_per_key(ethnicities, person, [ETHNICITY], segments.MAX_ETHNICITIES, "place")
     in_order = F.sort_array(F.collect_list(ETHNICITY)).alias("ethnicities")
     listed = listed.groupBy(person).agg(in_order)
-    members = keep_best(records, person, [SPAN_START]).join(listed, person, "left")
+    members = keep_best(records, person, [SPAN_START]).join(shuffled(listed), person, "left")
     personal = [
         {"loop": "2000", "text": segments.member()},
         {"loop": "2100C", "text": segments.mailing_address()},
