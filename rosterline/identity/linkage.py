@@ -24,6 +24,7 @@ from rosterline.functions.text import fold_ascii_case
 from rosterline.identity.clusters import MAX_CLIENT_NUMBER_HOLDERS, MAX_HOUSEHOLD_HOLDERS, home_key
 from rosterline.identity.match_weights import (
     AGREES,
+    DIFFERS,
     MISSING,
     MatchModel,
     Pattern,
@@ -32,9 +33,18 @@ from rosterline.identity.match_weights import (
 )
 from rosterline.identity.near_names import is_real_birth_date
 from rosterline.operators.graph import label_clusters
-from rosterline.operators.joins import join_role, join_skewed, join_summary
+from rosterline.operators.joins import (
+    join_role,
+    join_skewed,
+    join_summary,
+    lookup,
+    shuffled,
+    shuffled_keys,
+)
+from rosterline.operators.lanes import crowded_keys
 from rosterline.operators.reshape import fan_out, union_all
 from rosterline.publish.members import best_phones
+from rosterline.session import changed_settings
 from rosterline.sources.files import Location
 from rosterline.sources.scratch import materialize, store_table, working_tables
 
@@ -80,10 +90,10 @@ def _without_fillers(records: DataFrame) -> DataFrame:
     """Make null the keys that too many members hold. The values behind them stay."""
     cleaned = records
     for column, holders in MAX_HOLDERS.items():
-        fillers = records.groupBy(column).count().where(F.col("count") > holders)
-        kept = F.when(F.col("count").isNull(), F.col(column))
-        marked = join_skewed(cleaned, fillers, column, "left")
-        cleaned = marked.withColumn(column, kept).drop("count")
+        fillers = crowded_keys(records, column, holders)
+        if fillers is not None:
+            kept = F.when(F.col("count").isNull(), F.col(column))
+            cleaned = lookup(cleaned, fillers, column).withColumn(column, kept).drop("count")
     return cleaned
 
 
@@ -102,7 +112,7 @@ def comparable_records(model: Model) -> DataFrame:
     )
     home = [home_key().alias("home_key"), F.struct(*POSTAL_COLUMNS).alias("home")]
     records = join_role(records, model.address, is_home_address(), home)
-    records = records.join(best_phones(model), MEMBER, "left")
+    records = records.join(shuffled(best_phones(model)), MEMBER, "left")
 
     keys = {
         "birth_date": F.when(is_real_birth_date(), F.col("birth_date")),
@@ -123,6 +133,12 @@ def _known_fields() -> Column:
     return sum(F.col(field.keys[0]).isNotNull().cast("int") * (1 << n) for n, field in fields)
 
 
+def _in_company(rows: DataFrame, group: list[str]) -> DataFrame:
+    """The rows that are not alone in their group, which is given by numeric columns."""
+    shared = rows.groupBy(*group).count().where("count > 1").drop("count")
+    return join_skewed(rows, shuffled_keys(shared), group, "left_semi")
+
+
 def agreement_counts(records: DataFrame) -> np.ndarray:
     """How many of all pairs of records show each pattern, as an array with an axis per field.
 
@@ -144,9 +160,8 @@ def agreement_counts(records: DataFrame) -> np.ndarray:
             ]
             refined = fan_out(rows, stricter, [F.col(key).isNotNull() for key in field.keys])
             refined = refined.drop(*group).withColumnsRenamed(dict(zip(stricter[0], group)))
-            shared = store(refined.groupBy(*group).count().where("count > 1"))
-            in_company = join_skewed(refined, shared, group, "left_semi")
-            rows = store(union_all([rows, in_company]).drop(*field.keys))
+            in_company = store(_in_company(refined, group).drop(*field.keys))
+            rows = union_all([rows.drop(*field.keys), in_company])
 
         at_least = np.zeros(LEVELS, dtype=object)
         for pattern, known, ordered_pairs in _pairs_by_known_fields(rows).collect():
@@ -178,11 +193,29 @@ def _missing_fields(pattern: Pattern) -> list[str]:
     return [name for name, level in zip(FIELDS, pattern) if level == MISSING]
 
 
+def _has_keys(keys: Sequence[str]) -> Column:
+    return all_of(F.col(key).isNotNull() for key in keys)
+
+
+def _candidates(records: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    """The records that share a digest of some pattern's keys with another; no others can link.
+
+    A pattern that asks for all the agreement of another, and more, needs no digest of its own.
+    """
+    levels = np.unique(np.maximum(patterns, DIFFERS), axis=0)
+    rules = [_required_keys(each) for each in levels if (levels <= each).all(axis=1).sum() == 1]
+    variants = [{"digest": F.xxhash64(F.lit(n), *keys)} for n, keys in enumerate(rules)]
+    digests = fan_out(records, variants, [*map(_has_keys, rules)]).select("digest", MEMBER)
+    members = _in_company(digests, ["digest"]).select(MEMBER)
+    return records.join(shuffled(members), MEMBER, "left_semi")
+
+
 def matching_links(records: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """Links (a, b) that connect every two records that meet one of the patterns.
 
     Records that agree on a pattern's keys fall into kinds, by which of its missing fields they
     have. Each record is linked to the smallest of every kind that has none of these in common.
+    Most records match nobody, so the keys themselves are compared only among the candidates.
     """
     if not patterns:
         return records.select(MEMBER, MEMBER).toDF("a", "b").limit(0)
@@ -195,10 +228,10 @@ def matching_links(records: DataFrame, patterns: Sequence[Pattern]) -> DataFrame
         }
         for keys, mask in zip(rules, masks)
     ]
+    compared = dict.fromkeys(key for keys in rules for key in keys)
+    described = records.select(MEMBER, *compared, _known_fields().alias("known"))
     keyed = fan_out(
-        records.withColumn("known", _known_fields()),
-        variants,
-        [all_of(F.col(key).isNotNull() for key in keys) for keys in rules],
+        materialize(_candidates(described, patterns)), variants, [*map(_has_keys, rules)]
     ).select("match_key", "kind", F.col(MEMBER).alias("b"))
     groups = (
         keyed.groupBy("match_key", "kind")
@@ -206,7 +239,7 @@ def matching_links(records: DataFrame, patterns: Sequence[Pattern]) -> DataFrame
         .groupBy("match_key")
         .agg(F.collect_list(F.struct("kind", "a")).alias("kinds"), F.sum("records").alias("size"))
     )
-    met = join_skewed(keyed, groups.where("size > 1"), "match_key")
+    met = join_skewed(keyed, shuffled(groups.where("size > 1")), "match_key")
     met = met.withColumn("other", F.explode("kinds"))
     return met.where("(kind & other.kind) = 0").select("other.a", "b")
 
@@ -257,6 +290,12 @@ def link_persons(model: Model, path: str, threshold: float = MATCH_THRESHOLD) ->
     learned = _describe(match_model, patterns)
     Location(records.sparkSession, f"{path}/weights.json").write_json(learned)
 
-    clusters = label_clusters(records.select(MEMBER), matching_links(records, patterns))
-    persons = clusters.select(MEMBER, F.col("cluster_id").alias("person_id"))
-    return best_records(records.join(store_table(persons, f"{path}/persons"), MEMBER))
+    # Links and labels grow with the members, however small their compressed files are.
+    with changed_settings(records.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        clusters = label_clusters(records.select(MEMBER), matching_links(records, patterns))
+        persons = materialize(clusters.withColumnRenamed("cluster_id", "person_id"))
+    store_table(persons.drop("cluster_size"), f"{path}/persons")
+    placed = records.join(shuffled(persons), MEMBER)
+    # The join has placed the rows by member, so a person of one record needs no further shuffle.
+    alone = placed.where("cluster_size = 1").withColumn("person_id", F.col(MEMBER))
+    return union_all([best_records(alone), best_records(placed.where("cluster_size > 1"))])

@@ -9,6 +9,7 @@ from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rosterline.codes import MEMBER
 from rosterline.conform.model import source_model
@@ -17,6 +18,7 @@ from rosterline.identity.match_weights import AGREES, DIFFERS, MISSING
 from rosterline.identity.near_names import near_name_pairs
 from rosterline.operators import lanes
 from rosterline.publish.members import outbound_profiles
+from rosterline.sources.scratch import materialize
 from rosterline.sql_definitions import self_contained, sql_for
 from tests import rows
 from tests.rows import at
@@ -107,6 +109,27 @@ def test_a_rule_that_allows_a_missing_value_does_not_allow_a_different_one(spark
     assert {"".join(sorted(link)) for link in links} == {"AB", "EF"}
 
 
+def links_by_phone(spark):
+    """The links among 200 made-up records, of which only the first and the last share a phone."""
+    keys = [key for field in linkage.FIELDS.values() for key in field.keys]
+    records = [{MEMBER: f"M{number}", "phone_key": str(number % 199)} for number in range(200)]
+    table = frame(spark, ", ".join(f"{key} string" for key in [MEMBER, *keys]), records)
+    rule = dict.fromkeys(linkage.FIELDS, DIFFERS) | {"phone": AGREES}
+    return linkage.matching_links(materialize(table), [tuple(rule.values())]).where("a <> b")
+
+
+def test_whole_keys_are_compared_only_for_records_that_may_match(spark):
+    links = links_by_phone(spark)
+    assert_same_rows(links, [("M0", "M199")])
+    assert spark.read.parquet(*links.inputFiles()).count() == 2
+
+
+def test_equal_digests_of_different_keys_make_no_link(spark, monkeypatch):
+    digest = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: digest(*columns) % 3)
+    assert_same_rows(links_by_phone(spark), [("M0", "M199")])
+
+
 def test_a_lone_record_keeps_the_number_and_phone_that_feeds_publish(model_of):
     keys = range(13)
     model = model_of(

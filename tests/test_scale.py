@@ -15,6 +15,7 @@ from rosterline.coverage.periods import span_overlaps
 from rosterline.defaults import REPORT_DAY
 from rosterline.eligibility.feeds import Edition, Feed
 from rosterline.eligibility.population import select_population
+from rosterline.identity.linkage import MAX_HOLDERS
 from rosterline.operators import joins, lanes
 from rosterline.operators.lanes import Lanes
 from rosterline.operators.ranking import keep_best
@@ -132,6 +133,11 @@ def test_members_are_not_broadcast_however_small_their_files(spark, awkward_extr
     assert broadcast_keys(spark, ready_made_queries()[name], awkward_extract) <= SMALL_TABLE_KEYS
 
 
+def test_linkage_broadcasts_only_its_short_lists_of_fillers(spark, awkward_extract):
+    query = ready_made_queries()["probabilistic_member_linkage"]
+    assert broadcast_keys(spark, query, awkward_extract) <= set(MAX_HOLDERS)
+
+
 def test_keys_are_checked_without_a_hash_table_of_them_all(spark, awkward_extract):
     plan = executed_plan(ready_made_queries()["constraint_violations"](spark, awkward_extract))
     counting = re.findall(rf"(\w+)Aggregate\(keys?=\[[^\]]*{MEMBER}.*count\(1\)", plan)
