@@ -29,6 +29,10 @@ SATELLITE_SOURCES = (
     "code_xwalk",
 )
 
+# One load fills the tail of another. More would swell the Spark driver's heap, which takes buffers
+# of several megabytes for every scan and stage that starts.
+LOADS_AT_ONCE = 2
+
 
 class CoreReport(NamedTuple):
     """The (measure, total) figures of a core load, and its own runs from the log."""
@@ -91,7 +95,7 @@ def run_satellite_load(refresh: Refresh, resume: bool = False) -> DataFrame:
     """Rebuild the nine child tables of the stored members, and return each table's size.
 
     All are cleared first, so that a load that stops halfway cannot leave a mix of old and new ones
-    to be published. They do not depend on one another, so they are loaded at the same time.
+    to be published. They do not depend on one another, so they are loaded two at a time.
     With ``resume``, those already loaded from this extract and as-of day are kept.
     """
     warehouse = refresh.warehouse
@@ -112,6 +116,9 @@ def run_satellite_load(refresh: Refresh, resume: bool = False) -> DataFrame:
         for outdated in due:
             warehouse.clear(outdated)
         in_parallel(
-            warehouse.spark, lambda entity: refresh.store(batch, entity, model.table(entity)), due
+            warehouse.spark,
+            lambda entity: refresh.store(batch, entity, model.table(entity)),
+            due,
+            LOADS_AT_ONCE,
         )
     return entity_sizes({entity: warehouse.read(entity) for entity in SATELLITE_TABLES})

@@ -91,7 +91,8 @@ def publish_editions(
     )
     model = refresh.model().with_stored(warehouse)
     with refresh.batch(SNAPSHOT_TABLES) as batch, working_tables(warehouse.spark) as store:
-        parts = MemberParts(model, store) if len(editions) > per_pass else MemberParts(model)
+        in_one_pass = len(editions) <= per_pass
+        parts = MemberParts(model, keep_counts=store) if in_one_pass else MemberParts(model, store)
         candidates = parts.keep(candidate_spans(model))
         for together in batched(editions, per_pass):
             file_types = {edition.snapshot: edition.feed.file_type for edition in together}
@@ -103,12 +104,14 @@ def publish_editions(
 
 
 def _store_records(release: Release, tables: OutboundTables) -> None:
+    """One table at a time: each starts many scans, whose buffers add up in the Spark driver."""
     rows = {
         "published_span": tables.spans(),
         "published_language": tables.languages(),
         "published_other_insurance": tables.other_insurance(),
     }
-    in_parallel(tables.population.sparkSession, lambda each: release.store(*each), rows.items())
+    spark = tables.population.sparkSession
+    in_parallel(spark, lambda each: release.store(*each), rows.items(), at_once=1)
 
 
 def run_publication(refresh: Refresh) -> DataFrame:

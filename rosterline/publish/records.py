@@ -32,10 +32,12 @@ class MemberParts:
     """What the records take from a member, whichever feed they are for.
 
     Each part passes through ``keep`` when it is first needed, which can store it for many passes.
+    All three tables read the counts, so ``keep_counts`` can store those even for a single pass.
     """
 
     model: Model
     keep: Store = lambda rows: rows
+    keep_counts: Store | None = None
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -43,8 +45,8 @@ class MemberParts:
 
     @cached_property
     def counts(self) -> DataFrame:
-        repeating = members.repeating_children(self.model)
-        return self.keep(members.child_counts(**repeating, policies=self.model.other_insurance))
+        repeating, keep = members.repeating_children(self.model), self.keep_counts or self.keep
+        return keep(members.child_counts(**repeating, policies=self.model.other_insurance))
 
     @cached_property
     def languages(self) -> DataFrame:

@@ -40,6 +40,9 @@ SMALL_TABLE_KEYS = {
     "interchange",
 }
 
+# Room for the widest plan of a refresh, or for any two of its loads.
+FEW_SCANS = 10
+
 
 def arrow_table(ddl: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """A table from tuples, or from mappings in which a missing column is null."""
@@ -125,3 +128,23 @@ def broadcast_keys(spark: SparkSession, query: Callable[..., DataFrame], extract
         materialize(query(spark, extract))
     keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", "".join(tables + texts))
     return set(re.findall(r"(\w+)#", " ".join(keys)))
+
+
+def most_scans_at_once(spark: SparkSession, query: Callable[..., DataFrame], extract: str) -> int:
+    """The most file scans behind the tables that a query writes at one time, without lanes."""
+    running, totals, write = [], [], DataFrameWriter.parquet
+
+    def write_and_count(writer: DataFrameWriter, *arguments: object) -> None:
+        scans = writer._df._jdf.queryExecution().sparkPlan().toString().count("FileScan")
+        running.append(scans)
+        totals.append(sum(running))
+        write(writer, *arguments)
+        running.remove(scans)
+
+    with (
+        changed_settings(spark, {"spark.sql.shuffle.partitions": 2}),
+        patch.object(lanes, "CROWD", 1_000_000),
+        patch.object(DataFrameWriter, "parquet", write_and_count),
+    ):
+        materialize(query(spark, extract))
+    return max(totals)

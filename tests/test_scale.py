@@ -26,11 +26,14 @@ from rosterline.sql_definitions import sql_for
 from tests import rows
 from tests.losses import losing_shuffle_output
 from tests.support import (
+    FEW_SCANS,
     SMALL_TABLE_KEYS,
     assert_matches_sql,
     assert_same_rows,
     broadcast_keys,
     executed_plan,
+    most_scans_at_once,
+    written_plans,
 )
 
 # Nothing is small enough to be broadcast unasked, and a few kilobytes make a skewed partition.
@@ -133,6 +136,25 @@ def test_members_are_not_broadcast_however_small_their_files(spark, awkward_extr
     assert broadcast_keys(spark, ready_made_queries()[name], awkward_extract) <= SMALL_TABLE_KEYS
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "publish_month_range",
+        "publish_feed",
+        "full_cycle_reconcile",
+        "publish_active_feeds",
+    ],
+)
+def test_a_job_starts_few_scans_at_once(spark, awkward_extract, name):
+    assert most_scans_at_once(spark, ready_made_queries()[name], awkward_extract) <= FEW_SCANS
+
+
+def test_a_publication_counts_the_children_of_members_once(spark, awkward_extract):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 2}), written_plans() as plans:
+        ready_made_queries()["publish_feed"](spark, awkward_extract)
+    assert sum("count(policies#" in plan for plan in plans) == 1
+
+
 def test_linkage_broadcasts_only_its_short_lists_of_fillers(spark, awkward_extract):
     query = ready_made_queries()["probabilistic_member_linkage"]
     assert broadcast_keys(spark, query, awkward_extract) <= set(MAX_HOLDERS)
