@@ -1,6 +1,7 @@
 """What jobs report about the tables they have written."""
 
 from collections.abc import Mapping
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from rosterline.operators.reshape import constant_rows, layer_counts, union_all
 from rosterline.plans.refresh import Refresh
 from rosterline.sources.tables import CONFORMED_TABLES, SNAPSHOT_TABLES
 
+# Each count is a scan and a stage of its own, with buffers in the Spark driver's heap.
+COUNTS_AT_ONCE = 4
+
 
 def entity_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, empty ones included, with its rows and its distinct members."""
@@ -35,6 +39,16 @@ def live_tables(refresh: Refresh) -> dict[str, DataFrame]:
     return conformed | {name: warehouse.read_snapshots(name, snapshots) for name in SNAPSHOT_TABLES}
 
 
+def _live_sizes(refresh: Refresh) -> DataFrame:
+    """The ``rows_found`` in each of the live tables, which are counted a few at a time."""
+    counted = [
+        {"entity_name": name, "rows_found": F.lit(size).cast("long")}
+        for together in batched(live_tables(refresh).items(), COUNTS_AT_ONCE)
+        for name, size in layer_counts(dict(together), "entity_name", "rows_found").collect()
+    ]
+    return constant_rows(refresh.warehouse.spark, counted)
+
+
 def warehouse_status(refresh: Refresh) -> DataFrame:
     """Where a refresh stands: each entity's live rows, last status and abandoned runs."""
     logged = (
@@ -46,6 +60,5 @@ def warehouse_status(refresh: Refresh) -> DataFrame:
             F.count_if(has_status(ABANDONED)).alias("abandoned_runs"),
         )
     )
-    sizes = layer_counts(live_tables(refresh), "entity_name", "rows_found")
-    status = sizes.join(logged, "entity_name", "left")
+    status = _live_sizes(refresh).join(logged, "entity_name", "left")
     return status.withColumn("abandoned_runs", with_default("abandoned_runs", default=0))
