@@ -152,7 +152,7 @@ def test_a_job_starts_few_scans_at_once(spark, awkward_extract, name):
 def test_a_publication_counts_the_children_of_members_once(spark, awkward_extract):
     with changed_settings(spark, {"spark.sql.shuffle.partitions": 2}), written_plans() as plans:
         ready_made_queries()["publish_feed"](spark, awkward_extract)
-    assert sum("count(policies#" in plan for plan in plans) == 1
+    assert sum("count(pcps#" in plan for plan in plans) == 1
 
 
 def test_linkage_broadcasts_only_its_short_lists_of_fillers(spark, awkward_extract):
