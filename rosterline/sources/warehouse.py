@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.codes import RUN_STAMP, SNAPSHOT_KEY
+from rosterline.memory import release_memory
 from rosterline.sources.files import Location
 from rosterline.sources.scratch import new_folder
 from rosterline.sources.tables import CONFORMED_TABLES, SNAPSHOT_TABLES, TABLES
@@ -120,6 +121,7 @@ class Warehouse:
         declared = rows.selectExpr(*CONFORMED_TABLES[entity].columns)
         counted = declared.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(f"{self.path(entity)}/{RUN_STAMP}={run}")
+        release_memory(self.spark)
         return written.get["rows"]
 
     def read_snapshots(self, entity: str, snapshots: Sequence[SnapshotId]) -> DataFrame:
@@ -153,6 +155,7 @@ class Warehouse:
             .partitionBy(*SNAPSHOT_KEY, RUN_STAMP)
             .parquet(self.path(entity))
         )
+        release_memory(self.spark)
         by_run = written.get
         return {snapshot: by_run[str(run)] for snapshot, run in runs.items()}
 
