@@ -74,7 +74,8 @@ def publish_editions(
     """Replace the snapshot of each edition, and no other. One that selects nobody ends up empty.
 
     The editions of a pass share its scans and joins, and go live when it ends. If there are several
-    passes, all that does not depend on the feed is computed once.
+    editions, all that does not depend on the feed is stored first. It is then computed once, and
+    stays out of the plans that hold every edition's rules, which Spark remakes after each stage.
     """
     warehouse = refresh.warehouse
     if len({edition.snapshot for edition in editions}) < len(editions):
@@ -91,8 +92,8 @@ def publish_editions(
     )
     model = refresh.model().with_stored(warehouse)
     with refresh.batch(SNAPSHOT_TABLES) as batch, working_tables(warehouse.spark) as store:
-        in_one_pass = len(editions) <= per_pass
-        parts = MemberParts(model, keep_counts=store) if in_one_pass else MemberParts(model, store)
+        alone = len(editions) <= 1
+        parts = MemberParts(model, keep_counts=store) if alone else MemberParts(model, store)
         candidates = parts.keep(candidate_spans(model))
         for together in batched(editions, per_pass):
             file_types = {edition.snapshot: edition.feed.file_type for edition in together}

@@ -6,11 +6,11 @@ import pytest
 from py4j.protocol import Py4JError
 
 from rosterline import memory
-from rosterline.plans.queries import publish_feed
+from rosterline.plans.queries import publish_active_feeds, publish_feed
 from rosterline.sources import warehouse
 from rosterline.sources.tables import TABLES
 from tests import rows
-from tests.support import write_extract
+from tests.support import FEW_SCANS, write_extract, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +49,11 @@ def test_memory_is_released_after_every_table_of_a_job(spark, extract, monkeypat
     monkeypatch.setattr(warehouse, "release_memory", release)
     publish_feed(spark, extract)
     assert release.call_count == len(TABLES)
+
+
+def test_several_feeds_start_few_scans_even_with_a_crowded_member(spark, extract):
+    with written_plans() as plans:
+        sizes = publish_active_feeds(spark, extract)
+    assert any("_lane" in plan for plan in plans)
+    assert max(plan.count("FileScan") for plan in plans) <= FEW_SCANS
+    assert {row.feed_code: row.span_rows for row in sizes.collect()} == {"MAIN_M": 120, "007": 120}
