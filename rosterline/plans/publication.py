@@ -1,6 +1,7 @@
 """Publishing snapshots from the stored conformed tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from itertools import batched
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rosterline.audit.run_log import Batch, Run
 from rosterline.eligibility.feeds import Edition, Feed, active_feeds
-from rosterline.eligibility.population import admit_spans, candidate_spans, select_population
+from rosterline.eligibility.population import admit_spans, select_population
 from rosterline.errors import JobRefused, Refusal
 from rosterline.operators.passes import SETTINGS_PER_PASS
 from rosterline.plans.preflight import check_inputs
@@ -68,14 +69,25 @@ class Release:
             self._batch.succeed(sizes)
 
 
+@contextmanager
+def shared_parts(refresh: Refresh) -> Iterator[MemberParts]:
+    """What several calls of ``publish_editions`` can share, so long as no load comes between."""
+    with working_tables(refresh.warehouse.spark) as store:
+        yield MemberParts(refresh.model().with_stored(refresh.warehouse), store)
+
+
 def publish_editions(
-    refresh: Refresh, editions: Sequence[Edition], per_pass: int = SETTINGS_PER_PASS
+    refresh: Refresh,
+    editions: Sequence[Edition],
+    per_pass: int = SETTINGS_PER_PASS,
+    parts: MemberParts | None = None,
 ) -> None:
     """Replace the snapshot of each edition, and no other. One that selects nobody ends up empty.
 
     The editions of a pass share its scans and joins, and go live when it ends. If there are several
     editions, all that does not depend on the feed is stored first. It is then computed once, and
     stays out of the plans that hold every edition's rules, which Spark remakes after each stage.
+    With ``parts`` from ``shared_parts``, it also serves later calls.
     """
     warehouse = refresh.warehouse
     if len({edition.snapshot for edition in editions}) < len(editions):
@@ -90,15 +102,15 @@ def publish_editions(
             Refusal.DATE_OUT_OF_RANGE: lambda: not all(map(refresh.accepts, dates)),
         },
     )
-    model = refresh.model().with_stored(warehouse)
+    model = parts.model if parts else refresh.model().with_stored(warehouse)
     with refresh.batch(SNAPSHOT_TABLES) as batch, working_tables(warehouse.spark) as store:
-        alone = len(editions) <= 1
-        parts = MemberParts(model, keep_counts=store) if alone else MemberParts(model, store)
-        candidates = parts.keep(candidate_spans(model))
+        if parts is None:
+            alone = len(editions) <= 1
+            parts = MemberParts(model, keep_counts=store) if alone else MemberParts(model, store)
         for together in batched(editions, per_pass):
             file_types = {edition.snapshot: edition.feed.file_type for edition in together}
             release = Release(warehouse, batch, file_types)
-            admitted = admit_spans(together, candidates, model.assignment)
+            admitted = admit_spans(together, parts.candidates, model.assignment)
             tables = OutboundTables(parts, release.store("population", admitted), together)
             _store_records(release, tables)
             release.go_live()

@@ -11,6 +11,7 @@ from rosterline import codes
 from rosterline.codes import MEMBER, SPAN_END, SPAN_START
 from rosterline.conform.model import Model
 from rosterline.eligibility.feeds import Edition
+from rosterline.eligibility.population import candidate_spans
 from rosterline.functions.dates import inclusive_end
 from rosterline.functions.logic import any_of
 from rosterline.functions.text import with_default
@@ -39,6 +40,10 @@ class MemberParts:
     keep: Store = lambda rows: rows
     keep_counts: Store | None = None
 
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return self.keep(candidate_spans(self.model))
+
     @cached_property
     def profiles(self) -> DataFrame:
         return self.keep(members.with_particulars(members.outbound_members(self.model), self.model))

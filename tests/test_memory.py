@@ -1,17 +1,25 @@
 """What keeps a job of many tables within the memory of the JVM that plans it."""
 
+import re
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JError
 
 from rosterline import memory
+from rosterline.eligibility.feeds import Edition
+from rosterline.plans.cycle import run_loads
+from rosterline.plans.publication import publish_editions, shared_parts
 from rosterline.plans.queries import publish_active_feeds, publish_feed
+from rosterline.plans.refresh import report_refresh
 from rosterline.sources import warehouse
 from rosterline.sources.tables import TABLES
 from tests import rows
 from tests.support import FEW_SCANS, write_extract, written_plans
 
+MEMBER_SCAN = r"FileScan parquet \[[^\]]*death_date[^\]]*insert_batch_id"
+
 
 @pytest.fixture(scope="module")
 def extract(tmp_path_factory) -> str:
@@ -57,3 +65,16 @@ def test_several_feeds_start_few_scans_even_with_a_crowded_member(spark, extract
     assert any("_lane" in plan for plan in plans)
     assert max(plan.count("FileScan") for plan in plans) <= FEW_SCANS
     assert {row.feed_code: row.span_rows for row in sizes.collect()} == {"MAIN_M": 120, "007": 120}
+
+
+def test_publishing_again_from_shared_parts_does_not_read_the_members_again(spark, extract):
+    refresh = run_loads(report_refresh(spark, extract))
+    feed, day = refresh.feed(), refresh.reference_date
+    changed = replace(feed, span_policy="MOST_RECENT_SPAN")
+    with shared_parts(refresh) as parts:
+        for settings, member_scans, records in ((feed, 2, 120), (changed, 0, 1)):
+            with written_plans() as plans:
+                publish_editions(refresh, [Edition(settings, day)], parts=parts)
+            assert len(re.findall(MEMBER_SCAN, "".join(plans))) == member_scans
+            stored = refresh.warehouse.read_snapshots("published_span", [refresh.snapshot])
+            assert stored.count() == records
