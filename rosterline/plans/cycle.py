@@ -11,7 +11,6 @@ from rosterline.plans.loads import run_core_load, run_satellite_load
 from rosterline.plans.publication import publish_all_feeds, run_publication
 from rosterline.plans.refresh import Refresh
 from rosterline.publish.reconcile import reconcile_feed, span_histogram
-from rosterline.session import in_parallel
 from rosterline.sources.files import Location
 from rosterline.sources.scratch import store_table
 from rosterline.sources.tables import CORE_TABLES
@@ -63,7 +62,4 @@ def run_full_cycle(refresh: Refresh, resume: bool = False) -> CycleReport:
     )._asdict()
     folder = Location(warehouse.spark, f"{warehouse.root}/reports/{snapshot.folder}")
     path = folder.new_folder(f"{refresh.clock():%Y%m%dT%H%M%S}").path
-    stored = in_parallel(
-        warehouse.spark, lambda name: store_table(reports[name], f"{path}/{name}"), reports
-    )
-    return CycleReport(*stored)
+    return CycleReport(*[store_table(rows, f"{path}/{name}") for name, rows in reports.items()])

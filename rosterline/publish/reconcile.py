@@ -13,9 +13,8 @@ from rosterline.publish.members import at_least_one, child_counts, repeating_chi
 from rosterline.sources.warehouse import SnapshotId, Warehouse, snapshot_table
 
 
-def snapshot_sizes(warehouse: Warehouse, snapshots: Sequence[SnapshotId]) -> DataFrame:
-    """One row per snapshot, empty ones included, with the sizes and date range of its tables."""
-    per_member = (
+def _records_per_member(warehouse: Warehouse, snapshots: Sequence[SnapshotId]) -> DataFrame:
+    return (
         warehouse.read_snapshots("published_span", snapshots)
         .groupBy(*SNAPSHOT_KEY, MEMBER)
         .agg(
@@ -24,11 +23,15 @@ def snapshot_sizes(warehouse: Warehouse, snapshots: Sequence[SnapshotId]) -> Dat
             F.max(SPAN_END).alias("latest_end"),
         )
     )
+
+
+def snapshot_sizes(warehouse: Warehouse, snapshots: Sequence[SnapshotId]) -> DataFrame:
+    """One row per snapshot, empty ones included, with the sizes and date range of its tables."""
     children = {
         "language_rows": "published_language",
         "insurance_rows": "published_other_insurance",
     }
-    parts = [per_member, snapshot_table(warehouse.spark, snapshots)]
+    parts = [_records_per_member(warehouse, snapshots), snapshot_table(warehouse.spark, snapshots)]
     for column, entity in children.items():
         rows = warehouse.read_snapshots(entity, snapshots)
         parts.append(rows.select(*SNAPSHOT_KEY, F.lit(1).alias(column)))
@@ -47,8 +50,14 @@ def snapshot_sizes(warehouse: Warehouse, snapshots: Sequence[SnapshotId]) -> Dat
 
 def reconcile_feed(warehouse: Warehouse, snapshot: SnapshotId) -> DataFrame:
     """One row with a snapshot's records, members, records per member and date range."""
-    return snapshot_sizes(warehouse, [snapshot]).select(
-        *SNAPSHOT_KEY,
+    figures = _records_per_member(warehouse, [snapshot]).agg(
+        total("span_rows"),
+        F.count(MEMBER).alias("members"),
+        F.min("earliest_start").alias("earliest_start"),
+        F.max("latest_end").alias("latest_end"),
+    )
+    return figures.select(
+        *[F.lit(value).alias(name) for name, value in snapshot._asdict().items()],
         F.col("span_rows").alias("rows_published"),
         "members",
         safe_ratio("span_rows", "members", 9, 2).alias("spans_per_member"),

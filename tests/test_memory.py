@@ -11,7 +11,7 @@ from rosterline import memory
 from rosterline.eligibility.feeds import Edition
 from rosterline.plans.cycle import run_loads
 from rosterline.plans.publication import publish_editions, shared_parts
-from rosterline.plans.queries import publish_active_feeds, publish_feed
+from rosterline.plans.queries import full_cycle_reconcile, publish_active_feeds, publish_feed
 from rosterline.plans.refresh import report_refresh
 from rosterline.sources import warehouse
 from rosterline.sources.tables import TABLES
@@ -78,3 +78,10 @@ def test_publishing_again_from_shared_parts_does_not_read_the_members_again(spar
             assert len(re.findall(MEMBER_SCAN, "".join(plans))) == member_scans
             stored = refresh.warehouse.read_snapshots("published_span", [refresh.snapshot])
             assert stored.count() == records
+
+
+def test_a_reconciliation_scans_only_the_span_records(spark, extract):
+    with written_plans() as plans:
+        [figures] = full_cycle_reconcile(spark, extract).collect()
+    assert [plan.count("FileScan") for plan in plans if "rows_published" in plan] == [1]
+    assert (figures.feed_code, figures.rows_published, figures.members) == ("MAIN_M", 120, 1)
